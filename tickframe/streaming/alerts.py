@@ -1,0 +1,120 @@
+"""Alert tables that streams keep current; a late trade can raise, change or withdraw an alert."""
+
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickframe.functions.times import DAY, SECOND, elapsed, floor_time, micros, micros_between, utc_day
+from tickframe.functions.values import BUY, SELL, imbalance
+from tickframe.operators.cleaning import typed_trades
+from tickframe.operators.selection import Period
+from tickframe.operators.series import Series, greatest
+from tickframe.schemas import BAR_KEY, TRADES, TableSpec
+from tickframe.session import write_concurrently
+from tickframe.streaming.market import minutes_of
+from tickframe.streaming.runner import Batch
+from tickframe.streaming.views import BY_DATE, LiveView, following_minutes, minute_sum_tables, update_minute_sums
+
+
+@dataclass(frozen=True)
+class ImbalanceAlerts(LiveView):
+    """An alert for each minute that ends a run of ``minutes`` in which one side led by at least ``threshold``."""
+
+    minutes: int = 3
+    threshold: float = 0.5
+
+    kinds = (TRADES,)
+    table = TableSpec(
+        "imbalance_alerts", {**BAR_KEY, "direction": "string", "imbalance_ratio": "double"}, partition_by=BY_DATE
+    )
+    working_tables = minute_sum_tables(table.name)
+
+    def update(self, batch: Batch) -> None:
+        """Judge anew every run that holds one of the batch's trades."""
+        records = batch.rows.where(F.col("side").isin(BUY, SELL) & (F.col("quantity") > 0))
+        reach = self.minutes - 1
+        nearby = update_minute_sums(self.store, self.working_tables, records, reach)
+        changed = following_minutes(minutes_of(typed_trades(records)).distinct(), 0, reach)
+
+        lead = F.round(imbalance("buy_volume", "sell_volume"), 6)
+        direction = F.when(F.count_if(lead >= self.threshold) == self.minutes, BUY).when(
+            F.count_if(lead <= -self.threshold) == self.minutes, SELL
+        )
+        raised = (
+            following_minutes(nearby, 0, reach)
+            .join(changed, list(BAR_KEY), "left_semi")
+            .groupBy(*BAR_KEY)
+            .agg(
+                direction.alias("direction"),
+                imbalance(F.sum("buy_volume"), F.sum("sell_volume")).alias("imbalance_ratio"),
+            )
+            .where(F.col("direction").isNotNull())
+        )
+        alerts = self.store.table(self.table)
+        alerts.upsert(raised, replacing=alerts.read_minutes(changed))
+
+
+@dataclass(frozen=True)
+class SilenceAlerts(LiveView):
+    """An alert for each spell of more than ``longer_than`` in which a symbol had no trade.
+
+    The clock is the newest trade of any symbol. A spell that is still running has no ``silent_until``; it is
+    filed under the clock's time, a finished one under its end, so a batch can only change the running spells
+    and those from its own earliest day on.
+    """
+
+    longer_than: timedelta = 60 * SECOND
+
+    kinds = (TRADES,)
+    table = TableSpec(
+        "silence_alerts",
+        {**BAR_KEY, "silent_from": "timestamp", "silent_until": "timestamp", "silent_seconds": "double"},
+        partition_by=BY_DATE,
+    )
+    working_tables = (
+        TableSpec("silence_heartbeats", BAR_KEY, partition_by=BY_DATE),
+        TableSpec("silence_day_ends", {**BAR_KEY, "day": "date"}, ("symbol", "day"), None, BY_DATE, ranked=True),
+    )
+
+    def read(self) -> DataFrame:
+        """The alerts as they stand."""
+        return super().read().drop("time")
+
+    def update(self, batch: Batch) -> None:
+        """Record when the batch's symbols were alive, then find the spells from its earliest day on anew."""
+        alerts, heartbeats, day_ends = map(self.store.table, (self.table, *self.working_tables))
+        # No spell fits inside a bucket as long as the threshold, so only its first and last trade matter.
+        beats = (
+            typed_trades(batch.rows)
+            .groupBy("symbol", floor_time("event_time", self.longer_than))
+            .agg(F.array_distinct(F.array(F.min("event_time"), F.max("event_time"))).alias("ends"))
+            .select("symbol", F.explode("ends").alias("time"))
+        )
+        write_concurrently(
+            self.store.spark,
+            [
+                lambda: heartbeats.upsert(beats),
+                lambda: day_ends.upsert(beats.withColumn("day", utc_day("time")), [F.unix_micros("time")]),
+            ],
+        )
+
+        first_day = beats.agg(F.unix_micros(floor_time(F.min("time"), DAY))).first()[0]
+        affected = Period.since_micros(first_day)
+        ends, earlier = day_ends.read(), ~affected.covers("time")
+        time = F.unix_micros("time")
+        clock, clock_before = ends.agg(F.max(time), F.coalesce(F.max(F.when(earlier, time)), F.lit(first_day))).first()
+
+        last_before = ends.where(earlier).groupBy("symbol").agg(F.max("time").alias("time"))
+        alive = heartbeats.read(affected).union(last_before).withColumn("running", F.lit(False))
+        now = ends.select("symbol", F.timestamp_micros(F.lit(clock)), F.lit(True)).distinct()
+        timeline = Series(["symbol"], ["time", "running"], floor_time("time", DAY))
+        spells = (
+            timeline.before(alive.union(now), silent_from=greatest(F.col("time")))
+            .where(micros_between("silent_from", "time") > micros(self.longer_than))
+            .withColumn("silent_until", F.when(~F.col("running"), F.col("time")))
+            .withColumn("silent_seconds", elapsed("silent_from", "time"))
+        )
+        known = alerts.read(Period.since_micros(clock_before))
+        alerts.upsert(spells, replacing=known.where(~earlier | F.col("silent_until").isNull()))

@@ -1,0 +1,255 @@
+"""Further tables that streams keep current. Like the serving tables, they are exact however late a message is."""
+
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import reduce
+from math import ceil
+from typing import ClassVar
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickframe.functions.times import MINUTE, SECOND, floor_time, parse_event_time, shift
+from tickframe.functions.values import spread
+from tickframe.operators.asof import asof_join
+from tickframe.operators.bars import trade_sums, with_vwap
+from tickframe.operators.cleaning import QUOTE_VALUES, distinct_trades, typed_candles, typed_quotes, typed_trades
+from tickframe.operators.messages import accepted, arrival_order, screen
+from tickframe.schemas import BAR_KEY, FACT_TRADES, KLINES, OHLCV, QUOTES, TRADES, TableSpec
+from tickframe.sources.tables import Store
+from tickframe.sources.topics import Topics
+from tickframe.streaming.market import minutes_of
+from tickframe.streaming.runner import Batch, StreamSettings, fan_out, run_streams
+
+BY_DATE = ("date",)
+
+
+@dataclass(frozen=True)
+class LiveView(ABC):
+    """A ``table`` in a store that one stream keeps current, with the help of its own ``working_tables``."""
+
+    store: Store
+
+    kinds: ClassVar[tuple[str, ...]]
+    table: ClassVar[TableSpec]
+    working_tables: ClassVar[tuple[TableSpec, ...]] = ()
+
+    @abstractmethod
+    def update(self, batch: Batch) -> None:
+        """Bring the table up to date with a batch; repeating this changes nothing."""
+
+    def records(self, messages: DataFrame, kind: str) -> DataFrame:
+        """What batches are made of: by default, the well-formed messages as lake records."""
+        return accepted(screen(messages, kind))
+
+    def run(self, topics: Topics, settings: StreamSettings) -> None:
+        """Follow the topics. Several are read as one stream, with the kind of each row in ``source``."""
+        spark = self.store.spark
+        streams = (
+            self.records(topics.subscribe(spark, kind), kind).withColumn("source", F.lit(kind)) for kind in self.kinds
+        )
+        rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
+        tables = [self.store.table(spec) for spec in (self.table, *self.working_tables)]
+        run_streams(spark, {self.table.name: fan_out(rows, [self.update], settings, tables)}, settings)
+
+    def read(self) -> DataFrame:
+        """The view as it stands."""
+        return self.store.read(self.table)
+
+
+def following_minutes(rows: DataFrame, first: int, last: int) -> DataFrame:
+    """Each row once per offset from ``first`` to ``last`` minutes, with ``time`` moved by it."""
+    offsets = rows.withColumn("_offset", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    return offsets.withColumn("time", shift("time", MINUTE, F.col("_offset"))).drop("_offset")
+
+
+def minute_sum_tables(view_name: str) -> tuple[TableSpec, TableSpec]:
+    """The working tables of ``update_minute_sums`` for one view."""
+    sums = {"volume": "double", "notional": "double", "buy_volume": "double", "sell_volume": "double"}
+    return (
+        TableSpec(f"{view_name}_trades", FACT_TRADES.columns, FACT_TRADES.key, "event_time", BY_DATE),
+        TableSpec(f"{view_name}_minutes", {**BAR_KEY, "trade_count": "bigint", **sums}, partition_by=BY_DATE),
+    )
+
+
+def update_minute_sums(store: Store, tables: tuple[TableSpec, ...], records: DataFrame, reach: int) -> DataFrame:
+    """Add trade records, each trade once, to per-minute sums; return the sums within ``reach`` minutes of them."""
+    trades, sums = map(store.table, tables)
+    touched = minutes_of(typed_trades(records)).distinct()
+    trades.upsert(distinct_trades(records))
+    sums.upsert(trade_sums(trades.read_minutes(touched)))
+    return sums.read_minutes(following_minutes(touched, -reach, reach))
+
+
+@dataclass(frozen=True)
+class SlidingVwap(LiveView):
+    """VWAP over windows of ``minutes`` that start every minute. Windows are put together from minute sums."""
+
+    minutes: int = 10
+
+    kinds = (TRADES,)
+    table = TableSpec(
+        "sliding_vwap",
+        {
+            "symbol": "string",
+            "window_start": "timestamp",
+            "window_end": "timestamp",
+            "trade_count": "bigint",
+            "volume": "double",
+            "vwap": "double",
+        },
+        key=("symbol", "window_start"),
+        time="window_start",
+        partition_by=BY_DATE,
+    )
+    working_tables = minute_sum_tables(table.name)
+
+    def update(self, batch: Batch) -> None:
+        """Upsert every window that holds one of the batch's trades."""
+        records = batch.rows.where((F.col("price") > 0) & (F.col("quantity") > 0))
+        reach = self.minutes - 1
+        nearby = update_minute_sums(self.store, self.working_tables, records, reach)
+        changed = following_minutes(minutes_of(typed_trades(records)).distinct(), -reach, 0)
+        windows = (
+            following_minutes(nearby, -reach, 0)
+            .join(changed, list(BAR_KEY), "left_semi")
+            .groupBy("symbol", F.col("time").alias("window_start"))
+            .agg(*(F.sum(name).alias(name) for name in ("trade_count", "volume", "notional")))
+            .withColumn("window_end", shift("window_start", self.minutes * MINUTE))
+        )
+        self.store.table(self.table).upsert(with_vwap(windows))
+
+
+class LiveCandles(LiveView):
+    """The newest state of every candle of every interval, so that charts show the running one too."""
+
+    kinds = (KLINES,)
+    table = TableSpec(
+        "live_candles",
+        {"symbol": "string", "kline_interval": "string", "time": "timestamp", **OHLCV, "is_closed": "boolean"},
+        key=("symbol", "kline_interval", "time"),
+        partition_by=BY_DATE,
+        ranked=True,
+    )
+
+    def update(self, batch: Batch) -> None:
+        """Upsert the batch's candles: closed beats unfinished, then the later sent, then the later arrived."""
+        candles = typed_candles(batch.rows.where(F.col("kline_interval") != "")).fillna({"is_closed": False})
+        rank = [F.col("is_closed").cast("bigint"), F.unix_micros(parse_event_time("event_time")), *arrival_order()]
+        self.store.table(self.table).upsert(candles, rank)
+
+
+def _two_sided(records: DataFrame) -> DataFrame:
+    quotes = typed_quotes(records).dropna(subset=["bid_price", "ask_price"])
+    return quotes.withColumn("quote_time", F.col("msg_time"))
+
+
+class TopOfBook(LiveView):
+    """Each symbol's current best bid and ask."""
+
+    kinds = (QUOTES,)
+    table = TableSpec(
+        "top_of_book",
+        {
+            "symbol": "string",
+            "update_id": "bigint",
+            "quote_time": "timestamp",
+            **dict.fromkeys((*QUOTE_VALUES, "spread"), "double"),
+        },
+        key=("symbol",),
+        time=None,
+        partition_by=BY_DATE,
+        ranked=True,
+    )
+
+    def update(self, batch: Batch) -> None:
+        """Upsert the batch's symbols: the greatest update id wins, in its first copy."""
+        rank = [F.col("update_id"), *map(F.bitwise_not, arrival_order())]
+        self.store.table(self.table).upsert(_two_sided(batch.rows).withColumn("spread", spread()), rank)
+
+
+@dataclass(frozen=True)
+class QuotedTrades(LiveView):
+    """Every trade with the last quote that reached the broker within ``tolerance`` before it.
+
+    A trade appears at once, without a quote if need be, and is corrected when a better one arrives.
+    """
+
+    tolerance: timedelta = 5 * SECOND
+
+    kinds = (TRADES, QUOTES)
+    _TRADE: ClassVar = {"symbol": "string", "trade_id": "bigint", "event_time": "timestamp", "price": "double"}
+    _QUOTE: ClassVar = {"symbol": "string", "quote_time": "timestamp", "bid_price": "double", "ask_price": "double"}
+    table = TableSpec("quoted_trades", {**_TRADE, **_QUOTE}, FACT_TRADES.key, "event_time", BY_DATE)
+    working_tables = (TableSpec("quoted_trades_quotes", _QUOTE, ("symbol", "quote_time"), "quote_time", BY_DATE, True),)
+
+    def records(self, messages: DataFrame, kind: str) -> DataFrame:
+        """Typed trades and two-sided quotes."""
+        records = super().records(messages, kind)
+        return typed_trades(records) if kind == TRADES else _two_sided(records)
+
+    def update(self, batch: Batch) -> None:
+        """Match anew the trades of every minute that the batch's trades lie in or its quotes reach into."""
+        joined, quotes = map(self.store.table, (self.table, *self.working_tables))
+        rank = [F.col(name).cast("bigint") for name in ("update_id", "msg_partition", "msg_offset")]
+        quotes.upsert(batch.rows.where(F.col("source") == QUOTES), rank)
+
+        reach = ceil(self.tolerance / MINUTE)
+        reached = [floor_time(shift("event_time", min(step * MINUTE, self.tolerance))) for step in range(reach + 1)]
+        touched = batch.rows.select("symbol", F.explode(F.array(*reached)).alias("time")).distinct()
+        new_trades = batch.rows.where(F.col("source") == TRADES).select(*self._TRADE)
+        trades = new_trades.union(joined.read_minutes(touched).select(*self._TRADE)).distinct()
+        standing = quotes.read_minutes(following_minutes(touched, -reach, 0))
+        joined.upsert(asof_join(trades, standing, "event_time", "quote_time", self.tolerance))
+
+
+class Receipts(LiveView):
+    """What a subscription received in each batch, per topic partition: the basis for watching lag and loss."""
+
+    kinds = (TRADES, KLINES, QUOTES)
+    table = TableSpec(
+        "receipts",
+        {
+            "source": "string",
+            "msg_partition": "int",
+            "first_offset": "bigint",
+            "last_offset": "bigint",
+            "messages": "bigint",
+            "last_time": "timestamp",
+        },
+        key=("source", "msg_partition", "first_offset", "last_time"),
+        time="last_time",
+        partition_by=BY_DATE,
+    )
+
+    def records(self, messages: DataFrame, kind: str) -> DataFrame:
+        """Where each message lay; its value is not read."""
+        return messages.select("msg_partition", "msg_offset", "msg_time")
+
+    def update(self, batch: Batch) -> None:
+        """Note the batch's offsets."""
+        receipts = batch.rows.groupBy("source", "msg_partition").agg(
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.count("*").alias("messages"),
+            F.max("msg_time").alias("last_time"),
+        )
+        self.store.table(self.table).upsert(receipts)
+
+    def summary(self) -> DataFrame:
+        """Per topic partition: batches and messages received, and how many offsets between them never came."""
+        first, last, messages = F.min("first_offset"), F.max("last_offset"), F.sum("messages")
+        return (
+            self.read()
+            .groupBy("source", "msg_partition")
+            .agg(
+                F.count("*").alias("batches"),
+                F.max("messages").alias("largest_batch"),
+                messages.alias("messages"),
+                first.alias("first_offset"),
+                last.alias("last_offset"),
+                (last - first + 1 - messages).alias("lost_offsets"),
+                F.max("last_time").alias("last_time"),
+            )
+        )
