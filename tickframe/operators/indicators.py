@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.times import floor_time, utc_day
 from tickframe.operators.candles import with_log_returns
 from tickframe.operators.series import Series
-from tickframe.operators.smoothing import with_exponential_averages
+from tickframe.operators.smoothing import exponential_averages
 
 
 def moving_bands(candles: DataFrame, length: int = 20, deviations: float = 2.0) -> DataFrame:
@@ -44,7 +44,7 @@ def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
     if signal in (fast, slow):
         raise ValueError("the signal span must differ from the fast and the slow span")
     spans = {f"ema_{span}": span for span in (fast, slow, signal)}
-    averaged = with_exponential_averages(candles, "close", spans)
+    averaged = exponential_averages(candles, "close", spans)
 
     def smoothed_again(span: int) -> Column:
         return (F.col(f"ema_{span}") - F.col(f"ema_{signal}")) * ((span - 1) / (span - signal))

@@ -12,9 +12,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickframe.functions.times import utc_day
+from tickframe.schemas import ddl
 
 
 def _day_starts(bars: DataFrame, value: str, weights: Mapping[str, float]) -> DataFrame:
@@ -46,25 +46,27 @@ def _day_starts(bars: DataFrame, value: str, weights: Mapping[str, float]) -> Da
     return days.groupBy("symbol").applyInArrow(chain_days, days.select("symbol", "_day", *weights).schema)
 
 
-def with_exponential_averages(bars: DataFrame, value: str, spans: Mapping[str, int]) -> DataFrame:
-    """Add, under each name of ``spans``, the exponential average of ``value`` up to and including the bar.
+def exponential_averages(bars: DataFrame, value: str, spans: Mapping[str, int]) -> DataFrame:
+    """Per bar and under each name of ``spans``, the exponential average of ``value`` up to and including it.
 
     An average starts at the symbol's first value, and each later value moves it by ``2 / (span + 1)`` of the
     difference. ``value`` is never null, and ``time`` is unique within a symbol.
     """
     weights = {name: 2 / (span + 1) for name, span in spans.items()}
-    kept = bars.columns
 
     def smooth_day(day: pa.Table) -> pa.Table:
         day = day.sort_by("time")
-        smoothed = day.select(kept)
+        smoothed = day.select(["symbol", "time"])
         for name, weight in weights.items():
             seeded = pd.Series(np.concatenate(([day[name][0].as_py()], day[value].to_numpy())))
             averages = seeded.ewm(alpha=weight, adjust=False).mean().to_numpy()
             smoothed = smoothed.append_column(name, pa.array(averages[1:]))
         return smoothed
 
-    dated = bars.withColumn("_day", utc_day("time"))
-    schema = StructType([*bars.schema, *(StructField(name, DoubleType()) for name in weights)])
-    seeded_days = dated.join(_day_starts(dated, value, weights), ["symbol", "_day"])
-    return seeded_days.groupBy("symbol", "_day").applyInArrow(smooth_day, schema)
+    dated = bars.select("symbol", utc_day("time").alias("_day"), F.unix_micros("time").alias("time"), value)
+    return (
+        dated.join(_day_starts(dated, value, weights), ["symbol", "_day"])
+        .groupBy("symbol", "_day")
+        .applyInArrow(smooth_day, ddl({"symbol": "string", "time": "bigint", **dict.fromkeys(weights, "double")}))
+        .withColumn("time", F.timestamp_micros("time"))
+    )

@@ -69,7 +69,7 @@ def feed_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the recorded frames through topics and lake into the serving tables, and show those minute by minute."""
     stage = _Stage(spark, data_dir)
-    MarketJob(stage.ingest(), stage.lake, stage.store, stage.settings, resends_may_differ=True).run()
+    MarketJob(stage.ingest(), stage.lake, stage.store, stage.settings, offsets_decide=True).run()
     overview = Dashboard(stage.store).minute_overview()
     return overview.select(*BAR_KEY, "trade_count", "volume", "vwap", "close", "candle_volume", "avg_spread")
 

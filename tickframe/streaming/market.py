@@ -53,16 +53,16 @@ def minutes_of(ticks: DataFrame) -> DataFrame:
 class MarketJob:
     """Keeps a lake and a store current.
 
-    An exchange never changes a trade, so resends are looked for only in the trade's own minute. For a feed
-    without that guarantee, ``resends_may_differ`` searches the whole lake for copies and lets the one with the
-    lowest offset count.
+    An exchange never changes a trade, so resends are looked for only in the trade's own minute. A recorded feed
+    gives no such guarantee, but its offsets are the recorder's own numbers. With ``offsets_decide``, the whole
+    lake is searched for a trade's copies and the lowest offset counts; of a candle's, the greatest does.
     """
 
     topics: Topics
     lake: Lake
     store: Store
     settings: StreamSettings
-    resends_may_differ: bool = False
+    offsets_decide: bool = False
 
     def run(self, kinds: Sequence[str] = KINDS) -> None:
         """Run one stream per kind of message until they end or one of them fails."""
@@ -82,7 +82,7 @@ class MarketJob:
         """What happens to each batch of one stream."""
         keep = [partial(self.write_lake, kind), partial(self.write_quarantine, kind)]
         serve = {TRADES: self.serve_trades, KLINES: self.serve_candles, QUOTES: self.serve_quotes}[kind]
-        if kind == TRADES and self.resends_may_differ:
+        if kind == TRADES and self.offsets_decide:
             return [side_by_side(*keep), serve]
         return [side_by_side(serve, *keep)]
 
@@ -99,7 +99,7 @@ class MarketJob:
         """Upsert the trades, then the bars of their minutes."""
         facts, bars = self.store.table(FACT_TRADES), self.store.table(TRADE_BARS)
         records = accepted(batch.rows)
-        if not self.resends_may_differ:
+        if not self.offsets_decide:
             facts.upsert(fact_rows(records))
             bars.upsert(trade_bars(facts.read_minutes(minutes_of(typed_trades(records)))))
             return
@@ -113,7 +113,8 @@ class MarketJob:
 
     def serve_candles(self, batch: Batch) -> None:
         """Upsert the closed one-minute candles; of several for one minute, the last to reach the broker wins."""
-        self.store.table(CANDLES).upsert(closed_candles(accepted(batch.rows)), rank=arrival_order())
+        rank = [F.col("msg_offset")] if self.offsets_decide else arrival_order()
+        self.store.table(CANDLES).upsert(closed_candles(accepted(batch.rows)), rank)
 
     def serve_quotes(self, batch: Batch) -> None:
         """Record the batch's share of each minute's spreads, then upsert those minutes' means."""
