@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -25,6 +27,13 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """What ``explain`` prints for a result."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _sorted(rows: Iterable[Sequence], float_columns: set[int]) -> list[Sequence]:
     def key(row: Sequence) -> tuple:
         exact = [repr(value) for index, value in enumerate(row) if index not in float_columns]

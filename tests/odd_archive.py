@@ -6,18 +6,9 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-
-from tickframe.schemas import FACT_INSERT, FRAME, KINDS, KLINES, MESSAGE, QUOTES, RAW, TRADES, Columns
-
-TABLES = {
-    "feed_frames": FRAME,
-    "stored_trades": FACT_INSERT,
-    "watchlist": {"symbol": "string"},
-    **{f"topic_{kind}": MESSAGE for kind in KINDS},
-    **{f"lake_{kind}": RAW[kind] for kind in KINDS},
-}
+from tests.building import write_archive
+from tickframe.schemas import KLINES, QUOTES, TRADES
+
 BUSY_SYMBOLS = ["KORVAQSD", "KORVAQSD", "ELMIXQSD", "korvaqsd", "007", "é/ネ=%41 "]
 RARE_SYMBOLS = ["KORVAQSD ", "__HIVE_DEFAULT_PARTITION__", "..", "*", "X" * 400, "", None]
 ODD_NUMBERS = [None, 0.0, -2.5, math.nan, math.inf, -math.inf]
@@ -28,21 +19,6 @@ BROKEN_JSON = [None, "", "null", "[]", "7", '"text"', "{", '{"symbol": "A"} x',
 # Recording starts shortly before each of these moments, all of which matter to some query.
 BORDERS = [datetime(2025, 12, 5), datetime(2025, 12, 5, 12), datetime(2026, 1, 1), datetime(2026, 1, 4)]
 
-_ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "timestamp": pa.timestamp("us", "UTC")}
-
-
-def write_table(folder: Path, name: str, columns: Columns, rows: list[dict]) -> None:
-    """Store rows as one of an archive's tables."""
-    schema = pa.schema({column: _ARROW_TYPES.get(kind) or pa.type_for_alias(kind) for column, kind in columns.items()})
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet", row_group_size=500)
-
-
-def write_archive(folder: Path, **tables: list[dict]) -> str:
-    """Store an archive of these tables; the others are empty."""
-    for name, columns in TABLES.items():
-        write_table(folder, name, columns, tables.get(name, []))
-    return str(folder)
-
 
 class _Market:
     def __init__(self, seed: int):

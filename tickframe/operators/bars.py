@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.times import MINUTE, floor_time, floor_to_minutes, utc_day
+from tickframe.functions.times import MINUTE, floor_time, floor_to_minutes, shift, utc_day
 from tickframe.functions.values import BUY, SELL, has_symbol, notional, side_volume, spread
 from tickframe.operators.dedup import latest_per_key
 from tickframe.operators.series import Series
@@ -15,6 +15,17 @@ from tickframe.schemas import FACT_TRADES
 _SUMS = ("volume", "notional", "trade_count", "buy_volume", "sell_volume")
 
 
+def minutes_of(rows: DataFrame, time: str = "event_time") -> DataFrame:
+    """The distinct ``symbol`` and minute, as ``time``, that the rows fall in."""
+    return rows.select("symbol", floor_time(time).alias("time")).distinct()
+
+
+def following_minutes(rows: DataFrame, first: int, last: int) -> DataFrame:
+    """Each row once per offset from ``first`` to ``last`` minutes, with ``time`` moved by it."""
+    offsets = rows.withColumn("_offset", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    return offsets.withColumn("time", shift("time", MINUTE, F.col("_offset"))).drop("_offset")
+
+
 def trade_sums(trades: DataFrame, width: timedelta = MINUTE, *figures: Column) -> DataFrame:
     """The additive figures of each symbol's trades per bucket, from which bars of any wider span follow."""
     return trades.groupBy("symbol", floor_time("event_time", width).alias("time")).agg(

@@ -20,6 +20,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Column | str,
     return rows.groupBy(*keys).agg(*values, *figures)
 
 
+def overlay(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``new`` rows, and those ``old`` rows whose keys they do not have."""
+    return new.unionByName(old.join(new, list(keys), "left_anti"))
+
+
 def current_facts(inserts: DataFrame) -> DataFrame:
     """The fact table that a log of inserts amounts to: per key, the last insert."""
     return latest_per_key(inserts, FACT_TRADES.key, "insert_id").select(*FACT_TRADES.columns)

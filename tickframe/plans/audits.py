@@ -11,7 +11,7 @@ from tickframe.operators.candles import find_gaps
 from tickframe.operators.cleaning import aligned_candles, distinct_trades, fact_rows, priced_trades, typed_trades
 from tickframe.operators.dedup import current_facts
 from tickframe.operators.messages import accepted, screen
-from tickframe.schemas import ARRIVAL, KLINES, TRADES
+from tickframe.schemas import ARRIVAL, FACT_TRADES, KLINES, TRADES
 from tickframe.sources.archive import Archive
 from tickframe.sources.workspace import Workspace
 
@@ -26,7 +26,8 @@ def candle_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table against the lake, to find the symbols and days that need a backfill."""
     archive = Archive(spark, data_dir)
-    return audits.reconcile_with_store(fact_rows(archive.raw(TRADES)), current_facts(archive.fact_inserts()))
+    stored = current_facts(archive.fact_inserts())
+    return audits.reconcile_with_store(fact_rows(archive.raw(TRADES)), stored, FACT_TRADES)
 
 
 def store_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

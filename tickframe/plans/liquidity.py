@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import liquidity
+from tickframe.operators.bars import spread_bars
 from tickframe.operators.cleaning import distinct_quotes, distinct_trades, priced_trades
 from tickframe.schemas import QUOTES, TRADES
 from tickframe.sources.archive import Archive
@@ -20,6 +21,11 @@ def effective_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return liquidity.trading_costs(priced_trades(archive.raw(TRADES)), distinct_quotes(archive.raw(QUOTES)))
 
 
+def distinct_quote_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute spreads in which each update counts once, when it first arrived, however often it was resent."""
+    return spread_bars(distinct_quotes(Archive(spark, data_dir).raw(QUOTES)))
+
+
 def time_weighted_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute spreads weighted by standing time, which bursts of updates cannot distort."""
     return liquidity.time_weighted_spreads(distinct_quotes(Archive(spark, data_dir).raw(QUOTES)))

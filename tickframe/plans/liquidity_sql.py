@@ -1,6 +1,6 @@
 """The liquidity queries, in DuckDB SQL."""
 
-from tickframe.plans.common_sql import PRICED_TRADES, QUOTE_ROWS, QUOTES, TRADES, positive
+from tickframe.plans.common_sql import PRICED_TRADES, QUOTE_ROWS, QUOTES, TRADES, positive, spread_bars
 
 _IS_ORDERLY = f"{positive('bid_price', 'ask_price')} AND bid_price <= ask_price"
 _SPREAD_BPS = "20000 * (ask_price - bid_price) / (ask_price + bid_price)"
@@ -31,6 +31,8 @@ SELECT symbol, date_trunc('hour', event_time) AS time, count(*) AS trades,
        sum(quantity * 20000 * sign * (later - mid) / mid) / sum(quantity) FILTER (later IS NOT NULL) AS impact_bps
 FROM followed GROUP BY ALL"""
 
+DISTINCT_QUOTE_SPREAD = f"SELECT * FROM {spread_bars(QUOTES)}"
+
 TIME_WEIGHTED_SPREAD = f"""
 WITH spells AS (
     SELECT *, least(lead(quote_time) OVER (PARTITION BY symbol ORDER BY quote_time), quote_time + INTERVAL 60 SECOND)

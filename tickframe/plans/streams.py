@@ -1,24 +1,30 @@
-"""Queries that replay recorded frames or topics through a streaming job and read its tables back."""
+"""Queries that replay recorded frames or topics through a streaming job and read its tables back.
 
-from collections.abc import Sequence
+Recordings are streamed where they lie, so a small one makes a single batch. Queries whose point is what happens
+between batches cut theirs into parts; the setting ``spark.tickframe.replay.parts`` does that for all of them.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.dashboard import Dashboard
+from tickframe.jobs.maintenance import verify_store
 from tickframe.operators.audits import per_source
 from tickframe.schemas import BAR_KEY, CANDLES, FACT_TRADES, KINDS, KLINES, QUOTES, SPREAD_BARS, TRADE_BARS, TRADES
-from tickframe.sources.archive import Archive
+from tickframe.sources.archive import FEED, TOPIC_OF, Archive
 from tickframe.sources.lake import Lake
-from tickframe.sources.replay import Replay
+from tickframe.sources.replay import replay
 from tickframe.sources.tables import Store
-from tickframe.sources.topics import FolderTopics
+from tickframe.sources.topics import RECORDS_PER_BATCH, FolderTopics
 from tickframe.sources.workspace import Workspace
 from tickframe.streaming.alerts import ImbalanceAlerts, SilenceAlerts
 from tickframe.streaming.drill import RecoveryDrill
 from tickframe.streaming.final_bars import read_final_bars, run_final_bars
 from tickframe.streaming.ingest import run_ingestion
-from tickframe.streaming.market import MarketJob
+from tickframe.streaming.market import MarketJob, RecordedFeedJob
 from tickframe.streaming.runner import StreamSettings, run_streams
 from tickframe.streaming.views import LiveCandles, LiveView, QuotedTrades, Receipts, SlidingVwap, TopOfBook
 
@@ -37,46 +43,45 @@ class _Stage:
         self.store = Store(spark, self.folder("store"))
         self.settings = StreamSettings(self.folder("checkpoints"), trigger=None)
 
-    def replay(self, kinds: Sequence[str], min_parts: int = 1) -> Replay:
-        recordings = {kind: self.archive.messages(kind) for kind in kinds}
-        return Replay(self.spark, self.folder("replay"), recordings, "msg_time", min_parts)
+    def topics(self, kinds: Sequence[str], min_parts: int = 1) -> Iterator[Archive]:
+        return replay(self.archive, [TOPIC_OF[kind] for kind in kinds], min_parts)
 
-    def serve(self, *kinds: str) -> Store:
-        replay = self.replay(kinds)
-        replay.play(lambda: MarketJob(replay, self.lake, self.store, self.settings).run(kinds))
+    def serve(self, *kinds: str, min_parts: int = 1) -> Store:
+        for topics in self.topics(kinds, min_parts):
+            MarketJob(topics, self.lake, self.store, self.settings).run(kinds)
         return self.store
 
     def follow(self, view_type: type[LiveView]) -> DataFrame:
-        view, replay = view_type(self.store), self.replay(view_type.kinds)
-        replay.play(lambda: view.run(replay, self.settings))
+        view = view_type(self.store)
+        for topics in self.topics(view.kinds):
+            view.run(topics, self.settings)
         return view.read()
 
     def ingest(self) -> FolderTopics:
         topics = FolderTopics(self.folder("topics"), **_CATCH_UP)
-        replay = Replay(self.spark, self.folder("replay"), {"frames": self.archive.frames()}, "received_at")
-        replay.play(lambda: run_ingestion(self.spark, replay.folder_of("frames"), topics, self.settings))
+        for recorded in replay(self.archive, [FEED]):
+            run_ingestion(self.spark, recorded.path_of(FEED), topics, self.settings)
         return topics
 
 
 def feed_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingestion job over the recorded frames, and return every message that it published."""
     messages = _Stage(spark, data_dir).ingest().read(spark)
-    return messages.select(
-        F.col("msg_offset").alias("frame_id"), "topic", *(F.col(name).cast("string") for name in ("msg_key", "msg_value"))
-    )
+    as_text = (F.col(name).cast("string") for name in ("msg_key", "msg_value"))
+    return messages.select(F.col("msg_offset").alias("frame_id"), "topic", *as_text)
 
 
 def feed_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the recorded frames through topics and lake into the serving tables, and show those minute by minute."""
     stage = _Stage(spark, data_dir)
-    MarketJob(stage.ingest(), stage.lake, stage.store, stage.settings, offsets_decide=True).run()
+    RecordedFeedJob(stage.ingest(), stage.lake, stage.store, stage.settings).run()
     overview = Dashboard(stage.store).minute_overview()
     return overview.select(*BAR_KEY, "trade_count", "volume", "vwap", "close", "candle_volume", "avg_spread")
 
 
 def stream_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all three topics at once into the lake and the four serving tables, and show those minute by minute."""
-    return Dashboard(_Stage(spark, data_dir).serve(*KINDS)).minute_overview()
+    return Dashboard(_Stage(spark, data_dir).serve(*KINDS, min_parts=2)).minute_overview()
 
 
 def stream_trade_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,38 +107,45 @@ def stream_spread_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the trade stream in mid-batch and restart it; per symbol and day, count what lake and tables hold."""
     stage = _Stage(spark, data_dir)
-    replay = stage.replay([TRADES], min_parts=3)
-    replay.play(RecoveryDrill(replay, stage.lake, stage.store, stage.settings).run_and_recover)
+    attempts: list[str] = []
+    for topics in stage.topics([TRADES], min_parts=3):
+        RecoveryDrill(topics, stage.lake, stage.store, stage.settings, attempts=attempts).run_and_recover()
 
     in_lake = stage.lake.raw(TRADES).groupBy("symbol", F.col("date").alias("day")).agg(F.count("*").alias("lake_rows"))
     in_store = Dashboard(stage.store).daily_row_counts().drop("last_event_time")
     return in_lake.join(in_store, ["symbol", "day"], "full").fillna(0)
 
 
+def stream_backfill_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all three topics, then check each serving table against what a backfill from the new lake would write."""
+    stage = _Stage(spark, data_dir)
+    return verify_store(stage.serve(*KINDS), stage.lake)
+
+
 def broker_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to three topics at their latest offsets, publish the recorded messages, and report what came.
 
-    Batches are capped at 15,000 records and gaps in the offsets are counted, not fatal. As the input is finite,
-    batches follow each other at once instead of every ten seconds.
+    Gaps in the offsets are counted, not fatal. As the whole recording arrives at once, batches follow each other
+    without the ten-second pause, and their cap of 15,000 records is raised to a third of it if that is more.
     """
     stage = _Stage(spark, data_dir)
-    topics = FolderTopics(stage.folder("topics")).from_latest(spark, stage.settings.checkpoints)
-    replay, receipts = stage.replay(KINDS), Receipts(stage.store)
-
-    def publish_and_receive() -> None:
-        recorded = per_source(lambda kind: replay.subscribe(spark, kind))
-        run_streams(spark, {"publisher": topics.publisher(recorded)}, stage.settings)
+    cap = max(RECORDS_PER_BATCH, per_source(stage.archive.messages).count() // 3)
+    sizes = {"records_per_batch": cap, "records_per_file": max(1, cap // spark.sparkContext.defaultParallelism)}
+    topics = FolderTopics(stage.folder("topics"), **sizes).from_latest(spark, stage.settings.checkpoints)
+    receipts = Receipts(stage.store)
+    for recorded in stage.topics(KINDS):
+        messages = per_source(partial(recorded.subscribe, spark))
+        run_streams(spark, {"publisher": topics.publisher(messages)}, stage.settings)
         receipts.run(topics, stage.settings)
-
-    replay.play(publish_and_receive)
     return receipts.summary()
 
 
 def stream_final_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute bars that a stream emits once and for all, after waiting two minutes for late trades."""
     stage = _Stage(spark, data_dir)
-    replay, path = stage.replay([TRADES], min_parts=3), stage.folder("final_bars")
-    replay.play(lambda: run_final_bars(spark, replay, path, stage.settings))
+    path = stage.folder("final_bars")
+    for topics in stage.topics([TRADES], min_parts=3):
+        run_final_bars(spark, topics, path, stage.settings)
     return read_final_bars(spark, path)
 
 

@@ -50,6 +50,15 @@ STREAM_SPREAD_BARS = f"SELECT * FROM {spread_bars(_QUOTE_MESSAGES)}"
 
 STREAM_MARKET_JOB = minute_overview(f"({STREAM_TRADE_BARS})", f"({STREAM_CANDLES})", f"({STREAM_SPREAD_BARS})")
 
+STREAM_BACKFILL_PARITY = f"""
+SELECT table_name, symbol, time::DATE AS day, count(*) AS matching, 0 AS differing, 0 AS lake_only, 0 AS store_only,
+       false AS needs_backfill
+FROM (SELECT 'fact_trades' AS table_name, symbol, event_time AS time FROM ({STREAM_TRADE_FACTS})
+      UNION ALL SELECT 'agg_trade_1m', symbol, time FROM ({STREAM_TRADE_BARS})
+      UNION ALL SELECT 'agg_ohlcv_1m', symbol, time FROM ({STREAM_CANDLES})
+      UNION ALL SELECT 'agg_spread_1m', symbol, time FROM ({STREAM_SPREAD_BARS}))
+GROUP BY table_name, symbol, day"""
+
 STREAM_RESTART_RECOVERY = f"""
 SELECT symbol, event_time::DATE AS day, count(*) AS lake_rows, count(DISTINCT trade_id) AS fact_rows,
        count(DISTINCT date_trunc('minute', event_time)) AS bar_rows, count(DISTINCT trade_id) AS bar_trades

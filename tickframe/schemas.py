@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Columns = Mapping[str, str]
 
@@ -62,7 +62,8 @@ class TableSpec:
     """A table that holds one row per key.
 
     ``time`` names the key column whose UTC date partitions the table, if there is one. In a ``ranked`` table
-    the writer says how rows of one key rank; in any other the last write wins.
+    the writer says how rows of one key rank; in any other the last write wins. A ``large`` table has so many
+    rows per file that a read pays to find out first which days need no merging.
     """
 
     name: str
@@ -71,6 +72,7 @@ class TableSpec:
     time: str | None = "time"
     partition_by: tuple[str, ...] = ("date", "symbol")
     ranked: bool = False
+    large: bool = False
 
 
 FACT_TRADES = TableSpec(
@@ -85,6 +87,7 @@ FACT_TRADES = TableSpec(
     },
     key=("symbol", "event_time", "trade_id"),
     time="event_time",
+    large=True,
 )
 TRADE_BARS = TableSpec(
     "agg_trade_1m",
@@ -110,6 +113,11 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
+def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.range(0).limit(0).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()))
+
+
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Give rows exactly these columns, in this order and of these types; a missing column is an error."""
     present = set(rows.columns)

@@ -7,6 +7,23 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column expression would use up much of a ten-second trigger.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# For tests and trials on one machine, where files are small and many.
+SINGLE_MACHINE = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    # Opening a file on a disk is cheap, so even a file of a few megabytes is worth splitting among tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
 WRITER_SETTINGS = {
     # Spark's default timestamp encoding carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -16,9 +33,9 @@ WRITER_SETTINGS = {
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session for the command line; master and resources come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    """The active session, or a new one whose master and resources come from ``spark-submit`` or ``settings``."""
+    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 @contextmanager

@@ -3,33 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.functions.times import DAY
-from tickframe.functions.values import upper_case, with_evaluated
+from tickframe.functions.values import upper_case
 from tickframe.operators.selection import ALL_TIME, Period, Symbols, for_symbols, listed_if_few
-from tickframe.schemas import FACT_INSERT, FRAME, KLINES, MESSAGE, QUOTES, RAW, Columns, conform
+from tickframe.schemas import FACT_INSERT, FRAME, KINDS, KLINES, MESSAGE, QUOTES, RAW, conform
+from tickframe.sources.files import stream_files
 from tickframe.sources.lake import record_time
 
+FEED = "feed_frames"
+TOPIC_OF = {kind: f"topic_{kind}" for kind in KINDS}
+TABLES = {
+    FEED: FRAME,
+    **dict.fromkeys(TOPIC_OF.values(), MESSAGE),
+    **{f"lake_{kind}": RAW[kind] for kind in KINDS},
+    "stored_trades": FACT_INSERT,
+    "watchlist": {"symbol": "string"},
+}
+
 
 class Archive:
-    """Reads ``<name>.parquet`` tables from a folder, and refuses one that lacks a column."""
+    """Reads ``<name>.parquet`` tables from a folder, and refuses one that is missing or lacks a column."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def _table(self, name: str, columns: Columns) -> DataFrame:
-        return conform(self.spark.read.parquet(f"{self.path}/{name}.parquet"), columns)
+    def path_of(self, name: str) -> str:
+        """Where a table lies, as one file or a folder of them."""
+        return f"{self.path}/{name}.parquet"
+
+    def table(self, name: str) -> DataFrame:
+        """One of ``TABLES``, whole."""
+        return conform(self.spark.read.parquet(self.path_of(name)), TABLES[name])
 
     def frames(self) -> DataFrame:
         """The socket's frames as they were received."""
-        return self._table("feed_frames", FRAME)
+        return self.table(FEED)
 
     def messages(self, kind: str) -> DataFrame:
         """A topic's messages as the broker held them."""
-        return self._table(f"topic_{kind}", MESSAGE)
+        return self.table(TOPIC_OF[kind])
+
+    def subscribe(self, spark: SparkSession, kind: str) -> DataFrame:
+        """A topic's messages as a stream, read where they lie and in no particular order."""
+        return stream_files(spark, self.path_of(TOPIC_OF[kind]), dict(self.messages(kind).dtypes))
 
     def raw(self, kind: str, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
         """The unpartitioned raw lake. Both selections are pushed to the scan, where they skip row groups."""
-        records = for_symbols(self._table(f"lake_{kind}", RAW[kind]), symbols)
+        records = for_symbols(self.table(f"lake_{kind}"), symbols)
         if period == ALL_TIME:
             return records
         if kind == QUOTES:
@@ -38,16 +58,17 @@ class Archive:
 
     def sent_in(self, kind: str, period: Period) -> DataFrame:
         """The raw records sent on the period's days, and those whose time is unreadable."""
-        timed = with_evaluated(self.raw(kind), sent=record_time(kind))
-        return timed.where(period.widened(DAY).covers("sent") | timed["sent"].isNull()).drop("sent")
+        days = period.widened(DAY)
+        inside = days.covers("event_time") if kind == QUOTES else days.may_cover_text("event_time")
+        return self.raw(kind).where(inside | record_time(kind).isNull())
 
     def fact_inserts(self, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
         """The inserts into a fact table, not yet merged."""
-        return for_symbols(self._table("stored_trades", FACT_INSERT), symbols).where(period.covers("event_time"))
+        return for_symbols(self.table("stored_trades"), symbols).where(period.covers("event_time"))
 
     def watchlist(self) -> DataFrame:
         """The configured symbols, as they were typed."""
-        return self._table("watchlist", {"symbol": "string"})
+        return self.table("watchlist")
 
     def watched_symbols(self) -> Symbols:
         """The configured symbols in the exchange's upper-case spelling."""

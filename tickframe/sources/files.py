@@ -1,10 +1,21 @@
-"""Folder names and small marker files, on whatever file system Spark is configured for."""
+"""Folders, marker files and file streams, on whatever file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tickframe.schemas import Columns, ddl
+
+# Parquet pages carry their own checksums. These write options keep Hadoop from putting a second file beside each
+# file on a disk; other file systems ignore them.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+BATCH_BYTES_PER_CORE = 64 * 2**20
 
 
 class Location:
-    """A path on HDFS, an object store or the local disk. Data files are only ever touched by Spark itself."""
+    """A path on HDFS, an object store or a disk. Data files are only ever touched by Spark itself."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -18,6 +29,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
+    def is_on_disk(self) -> bool:
+        """Whether this is a local or mounted folder rather than a remote store."""
+        system, _ = self.hadoop()
+        return system.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         system, path = self.hadoop()
@@ -32,3 +48,16 @@ class Location:
         """Create an empty file unless it exists. Having no content, a marker cannot be half written."""
         system, path = self.hadoop()
         system.createNewFile(path)
+
+
+def stream_files(spark: SparkSession, path: str, columns: Columns, capped: bool = True) -> DataFrame:
+    """The stream of a Parquet file, or of a folder that files are added to.
+
+    If ``capped``, a backlog is worked off in batches whose size suits the cluster, however long it is.
+    """
+    reader = spark.readStream.schema(ddl(columns))
+    if capped:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    # Spark takes a plain path for a folder. A pattern that matches just this name may also be a file.
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")

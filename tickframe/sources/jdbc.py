@@ -40,9 +40,9 @@ class Database:
         numbers = {name: int(setting(name)) for name in ("batch_size", "connections") if setting(name)}
         return cls(*map(setting, ("url", "driver_class", "user", "password")), **numbers)
 
-    def _options(self, spec: TableSpec) -> dict[str, str]:
+    def _connection(self) -> dict[str, str]:
         given = {"url": self.url, "driver": self.driver_class, "user": self.user, "password": self.password}
-        return {"dbtable": spec.name, **{name: value for name, value in given.items() if value is not None}}
+        return {name: value for name, value in given.items() if value is not None}
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert rows in the table's column order and types, creating the table if it is missing.
@@ -51,17 +51,20 @@ class Database:
         """
         # Spark would merely coalesce to the number of connections, and so run all the work before on as few tasks.
         shares = conform(rows, spec.columns).repartition(self.connections, *spec.key)
-        shares.write.save(format="jdbc", mode="append", batchsize=self.batch_size, **self._options(spec))
+        writer = shares.write.format("jdbc").options(dbtable=spec.name, batchsize=self.batch_size, **self._connection())
+        writer.mode("append").save()
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """A whole table, fetched in one time range per connection."""
-        options = {**self._options(spec), "fetchsize": self.batch_size}
-        table = spark.read.load(format="jdbc", **options)
-        first, last = table.agg(F.min(spec.time).cast("string"), F.max(spec.time).cast("string")).first()
-        if first != last:
-            split = {"partitionColumn": spec.time, "lowerBound": first, "upperBound": last}
-            table = spark.read.load(format="jdbc", numPartitions=self.connections, **split, **options)
-        return conform(table, spec.columns)
+        """A whole table, fetched in one time range per connection; the database itself finds the bounds."""
+
+        def load(**options: object) -> DataFrame:
+            return spark.read.load(format="jdbc", fetchsize=self.batch_size, **self._connection(), **options)
+
+        time = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(spec.time)
+        span = load(query=f"SELECT min({time}) AS earliest, max({time}) AS latest FROM {spec.name}")
+        first, last = span.select(*(F.col(name).cast("string") for name in span.columns)).first()
+        split = {"partitionColumn": spec.time, "lowerBound": first, "upperBound": last} if first != last else {}
+        return conform(load(dbtable=spec.name, numPartitions=self.connections, **split), spec.columns)
 
 
 @contextmanager

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.times import utc_day
 from tickframe.operators.selection import ALL_TIME, Period, Symbols, for_symbols
-from tickframe.schemas import Columns, ddl
+from tickframe.schemas import Columns, ddl, no_rows
 from tickframe.session import WRITER_SETTINGS, session_settings
-from tickframe.sources.files import Location
+from tickframe.sources.files import WITHOUT_CHECKSUM_FILES, Location
 
 # Spark's folder name for a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -20,6 +20,9 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # is stored, unchanged, in the column ``_symbol``.
 _PLAIN_SYMBOL = "[A-Z0-9][A-Z0-9_-]{0,63}"
 
+# Spark starts a job to list more than 32 folders. That hides a remote store's latency, but a disk has none.
+_LIST_DIRECTLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+
 
 def _symbol_folder(symbol: str) -> str:
     if re.fullmatch(_PLAIN_SYMBOL, symbol):
@@ -76,9 +79,10 @@ class PartitionedFolder:
         """The rows of the named partitions, which must exist."""
         spark = self.root.spark
         if not partitions:
-            return spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items()))
+            return no_rows(spark, self.columns)
         reader = spark.read.schema(ddl({**self.columns, "_symbol": "string"})).option("basePath", self.root.path)
-        rows = reader.parquet(*((self.root / name).path for name in partitions))
+        with session_settings(spark, _LIST_DIRECTLY if self.root.is_on_disk() else {}):
+            rows = reader.parquet(*((self.root / name).path for name in partitions))
         return rows.selectExpr(
             *("coalesce(_symbol, symbol) AS symbol" if name == "symbol" else f"`{name}`" for name in self.columns)
         )
@@ -92,8 +96,8 @@ class PartitionedFolder:
             {"date": utc_day("_time"), **(_symbol_columns() if self._by_symbol else {})}
         )
         ordered = placed.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, "_time")
-        writer = ordered.drop("_time").write.partitionBy(*self.partition_by)
-        if replace:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer = ordered.drop("_time").write.mode("append").options(**WITHOUT_CHECKSUM_FILES)
+        if replace and self.root.exists():
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         with session_settings(rows.sparkSession, WRITER_SETTINGS):
-            writer.mode("overwrite" if replace else "append").parquet(self.root.path)
+            writer.partitionBy(*self.partition_by).parquet(self.root.path)

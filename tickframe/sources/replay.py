@@ -1,59 +1,60 @@
-"""Playing recorded tables back as streams, to reprocess history or rehearse a job without a broker."""
+"""Playing an archive's frames or topics back in order of arrival, to rehearse a streaming job without a broker."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.schemas import MESSAGE
 from tickframe.session import write_concurrently
+from tickframe.sources.archive import FEED, TOPIC_OF, Archive
+from tickframe.sources.files import WITHOUT_CHECKSUM_FILES, stream_files
+from tickframe.sources.workspace import Workspace
 
 PARTS_SETTING = "spark.tickframe.replay.parts"
-DEFAULT_PARTS = 2
 
+# A part has about one file per core, each with a number of records between these two.
 _MIN_FILE_RECORDS = 2_000
+_MAX_FILE_RECORDS = 2_000_000
 
 
-class Replay:
-    """Delivers recordings, unchanged and in order of ``arrival``, to folders that streams read.
+class _Delivered(Archive):
+    """The parts delivered so far. Each is read as one batch, since its files are in no order among themselves."""
+
+    def subscribe(self, spark: SparkSession, kind: str) -> DataFrame:
+        return stream_files(spark, self.path_of(TOPIC_OF[kind]), MESSAGE, capped=False)
 
-    The recording is cut into parts of about equal size, each of as many files as it takes to keep the cluster
-    busy. ``spark.tickframe.replay.parts`` sets their number, and with it the size of a micro-batch.
-    """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, recordings: Mapping[str, DataFrame], arrival: str, min_parts: int = 1
-    ):
-        self._spark = spark
-        self._folder = folder
-        self._recordings = recordings
-        self._arrival = arrival
-        self._parts = max(min_parts, int(spark.conf.get(PARTS_SETTING, str(DEFAULT_PARTS))))
-
-    def subscribe(self, spark: SparkSession, name: str) -> DataFrame:
-        """The stream of what has been delivered of one recording."""
-        return spark.readStream.schema(self._recordings[name].schema).parquet(self.folder_of(name))
-
-    def folder_of(self, name: str) -> str:
-        """The folder that one recording is delivered to."""
-        return f"{self._folder}/{name}"
-
-    def play(self, job: Callable[[], object]) -> None:
-        """Deliver part after part, running ``job`` on each; so the job also resumes from its checkpoint each time."""
-        arrivals = reduce(DataFrame.union, (rows.select(self._arrival) for rows in self._recordings.values()))
-        shares = [part / self._parts for part in range(1, self._parts + 1)]
-        size, ends = arrivals.agg(F.count("*"), F.percentile_approx(F.unix_micros(self._arrival), shares, 200)).first()
-        files = self._parts * self._spark.sparkContext.defaultParallelism
-        records_per_file = max(_MIN_FILE_RECORDS, size // files + 1)
-
-        arrival = F.col(self._arrival)
-        delivered = [arrival <= F.timestamp_micros(F.lit(end)) for end in sorted(set((ends or [])[:-1]))]
-        for before, after in pairwise([F.lit(False), *delivered, F.lit(True)]):
-            deliver = partial(self._deliver, part=after & ~before, records_per_file=records_per_file)
-            write_concurrently(self._spark, [partial(deliver, name) for name in self._recordings])
-            job()
-
-    def _deliver(self, name: str, part: Column, records_per_file: int) -> None:
-        writer = self._recordings[name].where(part).write.option("maxRecordsPerFile", records_per_file)
-        writer.mode("append").parquet(self.folder_of(name))
+def replay(archive: Archive, tables: Sequence[str], min_parts: int = 1) -> Iterator[Archive]:
+    """Yield the feed, or some topics, as they stood after each of at least ``min_parts`` parts had arrived.
+
+    A job that is run on every yielded archive sees each part as a batch and resumes from its checkpoint in
+    between. ``spark.tickframe.replay.parts`` asks for more parts. A single part is the archive itself, uncopied.
+    """
+    spark = archive.spark
+    parts = max(min_parts, int(spark.conf.get(PARTS_SETTING, "1")))
+    if parts == 1:
+        yield archive
+        return
+
+    recordings = {name: archive.table(name) for name in tables}
+    arrival = F.col("received_at" if FEED in tables else "msg_time")
+    arrivals = reduce(DataFrame.union, (rows.select(arrival) for rows in recordings.values()))
+    per_core = arrivals.count() / spark.sparkContext.defaultParallelism
+    parts = max(parts, ceil(per_core / _MAX_FILE_RECORDS))
+    shares = [part / parts for part in range(1, parts)]
+    ends = arrivals.agg(F.percentile_approx(F.unix_micros(arrival), shares, 100 * parts)).first()[0] or []
+
+    delivered = _Delivered(spark, Workspace(spark).folder("replay"))
+    options = {"maxRecordsPerFile": max(_MIN_FILE_RECORDS, ceil(per_core / parts)), **WITHOUT_CHECKSUM_FILES}
+
+    def deliver(name: str, part: Column) -> None:
+        recordings[name].where(part).write.mode("append").options(**options).parquet(delivered.path_of(name))
+
+    arrived = [arrival <= F.timestamp_micros(F.lit(end)) for end in sorted(set(ends))]
+    for before, after in pairwise([F.lit(False), *arrived, F.lit(True)]):
+        write_concurrently(spark, [partial(deliver, name, after & ~before) for name in tables])
+        yield delivered

@@ -2,7 +2,11 @@
 
 A write only adds files, stamped with its time, and a read keeps the winning row of each key. A write therefore
 costs as much as its own rows, and one that is repeated or cut short harms nothing. Compaction later makes the
-files agree with what readers already see. A partition has one writer at a time.
+files agree with what readers already see. A table has one writer at a time.
+
+Beside the table's own columns, the files hold ``_written``, the stamp of the write that a row came from;
+``_deleted``, set on a row that withdraws its key; ``_rank`` in ranked tables; and ``_file_set``, a number within
+which no key repeats, so that a partition with only one is known to be compact.
 """
 
 import time as clock
@@ -16,8 +20,8 @@ from pyspark.sql import functions as F
 from tickframe.functions.times import HOUR, MINUTE, floor_time, micros, utc_day
 from tickframe.operators.dedup import latest_per_key
 from tickframe.operators.selection import ALL_TIME, Period, Symbols, for_symbols
-from tickframe.schemas import TableSpec, conform, ddl
-from tickframe.sources.files import Location
+from tickframe.schemas import TableSpec, conform, ddl, no_rows
+from tickframe.sources.files import WITHOUT_CHECKSUM_FILES, Location
 from tickframe.sources.layout import PartitionedFolder
 from tickframe.sources.workspace import Workspace
 
@@ -28,6 +32,28 @@ def _now() -> int:
     return clock.time_ns() // 1_000
 
 
+def _fragmented() -> Column:
+    """Aggregate: whether a partition may hold a key more than once."""
+    return F.min("_file_set") != F.max("_file_set")
+
+
+def _extent(minutes: DataFrame, time: str) -> tuple[set[str], str]:
+    """The day partitions of some minutes, and a filter on ``time`` that covers them and reaches the scan.
+
+    The filter has one range per hour; the oldest hours share one if there are many.
+    """
+    start = F.unix_micros("time")
+    hours = minutes.groupBy(floor_time("time", HOUR).alias("hour")).agg(
+        F.min(start).alias("start"), (F.max(start) + micros(MINUTE)).alias("end")
+    )
+    spans = sorted(hours.select("start", "end", utc_day("hour").cast("string").alias("day")).collect())
+    ranges = [(span.start, span.end) for span in spans[-_MAX_TIME_RANGES:]]
+    if len(spans) > len(ranges):
+        ranges[0] = (spans[0].start, ranges[0][1])
+    in_range = [f"{time} >= timestamp_micros({low}) AND {time} < timestamp_micros({high})" for low, high in ranges]
+    return {f"date={span.day}" for span in spans}, " OR ".join(in_range) or "false"
+
+
 class KeyedTable:
     """A table with one row per key of its ``spec``."""
 
@@ -45,39 +71,34 @@ class KeyedTable:
         return self.read_stamped(period, symbols).select(*self.spec.columns)
 
     def read_stamped(self, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
-        """Like ``read``, with the stamp of the write that each row came from in ``_written``."""
-        return self._winners(self.read_unmerged(period, symbols))
+        """Like ``read``, with ``_written``. The compact days of a large table are read without a shuffle."""
+        rows = self.read_unmerged(period, symbols)
+        if not self.spec.large:
+            return self._winners(rows)
+        day = F.col("date").cast("string")
+        partitions = rows.groupBy(*self.spec.partition_by).agg(_fragmented().alias("fragmented"))
+        needs_merging = day.isin(sorted({row[0] for row in partitions.where("fragmented").select(day).collect()}))
+        compact = rows.where(~needs_merging & ~F.col("_deleted")).select(*self._columns)
+        return compact.unionByName(self._winners(rows.where(needs_merging)))
 
     def read_unmerged(self, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
         """Every row that is physically there, replaced or not."""
-        rows = self._folder.read(period, symbols).select(*self._columns)
-        for copy in self._unfinished_rewrites():
-            rows = rows.union(for_symbols(self._read_copy(copy), symbols))
+        rows = self._with_unfinished_rewrites(self._folder.read(period, symbols), symbols)
         return rows if period == ALL_TIME else rows.where(period.covers(self.spec.time))
 
     def read_minutes(self, minutes: DataFrame) -> DataFrame:
         """The rows that fall in the minutes given by ``symbol`` and ``time``, such as those a micro-batch touched.
 
-        Only their days are listed, and their time ranges are pushed to the scan to skip older row groups.
+        The result covers the files that are there now, so the table may be upserted while it is being read.
         """
-        start = F.unix_micros("time")
-        hours = minutes.groupBy(floor_time("time", HOUR).alias("hour")).agg(
-            F.min(start).alias("start"), (F.max(start) + micros(MINUTE)).alias("end")
-        )
-        spans = sorted(hours.select("start", "end", utc_day("hour").cast("string").alias("day")).collect())
-        days = sorted({f"date={span.day}" for span in spans} & set(self._folder.days()))
-
-        ranges = [(span.start, span.end) for span in spans[-_MAX_TIME_RANGES:]]
-        if len(spans) > len(ranges):
-            ranges[0] = (spans[0].start, ranges[0][1])
-        time = self.spec.time
-        in_range = [f"{time} >= timestamp_micros({low}) AND {time} < timestamp_micros({high})" for low, high in ranges]
-
-        stored = self._folder.read_partitions(days).select(*self._columns)
-        rows = reduce(DataFrame.union, map(self._read_copy, self._unfinished_rewrites()), stored)
+        stored_days = self._folder.days()
+        if not stored_days and not self._unfinished_rewrites():
+            return no_rows(self.root.spark, self.spec.columns)
+        days, in_range = _extent(minutes, self.spec.time)
         wanted = (
-            rows.where(" OR ".join(in_range) or "false")
-            .withColumn("_minute", floor_time(time))
+            self._with_unfinished_rewrites(self._folder.read_partitions([day for day in stored_days if day in days]))
+            .where(in_range)
+            .withColumn("_minute", floor_time(self.spec.time))
             .join(minutes.select("symbol", F.col("time").alias("_minute")), ["symbol", "_minute"], "left_semi")
         )
         return self._winners(wanted).select(*self.spec.columns)
@@ -86,20 +107,20 @@ class KeyedTable:
         """Insert rows or let them replace those of their keys, and return the stamp of this write.
 
         In a ranked table the row with the greatest ``rank``, a list of whole numbers, wins whenever it was
-        written; the default rank is the present time in microseconds. Keys of ``replacing`` that ``rows``
-        lacks are deleted.
+        written; the default rank is the present time in microseconds. Without a ``rank``, no key may repeat in
+        ``rows``. Keys of ``replacing`` that ``rows`` lacks are deleted.
         """
         stamp = _now()
-        changes = rows.withColumn("_deleted", F.lit(False))
+        changes = rows.withColumns({"_written": F.lit(stamp), "_deleted": F.lit(False)})
         if self.spec.ranked:
             changes = changes.withColumn("_rank", F.array(*rank or [F.lit(stamp)]))
-        changes = conform(changes.withColumn("_written", F.lit(stamp)), self._columns)
+        changes = conform(changes, self._columns)
         if rank:
             changes = self._winners(changes)
         if replacing is not None:
             key = list(self.spec.key)
-            gone = replacing.select(*key).distinct().join(changes, key, "full")
-            changes = gone.fillna({"_deleted": True}).withColumn("_written", F.lit(stamp))
+            with_gone = replacing.select(*key).distinct().join(changes, key, "full")
+            changes = with_gone.fillna({"_deleted": True}).withColumn("_written", F.lit(stamp))
         self._write(changes)
         return stamp
 
@@ -113,13 +134,13 @@ class KeyedTable:
         self._finish_rewrites()
         days_with_rows = self._folder.days(period)
         stamp = self.upsert(rows)
-        self._rewrite(self._partitions(days_with_rows, self._fragmented() & F.bool_or(F.col("_written") == stamp)))
+        self._rewrite(self._partitions(days_with_rows, _fragmented() & F.bool_or(F.col("_written") == stamp)))
         return stamp
 
     def compact(self, period: Period = ALL_TIME) -> list[str]:
         """Rewrite the partitions that several writes have added to as few files, one row per key; name them."""
         self._finish_rewrites()
-        partitions = self._partitions(self._folder.days(period), self._fragmented())
+        partitions = self._partitions(self._folder.days(period), _fragmented())
         self._rewrite(partitions)
         return partitions
 
@@ -127,7 +148,7 @@ class KeyedTable:
         """Compact the last days up to today, which is where a stream writes."""
         self._finish_rewrites()
         so_far = Period(end=datetime.now(UTC)) if self.spec.time else ALL_TIME
-        self._rewrite(self._partitions(self._folder.days(so_far)[-days:], self._fragmented()))
+        self._rewrite(self._partitions(self._folder.days(so_far)[-days:], _fragmented()))
 
     def expire(self, cutoff: datetime) -> list[str]:
         """Compact the rows from ``cutoff`` on, dropping older ones beside them; return the wholly expired folders.
@@ -137,8 +158,8 @@ class KeyedTable:
         self._finish_rewrites()
         survives = Period.since(cutoff).covers(self.spec.time)
         kept_days = self._folder.days(Period.since(cutoff))
-        self._rewrite(self._partitions(kept_days, self._fragmented() | ~F.bool_and(survives)), survives)
-        emptied = self._partitions(self._folder.days(Period(cutoff, cutoff)), ~F.bool_and(survives))
+        self._rewrite(self._partitions(kept_days, _fragmented() | ~F.bool_and(survives)), survives)
+        emptied = self._partitions(self._folder.days(Period(cutoff, cutoff)), ~F.bool_or(survives))
         older = [day for day in self._folder.days(Period(end=cutoff)) if day not in kept_days]
         return [(self.root / name).path for name in older + emptied]
 
@@ -146,22 +167,20 @@ class KeyedTable:
         version = F.struct("_rank", "_written") if self.spec.ranked else F.col("_written")
         return latest_per_key(rows.select(*self._columns), self.spec.key, version).where(~F.col("_deleted"))
 
+    def _time(self) -> Column:
+        return F.col(self.spec.time) if self.spec.time else F.lit(None).cast("timestamp")
+
     def _write(self, rows: DataFrame, replace: bool = False, file_set: Column | None = None) -> None:
-        """Store stamped rows. Keys are unique within a ``_file_set``, so a partition with only one is compact."""
         marked = conform(rows, self._columns).withColumn("_file_set", F.lit(_now()) if file_set is None else file_set)
-        time = F.col(self.spec.time) if self.spec.time else F.lit(None).cast("timestamp")
-        self._folder.write(marked, time, replace)
-
-    @staticmethod
-    def _fragmented() -> Column:
-        return F.min("_file_set") != F.max("_file_set")
+        self._folder.write(marked, self._time(), replace)
 
     def _partitions(self, days: Sequence[str], having: Column) -> list[str]:
         """The names of the partitions on these days whose rows meet an aggregate condition."""
         if not days:
             return []
-        grouped = self._folder.read_partitions(days).groupBy(self._folder.partition_of_row().alias("name"))
-        return sorted(row.name for row in grouped.agg(having.alias("chosen")).where("chosen").collect())
+        grouped = self._folder.read_partitions(days).groupBy(*self.spec.partition_by)
+        chosen = grouped.agg(having.alias("chosen")).where("chosen")
+        return sorted(row[0] for row in chosen.select(self._folder.partition_of_row()).collect())
 
     def _rewrite(self, partitions: Sequence[str], keep: Column | None = None) -> None:
         """Replace partitions by their winning rows.
@@ -172,8 +191,9 @@ class KeyedTable:
         if not partitions:
             return
         winners = self._winners(self._folder.read_partitions(partitions))
+        kept = winners if keep is None else winners.where(keep)
         copy = Workspace(self.root.spark, parent=self._rewrites.path)
-        (winners if keep is None else winners.where(keep)).write.parquet(copy.root.path)
+        kept.write.options(**WITHOUT_CHECKSUM_FILES).parquet(copy.root.path)
         (copy.root / "_SAVED").touch()
         self._write(self._read_copy(copy.root), replace=True)
         (copy.root / "_APPLIED").touch()
@@ -183,6 +203,10 @@ class KeyedTable:
         copies = (self._rewrites / name for name in self._rewrites.children())
         return [copy for copy in copies if (copy / "_SAVED").exists() and not (copy / "_APPLIED").exists()]
 
+    def _with_unfinished_rewrites(self, stored: DataFrame, symbols: Symbols = None) -> DataFrame:
+        copies = (for_symbols(self._read_copy(copy), symbols) for copy in self._unfinished_rewrites())
+        return reduce(DataFrame.unionByName, copies, stored)
+
     def _finish_rewrites(self) -> None:
         """Put the rows of interrupted rewrites back; any that are there already become harmless repeats."""
         for copy in self._unfinished_rewrites():
@@ -190,7 +214,8 @@ class KeyedTable:
             (copy / "_APPLIED").touch()
 
     def _read_copy(self, copy: Location) -> DataFrame:
-        return self.root.spark.read.schema(ddl(self._columns)).parquet(copy.path)
+        rows = self.root.spark.read.schema(ddl(self._columns)).parquet(copy.path)
+        return rows.withColumns({"_file_set": F.lit(_now()), "date": utc_day(self._time())})
 
 
 class Store:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickframe.schemas import KLINES, MESSAGE, QUOTES, TRADES, conform, ddl
-from tickframe.sources.files import Location
+from tickframe.schemas import KLINES, MESSAGE, QUOTES, TRADES, conform, ddl, no_rows
+from tickframe.sources.files import WITHOUT_CHECKSUM_FILES, Location
 
 TOPIC_NAMES = {TRADES: "trades", KLINES: "klines", QUOTES: "bookticker"}
 RECORDS_PER_BATCH = 15_000
@@ -67,8 +67,9 @@ class KafkaTopics:
         }
 
     def subscribe(self, spark: SparkSession, kind: str) -> DataFrame:
-        """The stream of one kind of message."""
-        return from_kafka_rows(spark.readStream.load(format="kafka", **self.reader_options(kind)))
+        """The stream of one kind of message. The partition that holds a busy symbol is read by several tasks."""
+        options = {"minPartitions": spark.sparkContext.defaultParallelism, **self.reader_options(kind)}
+        return from_kafka_rows(spark.readStream.load(format="kafka", **options))
 
     def to_kafka_rows(self, messages: DataFrame) -> DataFrame:
         """The rows that Spark's Kafka sink takes. The broker partitions by key, so a symbol stays together."""
@@ -105,16 +106,15 @@ class FolderTopics:
             messages = messages.withColumn("msg_partition", F.pmod(F.hash("msg_key"), F.lit(self.partitions)))
         placed = conform(messages.withColumn("topic", _topic_of_source(self.names)), MESSAGE)
         return (
-            placed.hint("rebalance", "topic", "msg_partition")
-            .writeStream.format("parquet")
+            placed.writeStream.format("parquet")
             .partitionBy("topic", "msg_partition")
-            .options(path=self.path, maxRecordsPerFile=self.records_per_file)
+            .options(path=self.path, maxRecordsPerFile=self.records_per_file, **WITHOUT_CHECKSUM_FILES)
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
         if not Location(spark, self.path).exists():
-            return spark.createDataFrame([], ddl(MESSAGE))
+            return no_rows(spark, MESSAGE)
         return spark.read.schema(ddl(MESSAGE)).parquet(self.path)
 
     def from_latest(self, spark: SparkSession, checkpoints: str) -> "FolderTopics":

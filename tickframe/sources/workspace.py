@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.sources.files import Location
+from tickframe.sources.files import WITHOUT_CHECKSUM_FILES, Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -48,7 +48,7 @@ class Workspace:
     def pin(self, rows: DataFrame) -> DataFrame:
         """Write rows out and read them back, so that they are computed once and outlive any executor."""
         path = self.folder(f"pinned-{uuid.uuid4().hex}")
-        rows.write.parquet(path)
+        rows.write.options(**WITHOUT_CHECKSUM_FILES).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def remove(self, paths: Iterable[str]) -> None:

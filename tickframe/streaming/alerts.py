@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.times import DAY, SECOND, elapsed, floor_time, micros, micros_between, utc_day
 from tickframe.functions.values import BUY, SELL, imbalance
+from tickframe.operators.bars import following_minutes, minutes_of
 from tickframe.operators.cleaning import typed_trades
 from tickframe.operators.selection import Period
 from tickframe.operators.series import Series, greatest
 from tickframe.schemas import BAR_KEY, TRADES, TableSpec
 from tickframe.session import write_concurrently
-from tickframe.streaming.market import minutes_of
 from tickframe.streaming.runner import Batch
-from tickframe.streaming.views import BY_DATE, LiveView, following_minutes, minute_sum_tables, update_minute_sums
+from tickframe.streaming.views import BY_DATE, LiveView, minute_sum_tables, update_minute_sums
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,6 @@ class ImbalanceAlerts(LiveView):
         records = batch.rows.where(F.col("side").isin(BUY, SELL) & (F.col("quantity") > 0))
         reach = self.minutes - 1
         nearby = update_minute_sums(self.store, self.working_tables, records, reach)
-        changed = following_minutes(minutes_of(typed_trades(records)).distinct(), 0, reach)
 
         lead = F.round(imbalance("buy_volume", "sell_volume"), 6)
         direction = F.when(F.count_if(lead >= self.threshold) == self.minutes, BUY).when(
@@ -44,16 +43,17 @@ class ImbalanceAlerts(LiveView):
         )
         raised = (
             following_minutes(nearby, 0, reach)
-            .join(changed, list(BAR_KEY), "left_semi")
             .groupBy(*BAR_KEY)
             .agg(
                 direction.alias("direction"),
                 imbalance(F.sum("buy_volume"), F.sum("sell_volume")).alias("imbalance_ratio"),
+                F.bool_or("touched").alias("touched"),
             )
-            .where(F.col("direction").isNotNull())
+            .where(F.col("touched") & F.col("direction").isNotNull())
         )
         alerts = self.store.table(self.table)
-        alerts.upsert(raised, replacing=alerts.read_minutes(changed))
+        judged = following_minutes(minutes_of(typed_trades(records)), 0, reach)
+        alerts.upsert(raised, replacing=alerts.read_minutes(judged))
 
 
 @dataclass(frozen=True)

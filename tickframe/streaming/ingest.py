@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.feed import to_messages
-from tickframe.schemas import FRAME, ddl
+from tickframe.schemas import FRAME
+from tickframe.sources.files import stream_files
 from tickframe.sources.topics import FolderTopics, KafkaTopics
 from tickframe.streaming.runner import StreamSettings, run_streams
 
@@ -21,5 +22,5 @@ def run_ingestion(
     Frames that are unreadable, incomplete or of another kind are passed over. With a ``watchlist``, so are
     other symbols and candles of another ``interval``.
     """
-    frames = spark.readStream.schema(ddl(FRAME)).parquet(frames_path)
+    frames = stream_files(spark, frames_path, FRAME)
     run_streams(spark, {"ingestion": topics.publisher(to_messages(frames, watchlist, interval))}, settings)

@@ -1,8 +1,8 @@
 """The streaming job: three topics flow into the raw lake and the four serving tables.
 
 The job keeps no state in memory and sets no watermark. Each batch rebuilds the bars of the minutes it touches
-from what is stored for those minutes. So a bar is always whole, a message counts however late it comes, and
-repeating a batch changes nothing.
+from its own rows and those stored for the same minutes. So a bar is always whole, a message counts however late
+it comes, and repeating a batch changes nothing.
 """
 
 from collections.abc import Sequence
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import MILLISECOND, floor_time
-from tickframe.operators.bars import mean_spreads, spread_sums, trade_bars
+from tickframe.operators.bars import mean_spreads, minutes_of, spread_sums, trade_bars
 from tickframe.operators.cleaning import closed_candles, fact_rows, typed_trades
-from tickframe.operators.dedup import latest_per_key
+from tickframe.operators.dedup import latest_per_key, overlay
 from tickframe.operators.messages import accepted, arrival_order, malformed, screen
 from tickframe.schemas import (
     BAR_KEY,
@@ -29,6 +29,8 @@ from tickframe.schemas import (
     TRADES,
     TableSpec,
 )
+from tickframe.session import write_concurrently
+from tickframe.sources.jdbc import Database
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Store
 from tickframe.sources.topics import Topics
@@ -42,27 +44,28 @@ SPREAD_PARTS = TableSpec(
     partition_by=("date",),
 )
 _TABLES_OF = {TRADES: (FACT_TRADES, TRADE_BARS), KLINES: (CANDLES,), QUOTES: (SPREAD_PARTS, SPREAD_BARS)}
+_BARS_OF = {TRADES: TRADE_BARS, KLINES: CANDLES, QUOTES: SPREAD_BARS}
 
 
-def minutes_of(ticks: DataFrame) -> DataFrame:
-    """The symbol and minute of each trade or quote."""
-    return ticks.select("symbol", floor_time("event_time").alias("time"))
+def _touched_minutes(kind: str, batch: Batch) -> DataFrame:
+    records = accepted(batch.rows)
+    if kind == KLINES:
+        return minutes_of(closed_candles(records), "time")
+    return minutes_of(typed_trades(records) if kind == TRADES else records)
 
 
 @dataclass(frozen=True)
 class MarketJob:
-    """Keeps a lake and a store current.
+    """Keeps a lake and a store current, and with them a ``database`` whose tables replace rows on their keys.
 
-    An exchange never changes a trade, so resends are looked for only in the trade's own minute. A recorded feed
-    gives no such guarantee, but its offsets are the recorder's own numbers. With ``offsets_decide``, the whole
-    lake is searched for a trade's copies and the lowest offset counts; of a candle's, the greatest does.
+    An exchange never changes a trade, so resends are looked for only in the trade's own minute.
     """
 
     topics: Topics
     lake: Lake
     store: Store
     settings: StreamSettings
-    offsets_decide: bool = False
+    database: Database | None = None
 
     def run(self, kinds: Sequence[str] = KINDS) -> None:
         """Run one stream per kind of message until they end or one of them fails."""
@@ -80,11 +83,9 @@ class MarketJob:
 
     def steps(self, kind: str) -> list[Step]:
         """What happens to each batch of one stream."""
-        keep = [partial(self.write_lake, kind), partial(self.write_quarantine, kind)]
         serve = {TRADES: self.serve_trades, KLINES: self.serve_candles, QUOTES: self.serve_quotes}[kind]
-        if kind == TRADES and self.offsets_decide:
-            return [side_by_side(*keep), serve]
-        return [side_by_side(serve, *keep)]
+        write = side_by_side(serve, partial(self.write_lake, kind), partial(self.write_quarantine, kind))
+        return [write, partial(self.write_database, kind)] if self.database else [write]
 
     def write_lake(self, kind: str, batch: Batch) -> None:
         """Append the well-formed records, but for unfinished candles, to the lake."""
@@ -95,29 +96,77 @@ class MarketJob:
         """Set the malformed messages aside."""
         self.lake.quarantine(kind, malformed(batch.rows), batch.name)
 
-    def serve_trades(self, batch: Batch) -> None:
-        """Upsert the trades, then the bars of their minutes."""
-        facts, bars = self.store.table(FACT_TRADES), self.store.table(TRADE_BARS)
-        records = accepted(batch.rows)
-        if not self.offsets_decide:
-            facts.upsert(fact_rows(records))
-            bars.upsert(trade_bars(facts.read_minutes(minutes_of(typed_trades(records)))))
-            return
+    def write_database(self, kind: str, batch: Batch) -> None:
+        """Append the batch's trades, and the whole bars of the minutes it touched, to the database."""
+        if kind == TRADES:
+            self.database.append(FACT_TRADES, fact_rows(accepted(batch.rows)))
+        bars = self.store.table(_BARS_OF[kind])
+        self.database.append(bars.spec, bars.read_minutes(_touched_minutes(kind, batch)))
 
-        same_trade = ["symbol", "trade_id"]
-        copies = typed_trades(self.lake.raw(TRADES).join(records, same_trade, "left_semi"))
-        copies = copies.withColumn("event_time", floor_time("event_time", MILLISECOND))
-        first_sent = -F.coalesce("msg_offset", F.lit(-1))
-        facts.upsert(latest_per_key(copies, same_trade, first_sent), replacing=copies)
-        bars.upsert(trade_bars(facts.read_minutes(minutes_of(copies))), replacing=minutes_of(copies))
+    def serve_trades(self, batch: Batch) -> None:
+        """Upsert the trades and the bars of their minutes."""
+        facts, bars = map(self.store.table, _TABLES_OF[TRADES])
+        fresh = fact_rows(accepted(batch.rows))
+        whole_minutes = overlay(facts.read_minutes(_touched_minutes(TRADES, batch)), fresh, FACT_TRADES.key)
+        write_concurrently(
+            self.store.spark, [partial(facts.upsert, fresh), partial(bars.upsert, trade_bars(whole_minutes))]
+        )
 
     def serve_candles(self, batch: Batch) -> None:
         """Upsert the closed one-minute candles; of several for one minute, the last to reach the broker wins."""
-        rank = [F.col("msg_offset")] if self.offsets_decide else arrival_order()
-        self.store.table(CANDLES).upsert(closed_candles(accepted(batch.rows)), rank)
+        self.store.table(CANDLES).upsert(closed_candles(accepted(batch.rows)), arrival_order())
 
     def serve_quotes(self, batch: Batch) -> None:
-        """Record the batch's share of each minute's spreads, then upsert those minutes' means."""
-        parts, quotes = self.store.table(SPREAD_PARTS), accepted(batch.rows)
-        parts.upsert(spread_sums(quotes).withColumn("batch", F.lit(batch.name)))
-        self.store.table(SPREAD_BARS).upsert(mean_spreads(parts.read_minutes(minutes_of(quotes))))
+        """Record the batch's share of each minute's spreads, and upsert those minutes' means."""
+        parts, bars = map(self.store.table, _TABLES_OF[QUOTES])
+        share = spread_sums(accepted(batch.rows)).withColumn("batch", F.lit(batch.name))
+        others = parts.read_minutes(_touched_minutes(QUOTES, batch)).where(F.col("batch") != batch.name)
+        means = mean_spreads(others.unionByName(share))
+        write_concurrently(self.store.spark, [partial(parts.upsert, share), partial(bars.upsert, means)])
+
+
+@dataclass(frozen=True)
+class RecordedFeedJob(MarketJob):
+    """The streaming job for topics that were filled from a recorded feed, with frame numbers for offsets.
+
+    Nothing says that a recording's copies of a trade agree, even in their time. So the lowest offset counts,
+    and of a candle's copies the greatest. Each batch searches the whole lake for earlier copies of its trades,
+    which suits a replay in a few large batches, not a live feed.
+    """
+
+    def __post_init__(self) -> None:
+        if self.database:
+            raise ValueError("a replay can withdraw trades, which appends cannot; export the store afterwards")
+
+    def steps(self, kind: str) -> list[Step]:
+        """What happens to each batch of one stream; the lake is searched before it is written to."""
+        if kind != TRADES:
+            return super().steps(kind)
+        return [self.serve_trades, side_by_side(partial(self.write_lake, kind), partial(self.write_quarantine, kind))]
+
+    def serve_trades(self, batch: Batch) -> None:
+        """Upsert the first copy of each trade, withdraw its other copies, and rebuild the minutes of all of them."""
+        facts, bars = map(self.store.table, _TABLES_OF[TRADES])
+        same_trade = ["symbol", "trade_id"]
+        records = accepted(batch.rows)
+        earlier = self.lake.raw(TRADES).join(records, same_trade, "left_semi").select(*records.columns)
+
+        def typed(raw: DataFrame) -> DataFrame:
+            return typed_trades(raw).withColumn("event_time", floor_time("event_time", MILLISECOND))
+
+        copies, superseded = typed(records.union(earlier)), typed(earlier)
+        # Imported records have no offset and count as sent before all others.
+        sent_first = F.coalesce(F.bitwise_not("msg_offset"), F.lit(2**63 - 1))
+        fresh = latest_per_key(copies, same_trade, sent_first).select(*FACT_TRADES.columns)
+        whole_minutes = overlay(facts.read_minutes(minutes_of(copies)), fresh, same_trade)
+        write_concurrently(
+            self.store.spark,
+            [
+                partial(facts.upsert, fresh, replacing=superseded),
+                partial(bars.upsert, trade_bars(whole_minutes), replacing=minutes_of(superseded)),
+            ],
+        )
+
+    def serve_candles(self, batch: Batch) -> None:
+        """Upsert the closed one-minute candles; of several for one minute, the last recorded wins."""
+        self.store.table(CANDLES).upsert(closed_candles(accepted(batch.rows)), [F.col("msg_offset")])

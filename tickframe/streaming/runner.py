@@ -3,7 +3,6 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -50,7 +49,6 @@ def fan_out(
 
     After a failure Spark repeats the whole batch, so every step must be safe to repeat.
     """
-    handled = count(1)
 
     def handle(batch_rows: DataFrame, batch_id: int) -> None:
         stream_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -63,7 +61,7 @@ def fan_out(
                 step(batch)
         finally:
             batch.rows.unpersist()
-        if next(handled) % settings.compact_every == 0:
+        if (batch_id + 1) % settings.compact_every == 0:
             for table in tables:
                 table.compact_newest()
 

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
 from typing import ClassVar
 
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from tickframe.functions.times import MINUTE, SECOND, floor_time, parse_event_time, shift
 from tickframe.functions.values import spread
 from tickframe.operators.asof import asof_join
-from tickframe.operators.bars import trade_sums, with_vwap
+from tickframe.operators.bars import following_minutes, minutes_of, trade_sums, with_vwap
 from tickframe.operators.cleaning import QUOTE_VALUES, distinct_trades, typed_candles, typed_quotes, typed_trades
+from tickframe.operators.dedup import overlay
 from tickframe.operators.messages import accepted, arrival_order, screen
 from tickframe.schemas import BAR_KEY, FACT_TRADES, KLINES, OHLCV, QUOTES, TRADES, TableSpec
+from tickframe.session import write_concurrently
 from tickframe.sources.tables import Store
 from tickframe.sources.topics import Topics
-from tickframe.streaming.market import minutes_of
 from tickframe.streaming.runner import Batch, StreamSettings, fan_out, run_streams
 
 BY_DATE = ("date",)
@@ -58,12 +59,6 @@ class LiveView(ABC):
         return self.store.read(self.table)
 
 
-def following_minutes(rows: DataFrame, first: int, last: int) -> DataFrame:
-    """Each row once per offset from ``first`` to ``last`` minutes, with ``time`` moved by it."""
-    offsets = rows.withColumn("_offset", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    return offsets.withColumn("time", shift("time", MINUTE, F.col("_offset"))).drop("_offset")
-
-
 def minute_sum_tables(view_name: str) -> tuple[TableSpec, TableSpec]:
     """The working tables of ``update_minute_sums`` for one view."""
     sums = {"volume": "double", "notional": "double", "buy_volume": "double", "sell_volume": "double"}
@@ -74,12 +69,16 @@ def minute_sum_tables(view_name: str) -> tuple[TableSpec, TableSpec]:
 
 
 def update_minute_sums(store: Store, tables: tuple[TableSpec, ...], records: DataFrame, reach: int) -> DataFrame:
-    """Add trade records, each trade once, to per-minute sums; return the sums within ``reach`` minutes of them."""
+    """Add trade records, each trade once, to per-minute sums; return the sums within ``reach`` minutes of them.
+
+    ``touched`` is true for the records' own minutes.
+    """
     trades, sums = map(store.table, tables)
-    touched = minutes_of(typed_trades(records)).distinct()
-    trades.upsert(distinct_trades(records))
-    sums.upsert(trade_sums(trades.read_minutes(touched)))
-    return sums.read_minutes(following_minutes(touched, -reach, reach))
+    fresh, touched = distinct_trades(records), minutes_of(typed_trades(records))
+    whole_minutes = overlay(trades.read_minutes(touched), fresh, FACT_TRADES.key)
+    write_concurrently(store.spark, [partial(trades.upsert, fresh), partial(sums.upsert, trade_sums(whole_minutes))])
+    nearby = sums.read_minutes(following_minutes(touched, -reach, reach))
+    return nearby.join(touched.withColumn("touched", F.lit(True)), list(BAR_KEY), "left")
 
 
 @dataclass(frozen=True)
@@ -110,12 +109,12 @@ class SlidingVwap(LiveView):
         records = batch.rows.where((F.col("price") > 0) & (F.col("quantity") > 0))
         reach = self.minutes - 1
         nearby = update_minute_sums(self.store, self.working_tables, records, reach)
-        changed = following_minutes(minutes_of(typed_trades(records)).distinct(), -reach, 0)
+        totals = (F.sum(name).alias(name) for name in ("trade_count", "volume", "notional"))
         windows = (
             following_minutes(nearby, -reach, 0)
-            .join(changed, list(BAR_KEY), "left_semi")
             .groupBy("symbol", F.col("time").alias("window_start"))
-            .agg(*(F.sum(name).alias(name) for name in ("trade_count", "volume", "notional")))
+            .agg(*totals, F.bool_or("touched").alias("touched"))
+            .where("touched")
             .withColumn("window_end", shift("window_start", self.minutes * MINUTE))
         )
         self.store.table(self.table).upsert(with_vwap(windows))
