@@ -85,7 +85,9 @@ class HandFedTopics:
         for kind in KINDS:
             (folder / kind).mkdir(parents=True)
 
-    def send(self, kind: str, *records: dict | bytes | None, arrival: datetime | None = None, first_offset: int = 0) -> None:
+    def send(
+        self, kind: str, *records: dict | bytes | None, arrival: datetime | None = None, first_offset: int = 0
+    ) -> None:
         """Add records, or raw message values. They arrive at their event time unless ``arrival`` is given."""
         rows = []
         for offset, record in enumerate(records, start=first_offset or self._sent[kind] + 1):

@@ -57,8 +57,8 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """Fail unless the result has the columns and rows that the SQL gives."""
     expected = run_sql(data_dir, sql)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     assert_rows(result, rows_of(expected))

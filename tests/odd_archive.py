@@ -103,7 +103,8 @@ class _Market:
         return list(quotes.values())
 
     def inserts(self, trades: list[dict]) -> list[dict]:
-        rows = [{"symbol": "", "event_time": datetime(1970, 1, 1), "trade_id": 0, "price": 0, "quantity": 0, "side": ""}]
+        defaults = {"symbol": "", "side": "", "trade_id": 0, "price": 0, "quantity": 0}
+        rows = [{**defaults, "event_time": datetime(1970, 1, 1)}]
         for trade in trades:
             if None not in trade.values() and trade["trade_id"] not in ODD_IDS:
                 sent = _sent_at(trade) or self.moment()
@@ -120,12 +121,15 @@ class _Market:
         return [{**row, "insert_id": number} for number, row in enumerate(self.with_repeats(rows), start=-5)]
 
     def messages(self, topic: str, records: list[dict]) -> list[dict]:
-        sent = [{"time": _sent_at(record), "value": _as_json(record, self.random.random() < 0.03)} for record in records]
+        sent = [
+            {"time": _sent_at(record), "value": _as_json(record, self.random.random() < 0.03)} for record in records
+        ]
         sent += [{"time": None, "value": text and text.encode()} for text in BROKEN_JSON]
         sent.append({"time": None, "value": b'{"symbol": "\xc3("}'})
         delays = [timedelta(seconds=seconds) for seconds in (0, 0, 0, 0, 0, 1, 5, 30, 900)]
+        opening = BORDERS[-1] - timedelta(hours=1)
         arrivals = [
-            (max(message["time"] or self.moment(), BORDERS[-1] - timedelta(hours=1)) + self.random.choice(delays), message)
+            (max(message["time"] or self.moment(), opening) + self.random.choice(delays), message)
             for message in self.with_repeats(sent)
         ]
         return [

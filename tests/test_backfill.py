@@ -14,15 +14,17 @@ from tickframe.operators.selection import Period
 from tickframe.schemas import FACT_TRADES, SERVING_TABLES, SPREAD_BARS, TRADE_BARS, TRADES
 from tickframe.session import session_settings
 from tickframe.sources.archive import Archive
-from tickframe.sources.jdbc import Database, embedded_database
+from tickframe.sources.derby import embedded_database
+from tickframe.sources.jdbc import Database
 
 
 @pytest.fixture
 def archive(spark, tmp_path) -> Archive:
     trades = [trade(1, at("00:01:10")), trade(2, at("00:01:50")), trade(3, at("12:00", 2)), trade(4, at("12:00", 5))]
+    unusable = [trade("x", at("00:00", 2)), {**trades[0], "trade_id": "9", "event_time": None}]
     folder = write_archive(
         tmp_path / "archive",
-        lake_trades=[*trades, trades[0], trade("x", at("00:00", 2)), {**trades[0], "trade_id": "9", "event_time": None}],
+        lake_trades=[*trades, trades[0], *unusable],
         lake_klines=[candle(at("00:01"))] * 2,
         lake_quotes=[quote(1, at("00:01"))],
     )

@@ -107,7 +107,8 @@ def test_a_crossed_episode_lasts_until_the_next_uncrossed_quote(spark):
         quote(3, at("09:00"), 10, 11),
         quote(4, at("09:00"), 10, 9),
     )
-    assert_rows(crossed_episodes(given), [("AAA", 1, at("00:00"), at("09:00"), 2, -2), ("AAA", 4, at("09:00"), None, 1, -1)])
+    expected = [("AAA", 1, at("00:00"), at("09:00"), 2, -2), ("AAA", 4, at("09:00"), None, 1, -1)]
+    assert_rows(crossed_episodes(given), expected)
 
 
 def test_trading_costs_compare_a_trade_with_the_quotes_before_and_after_it(spark):

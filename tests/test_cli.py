@@ -8,7 +8,7 @@ from tests.building import at, data_files, write_archive
 from tickframe.cli import main
 from tickframe.schemas import CANDLES
 from tickframe.session import session_settings
-from tickframe.sources.jdbc import embedded_database
+from tickframe.sources.derby import embedded_database
 
 MILLIS = 1_767_225_600_000
 CANDLE = {"t": MILLIS, "T": MILLIS + 59_999, "i": "1m", **dict.fromkeys("ohlcv", "4"), "n": 2, "x": True}
@@ -69,7 +69,8 @@ def test_a_lost_store_is_rebuilt_from_a_copy_of_the_lake(folder, answer, tmp_pat
     assert capsys.readouterr().out == "2026-01-01\n"
     assert [row["table_name"] for row in answer(f"verify {places}")] == ["agg_ohlcv_1m", "agg_spread_1m"]
     main(f"backfill {places} --since 2026-01-02".split())
-    assert answer(f"panel minute_overview --store {tmp_path}/store") == answer(f"panel minute_overview --store {folder}/store")
+    rebuilt, streamed = (answer(f"panel minute_overview --store {root}/store") for root in (tmp_path, folder))
+    assert rebuilt == streamed != []
 
 
 def test_maintenance_names_expired_folders_and_deletes_nothing(folder, answer, capsys):

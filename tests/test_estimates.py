@@ -71,7 +71,8 @@ def test_features_come_from_earlier_minutes_only(spark):
     assert_rows(examples.drop("symbol"), [(minutes[1], 3, 1, 1, 1, 1), (minutes[2], 50, 3, 2, 2, 2)])
 
     sides = [("AAA", time, side) for time, side in zip(minutes, ("BUY", "SELL", "BUY"))]
-    examples = direction_examples(frame_of(spark, {"symbol": "string", "event_time": "timestamp", "side": "string"}, sides))
+    columns = {"symbol": "string", "event_time": "timestamp", "side": "string"}
+    examples = direction_examples(frame_of(spark, columns, sides))
     assert_rows(examples.drop("symbol"), [(minutes[1], False, 0.2, 0.2, 0.2), (minutes[2], True, -0.2, 0, 0)])
 
 
@@ -122,4 +123,5 @@ def test_feed_faults_raise_alerts_without_a_profile(spark, tmp_path):
         lake_quotes=[quote(1, at("00:03"), bid=11, ask=10)],
     )
     scored = models.market_anomaly_scores(spark, folder).orderBy("time").select("feed_fault", "is_alert")
-    assert rows_of(scored) == [(None, False), ("trades_missing", True), ("candle_missing", True), ("ask_below_bid", True)]
+    faults = [None, "trades_missing", "candle_missing", "ask_below_bid"]
+    assert rows_of(scored) == [(fault, fault is not None) for fault in faults]

@@ -29,7 +29,8 @@ def frames(spark, *payloads):
 
 def messages(spark, *values):
     encoded = (json.dumps(value).encode() if isinstance(value, dict) else value for value in values)
-    return frame_of(spark, MESSAGE, [(b"k", value, "t", 0, offset, at("00:09")) for offset, value in enumerate(encoded)])
+    rows = [(b"k", value, "t", 0, offset, at("00:09")) for offset, value in enumerate(encoded)]
+    return frame_of(spark, MESSAGE, rows)
 
 
 def test_routing(spark):

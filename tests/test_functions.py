@@ -32,7 +32,7 @@ def test_event_times_have_exactly_one_spelling(spark):
         "2026-01-01 23:59:60.000000",
         "２０２６-01-01 00:00:00.000000",
     ]
-    accepted = {"2026-01-01 00:00:59.999999": at("00:00:59.999999"), "2024-02-29 00:00:00.000000": datetime(2024, 2, 29)}
+    accepted = {f"{time:%F %T.%f}": time for time in (at("00:00:59.999999"), datetime(2024, 2, 29))}
     assert_maps(spark, times.parse_event_time, {**dict.fromkeys(refused), **accepted})
 
 
@@ -77,7 +77,8 @@ def _decoded(spark, texts: list[bytes | None]) -> list:
     members = {"small": Member("b", "double"), "capital": Member("B", "double"), "name": Member("s", TEXT)}
     given = frame_of(spark, {"value": "binary"}, [(text,) for text in texts])
     parsed = with_json_object(given, "body", F.col("value").cast("string"), members)
-    return rows_of(parsed.select(F.col("body").isNotNull(), "body.small", "body.capital", text_only(F.col("body.name"))))
+    body = F.col("body")
+    return rows_of(parsed.select(body.isNotNull(), body["small"], body["capital"], text_only(body["name"])))
 
 
 def test_json_members_are_case_sensitive_and_independent(spark):

@@ -73,18 +73,22 @@ def test_trailing_windows_reach_into_the_block_before(spark):
     def last_five(in_order):
         return {"sum": F.sum("price").over(in_order.rowsBetween(-4, 0))}
 
-    assert_rows(Series.of_ticks("trade_id").trailing(shuffled(spark, TICK, ticks), 4, last_five, block_rows=7), expected)
+    summed = Series.of_ticks("trade_id").trailing(shuffled(spark, TICK, ticks), 4, last_five, block_rows=7)
+    assert_rows(summed, expected)
 
 
 @pytest.mark.parametrize("tolerance", [5 * SECOND, MINUTE])
 def test_asof_join_finds_the_latest_recent_state(spark, tolerance):
     events, states = random_ticks(3), random_ticks(4)
-    expected = []
-    for event in events:
-        recent = [state[1:] for state in states if state[0] == event[0] and event[1] - tolerance <= state[1] <= event[1]]
-        expected.append((*event, *max(recent, default=(None, None, None))))
-    standing = shuffled(spark, TICK, states).toDF("symbol", "since", "number", "level")
-    assert_rows(asof_join(shuffled(spark, TICK, events), standing, "event_time", "since", tolerance, ["number"]), expected)
+
+    def state_at(symbol, time):
+        recent = [state[1:] for state in states if state[0] == symbol and time - tolerance <= state[1] <= time]
+        return max(recent, default=(None, None, None))
+
+    delay = 30 * SECOND
+    expected = [(*event, *state_at(*event[:2]), *state_at(event[0], event[1] + delay)) for event in events]
+    sides = shuffled(spark, TICK, events), shuffled(spark, TICK, states).toDF("symbol", "since", "number", "level")
+    assert_rows(asof_join(*sides, "event_time", "since", tolerance, ["number"], also_after={"later_": delay}), expected)
 
 
 def test_medians_are_exact(spark):
@@ -121,7 +125,8 @@ def test_price_alerts_do_not_depend_on_how_the_history_is_cut(spark, block_rows)
                 expected.append((symbol, number, trade_id, time, "up" if price > anchor else "down", anchor, price))
                 anchor = price
     assert len(expected) > 50
-    assert_rows(move_alerts(shuffled(spark, TICK, ticks), 0.005, block_rows=block_rows), expected)
+    alerts = move_alerts(shuffled(spark, TICK, ticks), 0.005, Workspace(spark).pin, block_rows=block_rows)
+    assert_rows(alerts, expected)
 
 
 def least_reachable(nodes, edges) -> dict:
@@ -151,7 +156,7 @@ def related_closes() -> tuple[list[tuple], dict[tuple[str, str], tuple[int, floa
         closes[f"S{number}"] = {minute: level for minute, level in zip(minutes, levels) if generator.random() < 0.9}
 
     returns = {
-        symbol: {time: math.log(close / series[time - MINUTE]) for time, close in series.items() if time - MINUTE in series}
+        symbol: {time: math.log(series[time] / series[time - MINUTE]) for time in series if time - MINUTE in series}
         for symbol, series in closes.items()
     }
     pairs = {}
@@ -166,7 +171,7 @@ def related_closes() -> tuple[list[tuple], dict[tuple[str, str], tuple[int, floa
 def test_peers_are_found_across_blocks(spark, related_closes):
     closes, pairs = related_closes
     ranked = sorted(((*pair, *figures) for pair, figures in pairs.items()), key=lambda row: -row[3])
-    expected = [(row[0], place, *row[1:]) for peers in by_symbol(ranked) for place, row in enumerate(peers[:3], start=1)]
+    expected = [(row[0], place, *row[1:]) for peers in by_symbol(ranked) for place, row in enumerate(peers[:3], 1)]
     assert_rows(closest_peers(shuffled(spark, CLOSE, closes), 3, 15, Workspace(spark).pin, block_symbols=4), expected)
 
 

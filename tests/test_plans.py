@@ -1,36 +1,84 @@
 """Every ready-made query against its statement in DuckDB SQL."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
+from tests.building import write_archive
 from tests.comparing import assert_matches_sql, plan_of
 from tickframe.plans.catalog import PLANS
-from tickframe.session import session_settings
 from tickframe.sources.replay import PARTS_SETTING
 
-_STATEMENTS = {name: getattr(import_module(f"{plan.__module__}_sql"), name.upper(), None) for name, plan in PLANS.items()}
+_STATEMENTS = {
+    name: getattr(import_module(f"{plan.__module__}_sql"), name.upper(), None) for name, plan in PLANS.items()
+}
 SQL = {name: statement for name, statement in _STATEMENTS.items() if statement}
 
 # Operators that pair every row with every other, or run Python once per row.
 _UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# Totals have a row even when there is nothing to add up.
+_ROWS_WITHOUT_INPUT = {"total_volume": 1, "total_trades": 1, "dashboard_refresh": 2}
+
+
+def _run_ahead(request, test: Callable, folder: str, parts: int) -> Iterator[dict[str, Future]]:
+    """Run a test's selected queries several at a time; on tables this small, one alone leaves most cores idle."""
+    spark = request.getfixturevalue("spark")
+
+    def run(name: str) -> tuple:
+        session = spark.newSession()
+        session.conf.set(PARTS_SETTING, parts)
+        result = PLANS[name](session, folder)
+        return result, result.toArrow()
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, odd_archive):
+    yield from _run_ahead(request, test_matches_sql_on_odd_rows, odd_archive, parts=2)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, tmp_path_factory):
+    folder = write_archive(tmp_path_factory.mktemp("empty"))
+    yield from _run_ahead(request, test_empty_tables_are_no_error, folder, parts=1)
+
 
 @pytest.mark.parametrize("name", SQL)
-def test_matches_sql_on_odd_rows(spark, odd_archive, name):
-    with session_settings(spark, {PARTS_SETTING: "2"}):
-        result = PLANS[name](spark, odd_archive)
-    assert_matches_sql(result, odd_archive, SQL[name])
+def test_matches_sql_on_odd_rows(on_odd_rows, odd_archive, name):
+    result, rows = on_odd_rows[name].result()
+    assert_matches_sql(rows, odd_archive, SQL[name])
     plan = plan_of(result)
     assert not [operator for operator in _UNSCALABLE if operator in plan]
 
 
+@pytest.mark.parametrize("name", PLANS)
+def test_empty_tables_are_no_error(on_empty_tables, name):
+    _, rows = on_empty_tables[name].result()
+    assert len(rows) == _ROWS_WITHOUT_INPUT.get(name, 0)
+
+
 @pytest.mark.parametrize("name", ["feed_to_serving", "stream_market_job", "backfill_job", "dashboard_refresh"])
 def test_whole_jobs_match_sql_on_the_sample(spark, data_sets, name):
     folder = str(data_sets / "sf0.01")
     assert_matches_sql(PLANS[name](spark, folder), folder, SQL[name])
 
 
+@pytest.mark.parametrize(
+    "name", ["tick_bars", "trade_id_gaps", "largest_trades", "price_spikes", "crossed_quote_episodes", "rolling_bands"]
+)
+def test_queries_that_use_their_input_twice_scan_it_once(spark, odd_archive, name):
+    result = PLANS[name](spark, odd_archive)
+    result.collect()
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
 def test_only_queries_with_an_open_result_lack_sql():
     assert set(PLANS) - set(SQL) == {
         "approx_distinct_trades",

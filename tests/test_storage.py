@@ -6,13 +6,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.building import at, data_files, frame_of, trade, write_archive
+from tests.building import at, candle, data_files, frame_of, trade, write_archive
 from tests.comparing import assert_rows, plan_of, rows_of
 from tests.odd_archive import RARE_SYMBOLS
 from tickframe.jobs.maintenance import expire_lake, expire_table, partition_lake, storage_usage
 from tickframe.operators.selection import Period
-from tickframe.schemas import BAR_KEY, CANDLES, FACT_TRADES, RAW, SPREAD_BARS, TRADES
+from tickframe.schemas import BAR_KEY, CANDLES, FACT_TRADES, KLINES, MEMBER_OF, RAW, SPREAD_BARS, TRADES
 from tickframe.sources.archive import Archive
+from tickframe.sources.flat_lake import FlatLake
 from tickframe.sources.layout import PartitionedFolder
 from tickframe.sources.workspace import Workspace
 
@@ -144,6 +145,12 @@ def test_selections_reach_the_scan_of_a_flat_lake(spark, odd_archive):
     assert "quantity" not in plan
 
 
+def test_a_flat_lake_may_name_candle_columns_as_messages_do(spark, tmp_path):
+    candles = frame_of(spark, RAW[KLINES], [candle(at("00:00"))])
+    candles.withColumnsRenamed(MEMBER_OF).write.parquet(str(tmp_path / "klines"))
+    assert_rows(FlatLake(spark, {KLINES: str(tmp_path / "klines")}).raw(KLINES), rows_of(candles))
+
+
 def test_a_workspace_deletes_nothing_but_its_own(spark, tmp_path):
     workspace = Workspace(spark, parent=str(tmp_path))
     for foreign in (str(tmp_path), workspace.folder("../other"), f"{workspace.root.path}-other/x"):
@@ -153,7 +160,8 @@ def test_a_workspace_deletes_nothing_but_its_own(spark, tmp_path):
 
 def test_a_cluster_needs_a_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert Workspace(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})).root.path.startswith("hdfs:///shared/tick")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

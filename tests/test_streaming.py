@@ -12,7 +12,7 @@ from tickframe.functions.times import MINUTE
 from tickframe.plans import common_sql
 from tickframe.plans.streams import stream_final_bars
 from tickframe.schemas import CANDLES, FACT_TRADES, KLINES, QUOTES, SPREAD_BARS, TRADE_BARS, TRADES
-from tickframe.sources.jdbc import embedded_database
+from tickframe.sources.derby import embedded_database
 from tickframe.streaming.alerts import ImbalanceAlerts, SilenceAlerts
 from tickframe.streaming.drill import RecoveryDrill
 from tickframe.streaming.final_bars import read_final_bars, run_final_bars
@@ -135,7 +135,8 @@ def test_final_bars_count_every_trade_that_is_not_late(spark, odd_archive):
     statement = f"""
         SELECT symbol, date_trunc('minute', event_time), quantity, max(event_time) OVER (),
                event_time + INTERVAL 2 MINUTE <= max(event_time) OVER (ORDER BY msg_time)
-        FROM {common_sql.TRADE_MESSAGES} QUALIFY row_number() OVER (PARTITION BY symbol, trade_id ORDER BY msg_time) = 1"""
+        FROM {common_sql.TRADE_MESSAGES}
+        QUALIFY row_number() OVER (PARTITION BY symbol, trade_id ORDER BY msg_time) = 1"""
     punctual, late = defaultdict(list), defaultdict(list)
     for symbol, minute, quantity, newest, is_late in rows_of(run_sql(odd_archive, statement)):
         if minute + 3 * MINUTE <= newest:

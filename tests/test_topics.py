@@ -26,7 +26,8 @@ def test_a_broker_is_read_from_its_latest_offset_in_capped_batches_every_ten_sec
 
 
 def test_rows_are_translated_to_and_from_the_kafka_connector(spark):
-    outgoing = frame_of(spark, {"source": "string", "msg_key": "binary", "msg_value": "binary"}, [(QUOTES, b"A", b"{}")])
+    columns = {"source": "string", "msg_key": "binary", "msg_value": "binary"}
+    outgoing = frame_of(spark, columns, [(QUOTES, b"A", b"{}")])
     sent = KafkaTopics("broker.example:9092").to_kafka_rows(outgoing)
     assert sent.columns == ["topic", "key", "value"]
 
@@ -50,12 +51,13 @@ def test_a_symbol_stays_in_one_of_three_partitions_and_a_rerun_publishes_nothing
 def publish(spark, topics, once):
     def send(target: FolderTopics, count: int) -> None:
         topics.send(TRADES, *(trade(number, at("00:00")) for number in range(count)))
-        run_streams(spark, {"publisher": target.publisher(per_source(lambda kind: topics.subscribe(spark, kind)))}, once)
+        messages = per_source(lambda kind: topics.subscribe(spark, kind))
+        run_streams(spark, {"publisher": target.publisher(messages)}, once)
 
     return send
 
 
-def test_a_subscription_skips_the_backlog_caps_batches_and_survives_lost_messages(spark, publish, store, once, tmp_path):
+def test_a_subscription_skips_the_backlog_caps_batches_and_survives_losses(spark, publish, store, once, tmp_path):
     folder = tmp_path / "topics"
     broker = FolderTopics(str(folder), records_per_batch=4, records_per_file=2)
     publish(broker, 3)
@@ -69,7 +71,8 @@ def test_a_subscription_skips_the_backlog_caps_batches_and_survives_lost_message
 
     receipts = Receipts(store)
     receipts.run(broker.from_latest(spark, once.checkpoints), once)
-    summary = receipts.summary().selectExpr("messages", "first_offset", "last_offset", "lost_offsets", "largest_batch <= 4")
+    figures = ("messages", "first_offset", "last_offset", "lost_offsets", "largest_batch <= 4")
+    summary = receipts.summary().selectExpr(*figures)
     assert rows_of(summary) == [(7, 4, 12, 2, True)]
 
 

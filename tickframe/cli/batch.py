@@ -6,19 +6,28 @@ from pyspark.sql import SparkSession
 
 from tickframe.cli import options
 from tickframe.cli.options import Command, option, period_of, positive, raw_source_of
+from tickframe.cli.streams import VIEWS
 from tickframe.functions.times import utc
 from tickframe.jobs import maintenance
 from tickframe.jobs.backfill import Backfill, DailyCatchUp
 from tickframe.jobs.export import export_tables
 from tickframe.schemas import SERVING_TABLES
 from tickframe.sources.lake import Lake
-from tickframe.sources.tables import Store
+from tickframe.sources.tables import KeyedTable, Store
+from tickframe.streaming.market import SPREAD_PARTS
 
-_TABLES = {spec.name: spec for spec in SERVING_TABLES}
-_CHOSEN_TABLES = option("--tables", "serving tables to work on", nargs="+", choices=_TABLES, default=list(_TABLES))
+_VIEW_TABLES = [spec for view in VIEWS.values() for spec in (view.table, *view.working_tables)]
+_TABLES = {spec.name: spec for spec in (*SERVING_TABLES, SPREAD_PARTS, *_VIEW_TABLES)}
+_SERVED = [spec.name for spec in SERVING_TABLES]
+_CHOSEN_TABLES = option("--tables", "all in the store if left out", nargs="+", choices=_TABLES, metavar="TABLE")
 _RETENTION = (options.NOW, option("--days", "days to keep", type=positive, default=maintenance.RETENTION_DAYS))
 
 
+def _chosen_tables(spark: SparkSession, given: Namespace) -> list[KeyedTable]:
+    store = Store(spark, given.store)
+    return [store.table(_TABLES[name]) for name in given.tables or store.root.children() if name in _TABLES]
+
+
 def backfill(spark: SparkSession, given: Namespace) -> None:
     """Rebuild the four serving tables from the raw lake."""
     database = options.database_of(spark) if given.database else None
@@ -52,16 +61,14 @@ def partition_lake(spark: SparkSession, given: Namespace) -> None:
 
 
 def compact(spark: SparkSession, given: Namespace) -> None:
-    """Rewrite serving tables so that replaced rows are physically gone."""
-    for name in given.tables:
-        rewritten = Store(spark, given.store).table(_TABLES[name]).compact(period_of(given))
-        print(f"{name}: {len(rewritten)} partitions rewritten")
+    """Rewrite a store's tables so that replaced rows are physically gone."""
+    for table in _chosen_tables(spark, given):
+        print(f"{table.spec.name}: {len(table.compact(period_of(given)))} partitions rewritten")
 
 
 def expire_store(spark: SparkSession, given: Namespace) -> None:
     """Drop the expired rows of the cutoff day, and print the wholly expired folders for deletion."""
-    for name in given.tables:
-        table = Store(spark, given.store).table(_TABLES[name])
+    for table in _chosen_tables(spark, given):
         for folder in maintenance.expire_table(table, options.now_of(given), given.days):
             print(folder)
 
@@ -100,7 +107,16 @@ COMMANDS = (
             option("--max-days", "stop after this many days", type=positive),
         ],
     ),
-    Command("export", export, [options.STORE, _CHOSEN_TABLES, options.SINCE, options.UNTIL]),
+    Command(
+        "export",
+        export,
+        [
+            options.STORE,
+            option("--tables", "the tables to export", nargs="+", choices=_SERVED, default=_SERVED, metavar="TABLE"),
+            options.SINCE,
+            options.UNTIL,
+        ],
+    ),
     Command("verify", verify, [options.RAW_SOURCE, options.STORE, options.SINCE, options.UNTIL, *options.RESULT]),
     Command("partition-lake", partition_lake, [options.RAW_SOURCE, option("--target", "the new lake", required=True)]),
     Command("compact", compact, [options.STORE, _CHOSEN_TABLES, options.SINCE, options.UNTIL]),

@@ -11,6 +11,7 @@ from tickframe.functions.times import utc
 from tickframe.operators.selection import Period
 from tickframe.schemas import KINDS
 from tickframe.sources.archive import Archive
+from tickframe.sources.flat_lake import FlatLake
 from tickframe.sources.jdbc import SETTINGS_PREFIX, Database
 from tickframe.sources.lake import Lake, RawSource
 from tickframe.sources.topics import RECORDS_PER_BATCH, TOPIC_NAMES, FolderTopics, KafkaTopics, Topics
@@ -54,7 +55,9 @@ def positive(text: str) -> int:
 STORE = option("--store", "folder of the serving tables", required=True)
 LAKE = option("--lake", "folder of the raw lake", required=True)
 RAW_SOURCE = one_of(
-    option("--lake", "folder of a partitioned raw lake"), option("--archive", "folder of flat Parquet tables")
+    option("--lake", "folder of a partitioned raw lake"),
+    option("--flat-lake", f"folder of an unpartitioned one, holding {', '.join(TOPIC_NAMES.values())}"),
+    option("--archive", "folder of an archive"),
 )
 SINCE = option("--since", "first time that counts; UTC unless it names a zone", type=utc)
 UNTIL = option("--until", "last time that counts", type=utc)
@@ -97,6 +100,8 @@ def raw_source_of(spark: SparkSession, given: Namespace) -> RawSource:
     """The lake or archive of ``RAW_SOURCE``. A mistyped path is refused rather than read as an empty lake."""
     if given.archive:
         return Archive(spark, given.archive)
+    if given.flat_lake:
+        return FlatLake(spark, {kind: f"{given.flat_lake}/{name}" for kind, name in TOPIC_NAMES.items()})
     lake = Lake(spark, given.lake)
     if not lake.root.exists():
         raise SystemExit(f"there is no lake at {given.lake}")

@@ -64,7 +64,7 @@ COMMANDS = (
         query,
         [
             option("name", "one of: %(choices)s", choices=sorted(PLANS), metavar="NAME"),
-            option("--archive", "folder of flat Parquet tables", required=True),
+            option("--archive", "folder of an archive", required=True),
             *options.RESULT,
         ],
     ),

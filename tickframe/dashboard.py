@@ -152,9 +152,9 @@ class Dashboard:
         """Per symbol and day, the size of the fact table beside that of the trade bars, which should agree."""
         facts = self._read(FACT_TRADES).groupBy("symbol", utc_day("event_time").alias("day"))
         bars = self._read(TRADE_BARS).groupBy("symbol", utc_day("time").alias("day"))
-        return facts.agg(F.count("*").alias("fact_rows"), F.max("event_time").alias("last_event_time")).join(
-            bars.agg(F.count("*").alias("bar_rows"), F.sum("trade_count").alias("bar_trades")), ["symbol", "day"], "full"
-        )
+        of_facts = facts.agg(F.count("*").alias("fact_rows"), F.max("event_time").alias("last_event_time"))
+        of_bars = bars.agg(F.count("*").alias("bar_rows"), F.sum("trade_count").alias("bar_trades"))
+        return of_facts.join(of_bars, ["symbol", "day"], "full")
 
     def minute_overview(self) -> DataFrame:
         """All four tables side by side, one row per symbol and minute that any of them knows."""

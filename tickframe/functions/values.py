@@ -74,9 +74,9 @@ def spread() -> Column:
     return F.col("ask_price") - F.col("bid_price")
 
 
-def mid_price() -> Column:
-    """The mean of a quote's bid and ask."""
-    return (F.col("bid_price") + F.col("ask_price")) / 2
+def mid_price(prefix: str = "") -> Column:
+    """The mean of a quote's bid and ask, whose column names may have a ``prefix``."""
+    return (F.col(f"{prefix}bid_price") + F.col(f"{prefix}ask_price")) / 2
 
 
 def spread_bps() -> Column:

@@ -105,7 +105,8 @@ def score_minutes(features: DataFrame, profiles: DataFrame, alert_score: float =
         scored = scored.withColumn(surprises[row], F.coalesce(surprise, F.lit(0.0)))
 
     known = F.coalesce(*z_scores).isNotNull()
-    strongest = F.greatest(*(F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in FEATURES))
+    sizes = (F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in FEATURES)
+    strongest = F.greatest(*sizes)
     return scored.select(
         *BAR_KEY,
         *z_scores,

@@ -75,7 +75,7 @@ def outlying_prices(trades: DataFrame, width: timedelta, tolerance: float, min_t
         .agg(F.count("*").alias("trades"), F.min("price").alias("low"), F.max("price").alias("high"))
         .where((F.col("trades") >= min_trades) & (F.col("high") / F.col("low") >= 1 + tolerance))
     )
-    suspects = bucketed.join(suspect_buckets, keys, "left_semi")
+    suspects = bucketed.join(suspect_buckets.select(*keys), keys)
     return (
         suspects.join(exact_median(suspects, keys, "price", "median_price"), keys)
         .withColumn("deviation", F.col("price") / F.col("median_price") - 1)

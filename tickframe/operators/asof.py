@@ -1,12 +1,12 @@
 """The as-of join: what stood on one side when something happened on the other."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.times import floor_time, micros, micros_between
+from tickframe.functions.times import floor_time, micros, micros_between, shift
 from tickframe.operators.series import overlapping_slices
 
 SLICES_PER_TOLERANCE = 5
@@ -20,31 +20,36 @@ def asof_join(
     tolerance: timedelta,
     tiebreak: Sequence[str] = (),
     on: Sequence[str] = ("symbol",),
+    also_after: Mapping[str, timedelta] | None = None,
 ) -> DataFrame:
     """Give each event the columns of the latest state at or before it, and at most ``tolerance`` older.
 
     Events without such a state keep their row, with nulls. Of states with equal times, the greatest
-    ``tiebreak`` wins. No pairs are formed: both sides are sorted together in short time slices, which also
-    spreads a busy key over many tasks, and the last state is carried forward.
+    ``tiebreak`` wins. ``also_after`` maps column prefixes to delays after which the state is looked up again.
+
+    No pairs are formed: both sides are shuffled once into short time slices, which spreads a busy key over many
+    tasks, and in each slice the last state is carried forward.
     """
-    width = SLICES_PER_TOLERANCE * tolerance
+    delays = {"": timedelta(0), **(also_after or {})}
+    width = SLICES_PER_TOLERANCE * max(tolerance, *delays.values())
     carried = [name for name in states.columns if name not in on]
-    sliced_states = overlapping_slices(states, state_time, width, tolerance).select(
-        *on, "_slice", F.col(state_time).alias("_time"), F.struct(*carried).alias("_state")
+    sliced_states = overlapping_slices(states, state_time, width, back=tolerance, ahead=max(delays.values()))
+    timeline = events.withColumn("_slice", floor_time(event_time, width)).unionByName(
+        sliced_states.select(*on, "_slice", F.struct(*carried).alias("_state")), allowMissingColumns=True
     )
-    sliced_events = events.withColumns({"_slice": floor_time(event_time, width), "_time": F.col(event_time)})
 
-    is_event = F.col("_state").isNull()
-    so_far = (
-        Window.partitionBy(*on, "_slice")
-        .orderBy("_time", is_event, *(F.col("_state")[name] for name in tiebreak))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    matched = (
-        sliced_events.unionByName(sliced_states, allowMissingColumns=True)
-        .withColumn("_match", F.last("_state", ignorenulls=True).over(so_far))
-        .where(is_event)
-    )
-    match = F.col("_match")
-    recent = micros_between(match[state_time], "_time") <= micros(tolerance)
-    return matched.select(*events.columns, *(F.when(recent, match[name]).alias(name) for name in carried))
+    state = F.col("_state")
+    is_event = state.isNull()
+    found = []
+    for prefix, delay in delays.items():
+        moment = F.when(is_event, shift(event_time, delay)).otherwise(state[state_time])
+        so_far = (
+            Window.partitionBy("_slice", *on)
+            .orderBy(moment, is_event, *(state[name] for name in tiebreak))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        timeline = timeline.withColumn(f"_{prefix}match", F.last(state, ignorenulls=True).over(so_far))
+        match = F.col(f"_{prefix}match")
+        recent = micros_between(match[state_time], event_time) <= micros(tolerance - delay)
+        found += [F.when(recent, match[name]).alias(prefix + name) for name in carried]
+    return timeline.where(is_event).select(*events.columns, *found)

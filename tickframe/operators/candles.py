@@ -84,7 +84,7 @@ def with_log_returns(candles: DataFrame) -> DataFrame:
         .rangeBetween(-micros(MINUTE), -micros(MINUTE))
     )
     return (
-        overlapping_slices(candles, "time", DAY, MINUTE)
+        overlapping_slices(candles, "time", DAY, back=MINUTE)
         .withColumn("log_return", F.log(F.col("close") / F.first("close").over(minute_before)))
         .where(~F.col("_borrowed"))
         .drop("_borrowed")

@@ -1,12 +1,9 @@
 """Connected components of a graph given as a table of edges."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Stores a DataFrame reliably and returns it without its lineage, such as ``Workspace.pin``.
-Pin = Callable[[DataFrame], DataFrame]
+from tickframe.sources.workspace import Pin
 
 
 def _redirected(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Column | str,
     columns that the caller drops are never read.
     """
     values = [F.max_by(name, version).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values, *figures)
+    # Text values make Spark aggregate by sorting, which is fastest with the most selective key in front.
+    latest = rows.groupBy(*reversed(keys)).agg(*values, *figures)
+    return latest.select(*keys, *latest.columns[len(keys) :])
 
 
 def overlay(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from tickframe.functions.values import (
     BASIS_POINTS,
     BUY,
     SELL,
+    has_symbol,
     is_finite,
     is_orderly_quote,
     mid_price,
@@ -35,51 +36,44 @@ def _weighted_mean(value: Column, weight: str) -> Column:
 
 
 def with_standing_quote(
-    rows: DataFrame, quotes: DataFrame, time: str = "event_time", life: timedelta = QUOTE_LIFE
+    trades: DataFrame, quotes: DataFrame, life: timedelta = QUOTE_LIFE, **also_after: timedelta
 ) -> DataFrame:
-    """Add the orderly quote that stood at each row's ``time``; a quote stands for at most ``life``."""
-    return asof_join(rows, _orderly(quotes), time, "quote_time", life, tiebreak=["update_id"])
+    """Add the orderly quote that stood at each trade; a quote stands for at most ``life``.
+
+    Each further keyword adds, under that prefix, the quote that stood so much later.
+    """
+    return asof_join(trades, _orderly(quotes), "event_time", "quote_time", life, ["update_id"], also_after=also_after)
 
 
 def trading_costs(trades: DataFrame, quotes: DataFrame, horizon: timedelta = 30 * SECOND) -> DataFrame:
-    """Per symbol and hour, in basis points and weighted by quantity: the quoted spread, the spread that takers
-    paid, and how far the mid price moved their way within ``horizon``.
+    """Per symbol and hour, what trading cost in basis points, weighted by quantity.
+
+    The figures are the quoted spread, the spread that takers paid, and how far the mid price moved their way
+    within ``horizon``.
     """
-    at_trade = (
-        with_standing_quote(trades.where(F.col("side").isin(BUY, SELL)), quotes)
-        .where(F.col("quote_time").isNotNull())
-        .select(
-            "symbol",
-            floor_time("event_time", HOUR).alias("time"),
-            shift("event_time", horizon).alias("later"),
-            "price",
-            "quantity",
-            F.when(F.col("side") == BUY, 1).otherwise(-1).alias("sign"),
-            mid_price().alias("mid"),
-            spread_bps().alias("quoted"),
-        )
-    )
 
     def paid_bps(price: Column) -> Column:
-        return 2 * BASIS_POINTS * F.col("sign") * (price - F.col("mid")) / F.col("mid")
+        sign = F.when(F.col("side") == BUY, 1).otherwise(-1)
+        return 2 * BASIS_POINTS * sign * (price - mid_price()) / mid_price()
 
     return (
-        with_standing_quote(at_trade, quotes, "later")
-        .groupBy("symbol", "time")
+        with_standing_quote(trades.where(F.col("side").isin(BUY, SELL)), quotes, later_=horizon)
+        .where(F.col("quote_time").isNotNull())
+        .groupBy("symbol", floor_time("event_time", HOUR).alias("time"))
         .agg(
             F.count("*").alias("trades"),
-            _weighted_mean(F.col("quoted"), "quantity").alias("quoted_bps"),
+            _weighted_mean(spread_bps(), "quantity").alias("quoted_bps"),
             _weighted_mean(paid_bps(F.col("price")), "quantity").alias("effective_bps"),
-            _weighted_mean(paid_bps(mid_price()), "quantity").alias("impact_bps"),
+            _weighted_mean(paid_bps(mid_price("later_")), "quantity").alias("impact_bps"),
         )
     )
 
 
 def time_weighted_spreads(quotes: DataFrame, life: timedelta = QUOTE_LIFE) -> DataFrame:
     """Minute spreads in which each quote weighs by how long it stood: until the next one, at most ``life``."""
-    in_order = Window.partitionBy("symbol", "_slice").orderBy("quote_time", "update_id")
+    in_order = Window.partitionBy("_slice", "symbol").orderBy("quote_time", "update_id")
     standing = (
-        overlapping_slices(_orderly(quotes), "quote_time", TICK_SLICE, -life)
+        overlapping_slices(_orderly(quotes), "quote_time", TICK_SLICE, ahead=life)
         .withColumn("until", F.least(F.lead("quote_time").over(in_order), shift("quote_time", life)))
         .where(~F.col("_borrowed") & (F.col("until") > F.col("quote_time")))
     )
@@ -127,7 +121,7 @@ def rank_by_spread(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     keys = ["day", "symbol"]
     day = utc_day("event_time").alias("day")
     sized = [is_finite(name) & (F.col(name) >= 0) for name in ("bid_qty", "ask_qty")]
-    usable = quotes.where(is_orderly_quote() & sized[0] & sized[1]).select(
+    usable = quotes.where(has_symbol() & is_orderly_quote() & sized[0] & sized[1]).select(
         day,
         "symbol",
         spread_bps().alias("spread_bps"),

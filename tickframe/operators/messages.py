@@ -6,22 +6,14 @@ from pyspark.sql import functions as F
 from tickframe.functions.json_objects import TEXT, Member, text_only, with_json_object
 from tickframe.functions.values import with_evaluated
 from tickframe.operators.cleaning import flaw
-from tickframe.schemas import ARRIVAL, QUOTES, RAW
-
-# The lake columns whose JSON member has another name.
-_MEMBER_OF = {
-    "kline_interval": "interval",
-    "open_price": "open",
-    "close_price": "close",
-    "high_price": "high",
-    "low_price": "low",
-}
+from tickframe.schemas import ARRIVAL, MEMBER_OF, QUOTES, RAW
+
 _TEXT_ONLY = ("symbol", "kline_interval")
 
 
 def _decoded(messages: DataFrame, kind: str, strict_text: tuple[str, ...]) -> DataFrame:
     members = {
-        name: Member(_MEMBER_OF.get(name, name), TEXT if name in strict_text else data_type)
+        name: Member(MEMBER_OF.get(name, name), TEXT if name in strict_text else data_type)
         for name, data_type in RAW[kind].items()
     }
     body = F.col("body")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.times import floor_time
 from tickframe.operators.series import TICK_SLICE
+from tickframe.sources.workspace import Pin
 
 # Tasks get the functions below with their closure, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -110,7 +111,9 @@ def _block_entries(blocks: DataFrame, step: float) -> DataFrame:
     )
 
 
-def move_alerts(trades: DataFrame, step: float, width: timedelta = TICK_SLICE, block_rows: int = 8_192) -> DataFrame:
+def move_alerts(
+    trades: DataFrame, step: float, pin: Pin, width: timedelta = TICK_SLICE, block_rows: int = 8_192
+) -> DataFrame:
     """One alert whenever the price has moved by the fraction ``step`` from the anchor, which it then becomes.
 
     A symbol's first trade is its first anchor. Trades are distinct and have finite, positive prices.
@@ -120,7 +123,7 @@ def move_alerts(trades: DataFrame, step: float, width: timedelta = TICK_SLICE, b
     def alerts_from(prices: pd.Series, firsts: pd.Series) -> pd.Series:
         return pd.Series([_alerts_from(block, first, step) for block, first in zip(prices, firsts)], dtype=object)
 
-    blocks = _blocks(trades, width, block_rows)
+    blocks = pin(_blocks(trades, width, block_rows))
     trades_in_block, indexes = F.col("trades"), F.col("indexes")
     alerts = F.transform(
         indexes,

@@ -84,6 +84,12 @@ class Period:
 ALL_TIME = Period()
 
 
+def period_of_newest(rows: DataFrame, time: str, count: int) -> Period:
+    """The period that holds the ``count`` newest rows, found by a top-k, so that further work can skip the rest."""
+    start = rows.orderBy(F.desc(time)).limit(count).agg(F.min(F.unix_micros(time))).first()[0]
+    return ALL_TIME if start is None else Period.since_micros(start)
+
+
 def for_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
     """Keep the rows of these symbols, compared exactly."""
     if symbols is None:

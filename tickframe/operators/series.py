@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickframe.functions.times import DAY, MINUTE, floor_time, shift
+from tickframe.functions.times import DAY, MINUTE, floor_time, micros, shift
 
 TICK_SLICE = 10 * MINUTE
 BLOCK_ROWS = 4_096
@@ -79,7 +79,7 @@ class Series:
         """
         valued = rows.withColumns({"_slice": self.slice, **{name: fold.value for name, fold in folds.items()}})
         position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-        slices = valued.groupBy(*self.keys, "_slice").agg(
+        slices = valued.groupBy("_slice", *self.keys).agg(
             *(fold.of_slice(name, position).alias(name) for name, fold in folds.items())
         )
 
@@ -88,7 +88,7 @@ class Series:
             return {name: fold.running(name).over(earlier) for name, fold in folds.items()}
 
         seeds = slices.withColumns({**folded(Window.partitionBy(*self.keys).orderBy("_slice")), "_seed": F.lit(True)})
-        in_slice = Window.partitionBy(*self.keys, "_slice").orderBy(F.asc_nulls_last("_seed"), *self.order)
+        in_slice = Window.partitionBy("_slice", *self.keys).orderBy(F.asc_nulls_last("_seed"), *self.order)
         return (
             valued.unionByName(seeds, allowMissingColumns=True)
             .withColumns(folded(in_slice))
@@ -119,13 +119,15 @@ class Series:
         return blocks.withColumns(dict(columns(window))).where(F.col("_block") == own).drop("_position", "_block")
 
 
-def overlapping_slices(rows: DataFrame, time: str, width: timedelta, reach: timedelta) -> DataFrame:
-    """Add a time ``_slice``, and copy rows near its border into the slice that lies ``reach`` away from them.
+def overlapping_slices(
+    rows: DataFrame, time: str, width: timedelta, back: timedelta = timedelta(0), ahead: timedelta = timedelta(0)
+) -> DataFrame:
+    """Add a time ``_slice``, and copy the rows near its borders into the neighbouring slices.
 
-    A window over a slice then sees ``reach`` beyond the slice's start, or beyond its end if ``reach`` is
-    negative. Copies have ``_borrowed`` set.
+    A window over a slice then sees as far ``back`` before its start and as far ``ahead`` of its end. Copies
+    have ``_borrowed`` set.
     """
-    width = max(width, abs(reach))
-    own, lent = floor_time(time, width), floor_time(shift(time, reach), width)
-    sliced = rows.withColumn("_slice", F.explode(F.when(own == lent, F.array(own)).otherwise(F.array(own, lent))))
-    return sliced.withColumn("_borrowed", F.col("_slice") != own)
+    first, last = (F.unix_micros(floor_time(shift(time, span), width)) for span in (-ahead, back))
+    sliced = rows.withColumn("_slice", F.explode(F.sequence(first, last, F.lit(micros(width)))))
+    start = F.timestamp_micros("_slice")
+    return sliced.withColumns({"_slice": start, "_borrowed": start != floor_time(time, width)})

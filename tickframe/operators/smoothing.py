@@ -54,19 +54,19 @@ def exponential_averages(bars: DataFrame, value: str, spans: Mapping[str, int])
     """
     weights = {name: 2 / (span + 1) for name, span in spans.items()}
 
-    def smooth_day(day: pa.Table) -> pa.Table:
+    def smooth_day(day: pa.Table, start: pa.Table) -> pa.Table:
         day = day.sort_by("time")
         smoothed = day.select(["symbol", "time"])
         for name, weight in weights.items():
-            seeded = pd.Series(np.concatenate(([day[name][0].as_py()], day[value].to_numpy())))
+            seeded = pd.Series(np.concatenate((start[name].to_numpy(), day[value].to_numpy())))
             averages = seeded.ewm(alpha=weight, adjust=False).mean().to_numpy()
             smoothed = smoothed.append_column(name, pa.array(averages[1:]))
         return smoothed
 
     dated = bars.select("symbol", utc_day("time").alias("_day"), F.unix_micros("time").alias("time"), value)
     return (
-        dated.join(_day_starts(dated, value, weights), ["symbol", "_day"])
-        .groupBy("symbol", "_day")
+        dated.groupBy("symbol", "_day")
+        .cogroup(_day_starts(dated, value, weights).groupBy("symbol", "_day"))
         .applyInArrow(smooth_day, ddl({"symbol": "string", "time": "bigint", **dict.fromkeys(weights, "double")}))
         .withColumn("time", F.timestamp_micros("time"))
     )

@@ -47,7 +47,7 @@ def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost offsets and key skew in each topic partition."""
-    return audits.per_source(lambda kind: audits.offset_report(Archive(spark, data_dir).messages(kind)))
+    return audits.offset_report(audits.per_source(Archive(spark, data_dir).messages))
 
 
 def lake_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

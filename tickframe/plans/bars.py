@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.functions.times import MINUTE, SECOND
-from tickframe.operators.activity import distinct_estimates, downsample, largest_per_day, value_quantiles, volume_by_price
+from tickframe.operators.activity import (
+    distinct_estimates,
+    downsample,
+    largest_per_day,
+    value_quantiles,
+    volume_by_price,
+)
 from tickframe.operators.bars import count_bars, roll_up_trades, running_day_totals, trade_candles
 from tickframe.operators.candles import fill_gaps, roll_up_candles
 from tickframe.operators.cleaning import aligned_candles, distinct_trades, priced_trades, typed_trades

@@ -45,7 +45,8 @@ ROUTE_FEED = f"SELECT frame_id, kind, CASE WHEN body IS NOT NULL THEN stream END
 NORMALIZE_TRADES = f"""
 SELECT * FROM (
     SELECT frame_id, {_epoch("E")} AS event_time, symbol, {integer_member("t")} AS trade_id, {_decimal("p")} AS price,
-           {_decimal("q")} AS quantity, CASE {boolean_member("m")} WHEN true THEN 'SELL' WHEN false THEN 'BUY' END AS side
+           {_decimal("q")} AS quantity,
+           CASE {boolean_member("m")} WHEN true THEN 'SELL' WHEN false THEN 'BUY' END AS side
     FROM {_FRAMES} WHERE kind = 'trade' AND symbol <> '')
 WHERE COLUMNS(*) IS NOT NULL"""
 

@@ -42,7 +42,7 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_move_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that 'half a percent since the last alert' would have raised over the trade history."""
-    return move_alerts(priced_trades(Archive(spark, data_dir).raw(TRADES), ["price"]), step=0.005)
+    return move_alerts(priced_trades(Archive(spark, data_dir).raw(TRADES), ["price"]), 0.005, Workspace(spark).pin)
 
 
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

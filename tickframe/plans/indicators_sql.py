@@ -47,7 +47,8 @@ moves AS (
     SELECT *, 100 * (close - open) / open AS change_pct, CASE WHEN close > open THEN 'up' ELSE 'down' END AS direction
     FROM hours WHERE close <> open)
 SELECT hour_start, direction,
-       row_number() OVER (PARTITION BY hour_start, direction ORDER BY abs(round(change_pct, 9)) DESC, symbol) AS position,
+       row_number() OVER (
+           PARTITION BY hour_start, direction ORDER BY abs(round(change_pct, 9)) DESC, symbol) AS position,
        symbol, open, close, change_pct
 FROM moves QUALIFY position <= 5"""
 

@@ -52,13 +52,15 @@ WITH marked AS (
            first_value(CASE WHEN NOT crossed THEN update_id END IGNORE NULLS) OVER ahead AS ended_by,
            first_value(CASE WHEN NOT crossed THEN event_time END IGNORE NULLS) OVER ahead AS end_time
     FROM {QUOTES} WHERE isfinite(bid_price) AND isfinite(ask_price)
-    WINDOW ahead AS (PARTITION BY symbol ORDER BY event_time, update_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+    WINDOW ahead AS (
+        PARTITION BY symbol ORDER BY event_time, update_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
 SELECT symbol, first(update_id ORDER BY event_time, update_id) AS first_update_id, min(event_time) AS start_time,
        end_time, count(*) AS quotes, min(ask_price - bid_price) AS min_spread
 FROM marked WHERE crossed GROUP BY symbol, ended_by, end_time"""
 
 LIQUIDITY_RANKING = f"""
-WITH traded AS (SELECT event_time::DATE AS day, symbol, sum(price * quantity) AS turnover FROM {PRICED_TRADES} GROUP BY ALL),
+WITH traded AS (
+    SELECT event_time::DATE AS day, symbol, sum(price * quantity) AS turnover FROM {PRICED_TRADES} GROUP BY ALL),
 quoted AS (
     SELECT event_time::DATE AS day, symbol, median({_SPREAD_BPS}) AS median_spread_bps,
            avg(bid_price * bid_qty + ask_price * ask_qty) AS avg_depth

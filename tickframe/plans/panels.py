@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.dashboard import Dashboard
 from tickframe.functions.times import HOUR, MINUTE
-from tickframe.operators.selection import ALL_TIME, Period, Symbols
+from tickframe.operators.bars import minutes_of
+from tickframe.operators.cleaning import typed_trades
+from tickframe.operators.selection import ALL_TIME, Period, Symbols, period_of_newest
 from tickframe.plans.defaults import MAIN_SYMBOL, NOW, PANEL_PERIOD, REPORT_DAY, SECOND_SYMBOL
+from tickframe.schemas import TRADES
 from tickframe.sources.archive import Archive
 from tickframe.sources.serving import ArchiveViews
 
@@ -80,8 +83,10 @@ def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One symbol's ten newest minute bars."""
-    return _dashboard(spark, data_dir, [SECOND_SYMBOL]).bars_newest_first().limit(10)
+    """One symbol's ten newest minute bars. Only the trades of those minutes are de-duplicated."""
+    symbols = [SECOND_SYMBOL]
+    minutes = minutes_of(typed_trades(Archive(spark, data_dir).raw(TRADES, symbols=symbols)))
+    return _dashboard(spark, data_dir, symbols, period_of_newest(minutes, "time", 10)).bars_newest_first().limit(10)
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ SELECT symbol, event_time::DATE AS day, count(*) AS lake_rows, count(DISTINCT tr
 FROM {TRADE_MESSAGES} GROUP BY ALL"""
 
 _FEED_TRADES = f"""(
-    SELECT * FROM ({NORMALIZE_TRADES}) QUALIFY row_number() OVER (PARTITION BY symbol, trade_id ORDER BY frame_id) = 1)"""
+    SELECT * FROM ({NORMALIZE_TRADES})
+    QUALIFY row_number() OVER (PARTITION BY symbol, trade_id ORDER BY frame_id) = 1)"""
 _FEED_CANDLES = f"""(
     SELECT symbol, open_time AS time, open, high, low, close, volume FROM ({NORMALIZE_KLINES})
     WHERE is_closed AND kline_interval = '1m'
@@ -83,7 +84,8 @@ WHERE price > 0 AND quantity > 0 GROUP BY ALL"""
 STREAM_LIVE_CANDLES = f"""
 SELECT symbol, kline_interval, time, open, high, low, close, volume, is_closed FROM {_CANDLE_MESSAGES}
 QUALIFY row_number() OVER (
-    PARTITION BY symbol, kline_interval, time ORDER BY is_closed DESC, event_time DESC NULLS LAST, {_LAST_ARRIVAL}) = 1"""
+    PARTITION BY symbol, kline_interval, time
+    ORDER BY is_closed DESC, event_time DESC NULLS LAST, {_LAST_ARRIVAL}) = 1"""
 
 STREAM_TOP_OF_BOOK = f"""
 SELECT symbol, update_id, msg_time AS quote_time, bid_price, bid_qty, ask_price, ask_qty,

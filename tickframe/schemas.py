@@ -53,6 +53,15 @@ RAW = {
     },
 }
 
+# The lake columns that have another name as members of a message.
+MEMBER_OF = {
+    "kline_interval": "interval",
+    "open_price": "open",
+    "close_price": "close",
+    "high_price": "high",
+    "low_price": "low",
+}
+
 BAR_KEY = {"symbol": "string", "time": "timestamp"}
 OHLCV = {"open": "double", "high": "double", "low": "double", "close": "double", "volume": "double"}
 
@@ -120,8 +129,10 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Give rows exactly these columns, in this order and of these types; a missing column is an error."""
-    present = set(rows.columns)
+    present = dict(rows.dtypes)
     missing = [name for name in columns if name not in present]
     if missing:
         raise ValueError(f"missing columns: {', '.join(missing)}")
-    return rows.selectExpr(*(f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in columns.items()))
+    # Even a cast that changes nothing can keep Spark from seeing that two branches of a plan share their input.
+    casts = {name: f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items() if present[name] != kind}
+    return rows.selectExpr(*(casts.get(name, f"`{name}`") for name in columns))

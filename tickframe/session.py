@@ -7,7 +7,10 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 SESSION_DEFAULTS = {
+    CLEAN_CHECKPOINTS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Noting the Python line behind every column expression would use up much of a ten-second trigger.

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.functions.times import DAY
 from tickframe.functions.values import upper_case
 from tickframe.operators.selection import ALL_TIME, Period, Symbols, for_symbols, listed_if_few
-from tickframe.schemas import FACT_INSERT, FRAME, KINDS, KLINES, MESSAGE, QUOTES, RAW, conform
+from tickframe.schemas import FACT_INSERT, FRAME, KINDS, MESSAGE, RAW, conform
 from tickframe.sources.files import stream_files
-from tickframe.sources.lake import record_time
+from tickframe.sources.flat_lake import FlatLake
 
 FEED = "feed_frames"
 TOPIC_OF = {kind: f"topic_{kind}" for kind in KINDS}
@@ -20,12 +19,12 @@ TABLES = {
 }
 
 
-class Archive:
+class Archive(FlatLake):
     """Reads ``<name>.parquet`` tables from a folder, and refuses one that is missing or lacks a column."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = str(path).rstrip("/")
+        super().__init__(spark, {kind: self.path_of(f"lake_{kind}") for kind in KINDS})
 
     def path_of(self, name: str) -> str:
         """Where a table lies, as one file or a folder of them."""
@@ -47,21 +46,6 @@ class Archive:
         """A topic's messages as a stream, read where they lie and in no particular order."""
         return stream_files(spark, self.path_of(TOPIC_OF[kind]), dict(self.messages(kind).dtypes))
 
-    def raw(self, kind: str, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
-        """The unpartitioned raw lake. Both selections are pushed to the scan, where they skip row groups."""
-        records = for_symbols(self.table(f"lake_{kind}"), symbols)
-        if period == ALL_TIME:
-            return records
-        if kind == QUOTES:
-            return records.where(period.covers("event_time"))
-        return records.where(period.may_cover_text("open_time" if kind == KLINES else "event_time"))
-
-    def sent_in(self, kind: str, period: Period) -> DataFrame:
-        """The raw records sent on the period's days, and those whose time is unreadable."""
-        days = period.widened(DAY)
-        inside = days.covers("event_time") if kind == QUOTES else days.may_cover_text("event_time")
-        return self.raw(kind).where(inside | record_time(kind).isNull())
-
     def fact_inserts(self, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
         """The inserts into a fact table, not yet merged."""
         return for_symbols(self.table("stored_trades"), symbols).where(period.covers("event_time"))

@@ -1,11 +1,7 @@
 """Serving tables in a relational or OLAP database, over JDBC."""
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +9,6 @@ from tickframe.schemas import TableSpec, conform
 
 SETTINGS_PREFIX = "spark.tickframe.jdbc."
 
-# The SQL state with which Derby reports that it has dropped a database.
-_DERBY_DROPPED = "08006"
-
 
 @dataclass(frozen=True)
 class Database:
@@ -65,22 +58,3 @@ class Database:
         first, last = span.select(*(F.col(name).cast("string") for name in span.columns)).first()
         split = {"partitionColumn": spec.time, "lowerBound": first, "upperBound": last} if first != last else {}
         return conform(load(dbtable=spec.name, numPartitions=self.connections, **split), spec.columns)
-
-
-@contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """A new in-memory Derby database, dropped afterwards. It opens no port, so only local mode can reach it."""
-    if not spark.sparkContext._jsc.sc().isLocal():
-        raise RuntimeError(f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
-    jvm = spark._jvm
-    jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    url = f"jdbc:derby:memory:tickframe{uuid.uuid4().hex}"
-    jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
-    try:
-        yield Database(url)
-    finally:
-        try:
-            jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
-        except Py4JJavaError as outcome:
-            if outcome.java_exception.getSQLState() != _DERBY_DROPPED:
-                raise

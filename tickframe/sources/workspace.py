@@ -4,16 +4,20 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickframe.session import CLEAN_CHECKPOINTS
 from tickframe.sources.files import WITHOUT_CHECKSUM_FILES, Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Stores a DataFrame reliably and returns it without its lineage, such as ``Workspace.pin``.
+Pin = Callable[[DataFrame], DataFrame]
+
 
 @cache
 def _process_folder() -> str:
@@ -35,11 +39,16 @@ class Workspace:
     """A new, uniquely named folder, by default under ``spark.checkpoint.dir``.
 
     Only in local mode may that setting be missing; a temporary folder then stands in. Everything in a workspace
-    was written by this run, which makes it the only place where the library deletes.
+    was written by this run, which makes it the only place where the library deletes. Like Spark's own
+    checkpoints, workspaces outlive the application unless it has asked for checkpoints to be cleaned.
     """
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
         self.root = Location(spark, parent or _shared_folder(spark)) / f"tickframe-{uuid.uuid4().hex}"
+        if parent is None and spark.conf.get(CLEAN_CHECKPOINTS, "false") == "true":
+            system, root = self.root.hadoop()
+            system.mkdirs(root)
+            system.deleteOnExit(root)
 
     def folder(self, name: str) -> str:
         """The path of a folder inside the workspace."""

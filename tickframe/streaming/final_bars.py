@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.functions.times import MINUTE
+from tickframe.functions.times import EPOCH, MINUTE, SECOND, floor_time, instant
 from tickframe.operators.cleaning import typed_trades
 from tickframe.operators.dedup import dedup_stream
 from tickframe.operators.messages import accepted, screen
@@ -23,13 +23,15 @@ def final_bars(trades: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     State holds only the trades and bars of that last stretch. A trade that comes later still is left out; it
     reaches the lake through the streaming job, from where a backfill can count it.
     """
-    needed = trades.select("symbol", "trade_id", "event_time", "quantity")
+    # Spark's first watermark is the epoch, which would make older trades late even if nothing came before them.
+    clock = F.greatest("event_time", instant(EPOCH + SECOND)).alias("clock")
+    needed = trades.select("symbol", "trade_id", "quantity", floor_time("event_time").alias("time"), clock)
     bars = (
-        dedup_stream(needed, ["symbol", "trade_id"], "event_time", lateness)
-        .groupBy("symbol", F.window("event_time", "1 minute"))
+        dedup_stream(needed, ["symbol", "trade_id"], "clock", lateness)
+        .groupBy("symbol", "time", F.window("clock", "1 minute"))
         .agg(F.count("*").alias("trade_count"), F.sum("quantity").alias("volume"))
     )
-    return conform(bars.withColumn("time", F.col("window.start")), FINAL_BAR)
+    return conform(bars, FINAL_BAR)
 
 
 def run_final_bars(

@@ -168,6 +168,11 @@ class TopOfBook(LiveView):
         self.store.table(self.table).upsert(_two_sided(batch.rows).withColumn("spread", spread()), rank)
 
 
+_TRADE = {"symbol": "string", "trade_id": "bigint", "event_time": "timestamp", "price": "double"}
+_QUOTE = {"symbol": "string", "quote_time": "timestamp", "bid_price": "double", "ask_price": "double"}
+_QUOTE_TIEBREAK = {"update_id": "bigint", "msg_partition": "int", "msg_offset": "bigint"}
+
+
 @dataclass(frozen=True)
 class QuotedTrades(LiveView):
     """Every trade with the last quote that reached the broker within ``tolerance`` before it.
@@ -178,29 +183,37 @@ class QuotedTrades(LiveView):
     tolerance: timedelta = 5 * SECOND
 
     kinds = (TRADES, QUOTES)
-    _TRADE: ClassVar = {"symbol": "string", "trade_id": "bigint", "event_time": "timestamp", "price": "double"}
-    _QUOTE: ClassVar = {"symbol": "string", "quote_time": "timestamp", "bid_price": "double", "ask_price": "double"}
-    table = TableSpec("quoted_trades", {**_TRADE, **_QUOTE}, FACT_TRADES.key, "event_time", BY_DATE)
-    working_tables = (TableSpec("quoted_trades_quotes", _QUOTE, ("symbol", "quote_time"), "quote_time", BY_DATE, True),)
+    table = TableSpec("quoted_trades", {**_TRADE, **_QUOTE}, FACT_TRADES.key, "event_time", BY_DATE, large=True)
+    working_tables = (
+        TableSpec(
+            "quoted_trades_quotes",
+            {**_QUOTE, **_QUOTE_TIEBREAK},
+            key=("symbol", "quote_time", *_QUOTE_TIEBREAK),
+            time="quote_time",
+            partition_by=BY_DATE,
+        ),
+    )
 
     def records(self, messages: DataFrame, kind: str) -> DataFrame:
         """Typed trades and two-sided quotes."""
         records = super().records(messages, kind)
-        return typed_trades(records) if kind == TRADES else _two_sided(records)
+        if kind == TRADES:
+            return typed_trades(records).select(*_TRADE)
+        return _two_sided(records).select("event_time", *_QUOTE, *_QUOTE_TIEBREAK)
 
     def update(self, batch: Batch) -> None:
         """Match anew the trades of every minute that the batch's trades lie in or its quotes reach into."""
         joined, quotes = map(self.store.table, (self.table, *self.working_tables))
-        rank = [F.col(name).cast("bigint") for name in ("update_id", "msg_partition", "msg_offset")]
-        quotes.upsert(batch.rows.where(F.col("source") == QUOTES), rank)
+        new_trades = batch.rows.where(F.col("source") == TRADES).select(*_TRADE)
+        new_quotes = batch.rows.where(F.col("source") == QUOTES).select(*quotes.spec.columns)
 
         reach = ceil(self.tolerance / MINUTE)
         reached = [floor_time(shift("event_time", min(step * MINUTE, self.tolerance))) for step in range(reach + 1)]
         touched = batch.rows.select("symbol", F.explode(F.array(*reached)).alias("time")).distinct()
-        new_trades = batch.rows.where(F.col("source") == TRADES).select(*self._TRADE)
-        trades = new_trades.union(joined.read_minutes(touched).select(*self._TRADE)).distinct()
-        standing = quotes.read_minutes(following_minutes(touched, -reach, 0))
-        joined.upsert(asof_join(trades, standing, "event_time", "quote_time", self.tolerance))
+        trades = new_trades.union(joined.read_minutes(touched).select(*_TRADE)).distinct()
+        standing = new_quotes.union(quotes.read_minutes(following_minutes(touched, -reach, 0)))
+        matched = asof_join(trades, standing, "event_time", "quote_time", self.tolerance, [*_QUOTE_TIEBREAK])
+        write_concurrently(self.store.spark, [partial(quotes.upsert, new_quotes), partial(joined.upsert, matched)])
 
 
 class Receipts(LiveView):
