@@ -5,8 +5,9 @@ import json
 import pytest
 
 from tests.building import at, data_files, write_archive
-from tickframe.cli import main
-from tickframe.schemas import CANDLES
+from tickframe.cli import build_parser, main
+from tickframe.cli.options import subscription_of
+from tickframe.schemas import CANDLES, TRADES
 from tickframe.session import session_settings
 from tickframe.sources.derby import embedded_database
 
@@ -55,7 +56,7 @@ def test_panels_read_what_the_streams_wrote(folder, answer, capsys):
 def test_sql_takes_olap_spellings(folder, answer):
     statement = """
         SELECT symbol, toDate(event_time) AS day, count(*) AS trades, avg(price) AS mean FROM fact_trades
-        WHERE toDate(event_time) <> today() - 100000 AND event_time >= now() - INTERVAL 900000 HOUR
+        WHERE toDate(event_time) < today() AND event_time < now() - INTERVAL 1 HOUR
         GROUP BY symbol, day"""
     assert answer(f"sql --store {folder}/store", statement) == [
         {"symbol": "AAA", "day": "2026-01-01", "trades": 2, "mean": 3.0}
@@ -106,6 +107,16 @@ def test_ready_made_queries_run_by_name(folder, answer):
     assert kinds == ["trade", "trade", "trade", "kline", "quote"]
 
 
+def test_broker_options_and_settings_reach_the_connector(spark):
+    # The address is made up; nothing connects to it.
+    command = "stream --brokers broker.example:9092 --trades-topic ticks --records-per-batch 7 --lake l --store s"
+    given = build_parser().parse_args([*command.split(), "--checkpoints", "c"])
+    with session_settings(spark, {"spark.tickframe.kafka.security.protocol": "SSL"}):
+        passed = subscription_of(spark, given).reader_options(TRADES)
+    expected = {"subscribe": "ticks", "maxOffsetsPerTrigger": "7", "kafka.security.protocol": "SSL"}
+    assert expected.items() <= passed.items()
+
+
 @pytest.mark.parametrize("bound", ["", "--since soon", "--since 2026-01-01"])
 def test_a_backfill_needs_a_readable_bound_and_a_lake(spark, tmp_path, bound):
     with pytest.raises(SystemExit):

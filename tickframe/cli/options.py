@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -116,19 +117,24 @@ def database_of(spark: SparkSession) -> Database:
     return database
 
 
-def topics_of(given: Namespace, **details: object) -> KafkaTopics | FolderTopics:
-    """The topics of ``TOPICS``."""
+def topics_of(spark: SparkSession, given: Namespace) -> KafkaTopics | FolderTopics:
+    """The topics of ``TOPICS``. Settings named ``spark.tickframe.kafka.*`` go to the Kafka client."""
     names = {kind: getattr(given, f"{kind}_topic") for kind in KINDS}
-    if given.brokers:
-        return KafkaTopics(given.brokers, names, **details)
-    return FolderTopics(given.topics, names, **details)
+    if given.topics:
+        return FolderTopics(given.topics, names)
+    client_options = {
+        key.removeprefix("spark.tickframe."): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith("spark.tickframe.kafka.")
+    }
+    return KafkaTopics(given.brokers, names, client_options=client_options)
 
 
 def subscription_of(spark: SparkSession, given: Namespace) -> Topics:
     """The topics of ``SUBSCRIPTION``, positioned where a first run is to start."""
+    topics = replace(topics_of(spark, given), records_per_batch=given.records_per_batch)
     if given.brokers:
-        return topics_of(given, records_per_batch=given.records_per_batch, starting_offsets=given.starting_offsets)
-    topics = topics_of(given, records_per_batch=given.records_per_batch)
+        return replace(topics, starting_offsets=given.starting_offsets)
     return topics.from_latest(spark, given.checkpoints) if given.starting_offsets == "latest" else topics
 
 

@@ -1,6 +1,7 @@
 """Subcommands that run streams."""
 
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +26,9 @@ _VIEW = option("view", "name of the live view", choices=VIEWS)
 
 def ingest(spark: SparkSession, given: Namespace) -> None:
     """Publish raw socket frames to the three topics."""
-    topics = options.topics_of(given) if given.brokers else options.topics_of(given, partitions=given.partitions)
+    topics = options.topics_of(spark, given)
+    if given.topics:
+        topics = replace(topics, partitions=given.partitions)
     watchlist = given.symbols and spark.createDataFrame([(symbol,) for symbol in given.symbols], "symbol string")
     run_ingestion(spark, given.frames, topics, stream_settings_of(given), watchlist, given.interval)
 

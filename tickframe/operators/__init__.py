@@ -1 +1,9 @@
 """DataFrame-to-DataFrame transformations of feed messages, trades, candles and quotes."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+# Stores a DataFrame reliably and returns it without its lineage, such as ``Workspace.pin``. Operators know no
+# paths, so those that iterate or read a result twice are handed one of these.
+Pin = Callable[[DataFrame], DataFrame]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.sources.workspace import Pin
+from tickframe.operators import Pin
 
 
 def _redirected(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:

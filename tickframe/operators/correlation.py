@@ -16,10 +16,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.operators import Pin
 from tickframe.operators.candles import with_log_returns
 from tickframe.operators.components import connected_components
 from tickframe.operators.selection import numbered_symbols
-from tickframe.sources.workspace import Pin
 
 # Tasks get the functions below with their closure, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

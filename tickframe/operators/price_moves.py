@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import floor_time
+from tickframe.operators import Pin
 from tickframe.operators.series import TICK_SLICE
-from tickframe.sources.workspace import Pin
 
 # Tasks get the functions below with their closure, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Noting the Python line behind every column expression would use up much of a ten-second trigger.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Three streams generate more classes than the default cache holds, and would compile them anew in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # For tests and trials on one machine, where files are small and many.
@@ -23,7 +25,6 @@ SINGLE_MACHINE = {
     "spark.sql.shuffle.partitions": "8",
     # Opening a file on a disk is cheap, so even a file of a few megabytes is worth splitting among tasks.
     "spark.sql.files.openCostInBytes": "1m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 

@@ -44,7 +44,8 @@ class Archive(FlatLake):
 
     def subscribe(self, spark: SparkSession, kind: str) -> DataFrame:
         """A topic's messages as a stream, read where they lie and in no particular order."""
-        return stream_files(spark, self.path_of(TOPIC_OF[kind]), dict(self.messages(kind).dtypes))
+        checked_columns = dict(self.messages(kind).dtypes)
+        return stream_files(spark, self.path_of(TOPIC_OF[kind]), checked_columns)
 
     def fact_inserts(self, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
         """The inserts into a fact table, not yet merged."""

@@ -39,6 +39,11 @@ class Location:
         system, path = self.hadoop()
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether a file, not a folder, is there."""
+        system, path = self.hadoop()
+        return system.isFile(path)
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         system, path = self.hadoop()
@@ -58,6 +63,8 @@ def stream_files(spark: SparkSession, path: str, columns: Columns, capped: bool
     reader = spark.readStream.schema(ddl(columns))
     if capped:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    # Spark takes a plain path for a folder. A pattern that matches just this name may also be a file.
-    parent, slash, name = str(path).rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    if Location(spark, path).is_file():
+        # Spark takes a plain path for a folder, but follows a pattern that matches just this one file.
+        parent, slash, name = path.rpartition("/")
+        path = parent + slash + "{" + name + "}"
+    return reader.parquet(path)
