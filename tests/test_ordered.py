@@ -11,15 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import at, frame_of
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tickframe.functions.times import MINUTE, SECOND
 from tickframe.operators.asof import asof_join
+from tickframe.operators.bursts import PART_ROWS, PART_ROWS_SETTING
 from tickframe.operators.components import connected_components
 from tickframe.operators.correlation import closest_peers, correlated_groups
 from tickframe.operators.indicators import macd
 from tickframe.operators.medians import exact_median
 from tickframe.operators.price_moves import move_alerts
 from tickframe.operators.series import Series, greatest, latest, total
+from tickframe.session import session_settings
 from tickframe.sources.workspace import Workspace
 
 TICK = {"symbol": "string", "event_time": "timestamp", "trade_id": "bigint", "price": "double"}
@@ -50,7 +52,23 @@ def shuffled(spark, columns, rows):
     return frame_of(spark, columns, random.Random(0).sample(rows, len(rows)))
 
 
-def test_folds_continue_across_slices(spark):
+@pytest.fixture(params=[PART_ROWS, 32], ids=["whole slices", "bursts cut"])
+def any_part_size(request, spark):
+    with session_settings(spark, {PART_ROWS_SETTING: str(request.param)}):
+        yield
+
+
+def test_a_burst_in_one_instant_is_cut_into_even_parts(spark):
+    ticks = spark.range(60_000).selectExpr(
+        "'AAA' AS symbol", "timestamp_seconds(if(id % 3 = 0, 7, id)) AS event_time", "id AS trade_id"
+    )
+    with session_settings(spark, {PART_ROWS_SETTING: "1024"}):
+        sliced = Series.of_ticks("trade_id").sliced(ticks)
+    sizes = [size for *_, size in rows_of(sliced.groupBy("_slice", "_part").count())]
+    assert sum(sizes) == 60_000 and max(sizes) < 2 * 1_024
+
+
+def test_folds_continue_across_slices(spark, any_part_size):
     ticks = [(*tick[:3], None if tick[2] % 3 else tick[3]) for tick in random_ticks(1)]
     expected = []
     for history in by_symbol(ticks):
@@ -78,7 +96,7 @@ def test_trailing_windows_reach_into_the_block_before(spark):
 
 
 @pytest.mark.parametrize("tolerance", [5 * SECOND, MINUTE])
-def test_asof_join_finds_the_latest_recent_state(spark, tolerance):
+def test_asof_join_finds_the_latest_recent_state(spark, any_part_size, tolerance):
     events, states = random_ticks(3), random_ticks(4)
 
     def state_at(symbol, time):
@@ -97,7 +115,7 @@ def test_medians_are_exact(spark):
     groups |= {"zeros": [0.0, 0.0, 0.0, 9.0], "apart": [0.0, 1e-300, 1e300, 1e308], "equal": [2.5] * 6}
     rows = [(name, value) for name, values in groups.items() for value in (*values, None)]
     medians = exact_median(shuffled(spark, {"name": "string", "value": "double"}, rows), ["name"], "value", "median")
-    assert_rows(medians, [(name, statistics.median(values)) for name, values in groups.items()])
+    assert_rows(medians, [(name, statistics.median(values), len(values)) for name, values in groups.items()])
 
 
 def test_macd_equals_the_step_by_step_recurrence(spark):
@@ -113,7 +131,7 @@ def test_macd_equals_the_step_by_step_recurrence(spark):
 
 
 @pytest.mark.parametrize("block_rows", [1, 16, 8_192])
-def test_price_alerts_do_not_depend_on_how_the_history_is_cut(spark, block_rows):
+def test_price_alerts_do_not_depend_on_how_the_history_is_cut(spark, any_part_size, block_rows):
     rising = [("UP", at("00:00") + step * SECOND, step, 100 + step / 10) for step in range(100)]
     ticks = random_ticks(7) + rising
     expected = []

@@ -8,7 +8,9 @@ import pytest
 
 from tests.building import write_archive
 from tests.comparing import assert_matches_sql, plan_of
+from tickframe.operators.bursts import PART_ROWS_SETTING
 from tickframe.plans.catalog import PLANS
+from tickframe.session import session_settings
 from tickframe.sources.replay import PARTS_SETTING
 
 _STATEMENTS = {
@@ -71,14 +73,21 @@ def test_whole_jobs_match_sql_on_the_sample(spark, data_sets, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["tick_bars", "trade_id_gaps", "largest_trades", "price_spikes", "crossed_quote_episodes", "rolling_bands"]
+    "name", ["tick_bars", "trade_id_gaps", "largest_trades", "crossed_quote_episodes", "rolling_bands", "ema_macd"]
 )
 def test_queries_that_use_their_input_twice_scan_it_once(spark, odd_archive, name):
-    result = PLANS[name](spark, odd_archive)
-    result.collect()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = PLANS[name](spark, odd_archive)
+        result.collect()
     assert plan_of(result).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
 
 
+@pytest.mark.parametrize("name", ["tick_bars", "effective_spread", "time_weighted_spread", "crossed_quote_episodes"])
+def test_cutting_bursts_changes_no_result(spark, odd_archive, name):
+    with session_settings(spark, {PART_ROWS_SETTING: "32"}):
+        assert_matches_sql(PLANS[name](spark, odd_archive), odd_archive, SQL[name])
+
+
 def test_only_queries_with_an_open_result_lack_sql():
     assert set(PLANS) - set(SQL) == {
         "approx_distinct_trades",

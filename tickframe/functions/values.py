@@ -54,6 +54,11 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
 
 
+def is_priced_trade() -> Column:
+    """True if a trade's price and quantity are both finite and above zero."""
+    return is_positive("price") & is_positive("quantity")
+
+
 def notional() -> Column:
     """A trade's value in the quote currency."""
     return F.col("price") * F.col("quantity")

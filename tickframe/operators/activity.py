@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.times import floor_time, utc_day
 from tickframe.functions.values import BUY, notional, side_volume
+from tickframe.operators import Pin
 from tickframe.operators.medians import exact_median
 
 
@@ -63,21 +64,21 @@ def largest_per_day(trades: DataFrame, count: int) -> DataFrame:
     )
 
 
-def outlying_prices(trades: DataFrame, width: timedelta, tolerance: float, min_trades: int) -> DataFrame:
-    """Trades that deviate by more than ``tolerance`` from the median price of their bucket.
+def outlying_prices(trades: DataFrame, width: timedelta, tolerance: float, min_trades: int, pin: Pin) -> DataFrame:
+    """The distinct trades that deviate by more than ``tolerance`` from the median price of their bucket.
 
-    Only a bucket whose own range is wider than the tolerance can hold one, so medians are taken for those alone.
+    Only a bucket whose own range is wider than the tolerance can hold one. Repeats do not change a range, so
+    ``trades`` may have them, and only those buckets are de-duplicated. Both joins are between stored tables,
+    which lets Spark broadcast a small side or else split a crowded bucket.
     """
     keys = ["symbol", "bucket"]
-    bucketed = trades.withColumn("bucket", floor_time("event_time", width))
-    suspect_buckets = (
-        bucketed.groupBy(*keys)
-        .agg(F.count("*").alias("trades"), F.min("price").alias("low"), F.max("price").alias("high"))
-        .where((F.col("trades") >= min_trades) & (F.col("high") / F.col("low") >= 1 + tolerance))
-    )
-    suspects = bucketed.join(suspect_buckets.select(*keys), keys)
+    bucket = floor_time("event_time", width).alias("bucket")
+    bucketed = trades.select("symbol", "trade_id", "event_time", "price", bucket)
+    ranges = bucketed.groupBy(*keys).agg((F.max("price") / F.min("price") >= 1 + tolerance).alias("wide"))
+    suspects = pin(bucketed.join(pin(ranges.where("wide")), keys, "left_semi").distinct())
+    medians = exact_median(suspects, keys, "price", "median_price").where(F.col("count") >= min_trades)
     return (
-        suspects.join(exact_median(suspects, keys, "price", "median_price"), keys)
+        suspects.join(pin(medians), keys)
         .withColumn("deviation", F.col("price") / F.col("median_price") - 1)
         .where(F.round(F.abs("deviation"), 6) > tolerance)
         .select("symbol", "trade_id", "event_time", "price", "median_price", "deviation")

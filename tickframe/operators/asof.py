@@ -7,11 +7,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import floor_time, micros, micros_between, shift
+from tickframe.operators.bursts import Fences, may_burst
+from tickframe.operators.dedup import latest_per_key
 from tickframe.operators.series import overlapping_slices
 
 SLICES_PER_TOLERANCE = 5
 
 
+def thinned(states: DataFrame, time: str, tiebreak: Sequence[str], on: Sequence[str] = ("symbol",)) -> DataFrame:
+    """A large input without the states that were replaced within their own instant and so never stood.
+
+    However many updates a burst has, a time slice then holds no more than its clock has ticks.
+    """
+    return latest_per_key(states, [*on, time], F.struct(time, *tiebreak)) if may_burst(states) else states
+
+
+def _timeline(events: DataFrame, states: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Both sides in one table. A burst of events is dealt out over several ``_part``s, which all get its states."""
+    salted = events.withColumn("_salt", F.hash(*events.columns))
+    fences = Fences.find(salted, [*on, "_slice"], ["_salt"])
+    all_parts = F.sequence(fences.part(_salt=F.lit(None).cast("int")), fences.part(_salt=F.lit(2**31 - 1)))
+    dealt = salted.withColumn("_part", fences.part()).drop("_salt")
+    return dealt.unionByName(states.withColumn("_part", F.explode(all_parts)), allowMissingColumns=True)
+
+
 def asof_join(
     events: DataFrame,
     states: DataFrame,
@@ -33,9 +52,12 @@ def asof_join(
     delays = {"": timedelta(0), **(also_after or {})}
     width = SLICES_PER_TOLERANCE * max(tolerance, *delays.values())
     carried = [name for name in states.columns if name not in on]
-    sliced_states = overlapping_slices(states, state_time, width, back=tolerance, ahead=max(delays.values()))
-    timeline = events.withColumn("_slice", floor_time(event_time, width)).unionByName(
-        sliced_states.select(*on, "_slice", F.struct(*carried).alias("_state")), allowMissingColumns=True
+    standing = thinned(states, state_time, tiebreak, on)
+    sliced_states = overlapping_slices(standing, state_time, width, back=tolerance, ahead=max(delays.values()))
+    timeline = _timeline(
+        events.withColumn("_slice", floor_time(event_time, width)),
+        sliced_states.select(*on, "_slice", F.struct(*carried).alias("_state")),
+        on,
     )
 
     state = F.col("_state")
@@ -44,7 +66,7 @@ def asof_join(
     for prefix, delay in delays.items():
         moment = F.when(is_event, shift(event_time, delay)).otherwise(state[state_time])
         so_far = (
-            Window.partitionBy("_slice", *on)
+            Window.partitionBy("_slice", *on, "_part")
             .orderBy(moment, is_event, *(state[name] for name in tiebreak))
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import MILLISECOND, floor_time, parse_candle_time, parse_event_time
-from tickframe.functions.values import has_symbol, is_positive, parse_id, with_evaluated
+from tickframe.functions.values import has_symbol, is_priced_trade, parse_id, with_evaluated
 from tickframe.schemas import KLINES, TRADES
 
 TRADE_VALUES = ("price", "quantity", "side")
@@ -48,7 +48,7 @@ def distinct_trades(raw: DataFrame, values: Sequence[str] = TRADE_VALUES) -> Dat
 
 def priced_trades(raw: DataFrame, values: Sequence[str] = TRADE_VALUES) -> DataFrame:
     """The distinct trades whose price and quantity are finite and positive."""
-    return distinct_trades(raw.where(is_positive("price") & is_positive("quantity")), values)
+    return distinct_trades(raw.where(is_priced_trade()), values)
 
 
 def fact_rows(raw: DataFrame) -> DataFrame:

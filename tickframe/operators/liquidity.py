@@ -18,7 +18,7 @@ from tickframe.functions.values import (
     spread,
     spread_bps,
 )
-from tickframe.operators.asof import asof_join
+from tickframe.operators.asof import asof_join, thinned
 from tickframe.operators.medians import exact_median
 from tickframe.operators.series import TICK_SLICE, Series, latest, overlapping_slices, total
 
@@ -73,7 +73,7 @@ def time_weighted_spreads(quotes: DataFrame, life: timedelta = QUOTE_LIFE) -> Da
     """Minute spreads in which each quote weighs by how long it stood: until the next one, at most ``life``."""
     in_order = Window.partitionBy("_slice", "symbol").orderBy("quote_time", "update_id")
     standing = (
-        overlapping_slices(_orderly(quotes), "quote_time", TICK_SLICE, ahead=life)
+        overlapping_slices(thinned(_orderly(quotes), "quote_time", ["update_id"]), "quote_time", TICK_SLICE, ahead=life)
         .withColumn("until", F.least(F.lead("quote_time").over(in_order), shift("quote_time", life)))
         .where(~F.col("_borrowed") & (F.col("until") > F.col("quote_time")))
     )
@@ -131,7 +131,7 @@ def rank_by_spread(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     return (
         trades.groupBy(day, "symbol")
         .agg(F.sum(notional()).alias("turnover"))
-        .join(exact_median(usable, keys, "spread_bps", "median_spread_bps"), keys)
+        .join(exact_median(usable, keys, "spread_bps", "median_spread_bps").drop("count"), keys)
         .join(usable.groupBy(*keys).agg(F.avg("depth").alias("avg_depth")), keys)
         .withColumn("spread_rank", F.row_number().over(tightest_first))
     )

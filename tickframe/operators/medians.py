@@ -15,7 +15,7 @@ def _holding_middle(cells: DataFrame, keys: Sequence[str], order: str, offset: C
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, band_width: float = 0.001) -> DataFrame:
-    """Per key, the median of a non-negative ``value``; of an even number, the mean of the middle two.
+    """Per key, the ``count`` and median of a non-negative ``value``; of an even count, the mean of the middle two.
 
     Spark's own exact median keeps all distinct values of a group in one task's memory. This counts values in
     logarithmic bands of relative ``band_width``, finds the band with the middle rank, and sorts only that one.
@@ -32,4 +32,5 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, ba
 
     band_keys = [*keys, "_band"]
     middle = _holding_middle(levels.join(middle_bands, band_keys), band_keys, value, F.col("_below"))
-    return middle.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias(name))
+    median = F.min(value) / 2 + F.max(value) / 2
+    return middle.groupBy(*keys).agg(median.alias(name), F.max("_size").alias("count"))

@@ -20,14 +20,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.times import floor_time
 from tickframe.operators import Pin
-from tickframe.operators.series import TICK_SLICE
+from tickframe.operators.series import TICK_SLICE, Series
+from tickframe.schemas import ddl
 
 # Tasks get the functions below with their closure, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BLOCK = ["symbol", "slice", "block"]
+_BLOCK = {"symbol": "string", "slice": "bigint", "part": "bigint", "block": "bigint"}
 
 
 def _next_alerts(prices: np.ndarray, step: float) -> np.ndarray:
@@ -70,10 +70,12 @@ def _alerts_from(prices: np.ndarray, first: int, step: float) -> list[int]:
 
 def _blocks(trades: DataFrame, width: timedelta, block_rows: int) -> DataFrame:
     """Each symbol's trades in order, as arrays of at most ``block_rows``."""
-    position = F.row_number().over(Window.partitionBy("symbol", "slice").orderBy("event_time", "trade_id")) - 1
+    in_piece = Window.partitionBy("slice", "symbol", "part").orderBy("event_time", "trade_id")
     return (
-        trades.withColumn("slice", F.unix_micros(floor_time("event_time", width)))
-        .withColumn("block", F.floor(position / block_rows))
+        Series.of_ticks("trade_id", width)
+        .sliced(trades)
+        .withColumns({"slice": F.unix_micros("_slice"), "part": F.col("_part")})
+        .withColumn("block", F.floor((F.row_number().over(in_piece) - 1) / block_rows))
         .groupBy(*_BLOCK)
         .agg(F.sort_array(F.collect_list(F.struct("event_time", "trade_id", "price"))).alias("trades"))
     )
@@ -91,15 +93,15 @@ def _block_entries(blocks: DataFrame, step: float) -> DataFrame:
         symbol, anchor, earlier = None, 0.0, 0
         for batch in batches:
             entries = []
-            for block in batch.to_pylist():
-                records = block.pop("records")
+            for block, records in zip(batch.drop_columns("records").to_pylist(), batch["records"]):
+                prices = records["price"].values.to_numpy()
                 if block["symbol"] != symbol:
-                    symbol, anchor, earlier = block["symbol"], records["price"][0], 0
-                for index, price, last_anchor, alerts in zip(*records.values()):
-                    if price >= anchor * (1 + step) or price <= anchor * (1 - step):
-                        entries.append({**block, "anchor": anchor, "first": index, "earlier": earlier})
-                        anchor, earlier = last_anchor, earlier + alerts
-                        break
+                    symbol, anchor, earlier = block["symbol"], prices[0], 0
+                beyond = np.flatnonzero((prices >= anchor * (1 + step)) | (prices <= anchor * (1 - step)))
+                if len(beyond):
+                    first = {name: values[beyond[0]].as_py() for name, values in records.items()}
+                    entries.append({**block, "anchor": anchor, "first": first["index"], "earlier": earlier})
+                    anchor, earlier = first["last_anchor"], earlier + first["alerts"]
             if entries:
                 yield pa.RecordBatch.from_pylist(entries)
 
@@ -107,7 +109,7 @@ def _block_entries(blocks: DataFrame, step: float) -> DataFrame:
         blocks.select(*_BLOCK, outcomes("trades.price").alias("records"))
         .repartition("symbol")
         .sortWithinPartitions(*_BLOCK)
-        .mapInArrow(walk, "symbol string, slice bigint, block bigint, anchor double, first bigint, earlier bigint")
+        .mapInArrow(walk, ddl({**_BLOCK, "anchor": "double", "first": "bigint", "earlier": "bigint"}))
     )
 
 
@@ -134,7 +136,7 @@ def move_alerts(
         ),
     )
     return (
-        blocks.join(_block_entries(blocks, step), _BLOCK)
+        blocks.join(_block_entries(blocks, step), list(_BLOCK))
         .withColumn("indexes", alerts_from("trades.price", "first"))
         .select("symbol", F.inline(alerts))
         .select(

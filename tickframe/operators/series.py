@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import DAY, MINUTE, floor_time, micros, shift
+from tickframe.operators.bursts import Fences
 
 TICK_SLICE = 10 * MINUTE
 BLOCK_ROWS = 4_096
@@ -23,7 +24,7 @@ class Fold:
 
     value: Column
     running: Callable[[str], Column]
-    of_slice: Callable[[str, Column], Column]
+    of_piece: Callable[[str, Column], Column]
 
 
 def total(value: Column) -> Fold:
@@ -49,17 +50,19 @@ def latest(value: Column) -> Fold:
 class Series:
     """One ordered history per value of ``keys``.
 
-    ``order`` has no ties within a history, and ``slice`` never decreases along it.
+    ``order`` has no ties within a history, and ``slice`` never decreases along it. Unless slices are ``bounded``
+    in length by their nature, those that turn out too long are cut further.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice: Column
+    bounded: bool = True
 
     @classmethod
     def of_ticks(cls, id_column: str, width: timedelta = TICK_SLICE) -> "Series":
         """Each symbol's trades or quotes, by time and then id."""
-        return cls(["symbol"], ["event_time", id_column], floor_time("event_time", width))
+        return cls(["symbol"], ["event_time", id_column], floor_time("event_time", width), bounded=False)
 
     @classmethod
     def of_bars(cls) -> "Series":
@@ -71,29 +74,36 @@ class Series:
         """Rows ordered by a unique whole number; no slice can hold more than about a million of them."""
         return cls(keys, [counter], F.shiftright(counter, 20))
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice`` and ``_part``, which together cut each history, in order, into pieces that suit a task."""
+        sliced = rows.withColumn("_slice", self.slice)
+        part = F.lit(0) if self.bounded else Fences.find(sliced, [*self.keys, "_slice"], self.order).part()
+        return sliced.withColumn("_part", part)
+
     def before(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add each fold over all strictly earlier rows of the history; it is null for the first row.
 
-        Every slice is reduced to one row, these are folded in order, and each result joins its slice as a seed
+        Every piece is reduced to one row, these are folded in order, and each result joins its piece as a seed
         row that sorts first.
         """
-        valued = rows.withColumns({"_slice": self.slice, **{name: fold.value for name, fold in folds.items()}})
+        piece = ["_slice", *self.keys, "_part"]
+        valued = self.sliced(rows).withColumns({name: fold.value for name, fold in folds.items()})
         position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-        slices = valued.groupBy("_slice", *self.keys).agg(
-            *(fold.of_slice(name, position).alias(name) for name, fold in folds.items())
-        )
+        summaries = (fold.of_piece(name, position).alias(name) for name, fold in folds.items())
+        pieces = valued.groupBy(*piece).agg(*summaries)
 
         def folded(window: WindowSpec) -> dict[str, Column]:
             earlier = window.rowsBetween(Window.unboundedPreceding, -1)
             return {name: fold.running(name).over(earlier) for name, fold in folds.items()}
 
-        seeds = slices.withColumns({**folded(Window.partitionBy(*self.keys).orderBy("_slice")), "_seed": F.lit(True)})
-        in_slice = Window.partitionBy("_slice", *self.keys).orderBy(F.asc_nulls_last("_seed"), *self.order)
+        across_pieces = Window.partitionBy(*self.keys).orderBy("_slice", "_part")
+        seeds = pieces.withColumns({**folded(across_pieces), "_seed": F.lit(True)})
+        within_piece = Window.partitionBy(*piece).orderBy(F.asc_nulls_last("_seed"), *self.order)
         return (
             valued.unionByName(seeds, allowMissingColumns=True)
-            .withColumns(folded(in_slice))
+            .withColumns(folded(within_piece))
             .where(F.col("_seed").isNull())
-            .drop("_slice", "_seed")
+            .drop("_slice", "_part", "_seed")
         )
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:

@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.functions.times import MINUTE, SECOND
+from tickframe.functions.values import is_priced_trade
 from tickframe.operators import audits
 from tickframe.operators.activity import outlying_prices
 from tickframe.operators.candles import find_gaps
-from tickframe.operators.cleaning import aligned_candles, distinct_trades, fact_rows, priced_trades, typed_trades
+from tickframe.operators.cleaning import aligned_candles, distinct_trades, fact_rows, typed_trades
 from tickframe.operators.dedup import current_facts
 from tickframe.operators.messages import accepted, screen
 from tickframe.schemas import ARRIVAL, FACT_TRADES, KLINES, TRADES
@@ -66,5 +67,5 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades priced more than 5% off the median of their five minutes."""
-    trades = priced_trades(Archive(spark, data_dir).raw(TRADES), ["price"])
-    return outlying_prices(trades, 5 * MINUTE, tolerance=0.05, min_trades=5)
+    trades = typed_trades(Archive(spark, data_dir).raw(TRADES).where(is_priced_trade()))
+    return outlying_prices(trades, 5 * MINUTE, tolerance=0.05, min_trades=5, pin=Workspace(spark).pin)
