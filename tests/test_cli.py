@@ -117,6 +117,12 @@ def test_broker_options_and_settings_reach_the_connector(spark):
     assert expected.items() <= passed.items()
 
 
+@pytest.mark.parametrize("command", ["compact --store {0}/typo", "partition-lake --lake {0}/lake --target {0}//lake"])
+def test_paths_that_would_give_wrong_results_are_refused(folder, command):
+    with pytest.raises(SystemExit, match="no store|into itself"):
+        main(command.format(folder).split())
+
+
 @pytest.mark.parametrize("bound", ["", "--since soon", "--since 2026-01-01"])
 def test_a_backfill_needs_a_readable_bound_and_a_lake(spark, tmp_path, bound):
     with pytest.raises(SystemExit):

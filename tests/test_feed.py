@@ -56,6 +56,10 @@ def test_trades_take_the_takers_side_and_need_every_member(spark):
     assert_rows(trades, [(0, *values, "SELL"), (1, *values, "BUY")])
 
 
+def test_a_kind_may_be_spelled_with_escapes(spark):
+    assert feed.normalize_trades(frames(spark, json.dumps(TRADE).replace("trade", "tr\\u0061de"))).count() == 1
+
+
 def test_candle_bounds_are_cut_to_seconds(spark):
     candles = feed.normalize_klines(frames(spark, KLINE, {**KLINE, "k": CANDLE}, {**KLINE, "k": "1m"}))
     assert_rows(candles, [(0, at("00:00:00.123"), "AAA", "1m", at("00:00"), at("00:00:59"), 1, 4, 0.5, 2, 9, 3, False)])

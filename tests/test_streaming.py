@@ -13,11 +13,10 @@ from tickframe.plans import common_sql
 from tickframe.plans.streams import stream_final_bars
 from tickframe.schemas import CANDLES, FACT_TRADES, KLINES, QUOTES, SPREAD_BARS, TRADE_BARS, TRADES
 from tickframe.sources.derby import embedded_database
-from tickframe.streaming.alerts import ImbalanceAlerts, SilenceAlerts
 from tickframe.streaming.drill import RecoveryDrill
 from tickframe.streaming.final_bars import read_final_bars, run_final_bars
 from tickframe.streaming.market import MarketJob, RecordedFeedJob
-from tickframe.streaming.views import LiveCandles, QuotedTrades, TopOfBook
+from tickframe.streaming.views import ImbalanceAlerts, LiveCandles, QuotedTrades, SilenceAlerts, TopOfBook
 
 
 @pytest.fixture

@@ -5,8 +5,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from tickframe.cli import options
-from tickframe.cli.options import Command, option, period_of, positive, raw_source_of
-from tickframe.cli.streams import VIEWS
+from tickframe.cli.options import Command, existing_store_of, option, period_of, positive, raw_source_of
 from tickframe.functions.times import utc
 from tickframe.jobs import maintenance
 from tickframe.jobs.backfill import Backfill, DailyCatchUp
@@ -15,6 +14,7 @@ from tickframe.schemas import SERVING_TABLES
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import KeyedTable, Store
 from tickframe.streaming.market import SPREAD_PARTS
+from tickframe.streaming.views import VIEWS
 
 _VIEW_TABLES = [spec for view in VIEWS.values() for spec in (view.table, *view.working_tables)]
 _TABLES = {spec.name: spec for spec in (*SERVING_TABLES, SPREAD_PARTS, *_VIEW_TABLES)}
@@ -24,7 +24,7 @@ _RETENTION = (options.NOW, option("--days", "days to keep", type=positive, defau
 
 
 def _chosen_tables(spark: SparkSession, given: Namespace) -> list[KeyedTable]:
-    store = Store(spark, given.store)
+    store = existing_store_of(spark, given)
     return [store.table(_TABLES[name]) for name in given.tables or store.root.children() if name in _TABLES]
 
 
@@ -46,7 +46,8 @@ def catch_up(spark: SparkSession, given: Namespace) -> None:
 
 def export(spark: SparkSession, given: Namespace) -> None:
     """Append serving tables to the database that the spark.tickframe.jdbc.* settings name."""
-    export_tables(Store(spark, given.store), options.database_of(spark), dict.fromkeys(given.tables, period_of(given)))
+    periods = dict.fromkeys(given.tables, period_of(given))
+    export_tables(existing_store_of(spark, given), options.database_of(spark), periods)
 
 
 def verify(spark: SparkSession, given: Namespace) -> None:
@@ -57,7 +58,10 @@ def verify(spark: SparkSession, given: Namespace) -> None:
 
 def partition_lake(spark: SparkSession, given: Namespace) -> None:
     """Copy a raw lake into a new one with few files per date and symbol."""
-    maintenance.partition_lake(raw_source_of(spark, given), Lake(spark, given.target))
+    source, target = raw_source_of(spark, given), Lake(spark, given.target)
+    if isinstance(source, Lake) and source.root.qualified() == target.root.qualified():
+        raise SystemExit("a lake copied into itself would hold every record twice")
+    maintenance.partition_lake(source, target, period_of(given))
 
 
 def compact(spark: SparkSession, given: Namespace) -> None:
@@ -118,7 +122,11 @@ COMMANDS = (
         ],
     ),
     Command("verify", verify, [options.RAW_SOURCE, options.STORE, options.SINCE, options.UNTIL, *options.RESULT]),
-    Command("partition-lake", partition_lake, [options.RAW_SOURCE, option("--target", "the new lake", required=True)]),
+    Command(
+        "partition-lake",
+        partition_lake,
+        [options.RAW_SOURCE, option("--target", "the new lake", required=True), options.SINCE, options.UNTIL],
+    ),
     Command("compact", compact, [options.STORE, _CHOSEN_TABLES, options.SINCE, options.UNTIL]),
     Command("expire-store", expire_store, [options.STORE, _CHOSEN_TABLES, *_RETENTION]),
     Command("expire-lake", expire_lake, [options.LAKE, *_RETENTION]),

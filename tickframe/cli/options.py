@@ -15,6 +15,7 @@ from tickframe.sources.archive import Archive
 from tickframe.sources.flat_lake import FlatLake
 from tickframe.sources.jdbc import SETTINGS_PREFIX, Database
 from tickframe.sources.lake import Lake, RawSource
+from tickframe.sources.tables import Store
 from tickframe.sources.topics import RECORDS_PER_BATCH, TOPIC_NAMES, FolderTopics, KafkaTopics, Topics
 from tickframe.streaming.runner import StreamSettings
 
@@ -78,6 +79,7 @@ SUBSCRIPTION = (
 STREAMING = (
     option("--checkpoints", "folder of the streams' checkpoints", required=True),
     option("--trigger", "time between batches", default=StreamSettings.trigger),
+    option("--compact-every", "batches between compactions", type=positive, default=StreamSettings.compact_every),
     option("--once", "work off the input that is there, then stop", action="store_true"),
 )
 RESULT = (
@@ -109,6 +111,14 @@ def raw_source_of(spark: SparkSession, given: Namespace) -> RawSource:
     return lake
 
 
+def existing_store_of(spark: SparkSession, given: Namespace) -> Store:
+    """The store of ``STORE``, for commands that would take a mistyped path for an empty store."""
+    store = Store(spark, given.store)
+    if not store.root.exists():
+        raise SystemExit(f"there is no store at {given.store}")
+    return store
+
+
 def database_of(spark: SparkSession) -> Database:
     """The database of the session's settings, which keep its password off the command line."""
     database = Database.from_settings(spark)
@@ -140,7 +150,7 @@ def subscription_of(spark: SparkSession, given: Namespace) -> Topics:
 
 def stream_settings_of(given: Namespace) -> StreamSettings:
     """The settings of ``STREAMING``."""
-    return StreamSettings(given.checkpoints, None if given.once else given.trigger)
+    return StreamSettings(given.checkpoints, None if given.once else given.trigger, given.compact_every)
 
 
 def deliver(result: DataFrame, given: Namespace) -> None:

@@ -5,11 +5,10 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from tickframe.cli import options
-from tickframe.cli.options import Command, deliver, option, period_of
+from tickframe.cli.options import Command, deliver, existing_store_of, option, period_of
 from tickframe.console import run_sql
 from tickframe.dashboard import Dashboard
 from tickframe.plans.catalog import PLANS
-from tickframe.sources.tables import Store
 
 PANELS = (
     "refresh",
@@ -31,7 +30,7 @@ _SELECTION = (options.STORE, options.SYMBOLS, options.SINCE, options.UNTIL)
 
 
 def _dashboard(spark: SparkSession, given: Namespace) -> Dashboard:
-    return Dashboard(Store(spark, given.store), given.symbols, period_of(given))
+    return Dashboard(existing_store_of(spark, given), given.symbols, period_of(given))
 
 
 def panel(spark: SparkSession, given: Namespace) -> None:
@@ -47,7 +46,7 @@ def freshness(spark: SparkSession, given: Namespace) -> None:
 
 def sql(spark: SparkSession, given: Namespace) -> None:
     """Run a SQL statement over the four serving tables."""
-    deliver(run_sql(spark, Store(spark, given.store), given.statement, period_of(given), given.symbols), given)
+    deliver(run_sql(spark, existing_store_of(spark, given), given.statement, period_of(given), given.symbols), given)
 
 
 def query(spark: SparkSession, given: Namespace) -> None:

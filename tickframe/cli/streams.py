@@ -11,16 +11,11 @@ from tickframe.functions.times import SECOND
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Store
 from tickframe.sources.topics import FolderTopics
-from tickframe.streaming.alerts import ImbalanceAlerts, SilenceAlerts
 from tickframe.streaming.final_bars import LATENESS, run_final_bars
 from tickframe.streaming.ingest import run_ingestion
 from tickframe.streaming.market import MarketJob, RecordedFeedJob
-from tickframe.streaming.views import LiveCandles, QuotedTrades, Receipts, SlidingVwap, TopOfBook
+from tickframe.streaming.views import VIEWS
 
-VIEWS = {
-    view.table.name: view
-    for view in (SlidingVwap, LiveCandles, TopOfBook, QuotedTrades, SilenceAlerts, ImbalanceAlerts, Receipts)
-}
 _VIEW = option("view", "name of the live view", choices=VIEWS)
 
 
@@ -48,7 +43,7 @@ def follow(spark: SparkSession, given: Namespace) -> None:
 
 def show_view(spark: SparkSession, given: Namespace) -> None:
     """Read a live view or an alert table as it stands."""
-    options.deliver(VIEWS[given.view](Store(spark, given.store)).read(), given)
+    options.deliver(VIEWS[given.view](options.existing_store_of(spark, given)).read(), given)
 
 
 def final_bars(spark: SparkSession, given: Namespace) -> None:

@@ -125,7 +125,10 @@ def _quote_fields() -> dict[str, Column]:
 
 
 def _flattened(frames: DataFrame, kind: str, members: Mapping[str, Member], fields: dict[str, Column]) -> DataFrame:
-    candidates = _opened(frames, members).where((F.col("kind") == kind) & has_symbol())
+    # A frame of this kind spells out its mark, unless it uses escapes; all others need not be parsed.
+    mark, payload = QUOTE_STREAM_MARK if kind == "quote" else f'"{kind}"', F.col("payload")
+    possible = frames.where(payload.contains(mark) | payload.contains("\\u"))
+    candidates = _opened(possible, members).where((F.col("kind") == kind) & has_symbol())
     return with_evaluated(candidates, **fields).select("frame_id", *fields).dropna()
 
 

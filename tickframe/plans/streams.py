@@ -14,23 +14,25 @@ from tickframe.dashboard import Dashboard
 from tickframe.jobs.maintenance import verify_store
 from tickframe.operators.audits import per_source
 from tickframe.schemas import BAR_KEY, CANDLES, FACT_TRADES, KINDS, KLINES, QUOTES, SPREAD_BARS, TRADE_BARS, TRADES
+from tickframe.session import session_settings
 from tickframe.sources.archive import FEED, TOPIC_OF, Archive
 from tickframe.sources.lake import Lake
 from tickframe.sources.replay import replay
 from tickframe.sources.tables import Store
 from tickframe.sources.topics import RECORDS_PER_BATCH, FolderTopics
 from tickframe.sources.workspace import Workspace
-from tickframe.streaming.alerts import ImbalanceAlerts, SilenceAlerts
+from tickframe.streaming import views
 from tickframe.streaming.drill import RecoveryDrill
 from tickframe.streaming.final_bars import read_final_bars, run_final_bars
 from tickframe.streaming.ingest import run_ingestion
 from tickframe.streaming.market import MarketJob, RecordedFeedJob
 from tickframe.streaming.runner import StreamSettings, run_streams
-from tickframe.streaming.views import LiveCandles, LiveView, QuotedTrades, Receipts, SlidingVwap, TopOfBook
 
 # A replay catches up at full speed, so its topics have large files and no cap per batch.
 _CATCH_UP = {"records_per_batch": None, "records_per_file": 5_000_000}
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class _Stage:
     """An archive, and a new lake, store and checkpoint folder to replay it into."""
@@ -51,7 +53,7 @@ class _Stage:
             MarketJob(topics, self.lake, self.store, self.settings).run(kinds)
         return self.store
 
-    def follow(self, view_type: type[LiveView]) -> DataFrame:
+    def follow(self, view_type: type[views.LiveView]) -> DataFrame:
         view = view_type(self.store)
         for topics in self.topics(view.kinds):
             view.run(topics, self.settings)
@@ -132,7 +134,7 @@ def broker_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     cap = max(RECORDS_PER_BATCH, per_source(stage.archive.messages).count() // 3)
     sizes = {"records_per_batch": cap, "records_per_file": max(1, cap // spark.sparkContext.defaultParallelism)}
     topics = FolderTopics(stage.folder("topics"), **sizes).from_latest(spark, stage.settings.checkpoints)
-    receipts = Receipts(stage.store)
+    receipts = views.Receipts(stage.store)
     for recorded in stage.topics(KINDS):
         messages = per_source(partial(recorded.subscribe, spark))
         run_streams(spark, {"publisher": topics.publisher(messages)}, stage.settings)
@@ -144,36 +146,39 @@ def stream_final_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute bars that a stream emits once and for all, after waiting two minutes for late trades."""
     stage = _Stage(spark, data_dir)
     path = stage.folder("final_bars")
-    for topics in stage.topics([TRADES], min_parts=3):
-        run_final_bars(spark, topics, path, stage.settings)
+    # Spark cannot merge the partitions of a stream's state; unless the caller chose a number, take one per core.
+    partitions = spark.conf.get(_SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    with session_settings(spark, {_SHUFFLE_PARTITIONS: partitions}):
+        for topics in stage.topics([TRADES], min_parts=3):
+            run_final_bars(spark, topics, path, stage.settings)
     return read_final_bars(spark, path)
 
 
 def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ten-minute VWAP per symbol that moves on every minute."""
-    return _Stage(spark, data_dir).follow(SlidingVwap)
+    return _Stage(spark, data_dir).follow(views.SlidingVwap)
 
 
 def stream_live_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest state of every candle, unfinished ones included."""
-    return _Stage(spark, data_dir).follow(LiveCandles)
+    return _Stage(spark, data_dir).follow(views.LiveCandles)
 
 
 def stream_top_of_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's current best bid and ask, undisturbed by updates that arrive out of order."""
-    return _Stage(spark, data_dir).follow(TopOfBook)
+    return _Stage(spark, data_dir).follow(views.TopOfBook)
 
 
 def stream_trade_quote_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed trade with the last quote of the five seconds before it, if there was one."""
-    return _Stage(spark, data_dir).follow(QuotedTrades)
+    return _Stage(spark, data_dir).follow(views.QuotedTrades)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of more than a minute in which a symbol did not trade, running ones included."""
-    return _Stage(spark, data_dir).follow(SilenceAlerts)
+    return _Stage(spark, data_dir).follow(views.SilenceAlerts)
 
 
 def stream_imbalance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that end three in a row dominated by buyers, or by sellers."""
-    return _Stage(spark, data_dir).follow(ImbalanceAlerts)
+    return _Stage(spark, data_dir).follow(views.ImbalanceAlerts)

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
@@ -59,6 +59,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Rows and their number, kept in the executors' caches for the length of a block.
+
+    Counting fills the cache before concurrent readers can race for it. Lineage stays, so a lost executor's share
+    is simply computed again.
+    """
+    rows.persist()
+    try:
+        yield rows, rows.count()
+    finally:
+        rows.unpersist()
+
+
 def write_concurrently(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> None:
     """Run independent writes side by side; wait for all of them and raise the first failure."""
     with session_settings(spark, WRITER_SETTINGS), ThreadPoolExecutor(len(writes)) as pool:

@@ -29,10 +29,14 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, the same however the location was spelled."""
+        system, path = self.hadoop()
+        return system.makeQualified(path).toString()
+
     def is_on_disk(self) -> bool:
         """Whether this is a local or mounted folder rather than a remote store."""
-        system, _ = self.hadoop()
-        return system.getUri().getScheme() == "file"
+        return self.qualified().startswith("file:")
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickframe.session import WRITER_SETTINGS, session_settings, write_concurrently
+from tickframe.session import WRITER_SETTINGS, cached, session_settings, write_concurrently
 from tickframe.sources.tables import KeyedTable
 
 _POLL_SECONDS = 0.1
@@ -52,15 +52,9 @@ def fan_out(
 
     def handle(batch_rows: DataFrame, batch_id: int) -> None:
         stream_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch = Batch(batch_rows.persist(), f"{stream_id}-{batch_id}")
-        try:
-            # Unlike isEmpty, which stops at the first partition, this fills the cache with all tasks at once.
-            if batch.rows.count() == 0:
-                return
-            for step in steps:
-                step(batch)
-        finally:
-            batch.rows.unpersist()
+        with cached(batch_rows) as (rows_in_cache, count):
+            for step in steps if count else ():
+                step(Batch(rows_in_cache, f"{stream_id}-{batch_id}"))
         if (batch_id + 1) % settings.compact_every == 0:
             for table in tables:
                 table.compact_newest()
