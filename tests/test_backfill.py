@@ -90,7 +90,7 @@ def test_catching_up_repeats_an_unfinished_day_and_no_finished_one(archive, stor
     assert [store.table(spec).read_unmerged().count() for spec in (FACT_TRADES, TRADE_BARS)] == [4, 3]
 
 
-@pytest.mark.parametrize("limits", [{}, {"batch_size": 1, "connections": 3}])
+@pytest.mark.parametrize("limits", [{}, {"connections": 2}, {"batch_size": 1, "connections": 3}])
 def test_a_database_returns_every_value_unchanged(spark, limits):
     rows = [
         ("AAA", at("00:00:00.001"), 10**18 - 1, 0.1 + 0.2, 1e-300, "BUY"),

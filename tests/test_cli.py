@@ -53,13 +53,15 @@ def test_panels_read_what_the_streams_wrote(folder, answer, capsys):
     assert "59.5" in capsys.readouterr().out
 
 
-def test_sql_takes_olap_spellings(folder, answer):
+def test_sql_takes_olap_spellings_and_zero_divisors(folder, answer):
     statement = """
-        SELECT symbol, toDate(event_time) AS day, count(*) AS trades, avg(price) AS mean FROM fact_trades
+        SELECT symbol, toDate(event_time) AS day, count(*) AS trades, avg(price) AS mean,
+               isnull(1 / sum(price - price)) AS undefined
+        FROM fact_trades
         WHERE toDate(event_time) < today() AND event_time < now() - INTERVAL 1 HOUR
         GROUP BY symbol, day"""
     assert answer(f"sql --store {folder}/store", statement) == [
-        {"symbol": "AAA", "day": "2026-01-01", "trades": 2, "mean": 3.0}
+        {"symbol": "AAA", "day": "2026-01-01", "trades": 2, "mean": 3.0, "undefined": True}
     ]
 
 

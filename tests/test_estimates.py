@@ -10,7 +10,7 @@ from tests.building import at, candle, frame_of, quote, trade, write_archive
 from tests.comparing import assert_rows, rows_of, run_sql
 from tickframe.functions.times import MINUTE
 from tickframe.models import anomalies
-from tickframe.models.direction import direction_examples
+from tickframe.models.direction import direction_examples, trading_minutes
 from tickframe.models.volume import volume_examples
 from tickframe.plans import bars, common_sql, models
 from tickframe.schemas import BAR_KEY
@@ -72,7 +72,7 @@ def test_features_come_from_earlier_minutes_only(spark):
 
     sides = [("AAA", time, side) for time, side in zip(minutes, ("BUY", "SELL", "BUY"))]
     columns = {"symbol": "string", "event_time": "timestamp", "side": "string"}
-    examples = direction_examples(frame_of(spark, columns, sides))
+    examples = direction_examples(trading_minutes(frame_of(spark, columns, sides)))
     assert_rows(examples.drop("symbol"), [(minutes[1], False, 0.2, 0.2, 0.2), (minutes[2], True, -0.2, 0, 0)])
 
 

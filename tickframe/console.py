@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.selection import ALL_TIME, Period, Symbols
 from tickframe.schemas import SERVING_TABLES
+from tickframe.session import session_settings
 from tickframe.sources.serving import ServingTables
 
 # Spellings that SQL written for an OLAP database uses and Spark lacks. Both go by UTC, like the partitions.
@@ -30,6 +31,7 @@ def register_views(
 def run_sql(
     spark: SparkSession, tables: ServingTables, statement: str, period: Period = ALL_TIME, symbols: Symbols = None
 ) -> DataFrame:
-    """The result of one SQL statement over the serving tables."""
+    """The result of one SQL statement over the serving tables; a division by zero gives null, not an error."""
     register_views(spark, tables, period, symbols)
-    return spark.sql(statement)
+    with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        return spark.sql(statement)

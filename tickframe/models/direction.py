@@ -18,7 +18,16 @@ FEATURES = {"lead_1": 1, "lead_3": 3, "lead_10": 10}
 _PRIOR_TRADES = 4
 
 
-def direction_examples(trades: DataFrame) -> DataFrame:
+def trading_minutes(trades: DataFrame) -> DataFrame:
+    """Per symbol and minute, the number of ``trades`` of a known side, and by how many of them buyers ``lead``."""
+    return (
+        trades.where(F.col("side").isin(BUY, SELL))
+        .groupBy("symbol", floor_time("event_time").alias("time"))
+        .agg(F.count("*").alias("trades"), F.sum(F.when(F.col("side") == BUY, 1).otherwise(-1)).alias("lead"))
+    )
+
+
+def direction_examples(minutes: DataFrame) -> DataFrame:
     """Per trading minute but a symbol's first: whether ``buyers_lead``, and how far they led before."""
 
     def earlier_leads(in_order: WindowSpec) -> Mapping[str, Column]:
@@ -28,11 +37,6 @@ def direction_examples(trades: DataFrame) -> DataFrame:
             for name, frame in frames.items()
         }
 
-    minutes = (
-        trades.where(F.col("side").isin(BUY, SELL))
-        .groupBy("symbol", floor_time("event_time").alias("time"))
-        .agg(F.count("*").alias("trades"), F.sum(F.when(F.col("side") == BUY, 1).otherwise(-1)).alias("lead"))
-    )
     examples = Series.of_bars().trailing(minutes, max(FEATURES.values()), earlier_leads).dropna(subset=["lead_1"])
     return examples.select("symbol", "time", (F.col("lead") > 0).alias("buyers_lead"), *FEATURES)
 

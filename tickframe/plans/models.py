@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickframe.functions.times import MINUTE
 from tickframe.functions.values import has_symbol
 from tickframe.models.anomalies import fit_profiles, minute_features, score_minutes
-from tickframe.models.direction import direction_examples, fit_direction_model, predict_direction
+from tickframe.models.direction import direction_examples, fit_direction_model, predict_direction, trading_minutes
 from tickframe.models.impact import fit_price_impact
 from tickframe.models.regimes import regime_features, with_regimes
 from tickframe.models.volume import fit_volume_model, forecast_volume, volume_examples
@@ -38,7 +38,8 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the earlier minutes when buyers outnumber sellers, and give each later minute's probability."""
     trades = distinct_trades(Archive(spark, data_dir).raw(TRADES), ["side"])
-    training, held_out = _training_and_held_out(direction_examples(trades))
+    minutes = Workspace(spark).pin(trading_minutes(trades))
+    training, held_out = _training_and_held_out(direction_examples(minutes))
     return predict_direction(held_out, fit_direction_model(training))
 
 

@@ -53,6 +53,8 @@ class Database:
         def load(**options: object) -> DataFrame:
             return spark.read.load(format="jdbc", fetchsize=self.batch_size, **self._connection(), **options)
 
+        if self.connections == 1:
+            return conform(load(dbtable=spec.name), spec.columns)
         time = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(spec.time)
         span = load(query=f"SELECT min({time}) AS earliest, max({time}) AS latest FROM {spec.name}")
         first, last = span.select(*(F.col(name).cast("string") for name in span.columns)).first()

@@ -110,6 +110,8 @@ class KeyedTable:
         written; the default rank is the present time in microseconds. Without a ``rank``, no key may repeat in
         ``rows``. Keys of ``replacing`` that ``rows`` lacks are deleted.
         """
+        if replacing is not None and self.spec.ranked:
+            raise ValueError("a deletion has no rank, so it cannot win in a ranked table")
         stamp = _now()
         changes = rows.withColumns({"_written": F.lit(stamp), "_deleted": F.lit(False)})
         if self.spec.ranked:
@@ -159,7 +161,8 @@ class KeyedTable:
         survives = Period.since(cutoff).covers(self.spec.time)
         kept_days = self._folder.days(Period.since(cutoff))
         self._rewrite(self._partitions(kept_days, _fragmented() | ~F.bool_and(survives)), survives)
-        emptied = self._partitions(self._folder.days(Period(cutoff, cutoff)), ~F.bool_or(survives))
+        # A partition that still has an expired row had no surviving one to be replaced by.
+        emptied = self._partitions(self._folder.days(Period(cutoff, cutoff)), ~F.bool_and(survives))
         older = [day for day in self._folder.days(Period(end=cutoff)) if day not in kept_days]
         return [(self.root / name).path for name in older + emptied]
 
