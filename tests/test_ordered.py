@@ -5,7 +5,7 @@ import random
 import statistics
 from collections import defaultdict
 from datetime import timedelta
-from itertools import permutations
+from itertools import pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tests.building import at, frame_of
 from tests.comparing import assert_rows, rows_of
 from tickframe.functions.times import MINUTE, SECOND
 from tickframe.operators.asof import asof_join
+from tickframe.operators.audits import missing_ids
 from tickframe.operators.bursts import PART_ROWS, PART_ROWS_SETTING
 from tickframe.operators.components import connected_components
 from tickframe.operators.correlation import closest_peers, correlated_groups
@@ -80,6 +81,14 @@ def test_folds_continue_across_slices(spark, any_part_size):
     assert_rows(Series.of_ticks("trade_id").before(shuffled(spark, TICK, ticks), **folds), expected)
 
 
+def test_missing_ids_are_found_however_sparse_the_ids(spark, any_part_size):
+    generator = random.Random(10)
+    ids = sorted({generator.randrange(2 ** generator.randrange(1, 60)) for _ in range(600)})
+    expected = [(low + 1, high - 1) for low, high in pairwise(ids) if high - low > 1]
+    gaps = missing_ids(shuffled(spark, TICK, [("AAA", at("00:00"), trade_id, 1.0) for trade_id in ids]))
+    assert_rows(gaps.where("time_before IS NOT NULL").select("first_missing", "last_missing"), expected)
+
+
 def test_trailing_windows_reach_into_the_block_before(spark):
     ticks = random_ticks(2)
     expected = [
@@ -157,7 +166,7 @@ def least_reachable(nodes, edges) -> dict:
 
 def test_components_follow_long_chains(spark):
     nodes = random.Random(8).sample(range(60), 60)
-    edges = [pair for index, pair in enumerate(zip(nodes, nodes[1:])) if index != 45] + [(99, 99)]
+    edges = [pair for index, pair in enumerate(pairwise(nodes)) if index != 45] + [(99, 99)]
     components = connected_components(frame_of(spark, {"a": "int", "b": "int"}, edges), Workspace(spark).pin)
     assert_rows(components, least_reachable([*nodes, 99], edges).items())
 

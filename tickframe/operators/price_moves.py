@@ -28,6 +28,7 @@ from tickframe.schemas import ddl
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCK = {"symbol": "string", "slice": "bigint", "part": "bigint", "block": "bigint"}
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
 def _next_alerts(prices: np.ndarray, step: float) -> np.ndarray:
@@ -55,8 +56,11 @@ def _outcomes(prices: np.ndarray, step: float) -> tuple[np.ndarray, ...]:
     while goes_on[last].any():
         last, further = last[last], further + further[last]
 
-    widens = (np.diff(np.maximum.accumulate(prices)) > 0) | (np.diff(np.minimum.accumulate(prices)) < 0)
-    records = np.flatnonzero(np.concatenate(([True], widens)))
+    high, low = np.maximum.accumulate(prices), np.minimum.accumulate(prices)
+    widens = (np.diff(high) > 0) | (np.diff(low) < 0)
+    # Once the range is wider than any anchor's band, an alert has fired, and no later record can be the first.
+    maybe_quiet = (high * (1 - step) <= low * (1 + step) * _ROUNDING_MARGIN)[:-1]
+    records = np.flatnonzero(np.concatenate(([True], widens & maybe_quiet)))
     return records, prices[records], prices[last[records]], further[records] + 1
 
 

@@ -5,18 +5,20 @@ each history into slices, work inside the slices in parallel, and pass on only w
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import DAY, MINUTE, floor_time, micros, shift
-from tickframe.operators.bursts import Fences
+from tickframe.operators.bursts import Fences, may_burst
 
 TICK_SLICE = 10 * MINUTE
 BLOCK_ROWS = 4_096
 
+_COUNTER_BITS = 20
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -46,18 +48,25 @@ def latest(value: Column) -> Fold:
     )
 
 
+def _folded(folds: Mapping[str, Fold], window: WindowSpec) -> dict[str, Column]:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {name: fold.running(name).over(earlier) for name, fold in folds.items()}
+
+
 @dataclass(frozen=True)
 class Series:
     """One ordered history per value of ``keys``.
 
     ``order`` has no ties within a history, and ``slice`` never decreases along it. Unless slices are ``bounded``
-    in length by their nature, those that turn out too long are cut further.
+    in length by their nature, those that turn out too long are cut further. ``sparse`` slices are whole numbers
+    of which there may be as many as rows.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice: Column
     bounded: bool = True
+    sparse: bool = False
 
     @classmethod
     def of_ticks(cls, id_column: str, width: timedelta = TICK_SLICE) -> "Series":
@@ -72,7 +81,7 @@ class Series:
     @classmethod
     def of_counter(cls, keys: Sequence[str], counter: str) -> "Series":
         """Rows ordered by a unique whole number; no slice can hold more than about a million of them."""
-        return cls(keys, [counter], F.shiftright(counter, 20))
+        return cls(keys, [counter], F.shiftright(counter, _COUNTER_BITS), sparse=True)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice`` and ``_part``, which together cut each history, in order, into pieces that suit a task."""
@@ -91,21 +100,24 @@ class Series:
         position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         summaries = (fold.of_piece(name, position).alias(name) for name, fold in folds.items())
         pieces = valued.groupBy(*piece).agg(*summaries)
-
-        def folded(window: WindowSpec) -> dict[str, Column]:
-            earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-            return {name: fold.running(name).over(earlier) for name, fold in folds.items()}
-
-        across_pieces = Window.partitionBy(*self.keys).orderBy("_slice", "_part")
-        seeds = pieces.withColumns({**folded(across_pieces), "_seed": F.lit(True)})
+        seeds = self._seeds(pieces, folds, many=self.sparse and may_burst(rows)).withColumn("_seed", F.lit(True))
         within_piece = Window.partitionBy(*piece).orderBy(F.asc_nulls_last("_seed"), *self.order)
         return (
             valued.unionByName(seeds, allowMissingColumns=True)
-            .withColumns(folded(within_piece))
+            .withColumns(_folded(folds, within_piece))
             .where(F.col("_seed").isNull())
             .drop("_slice", "_part", "_seed")
         )
 
+    def _seeds(self, pieces: DataFrame, folds: Mapping[str, Fold], many: bool) -> DataFrame:
+        """Each piece's folds over all pieces before it; if they are ``many``, they are sliced in their turn."""
+        if not many:
+            return pieces.withColumns(_folded(folds, Window.partitionBy(*self.keys).orderBy("_slice", "_part")))
+        of_pieces = Series(self.keys, ["_piece"], F.shiftright("_piece", _COUNTER_BITS))
+        continued = {name: replace(fold, value=F.col(name)) for name, fold in folds.items()}
+        seeds = of_pieces.before(pieces.withColumnRenamed("_slice", "_piece"), **continued)
+        return seeds.withColumnRenamed("_piece", "_slice").withColumn("_part", F.lit(0))
+
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its history, from 0."""
         counted = self.before(rows, **{name: total(F.lit(1).cast("bigint"))})
