@@ -22,7 +22,11 @@ _COUNTER_BITS = 20
 
 @dataclass(frozen=True)
 class Fold:
-    """A running aggregate that can be continued from the results of earlier slices."""
+    """A running aggregate of ``value`` that can be continued from the results of earlier slices.
+
+    Both functions take a column's name: ``running`` is applied over an ordered window, and ``of_piece`` over
+    unordered rows, for which it also gets their position.
+    """
 
     value: Column
     running: Callable[[str], Column]
