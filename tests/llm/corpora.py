@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = ("ka", "lo", "mi", "ne", "pu", "ra", "si", "tö", "vu", "zé", "bra", "sten", "quil", "dor", "中")
 
-ODD_TEXTS = (None, "", " \t\n", "one", "One  TWO\nthree", "É é\u00a0x\u2028y \x00z 😀", "a" * 5000, "ab " * 400, "\n" * 150)
+_WORDLESS = (None, "", " \t\n", "\n" * 150)
+ODD_TEXTS = (*_WORDLESS, "one", "One  TWO\nthree", "É é\u00a0x\u2028y \x00z 😀", "a" * 5000, "ab " * 400)
 
 
 def invented_words(rng: random.Random, count: int) -> list[str]:

@@ -51,7 +51,8 @@ def test_a_census_counts_over_all_blocks_and_finds_first_occurrences(spark, rng)
 
     def report(block, mail):
         tally = Tally("words", listing(block, None).keys, mail)
-        return pa.table([Words(block.texts).spellings().cast(pa.string()), tally.counts(), tally.firsts()[0]], list("wnf"))
+        words = Words(block.texts).spellings().cast(pa.string())
+        return pa.table([words, tally.counts(), tally.firsts()[0]], list("wnf"))
 
     blocks = Blocks(documents(spark, rows), block_bytes=2000)
     result = blocks.apply(report, "w string, n long, f long", blocks.census("words", listing)).collect()

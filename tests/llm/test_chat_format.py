@@ -14,6 +14,10 @@ TURNS = "conv_id long, turn long, role string, text string"
 DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 
 
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def digests(rows):
     rows = [(conv_id, turn, role or "", text or "") for conv_id, turn, role, text in rows]
     rows.sort(key=lambda row: (str(row[0]), row[1] is None, row[1] or 0, *row[2:]))
@@ -21,11 +25,12 @@ def digests(rows):
         turns = list(turns)
         said = "".join(f"{role}\n{text}\n" for _, _, role, text in turns)
         loss = "".join(text for _, _, role, text in turns if role == "assistant")
-        yield conv_id, len(turns), hashlib.sha256(said.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()
+        yield conv_id, len(turns), sha256(said), len(loss), sha256(loss)
 
 
 def test_hostile_turns_survive_the_round_trip(spark, rng):
-    pieces = "[INST] [/INST] <s> </s> [SYS] [/SYS] [ROLE] [SAYS] [/ROLE] [ < INST] /s> & &#38; &#91; &#60; #38; 😀".split()
+    pieces = "[INST] [/INST] <s> </s> [SYS] [/SYS] [ROLE] [SAYS] [/ROLE]".split()
+    pieces += "[ < INST] /s> & &#38; &#91; &#60; #38; 😀".split()
 
     def hostile():
         return "".join(rng.choices([*pieces, "\n", " "], k=rng.randrange(7)))

@@ -54,7 +54,7 @@ def test_sources_meet_their_targets_however_the_rows_are_partitioned(spark, rng)
 
 def test_better_documents_are_drawn_more_often_and_unweighted_sources_never(spark):
     docs = spark.range(4400).selectExpr("id AS doc_id", "'one word' AS text", "if(id < 4000, 'a', 'b') AS source")
-    quality = F.get(F.array(F.lit(4.0), F.lit(1.0), F.lit(None), F.lit(float("nan"))), (F.col("doc_id") % 4).cast("int"))
+    quality = F.get(F.lit([4.0, 1.0, None, float("nan")]), (F.col("doc_id") % 4).cast("int"))
     mixed = mix_sources(docs, spark.createDataFrame([("a", 1.0)], WEIGHTS), quality, total_share=0.1)
     drawn = dict(mixed.groupBy(F.when(F.col("source") == "a", F.col("doc_id") % 4)).sum("copies").collect())
     # Survival under exponential keys: the share left of weight 4 is the fourth power of that left of weight 1.

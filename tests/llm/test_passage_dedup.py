@@ -73,7 +73,8 @@ def test_verbatim_and_edited_passages_go_and_the_rest_stays(spark, rng):
 
     assert_sound_and_complete(result, rows)
     assert all(185 <= result[doc_id].n_removed <= 215 for doc_id in range(1, 21))
-    assert [result[doc_id].n_removed for doc_id in (0, 30, 31, 33, 40, 41, 42, 50, 51)] == [0, 0, 0, 55, 0, 0, 0, 0, 29_000]
+    assert not any(result[doc_id].n_removed for doc_id in (0, 30, 31, 40, 41, 42, 50))
+    assert (result[33].n_removed, result[51].n_removed) == (55, 29_000)
 
 
 def test_of_two_texts_under_one_id_one_keeps_what_they_share(spark, rng):

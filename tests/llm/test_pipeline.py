@@ -7,6 +7,7 @@ from tests.llm.corpora import ODD_TEXTS, invented_words, prose, with_clashes
 from tickframe.sources.workspace import Workspace
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
+LABELS = "doc_id long, quality int, toxic int"
 
 
 @pytest.fixture
@@ -15,12 +16,13 @@ def corpus(spark, rng, tmp_path):
     item = " ".join(invented_words(rng, 15))
     texts = {doc_id: prose(rng, 120) for doc_id in range(100)}
     texts |= {doc_id: "### ".join(invented_words(rng, 100)) for doc_id in range(100, 140)}
-    texts |= {200: texts[1], 201: texts[2] + " more", 300: f"{prose(rng, 90)} {item}.", 301: f"{prose(rng, 900)} {item}."}
+    texts |= {200: texts[1], 201: texts[2] + " more"}
+    texts |= {300: f"{prose(rng, 90)} {item}.", 301: f"{prose(rng, 900)} {item}."}
     rows = [(doc_id, text, "en", f"s{doc_id % 2}", len(text)) for doc_id, text in texts.items()]
     rows += [(None, text, None, None, None) for text in [*ODD_TEXTS, prose(rng, 20_000)]] + [rows[3]]
     tables = {
         "documents": with_clashes(spark.createDataFrame(rows, DOCS), "kept", "copies", "n_hit"),
-        "labels": spark.createDataFrame([(i, int(i < 100), 0) for i in range(20, 130)], "doc_id long, quality int, toxic int"),
+        "labels": spark.createDataFrame([(i, int(i < 100), 0) for i in range(20, 130)], LABELS),
         "benchmark": spark.createDataFrame([(1, item)], "item_id long, text string"),
     }
     for name, table in tables.items():

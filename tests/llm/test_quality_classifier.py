@@ -18,7 +18,8 @@ def test_unseen_labels_are_predicted(spark, data_sets):
     scored = CoTraining().fit(docs, labels.where("doc_id % 3 > 0")).score(docs)
     assert "Exchange" not in plan_of(scored)
     unseen = scored.join(labels.where("doc_id % 3 = 0"), "doc_id")
-    quality, kept = unseen.agg(share("(quality_score >= 0.5) = (quality = 1)"), share("kept = (quality > toxic)")).first()
+    agreements = share("(quality_score >= 0.5) = (quality = 1)"), share("kept = (quality > toxic)")
+    quality, kept = unseen.agg(*agreements).first()
     assert quality > 0.99 and kept > 0.98
 
 
@@ -44,7 +45,8 @@ def test_odd_rows_and_labels_all_get_a_verdict(spark, rng):
     rows = [(doc_id, prose(rng, 50), "en", "a", 300) for doc_id in range(60)]
     rows += [(doc_id, "$$$ ".join(invented_words(rng, 50)), "en", "a", 400) for doc_id in range(60, 120)]
     rows += [(None, text, None, None, rng.choice([None, -1])) for text in [*ODD_TEXTS, prose(rng, 200_000)]] + rows[:3]
-    labels = [(doc_id, int(doc_id < 60), None) for doc_id in range(120)] + [(60, 1, 0), (1, None, None), (None, 0, 1), (999, 0, 1)]
+    labels = [(doc_id, int(doc_id < 60), None) for doc_id in range(120)]
+    labels += [(60, 1, 0), (1, None, None), (None, 0, 1), (999, 0, 1)]
     docs = with_clashes(spark.createDataFrame(rows, DOCS), "quality", "views", "kept", "page")
     scored = CoTraining(rounds=1).fit(docs, spark.createDataFrame(labels, LABELS)).score(docs).collect()
     assert len(scored) == len(rows) and all(0 <= row.quality_score <= 1 and row.page == "mine" for row in scored)

@@ -26,7 +26,8 @@ def test_counts_equal_brute_force(spark, rng):
     texts += ["".join(rng.choices(pieces, k=rng.randrange(400))) for _ in range(80)]
     rows = [*enumerate(texts), (None, "x"), (None, "x")]
     result = clean_lines(documents(spark, rows, "N_WORDS", "kept", "a.b"))
-    assert_rows(result.select("doc_id", "`a.b`", *COUNTS), [(doc_id, "mine", *brute_force(text)) for doc_id, text in rows])
+    expected = [(doc_id, "mine", *brute_force(text)) for doc_id, text in rows]
+    assert_rows(result.select("doc_id", "`a.b`", *COUNTS), expected)
 
 
 def test_failing_lines_go_and_a_document_that_loses_most_is_rejected(spark, rng):

@@ -86,7 +86,8 @@ def test_no_documents_give_no_rows_and_no_files(spark, tmp_path):
 def test_the_query_keeps_every_text(spark, sample):
     result = resharded_documents(spark, sample).collect()
     texts = {row.doc_id: (row.text or "").encode() for row in read_table(spark, sample, "documents").collect()}
-    assert sorted(row[:3] for row in result) == [(i, len(text) + 16, zlib.crc32(text)) for i, text in sorted(texts.items())]
+    expected = [(doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts.items()]
+    assert sorted(row[:3] for row in result) == sorted(expected)
     sizes = shard_bytes(result)
     assert set(sizes) <= set(range(40))
     assert max(sizes.values()) <= sum(sizes.values()) / 40 + max(row.size for row in result)

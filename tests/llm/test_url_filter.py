@@ -36,12 +36,14 @@ def test_the_longest_fitting_rule_decides(spark):
 def test_the_trees_tell_unseen_urls_apart(spark, rng):
     def address(blocked):
         name = "".join(rng.choices("aeioulmnrst", k=rng.randint(4, 12)))
-        if not blocked:
-            return f"https://{name}.{rng.choice(['test', 'example'])}/{name}/{rng.randrange(99)}" + rng.choice(["", "?p=1"])
-        return rng.choice([f"http://{name}{rng.randrange(10**5)}.test/a", f"http://{name}.test/?a&b&c", f"http://{name}.invalid/a/1"])
+        if blocked:
+            return "http://" + name + rng.choice([f"{rng.randrange(10**5)}.test/a", ".test/?a&b&c", ".invalid/a/1"])
+        path = f"{name}/{rng.randrange(99)}" + rng.choice(["", "?p=1"])
+        return f"https://{name}.{rng.choice(['test', 'example'])}/{path}"
 
     rows = [(address(blocked), blocked) for blocked in rng.choices([True, False], k=600)]
-    train, test = spark.createDataFrame([*rows[:400], ("x", None)], LABELLED), spark.createDataFrame(rows[400:], LABELLED)
+    train = spark.createDataFrame([*rows[:400], ("x", None)], LABELLED)
+    test = spark.createDataFrame(rows[400:], LABELLED)
     judged = judge_urls(test, {}, fit_url_model(train, train, Boosting(rounds=3))).collect()
     assert sum((row.verdict == "block") == row.blocked for row in judged) >= 0.97 * len(judged)
 
@@ -50,7 +52,8 @@ def test_one_stump_takes_a_newton_step(spark):
     rows = spark.createDataFrame([(1.0, False)] * 4 + [(2.0, True)] * 4, "x double, y boolean")
     ensemble = Boosting(rounds=1, depth=1, learning_rate=1.0).fit(rows, ["x"], "y")
     # Each side has a gradient of 4 * 0.5 and a Hessian of 4 * 0.25, to which the penalty adds one.
-    assert_rows(rows.select("x", ensemble.probability()).distinct(), [(1.0, 1 / (1 + math.e)), (2.0, 1 / (1 + 1 / math.e))])
+    expected = [(1.0, 1 / (1 + math.e)), (2.0, 1 / (1 + 1 / math.e))]
+    assert_rows(rows.select("x", ensemble.probability()).distinct(), expected)
 
 
 def test_no_pages_give_no_rows_and_unknown_verdicts_are_refused(spark):

@@ -64,7 +64,9 @@ class Boosting:
 
     def fit(self, rows: DataFrame, features: Sequence[str], label: str) -> Ensemble:
         """Train on all rows; features and the boolean label are not null. Without rows, every probability is 0.5."""
-        with cached(self._binned(rows, features, label)) as (cells, _):
+        # Every level of every tree scans the cells, so they lie in no more partitions than there are cores.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        with cached(self._binned(rows, features, label).coalesce(cores)) as (cells, _):
             total, positive = (count or 0 for count in cells.agg(F.sum("_rows"), F.sum("_positive")).first())
             ensemble = Ensemble(math.log((positive + 1) / (total - positive + 1)))
             for _ in range(self.rounds if 0 < positive < total else 0):

@@ -66,7 +66,8 @@ class ChatTemplate:
         before, between, after = map(F.lit, self.other_role)
         openers = [F.when(role == name, opener) for name, opener, _ in self.roles]
         closers = [F.when(role == name, closer) for name, _, closer in self.roles]
-        return F.concat(F.coalesce(*openers, F.concat(before, escape(role), between)), text, F.coalesce(*closers, after))
+        head = F.coalesce(*openers, F.concat(before, escape(role), between))
+        return F.concat(head, text, F.coalesce(*closers, after))
 
     def parse(self, formatted: Column) -> Column:
         """The turns of a rendered text: ``role``, ``text``, and the lengths of the turn's head, body and whole."""
@@ -107,8 +108,9 @@ class ChatTemplate:
         def step(state: Column, turn: Column) -> Column:
             start = state["offset"] + turn["head_chars"]
             span = F.struct(start.alias("start"), (start + turn["body_chars"]).alias("end"))
-            spans = F.when(turn["role"] == self.loss_role, F.array_append(state["spans"], span))
-            return F.struct((state["offset"] + turn["chars"]).alias("offset"), spans.otherwise(state["spans"]).alias("spans"))
+            spans = state["spans"]
+            spans = F.when(turn["role"] == self.loss_role, F.array_append(spans, span)).otherwise(spans)
+            return F.struct((state["offset"] + turn["chars"]).alias("offset"), spans.alias("spans"))
 
         empty = F.struct(F.lit(0), F.array()).cast("struct<offset: int, spans: array<struct<start: int, end: int>>>")
         return F.aggregate(parsed, empty, step)["spans"]
@@ -159,7 +161,7 @@ def read_back_digests(segments: DataFrame, template: ChatTemplate = ChatTemplate
     def masked(span: Column) -> Column:
         return template.unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
 
-    lines = F.transform(template.parse(formatted), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(template.parse(formatted), lambda own: F.concat_ws("\n", own["role"], own["text"], F.lit("")))
     piece = F.struct(
         F.col("segment").isNull(), "segment", lines.alias("lines"), F.transform("loss_spans", masked).alias("loss")
     )

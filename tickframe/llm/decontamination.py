@@ -156,4 +156,5 @@ def decontaminate(
     n_hit = F.col("n_hit")
     rows = rows.withColumns({"n_hit": covered("hit_spans"), "clean_text": F.coalesce("rest", "text")})
     rows = rows.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= max_hit_percent * F.col("n_words")))
-    return unstow(rows, docs, "n_words", "hit_spans", "n_hit", "longest_match", "item_ids", "contaminated", "clean_text")
+    outputs = ("n_words", "hit_spans", "n_hit", "longest_match", "item_ids", "contaminated", "clean_text")
+    return unstow(rows, docs, *outputs)

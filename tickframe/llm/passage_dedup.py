@@ -147,7 +147,8 @@ class PassageSearch:
 
     def _passages(self, chain: list[Match], target: list[int], source: list[int]) -> Iterator[Passage]:
         """The passages along a chain. Where one is too loose as a whole, its verbatim parts still count."""
-        true = [(at, other, n) for at, other, n in chain if other >= 0 and target[at : at + n] == source[other : other + n]]
+        inside = ((at, other, n) for at, other, n in chain if other >= 0)
+        true = [(at, other, n) for at, other, n in inside if target[at : at + n] == source[other : other + n]]
         for whole in self.aligner.align(true, target, source):
             parts = (Passage(at, at + n, other, other + n, 0) for at, other, n in true if whole.start <= at < whole.end)
             found = [whole] if whole.identity() >= self.min_identity else parts
@@ -163,8 +164,8 @@ class PassageSearch:
                 chain = list(zip(flat[0::3], (address - source_origin for address in flat[1::3]), flat[2::3]))
                 skipped = source_origin - row["source_base"]
                 for start, end, source_start, source_end, edits in self._passages(chain, target, source):
-                    values = origin + start, origin + end, row["source_id"], skipped + source_start, skipped + source_end
-                    found.append(dict(zip(_PASSAGE.names, (*values, edits))))
+                    there = row["source_id"], skipped + source_start, skipped + source_end
+                    found.append(dict(zip(_PASSAGE.names, (origin + start, origin + end, *there, edits))))
             yield pa.RecordBatch.from_pylist(found, _PASSAGE)
 
 
@@ -172,11 +173,11 @@ def _excerpts(block: Block, wanted: pa.Table) -> pa.Table:
     """The words of each wanted excerpt, cut to the document of the wanted rank."""
     words = Words(block.texts)
     ranks, starts, ends = (numbers(wanted[name]) for name in _EXCERPT)
-    first = np.maximum(np.searchsorted(block.ranks, ranks), np.searchsorted(words.bounds, starts - block.base, "right") - 1)
-    last = np.minimum(np.searchsorted(block.ranks, ranks, "right"), np.searchsorted(words.bounds, ends - block.base))
+    starts, ends = starts - block.base, ends - block.base
+    first = np.maximum(np.searchsorted(block.ranks, ranks), np.searchsorted(words.bounds, starts, "right") - 1)
+    last = np.minimum(np.searchsorted(block.ranks, ranks, "right"), np.searchsorted(words.bounds, ends))
     rows, texts = np.repeat(np.arange(len(ranks)), last - first), ranges(first, last - first)
-    starts = np.maximum(starts[rows] - block.base, words.bounds[texts])
-    ends = np.minimum(ends[rows] - block.base, words.bounds[texts + 1])
+    starts, ends = np.maximum(starts[rows], words.bounds[texts]), np.minimum(ends[rows], words.bounds[texts + 1])
     symbols = _symbols(words.hashes())
     return pa.table(
         {name: wanted[name].take(rows) for name in _EXCERPT}

@@ -106,7 +106,8 @@ class CoTraining:
         sample = sample.orderBy(F.xxhash64("doc_id")).limit(self.sample_size)
         lexicon = learn_lexicon(docs.select("doc_id", "text").where(~held_out).join(F.broadcast(sample), "doc_id"))
 
-        rows = docs.select("doc_id", held_out.alias("held_out"), views(lexicon).alias("views")).join(labels, "doc_id", "left")
+        rows = docs.select("doc_id", held_out.alias("held_out"), views(lexicon).alias("views"))
+        rows = rows.join(labels, "doc_id", "left")
         known = (F.coalesce(F.col(name).cast("int"), F.lit(_UNLABELLED)).alias(name) for name in ("quality", "toxic"))
         workspace = Workspace(docs.sparkSession)
         try:
@@ -147,7 +148,8 @@ class CoTraining:
                 truth, vectors = numbers(batch["quality"]), matrix(batch, view)
                 good = _sigmoid(matrix(batch, teacher) @ weights[teacher]) if weights else np.full(len(batch), 0.5)
                 passed_on = (truth == _UNLABELLED) & (np.maximum(good, 1 - good) >= confidence)
-                labels = np.where(numbers(batch["held_out"]), _UNLABELLED, truth), np.where(passed_on, good > 0.5, _UNLABELLED)
+                training = np.where(numbers(batch["held_out"]), _UNLABELLED, truth)
+                labels = training, np.where(passed_on, good > 0.5, _UNLABELLED)
                 for is_pseudo, label in product(range(2), range(2)):
                     own = vectors[labels[is_pseudo] == label]
                     sums[view][is_pseudo, label] += own.T @ own
@@ -155,8 +157,8 @@ class CoTraining:
                 cells = np.flatnonzero(np.triu(values))
                 yield pa.record_batch({"view": pa.repeat(view, len(cells)), "cell": cells, "value": values.flat[cells]})
 
-        parts = rows.select("quality", "held_out", *_TEACHER).mapInArrow(of_partition, "view string, cell long, value double")
-        upper = empty()
+        needed = rows.select("quality", "held_out", *_TEACHER)
+        parts, upper = needed.mapInArrow(of_partition, "view string, cell long, value double"), empty()
         for view, cell, value in parts.groupBy("view", "cell").sum("value").collect():
             upper[view].flat[cell] = value
         return {view: values + np.triu(values, 1).swapaxes(2, 3) for view, values in upper.items()}

@@ -143,7 +143,8 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     text = F.col("text")
 
     def of_lines(lines: Column) -> Column:
-        failures, words = F.transform(lines, lambda line: rules.failure(line)), F.regexp_extract_all(text, F.lit(WORD), 0)
+        failures = F.transform(lines, lambda line: rules.failure(line))
+        words = F.regexp_extract_all(text, F.lit(WORD), 0)
         return let(failures, lambda failed: let(words, lambda found: _measures(text, found, lines, failed)))
 
     # A generator is evaluated once per row, whatever is later selected from it or filtered on it.

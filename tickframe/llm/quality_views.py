@@ -53,7 +53,7 @@ def _content(texts: Texts, words: Words, hashes: np.ndarray) -> np.ndarray:
         triples - _distinct_per_text(Phrases(hashes).hashes(starts, 3), owners[starts], count),
     ]
     # The added lengths keep a text of a few words from looking extreme.
-    shares = np.hstack([by_class / (texts.lengths[:, None] + 20), np.column_stack(by_word) / (words.counts[:, None] + 4)])
+    shares = np.vstack([by_class.T / (texts.lengths + 20), np.array(by_word) / (words.counts + 4)]).T
     return np.hstack([shares, np.sqrt(shares)])
 
 
@@ -64,8 +64,9 @@ def _page(texts: Texts, source: np.ndarray, language: np.ndarray, declared_chars
     owners, line_bytes = np.searchsorted(texts.bounds, line_ends, "right") - 1, np.diff(line_ends, prepend=-1)
     lines = np.bincount(owners, minlength=count)
     sizes = np.log1p([np.maximum(declared_chars, 0), lines, texts.lengths / lines]) / 10
-    layout = [np.bincount(owners, line_bytes > limit, count) / lines for limit in _LINE_BYTES]
-    layout += [np.bincount(owners, line_bytes * (line_bytes > limit), count) / (texts.lengths + 1) for limit in _LINE_BYTES]
+    longer = [line_bytes > limit for limit in _LINE_BYTES]
+    layout = [np.bincount(owners, marks, count) / lines for marks in longer]
+    layout += [np.bincount(owners, marks * line_bytes, count) / (texts.lengths + 1) for marks in longer]
     return np.column_stack([*sizes, *layout, np.eye(_SOURCE_SLOTS)[source], np.eye(_LANGUAGE_SLOTS)[language]])
 
 
@@ -83,9 +84,10 @@ def views(lexicon: np.ndarray) -> Column:
         texts = Texts(column)
         words = Words(texts, NOT_ALPHANUMERIC)
         hashes, vectors = words.hashes(), {}
-        matrices = _content(texts, words, hashes), _page(texts, *map(numbers, metadata)), _offence(words, hashes, lexicon)
-        for (name, width), matrix in zip(WIDTHS.items(), matrices):
-            with_constant = np.column_stack([np.ones(len(column)), matrix]).astype(np.float32)
+        page = _page(texts, *map(numbers, metadata))
+        features = _content(texts, words, hashes), page, _offence(words, hashes, lexicon)
+        for (name, width), values in zip(WIDTHS.items(), features):
+            with_constant = np.column_stack([np.ones(len(column)), values]).astype(np.float32)
             vectors[name] = lists(with_constant.ravel(), np.arange(len(column) + 1) * width)
         return structs(**vectors)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.chat_format import format_chats
 from tickframe.llm.columns import covered, or_empty
 from tickframe.llm.decontamination import decontaminate
 from tickframe.llm.jaccard_join import JaccardJoin
@@ -83,13 +84,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in the standard template, with the spans of the assistant's texts."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of 4-word shingles and its component under a Jaccard index of 85% or more."""
     return JaccardJoin(read_table(spark, data_dir, "documents"), Similarity(words=4, percent=85)).components()
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its passages of 50 words or more that are 80% like an earlier document's, and the remaining text."""
+    """Per document, its passages of 50 words or more that are 80% like an earlier one's, and the remaining text."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",

@@ -8,9 +8,9 @@ _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_FOLDED}, '[^\x00-\x2F\x3A-\x60\x7B
 
 def _words_ahead(count: int) -> str:
     """For each word of ``docs``, its place and the ``count`` words from there on, or as many as are left."""
+    frame = f"ROWS BETWEEN CURRENT ROW AND {count - 1} FOLLOWING"
     return f"""(
-        SELECT doc_id, start,
-            list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN 0 PRECEDING AND {count - 1} FOLLOWING) ahead
+        SELECT doc_id, start, list(word) OVER (PARTITION BY doc_id ORDER BY start {frame}) AS ahead
         FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM docs))"""
 
 
