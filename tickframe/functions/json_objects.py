@@ -13,8 +13,8 @@ from tickframe.functions.values import with_evaluated
 # takes any value, as its JSON text.
 TEXT = "variant"
 
-# A member name that no sender can know.
-_END_MARKER = secrets.token_hex(8)
+# Member names that no sender can know, so that no text can pass itself off as part of the wrapper around it.
+_ITEMS, _END_MARKER = (f"k{secrets.token_hex(8)}" for _ in range(2))
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -47,11 +47,11 @@ def with_json_object(rows: DataFrame, name: str, text: Column, members: Mapping[
     # Spark stops reading after the first value. Reaching a marker placed behind the text proves that nothing
     # trails the object.
     marked = {**members, "_end": Member(_END_MARKER, "boolean")}
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"' + _END_MARKER + '":true}]}'))
-    schema = f"items array<{_struct_type(marked, json_keys=True)}>, flawed string"
+    wrapped = F.concat(F.lit('{"' + _ITEMS + '":['), text, F.lit(',{"' + _END_MARKER + '":true}]}'))
+    schema = f"{_ITEMS} array<{_struct_type(marked, json_keys=True)}>, flawed string"
     parsed = F.from_json(F.when(F.is_valid_utf8(text), wrapped), schema, _STRICT)
 
-    items, flawed = F.col("_parsed.items"), F.col("_parsed.flawed")
+    items, flawed = F.col("_parsed")[_ITEMS], F.col("_parsed.flawed")
     alone = (F.array_size(items) == 2) & F.get(items, 1)[_END_MARKER]
     # A flaw is a member of the wrong type or a syntax error that the parser recovered from. Only those rare
     # rows are parsed again, to tell which.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import floor_time, micros, micros_between, shift
-from tickframe.operators.bursts import Fences, may_burst
+from tickframe.operators.bursts import Fences
 from tickframe.operators.dedup import latest_per_key
 from tickframe.operators.series import overlapping_slices
 
@@ -15,11 +15,11 @@ SLICES_PER_TOLERANCE = 5
 
 
 def thinned(states: DataFrame, time: str, tiebreak: Sequence[str], on: Sequence[str] = ("symbol",)) -> DataFrame:
-    """A large input without the states that were replaced within their own instant and so never stood.
+    """The states less those that were replaced within their own instant and so never stood.
 
     However many updates a burst has, a time slice then holds no more than its clock has ticks.
     """
-    return latest_per_key(states, [*on, time], F.struct(time, *tiebreak)) if may_burst(states) else states
+    return latest_per_key(states, [*on, time], F.struct(time, *tiebreak))
 
 
 def _timeline(events: DataFrame, states: DataFrame, on: Sequence[str]) -> DataFrame:

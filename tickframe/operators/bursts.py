@@ -1,7 +1,7 @@
 """Cutting bursts into parts that one task can take.
 
 Time slices spread a busy symbol over many tasks, but a burst can put much of the input into one slice, even into
-one instant. So a large input is sampled once, and every 32nd sample of a slice becomes a fence at which a new part
+one instant. So every input is sampled once, and every 32nd sample of a slice becomes a fence at which a new part
 begins. Fences decide only where rows are processed; any choice of them gives the same result.
 """
 
@@ -17,10 +17,6 @@ PART_ROWS = 2**22
 _SAMPLES_PER_PART = 32
 _MAX_FENCES = 8_192
 
-# Stored ticks take about eight bytes each. An input of fewer than sixteen parts is not worth another pass.
-_BYTES_PER_ROW = 8
-_MIN_PARTS = 16
-
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
@@ -28,12 +24,6 @@ def _part_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(PART_ROWS_SETTING, str(PART_ROWS)))
 
 
-def may_burst(rows: DataFrame) -> bool:
-    """Whether, by Spark's estimate of its size, a share of this input could overwhelm one task."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) > _MIN_PARTS * _part_rows(rows) * _BYTES_PER_ROW
-
-
 @dataclass(frozen=True)
 class Fences:
     """A sorted array of ``count`` positions, each a struct of ``columns``; far fewer than there are rows."""
@@ -46,9 +36,6 @@ class Fences:
     def find(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "Fences":
         """Fences along ``order`` in each ``group`` of more than a part's rows. Most inputs need none."""
         columns = [*group, *order]
-        if not may_burst(rows):
-            return cls(columns)
-
         lot = F.xxhash64(*columns)
         drawn = rows.select(*columns).where(lot % max(1, _part_rows(rows) // _SAMPLES_PER_PART) == 0)
         in_order = F.sort_array(F.collect_list(F.struct(*columns)))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import DAY, MINUTE, floor_time, micros, shift
-from tickframe.operators.bursts import Fences, may_burst
+from tickframe.operators.bursts import Fences
 
 TICK_SLICE = 10 * MINUTE
 BLOCK_ROWS = 4_096
@@ -104,7 +104,7 @@ class Series:
         position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         summaries = (fold.of_piece(name, position).alias(name) for name, fold in folds.items())
         pieces = valued.groupBy(*piece).agg(*summaries)
-        seeds = self._seeds(pieces, folds, many=self.sparse and may_burst(rows)).withColumn("_seed", F.lit(True))
+        seeds = self._seeds(pieces, folds).withColumn("_seed", F.lit(True))
         within_piece = Window.partitionBy(*piece).orderBy(F.asc_nulls_last("_seed"), *self.order)
         return (
             valued.unionByName(seeds, allowMissingColumns=True)
@@ -113,9 +113,9 @@ class Series:
             .drop("_slice", "_part", "_seed")
         )
 
-    def _seeds(self, pieces: DataFrame, folds: Mapping[str, Fold], many: bool) -> DataFrame:
-        """Each piece's folds over all pieces before it; if they are ``many``, they are sliced in their turn."""
-        if not many:
+    def _seeds(self, pieces: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+        """Each piece's folds over all pieces before it; sparse ones are sliced in their turn."""
+        if not self.sparse:
             return pieces.withColumns(_folded(folds, Window.partitionBy(*self.keys).orderBy("_slice", "_part")))
         of_pieces = Series(self.keys, ["_piece"], F.shiftright("_piece", _COUNTER_BITS))
         continued = {name: replace(fold, value=F.col(name)) for name, fold in folds.items()}
