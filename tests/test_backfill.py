@@ -11,7 +11,7 @@ from tests.comparing import assert_rows, rows_of
 from tickframe.jobs.backfill import Backfill, DailyCatchUp
 from tickframe.jobs.maintenance import verify_store
 from tickframe.operators.selection import Period
-from tickframe.schemas import FACT_TRADES, SERVING_TABLES, SPREAD_BARS, TRADE_BARS, TRADES
+from tickframe.schemas import FACT_TRADES, KINDS, SERVING_TABLES, SPREAD_BARS, TRADE_BARS, TRADES
 from tickframe.session import session_settings
 from tickframe.sources.archive import Archive
 from tickframe.sources.derby import embedded_database
@@ -44,6 +44,14 @@ def test_a_second_run_leaves_one_physical_row_per_key(archive, store):
     assert_rows(behind, [(FACT_TRADES.name, date(2026, 1, 1), 2), (TRADE_BARS.name, date(2026, 1, 1), 1)])
 
 
+def test_each_lake_table_is_opened_once(archive, store, monkeypatch):
+    opened, raw = [], Archive.raw
+    monkeypatch.setattr(Archive, "raw", lambda self, kind, *bounds: opened.append(kind) or raw(self, kind, *bounds))
+    Backfill(archive, store).run(since="2026-01-01", until="2026-01-01 00:01:00", bound_all=True)
+    assert sorted(opened) == sorted(KINDS)
+    assert [store.read(spec).count() for spec in SERVING_TABLES] == [2, 1, 1, 1]
+
+
 @pytest.mark.parametrize("since", [None, "", "yesterday"])
 def test_a_missing_or_unreadable_bound_is_refused(archive, store, since):
     with pytest.raises(ValueError):
@@ -67,7 +75,7 @@ def test_a_repair_rebuilds_whole_minutes_and_leaves_other_partitions_alone(spark
     counts = store.read(TRADE_BARS).select("symbol", "time", "trade_count")
     assert_rows(counts, [(*key, count) for key, count in zip(keys, (2, 9, 9, 9))])
     changed = before ^ data_files(tmp_path / "store" / TRADE_BARS.name)
-    assert {name.rpartition("/")[0] for name in changed} == {"date=2026-01-01/symbol=AAA"}
+    assert {tuple(name.split("/")[::2]) for name in changed} == {("date=2026-01-01", "symbol_key=AAA")}
 
 
 def test_catching_up_repeats_an_unfinished_day_and_no_finished_one(archive, store):
@@ -90,7 +98,7 @@ def test_catching_up_repeats_an_unfinished_day_and_no_finished_one(archive, stor
     assert [store.table(spec).read_unmerged().count() for spec in (FACT_TRADES, TRADE_BARS)] == [4, 3]
 
 
-@pytest.mark.parametrize("limits", [{}, {"connections": 2}, {"batch_size": 1, "connections": 3}])
+@pytest.mark.parametrize("limits", [{}, {"connections": 1}, {"batch_size": 1, "connections": 3}])
 def test_a_database_returns_every_value_unchanged(spark, limits):
     rows = [
         ("AAA", at("00:00:00.001"), 10**18 - 1, 0.1 + 0.2, 1e-300, "BUY"),
@@ -121,3 +129,9 @@ def test_database_settings_come_from_the_session_and_hide_the_password(spark):
         database = Database.from_settings(spark)
     assert database == Database("jdbc:example://host/db", password="made-up", batch_size=10_000, connections=5)
     assert "made-up" not in repr(database)
+
+
+def test_missing_tables_can_be_created_with_their_key():
+    # The address is made up; nothing connects to it.
+    database = Database("jdbc:example://host/db", table_options="ENGINE = Replacing ORDER BY ({key})")
+    assert database.writer_options(TRADE_BARS)["createTableOptions"] == 'ENGINE = Replacing ORDER BY ("symbol", "time")'

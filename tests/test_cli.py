@@ -56,12 +56,14 @@ def test_panels_read_what_the_streams_wrote(folder, answer, capsys):
 def test_sql_takes_olap_spellings_and_zero_divisors(folder, answer):
     statement = """
         SELECT symbol, toDate(event_time) AS day, count(*) AS trades, avg(price) AS mean,
-               isnull(1 / sum(price - price)) AS undefined
+               isnull(1 / sum(price - price)) AS undefined, anyLast(symbol) || 'anyLast(' AS last,
+               count(DISTINCT toDateTime(event_time)) AS seconds
         FROM fact_trades
         WHERE toDate(event_time) < today() AND event_time < now() - INTERVAL 1 HOUR
         GROUP BY symbol, day"""
     assert answer(f"sql --store {folder}/store", statement) == [
         {"symbol": "AAA", "day": "2026-01-01", "trades": 2, "mean": 3.0, "undefined": True}
+        | {"last": "AAAanyLast(", "seconds": 1}
     ]
 
 
@@ -80,9 +82,11 @@ def test_maintenance_names_expired_folders_and_deletes_nothing(folder, answer, c
     before = data_files(folder)
     main(f"compact --store {folder}/store --tables fact_trades".split())
     main(f"expire-store --store {folder}/store --tables fact_trades --now 2026-03-01".split())
+    main(f"obsolete --store {folder}/store".split())
+    main(f"compact-lake --lake {folder}/lake".split())
     main(f"expire-lake --lake {folder}/lake --now 2026-01-20".split())
     printed = capsys.readouterr().out.splitlines()
-    assert printed == ["fact_trades: 0 partitions rewritten", f"{folder}/store/fact_trades/date=2026-01-01"]
+    assert printed == [f"{folder}/store/fact_trades/date=2026-01-01"] * 2
     assert data_files(folder) == before
     assert [row["table_name"] for row in answer(f"usage {folder}/lake")] == ["klines", "quotes", "trades"]
 

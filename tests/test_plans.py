@@ -10,6 +10,7 @@ from tests.building import write_archive
 from tests.comparing import assert_matches_sql, plan_of
 from tickframe.operators.bursts import PART_ROWS_SETTING
 from tickframe.plans.catalog import PLANS
+from tickframe.plans.streams import CATCH_UP_SETTING
 from tickframe.session import session_settings
 from tickframe.sources.replay import PARTS_SETTING
 
@@ -22,7 +23,7 @@ SQL = {name: statement for name, statement in _STATEMENTS.items() if statement}
 _UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 # Totals have a row even when there is nothing to add up.
-_ROWS_WITHOUT_INPUT = {"total_volume": 1, "total_trades": 1, "dashboard_refresh": 2}
+_ROWS_WITHOUT_INPUT = {"total_volume": 1, "total_trades": 1, "dashboard_refresh": 2, "stored_dashboard_refresh": 2}
 
 
 def _run_ahead(request, test: Callable, folder: str, parts: int) -> Iterator[dict[str, Future]]:
@@ -72,6 +73,12 @@ def test_whole_jobs_match_sql_on_the_sample(spark, data_sets, name):
     assert_matches_sql(PLANS[name](spark, folder), folder, SQL[name])
 
 
+def test_a_feed_gives_the_same_tables_in_capped_batches(spark, data_sets):
+    folder = str(data_sets / "sf0.001")
+    with session_settings(spark, {CATCH_UP_SETTING: "150"}):
+        assert_matches_sql(PLANS["feed_to_serving"](spark, folder), folder, SQL["feed_to_serving"])
+
+
 @pytest.mark.parametrize(
     "name", ["tick_bars", "trade_id_gaps", "largest_trades", "crossed_quote_episodes", "rolling_bands", "ema_macd"]
 )

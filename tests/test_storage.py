@@ -1,5 +1,6 @@
 """Keyed tables, the raw lake and scratch space."""
 
+import uuid
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,9 +10,11 @@ import pytest
 from tests.building import at, candle, data_files, frame_of, trade, write_archive
 from tests.comparing import assert_rows, plan_of, rows_of
 from tests.odd_archive import RARE_SYMBOLS
-from tickframe.jobs.maintenance import expire_lake, expire_table, partition_lake, storage_usage
+from tickframe.jobs.maintenance import compact_lake, expire_lake, expire_table, partition_lake, storage_usage
 from tickframe.operators.selection import Period
 from tickframe.schemas import BAR_KEY, CANDLES, FACT_TRADES, KLINES, MEMBER_OF, RAW, SPREAD_BARS, TRADES
+from tickframe.session import session_settings
+from tickframe.sources import tables
 from tickframe.sources.archive import Archive
 from tickframe.sources.flat_lake import FlatLake
 from tickframe.sources.layout import PartitionedFolder
@@ -44,7 +47,7 @@ def test_the_last_write_wins_before_and_after_compaction(facts, upsert):
     expected = [fact(1, at("00:00"), price=None), fact(2, at("00:00")), fact(1, at("00:00", day=2))]
     assert_rows(facts.read(), expected)
 
-    assert facts.compact() == ["date=2026-01-01/symbol=AAA"]
+    assert facts.compact() == ["date=2026-01-01"]
     assert_rows(facts.read_unmerged().select(*FACT_TRADES.columns), expected)
     assert "Exchange" not in plan_of(facts.read())
     assert facts.compact() == []
@@ -72,13 +75,17 @@ def test_a_stop_in_the_middle_of_a_rewrite_loses_no_key(facts, upsert, monkeypat
     upsert(fact(1, at("00:00"), 11), fact(1, at("00:00"), 12, "BBB"))
     expected = [fact(1, at("00:00"), 11), fact(2, at("00:00")), fact(1, at("00:00"), 12, "BBB")]
 
-    def lose_one_partition(*_):
-        for path in Path(facts.root.path).glob("date=*/symbol=AAA/*"):
-            path.unlink()
+    write, stored = PartitionedFolder.write, data_files(Path(facts.root.path))
+
+    def stop_without_one_partition(*arguments, **options):
+        write(*arguments, **options)
+        for name in data_files(Path(facts.root.path)) - stored:
+            if "symbol_key=AAA" in name:
+                Path(facts.root.path, name).unlink()
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedFolder, "write", lose_one_partition)
+        patch.setattr(PartitionedFolder, "write", stop_without_one_partition)
         facts.compact()
     assert_rows(facts.read(), expected)
     assert_rows(facts.read(symbols=["AAA"]), expected[:2])
@@ -91,7 +98,39 @@ def test_reads_open_only_the_partitions_they_need(facts, upsert):
     upsert(*(fact(1, at("12:00", day), symbol=symbol) for day in (1, 2, 3) for symbol in ("AAA", "BBB")))
     rows = facts.read(Period.of_day(date(2026, 1, 2)), ["BBB", "NONE"])
     assert_rows(rows, [fact(1, at("12:00", day=2), symbol="BBB")])
-    assert ["date=2026-01-02/symbol=BBB" in path for path in rows.inputFiles()] == [True]
+    assert [Path(path).match("date=2026-01-02/*/symbol_key=BBB/*") for path in rows.inputFiles()] == [True]
+
+
+def test_building_a_read_starts_no_job_and_a_symbol_filter_reaches_its_scans(spark, facts, upsert):
+    upsert(fact(1, at("00:00")), fact(1, at("00:00", day=2)))
+    upsert(fact(2, at("00:00")))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "building a read")
+    plan = plan_of(facts.read().where("symbol = 'AAA'"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs("building a read") == []
+    assert plan.count("EqualTo(symbol,AAA)") == plan.count("PushedFilters") == 2
+
+
+def test_a_later_write_wins_although_the_clock_was_set_back(store, upsert, monkeypatch):
+    upsert(fact(1, at("00:00"), price=1))
+    monkeypatch.setattr(tables, "clock", SimpleNamespace(time_ns=lambda: 0))
+    for price in (2, 3):
+        store.table(FACT_TRADES).upsert(frame_of(store.spark, FACT_TRADES.columns, [fact(1, at("00:00"), price)]))
+        assert_rows(store.read(FACT_TRADES).select("price"), [(price,)])
+
+
+def test_merging_recent_writes_bounds_the_files_of_a_batch_and_leaves_older_ones(spark, facts, upsert):
+    minute = frame_of(spark, BAR_KEY, [("AAA", at("00:00"))])
+    opened = []
+    for number in range(6):
+        withdrawn = frame_of(spark, FACT_TRADES.columns, [fact(0, at("00:00"))]) if number == 4 else None
+        upsert(fact(number, at("00:00")), fact(number, at("00:00"), symbol="BBB"), replacing=withdrawn)
+        if number % 3 == 2:
+            facts.merge_recent(3)
+        opened.append(set(facts.read_minutes(minute).inputFiles()))
+    assert list(map(len, opened)) == [1, 2, 1, 2, 3, 2] and opened[2] < opened[5]
+    assert_rows(facts.read_minutes(minute).select("trade_id"), [(number,) for number in range(1, 6)])
 
 
 def test_reading_minutes_finds_them_however_scattered(spark, store):
@@ -103,14 +142,18 @@ def test_reading_minutes_finds_them_however_scattered(spark, store):
     assert_rows(bars.read_minutes(minutes).select(*BAR_KEY), wanted)
 
 
-def test_expiry_cuts_inside_a_day_and_only_names_what_is_left_to_delete(facts, upsert):
+def test_expiry_takes_effect_at_once_and_only_names_what_is_left_to_delete(spark, facts, upsert):
     kept = [fact(3, at("12:00", day=2)), fact(4, at("00:00", day=30))]
-    upsert(fact(1, at("23:00")), fact(2, at("11:59:59.999", day=2)), fact(1, at("01:00", day=2), symbol="BBB"), *kept)
+    expired = [fact(1, at("23:00")), fact(2, at("11:59:59.999", day=2)), fact(1, at("01:00", day=2), symbol="BBB")]
+    stamp = upsert(*expired, *kept)
     folders = expire_table(facts, now="2026-01-04 12:00:00", days=2)
     names = [folder.removeprefix(f"{facts.root.path}/") for folder in folders]
-    assert names == ["date=2026-01-01", "date=2026-01-02/symbol=BBB"]
+    assert names == ["date=2026-01-01", f"date=2026-01-02/segment=w-{stamp}"]
     assert all(Path(folder).exists() for folder in folders)
-    assert_rows(facts.read(Period.since("2026-01-02"), ["AAA"]), kept)
+    assert_rows(spark.read.parquet(*facts.read().inputFiles()).select(*FACT_TRADES.columns), kept)
+    assert expire_table(facts, now="2026-01-04 12:00:00", days=2) == folders
+    upsert(*expired)
+    assert_rows(facts.read(), kept)
 
 
 def test_the_lake_returns_any_symbol_unchanged(spark, lake):
@@ -129,6 +172,41 @@ def test_repeating_a_batch_replaces_it_and_leaves_the_others(spark, lake):
     assert_rows(usage, [(TRADES, date(2026, 1, 1), 1, 2), (TRADES, None, 1, 2)])
 
 
+def test_closed_lake_days_are_compacted_in_place_and_the_last_batch_can_still_be_repeated(spark, lake):
+    stream = uuid.uuid4()
+
+    def append(number):
+        records = [trade(number, at("00:00", day)) for day in (1, 1, 2)]
+        lake.append(TRADES, frame_of(spark, RAW[TRADES], records), f"{stream}-{number}")
+
+    for number in (8, 9, 10, 11):
+        append(number)
+    before = rows_of(lake.raw(TRADES))
+    obsolete = compact_lake(lake, now="2026-01-02 12:00:00")
+    assert obsolete == [f"{lake.root.path}/trades/date=2026-01-01/segment={stream}-{number}" for number in (8, 9, 10)]
+    assert compact_lake(lake, now="2026-01-02 12:00:00") == obsolete
+    append(11)
+    assert_rows(lake.raw(TRADES), before)
+    assert len(lake.raw(TRADES).inputFiles()) == 2 + 4
+
+
+def test_a_bound_on_candles_reaches_the_scan_of_the_lake(spark, lake):
+    late = {**candle(at("23:59")), "event_time": "2026-01-03 00:00:00.000000"}
+    lake.append(KLINES, frame_of(spark, RAW[KLINES], [late, candle(at("00:00", day=2))]), "import")
+    rows = lake.raw(KLINES, Period.of_day(date(2026, 1, 1)))
+    assert rows_of(rows.select("open_time")) == [("2026-01-01 23:59:00",)]
+    assert "GreaterThanOrEqual(open_time,2026-01-01" in plan_of(rows)
+
+
+def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = (session_settings(spark, {"spark.tickframe.example": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.tickframe.example", None) == "on"
+    assert spark.conf.get("spark.tickframe.example", None) is None
+
+
 def test_lake_expiry_names_whole_old_days_and_touches_nothing(spark, lake, tmp_path):
     records = [trade(day, at("06:00", day)) for day in (1, 2, 3)] + [{}]
     partition_lake(Archive(spark, write_archive(tmp_path / "archive", lake_trades=records)), lake)

@@ -6,16 +6,23 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import at, candle, quote, trade
+from tests.building import at, candle, quote, trade, write_archive
 from tests.comparing import assert_rows, rows_of, run_sql
 from tickframe.functions.times import MINUTE
+from tickframe.jobs.backfill import Backfill
+from tickframe.jobs.maintenance import verify_store
 from tickframe.plans import common_sql
 from tickframe.plans.streams import stream_final_bars
-from tickframe.schemas import CANDLES, FACT_TRADES, KLINES, QUOTES, SPREAD_BARS, TRADE_BARS, TRADES
+from tickframe.schemas import CANDLES, FACT_TRADES, KLINES, QUOTES, SERVING_TABLES, SPREAD_BARS, TRADE_BARS, TRADES
+from tickframe.sources.archive import Archive
 from tickframe.sources.derby import embedded_database
+from tickframe.sources.lake import Lake
+from tickframe.sources.layout import PartitionedFolder
+from tickframe.sources.tables import Store
 from tickframe.streaming.drill import RecoveryDrill
 from tickframe.streaming.final_bars import read_final_bars, run_final_bars
-from tickframe.streaming.market import MarketJob, RecordedFeedJob
+from tickframe.streaming.market import MarketJob
+from tickframe.streaming.recorded import RecordedFeedJob
 from tickframe.streaming.views import ImbalanceAlerts, LiveCandles, QuotedTrades, SilenceAlerts, TopOfBook
 
 
@@ -24,6 +31,19 @@ def job(topics, lake, store, once) -> MarketJob:
     return MarketJob(topics, lake, store, once)
 
 
+@pytest.fixture
+def opened_days(monkeypatch) -> defaultdict[str, set[str]]:
+    """The days that are read, by the name of their table."""
+    opened, read = defaultdict(set), PartitionedFolder.read_segments
+
+    def noting(folder, segments, symbols=None):
+        opened[folder.root.path.rpartition("/")[2]].update(own.day.removeprefix("date=") for own in segments)
+        return read(folder, segments, symbols)
+
+    monkeypatch.setattr(PartitionedFolder, "read_segments", noting)
+    return opened
+
+
 def fail(*_) -> None:
     raise InterruptedError("stopped by the test")
 
@@ -63,6 +83,41 @@ def test_a_batch_repeated_after_all_its_writes_counts_once(job, topics, lake, st
     assert (lake.raw(QUOTES).count(), lake.quarantined(QUOTES).count()) == (3, 1)
 
 
+def test_a_stream_adds_to_a_backfilled_spread_bar_and_corrects_an_imported_candle(spark, job, topics, store, tmp_path):
+    quotes = [quote(number, at("00:00"), 10, 11) for number in range(3)]
+    archive = write_archive(tmp_path / "archive", lake_quotes=quotes, lake_klines=[candle(at("00:00"), 1)])
+    Backfill(Archive(spark, archive), store).run("2026-01-01")
+    topics.send(QUOTES, quote(3, at("00:00:30"), 10, 19))
+    topics.send(KLINES, candle(at("00:00"), 2))
+    job.run([KLINES, QUOTES])
+    assert_rows(store.read(SPREAD_BARS), [("AAA", at("00:00"), 3.0)])
+    assert_rows(store.read(CANDLES).select("close"), [(2,)])
+
+
+def test_stream_backfill_stream_equals_one_undivided_run(spark, job, topics, lake, store, tmp_path):
+    def send(step):
+        time = at(f"00:00:{step}0")
+        topics.send(TRADES, trade(step, time, step), trade(0, at("00:00")))
+        topics.send(KLINES, candle(at("00:00"), step), arrival=time)
+        topics.send(KLINES, candle(at("00:01"), step), arrival=at("00:09") - step * MINUTE)
+        topics.send(QUOTES, *[quote(step, time, 10, 10 + step)] * step)
+
+    send(1)
+    job.run()
+    send(2)
+    Backfill(lake, store).run("2026-01-01")
+    job.run()
+    undivided = Store(spark, str(tmp_path / "undivided"))
+    settings = replace(job.settings, checkpoints=str(tmp_path / "other checkpoints"))
+    MarketJob(topics, Lake(spark, str(tmp_path / "other lake")), undivided, settings).run()
+    for spec in SERVING_TABLES:
+        assert_rows(store.read(spec), rows_of(undivided.read(spec)))
+
+    store.table(TRADE_BARS).upsert(store.read(TRADE_BARS).replace(3.0, 3.5, "volume"))
+    behind = verify_store(store, lake).where("needs_backfill")
+    assert_rows(behind.select("table_name", "matching", "differing"), [(TRADE_BARS.name, 0, 1)])
+
+
 def test_a_restart_repeats_only_the_unfinished_batch(topics, lake, store, once):
     drill = RecoveryDrill(topics, lake, store, once)
     for number in (1, 2):
@@ -118,6 +173,16 @@ def test_in_a_recording_the_first_copy_of_a_trade_counts_whenever_it_is_read(top
     assert_rows(store.read(TRADE_BARS).select("time", "vwap"), [(at("00:00", day=2), 20)])
 
 
+def test_a_recording_keeps_any_id_and_is_searched_only_near_the_new_ones(topics, lake, store, once, opened_days):
+    job = RecordedFeedJob(topics, lake, store, once)
+    topics.send(TRADES, trade(-5, at("00:00")), trade(10**18, at("00:00")), trade(1, at("00:00", day=2)))
+    job.run([TRADES])
+    topics.send(TRADES, trade(1, at("00:00", day=3)), trade(2, at("00:00", day=3)))
+    job.run([TRADES])
+    assert opened_days == {"trade_index": {"1970-01-01"}, "fact_trades": {"2026-01-02"}}
+    assert rows_of(store.read(TRADE_BARS).orderBy("time").select("trade_count")) == [(2,), (1,), (1,)]
+
+
 def test_a_final_bar_waits_for_late_trades_and_then_never_changes(spark, topics, once, tmp_path):
     def bars_after(*trades):
         topics.send(TRADES, *trades)
@@ -200,3 +265,14 @@ def test_silences_grow_end_and_split_as_trades_come_in(topics, store, once):
     assert_rows(alerts_after(trade(2, at("00:00", 5))), [(start, at("00:00", 5), 4 * day)])
     split = [(at("00:01"), at("00:00", 2), day - 60), (at("00:00", 2), at("00:00", 5), 3 * day)]
     assert_rows(alerts_after(trade(3, at("00:00", 2)), trade(4, at("00:01"))), split)
+
+
+def test_a_very_old_trade_reads_no_other_day_of_the_silences(topics, store, once, opened_days):
+    view, long_ago = SilenceAlerts(store), at("00:00").replace(year=1970)
+    topics.send(TRADES, *(trade(hour, at(f"{hour:02}:00", day=1 + hour // 2)) for hour in range(4)))
+    view.run(topics, once)
+    topics.send(TRADES, trade(9, long_ago))
+    view.run(topics, once)
+    assert not [day for days in opened_days.values() for day in days if day.startswith("2026")]
+    starts = [long_ago, at("00:00"), at("01:00"), at("02:00", day=2)]
+    assert_rows(view.read().select("silent_from"), [(start,) for start in starts])

@@ -1,12 +1,17 @@
 """Publishing to and subscribing to topics. The broker's address is made up; no test connects to one."""
 
+import json
+import os
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from tests.building import at, frame_of, trade
+from tests.building import arrow_table, at, frame_of, trade
 from tests.comparing import assert_rows, rows_of, run_sql
-from tickframe.operators.audits import per_source
 from tickframe.plans.streams import broker_subscription
-from tickframe.schemas import KINDS, MESSAGE, QUOTES, TRADES
+from tickframe.schemas import FRAME, KINDS, MESSAGE, QUOTES, TRADES
 from tickframe.sources.archive import FEED, Archive
 from tickframe.sources.topics import FolderTopics, KafkaTopics, from_kafka_rows
 from tickframe.streaming.ingest import run_ingestion
@@ -47,19 +52,30 @@ def test_a_symbol_stays_in_one_of_three_partitions_and_a_rerun_publishes_nothing
     assert len(set(offsets)) == len(offsets)
 
 
+def test_a_restored_file_is_ingested_however_old_it_looks(spark, once, tmp_path):
+    topics, folder = FolderTopics(str(tmp_path / "topics")), tmp_path / "frames"
+    folder.mkdir()
+    payload = json.dumps({"e": "trade", "E": 1, "s": "AAA", "t": 1, "p": "2", "q": "1", "m": False})
+    for number, text in ((1, payload), (2, payload.replace("trade", "tr\\u0061de"))):
+        pq.write_table(arrow_table(FRAME, [(number, at("00:00"), text)]), folder / f"{number}.parquet")
+        if number == 2:
+            os.utime(folder / "2.parquet", (1, 1))
+        run_ingestion(spark, str(folder), topics, once)
+    assert_rows(topics.read(spark).select("msg_offset"), [(1,), (2,)])
+
+
 @pytest.fixture
 def publish(spark, topics, once):
     def send(target: FolderTopics, count: int) -> None:
         topics.send(TRADES, *(trade(number, at("00:00")) for number in range(count)))
-        messages = per_source(lambda kind: topics.subscribe(spark, kind))
-        run_streams(spark, {"publisher": target.publisher(messages)}, once)
+        run_streams(spark, target.publishers(partial(topics.subscribe, spark)), once)
 
     return send
 
 
 def test_a_subscription_skips_the_backlog_caps_batches_and_survives_losses(spark, publish, store, once, tmp_path):
     folder = tmp_path / "topics"
-    broker = FolderTopics(str(folder), records_per_batch=4, records_per_file=2)
+    broker = FolderTopics(str(folder), records_per_batch=4, records_per_file=2, skip_lost_files=True)
     publish(broker, 3)
     broker.from_latest(spark, once.checkpoints)
     publish(broker, 6)
@@ -76,6 +92,14 @@ def test_a_subscription_skips_the_backlog_caps_batches_and_survives_losses(spark
     assert rows_of(summary) == [(7, 4, 12, 2, True)]
 
 
+def test_a_lost_topic_file_fails_a_subscriber_that_does_not_tolerate_losses(publish, store, once, tmp_path):
+    broker = FolderTopics(str(tmp_path / "topics"))
+    publish(broker, 1)
+    next((tmp_path / "topics").rglob("*.parquet")).unlink()
+    with pytest.raises(Py4JJavaError, match="FILE_NOT_EXIST"):
+        Receipts(store).run(broker, once)
+
+
 def test_a_subscription_receives_every_recorded_message(spark, odd_archive):
     statement = " UNION ALL ".join(
         f"SELECT '{kind}', msg_partition, count(*), min(msg_offset), max(msg_offset) FROM topic_{kind} GROUP BY ALL"

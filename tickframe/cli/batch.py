@@ -10,14 +10,14 @@ from tickframe.functions.times import utc
 from tickframe.jobs import maintenance
 from tickframe.jobs.backfill import Backfill, DailyCatchUp
 from tickframe.jobs.export import export_tables
-from tickframe.schemas import SERVING_TABLES
+from tickframe.schemas import SERVING_TABLES, SPREAD_PARTS
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import KeyedTable, Store
-from tickframe.streaming.market import SPREAD_PARTS
+from tickframe.streaming.recorded import TRADE_INDEX
 from tickframe.streaming.views import VIEWS
 
 _VIEW_TABLES = [spec for view in VIEWS.values() for spec in (view.table, *view.working_tables)]
-_TABLES = {spec.name: spec for spec in (*SERVING_TABLES, SPREAD_PARTS, *_VIEW_TABLES)}
+_TABLES = {spec.name: spec for spec in (*SERVING_TABLES, SPREAD_PARTS, TRADE_INDEX, *_VIEW_TABLES)}
 _SERVED = [spec.name for spec in SERVING_TABLES]
 _CHOSEN_TABLES = option("--tables", "all in the store if left out", nargs="+", choices=_TABLES, metavar="TABLE")
 _RETENTION = (options.NOW, option("--days", "days to keep", type=positive, default=maintenance.RETENTION_DAYS))
@@ -65,13 +65,28 @@ def partition_lake(spark: SparkSession, given: Namespace) -> None:
 
 
 def compact(spark: SparkSession, given: Namespace) -> None:
-    """Rewrite a store's tables so that replaced rows are physically gone."""
+    """Rewrite a store's tables without their replaced rows, and print the obsolete folders for deletion."""
     for table in _chosen_tables(spark, given):
-        print(f"{table.spec.name}: {len(table.compact(period_of(given)))} partitions rewritten")
+        table.compact(period_of(given))
+        for folder in table.obsolete():
+            print(folder)
+
+
+def compact_lake(spark: SparkSession, given: Namespace) -> None:
+    """Merge the lake's streamed batches of the days before today, and print the obsolete folders for deletion."""
+    for folder in maintenance.compact_lake(Lake(spark, given.lake), options.now_of(given)):
+        print(folder)
+
+
+def obsolete(spark: SparkSession, given: Namespace) -> None:
+    """Print a store's obsolete folders for deletion. This writes nothing, so streams may run meanwhile."""
+    for table in _chosen_tables(spark, given):
+        for folder in table.obsolete():
+            print(folder)
 
 
 def expire_store(spark: SparkSession, given: Namespace) -> None:
-    """Drop the expired rows of the cutoff day, and print the wholly expired folders for deletion."""
+    """Take the expired rows out of a store's tables, and print the obsolete folders for deletion."""
     for table in _chosen_tables(spark, given):
         for folder in maintenance.expire_table(table, options.now_of(given), given.days):
             print(folder)
@@ -128,6 +143,8 @@ COMMANDS = (
         [options.RAW_SOURCE, option("--target", "the new lake", required=True), options.SINCE, options.UNTIL],
     ),
     Command("compact", compact, [options.STORE, _CHOSEN_TABLES, options.SINCE, options.UNTIL]),
+    Command("compact-lake", compact_lake, [options.LAKE, options.NOW]),
+    Command("obsolete", obsolete, [options.STORE, _CHOSEN_TABLES]),
     Command("expire-store", expire_store, [options.STORE, _CHOSEN_TABLES, *_RETENTION]),
     Command("expire-lake", expire_lake, [options.LAKE, *_RETENTION]),
     Command("usage", usage, [option("folder", "a lake or a store"), *options.RESULT]),

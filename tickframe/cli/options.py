@@ -75,6 +75,7 @@ SUBSCRIPTION = (
     *TOPICS,
     option("--starting-offsets", "where a first run starts", choices=("latest", "earliest"), default="latest"),
     option("--records-per-batch", "most records per batch and topic", type=positive, default=RECORDS_PER_BATCH),
+    option("--fail-on-loss", "stop if messages were discarded before they were read", action="store_true"),
 )
 STREAMING = (
     option("--checkpoints", "folder of the streams' checkpoints", required=True),
@@ -144,7 +145,8 @@ def subscription_of(spark: SparkSession, given: Namespace) -> Topics:
     """The topics of ``SUBSCRIPTION``, positioned where a first run is to start."""
     topics = replace(topics_of(spark, given), records_per_batch=given.records_per_batch)
     if given.brokers:
-        return replace(topics, starting_offsets=given.starting_offsets)
+        return replace(topics, starting_offsets=given.starting_offsets, fail_on_lost_offsets=given.fail_on_loss)
+    topics = replace(topics, skip_lost_files=not given.fail_on_loss)
     return topics.from_latest(spark, given.checkpoints) if given.starting_offsets == "latest" else topics
 
 

@@ -13,7 +13,8 @@ from tickframe.sources.tables import Store
 from tickframe.sources.topics import FolderTopics
 from tickframe.streaming.final_bars import LATENESS, run_final_bars
 from tickframe.streaming.ingest import run_ingestion
-from tickframe.streaming.market import MarketJob, RecordedFeedJob
+from tickframe.streaming.market import MarketJob
+from tickframe.streaming.recorded import RecordedFeedJob
 from tickframe.streaming.views import VIEWS
 
 _VIEW = option("view", "name of the live view", choices=VIEWS)

@@ -1,5 +1,7 @@
 """Ad-hoc SQL over the serving tables."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.selection import ALL_TIME, Period, Symbols
@@ -7,12 +9,16 @@ from tickframe.schemas import SERVING_TABLES
 from tickframe.session import session_settings
 from tickframe.sources.serving import ServingTables
 
-# Spellings that SQL written for an OLAP database uses and Spark lacks. Both go by UTC, like the partitions.
+# Spellings that SQL written for an OLAP database uses and Spark lacks. Dates go by UTC, like the partitions.
 _FUNCTIONS = (
     "toDate(moment TIMESTAMP) RETURNS DATE RETURN date_from_unix_date(int(floor(unix_seconds(moment) / 86400)))",
+    "toDateTime(moment TIMESTAMP) RETURNS TIMESTAMP RETURN timestamp_seconds(unix_seconds(moment))",
     "today() RETURNS DATE RETURN toDate(now())",
 )
 
+# An aggregate cannot be declared in SQL, so this one is renamed wherever it stands outside quotes.
+_ANY_LAST = re.compile(r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`)|\banyLast(?=\s*\()""")
+
 
 def register_views(
     spark: SparkSession, tables: ServingTables, period: Period = ALL_TIME, symbols: Symbols = None
@@ -34,4 +40,4 @@ def run_sql(
     """The result of one SQL statement over the serving tables; a division by zero gives null, not an error."""
     register_views(spark, tables, period, symbols)
     with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
-        return spark.sql(statement)
+        return spark.sql(_ANY_LAST.sub(lambda found: found[1] or "last", statement))

@@ -32,6 +32,12 @@ def upper_case(text: Column | str) -> Column:
     return F.when(F.octet_length(text) == F.length(text), ascii_upper(text)).otherwise(F.upper(text))
 
 
+def parse_bigint(text: Column | str) -> Column:
+    """The 64-bit number of which the text is the plain spelling; null for any other text."""
+    number = _column(text).try_cast("bigint")
+    return F.when(number.cast("string") == _column(text), number)
+
+
 def parse_id(text: Column | str) -> Column:
     """The number that 1 to 18 digits without leading zeros spell; null for any other text."""
     number = _column(text).try_cast("bigint")

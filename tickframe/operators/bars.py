@@ -117,11 +117,11 @@ def count_bars(trades: DataFrame, trades_per_bar: int) -> DataFrame:
     return with_vwap(sums)
 
 
-def spread_sums(quotes: DataFrame, width: timedelta = MINUTE) -> DataFrame:
-    """The sum and number of known spreads per symbol and bucket; every quote counts, resent or not."""
+def spread_sums(quotes: DataFrame, width: timedelta = MINUTE, by: Sequence[str] = ()) -> DataFrame:
+    """The sum and number of known spreads per symbol, bucket and ``by``; every quote counts, resent or not."""
     return (
         quotes.where(has_symbol())
-        .groupBy("symbol", floor_time("event_time", width).alias("time"))
+        .groupBy("symbol", floor_time("event_time", width).alias("time"), *by)
         .agg(F.sum(spread()).alias("spread_sum"), F.count(spread()).alias("spread_count"))
     )
 

@@ -1,6 +1,6 @@
 """From raw lake records to typed trades, candles and quotes, each counted once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,27 +12,25 @@ from tickframe.schemas import KLINES, TRADES
 TRADE_VALUES = ("price", "quantity", "side")
 QUOTE_VALUES = ("bid_price", "bid_qty", "ask_price", "ask_qty")
 
+# Gives the number in a column of id texts, or null where the id is not to be accepted.
+IdRule = Callable[[str], Column]
 
-def flaw(kind: str) -> Column:
+
+def flaw(kind: str, ids: IdRule = parse_id) -> Column:
     """Why a raw record cannot be used: 'no_symbol', 'bad_time' or 'bad_id'; null if it can."""
     reason = F.when(~has_symbol(), "no_symbol")
     if kind == TRADES:
         reason = reason.when(parse_event_time("event_time").isNull(), "bad_time")
-        return reason.when(parse_id("trade_id").isNull(), "bad_id")
+        return reason.when(ids("trade_id").isNull(), "bad_id")
     if kind == KLINES:
         return reason.when(parse_candle_time("open_time").isNull(), "bad_time")
     return reason
 
 
-def unusable(raw: DataFrame, kind: str) -> DataFrame:
-    """The raw records that have a flaw, unchanged, with their ``reason``."""
-    return raw.withColumn("reason", flaw(kind)).where(F.col("reason").isNotNull())
-
-
-def typed_trades(raw: DataFrame) -> DataFrame:
+def typed_trades(raw: DataFrame, ids: IdRule = parse_id) -> DataFrame:
     """The trades with a usable symbol, time and id, with time and id parsed. Repeats stay."""
     parsed = with_evaluated(
-        raw.where(has_symbol()), event_time=parse_event_time("event_time"), trade_id=parse_id("trade_id")
+        raw.where(has_symbol()), event_time=parse_event_time("event_time"), trade_id=ids("trade_id")
     )
     return parsed.dropna(subset=["event_time", "trade_id"])
 

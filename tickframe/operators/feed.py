@@ -174,12 +174,20 @@ def _message_text(record: str, fields: Mapping[str, Column]) -> Column:
     return F.when(complete, F.to_json(F.struct(*members)))
 
 
-def to_messages(frames: DataFrame, watchlist: DataFrame | None = None, interval: str = "1m") -> DataFrame:
+def to_messages(
+    frames: DataFrame, watchlist: DataFrame | None = None, interval: str = "1m", source: str | None = None
+) -> DataFrame:
     """Turn complete frames into messages keyed by symbol, parsing each frame once for all three kinds.
 
-    ``source`` is the kind of record, which decides the topic. With a watchlist, only its symbols and candles
-    of ``interval`` pass.
+    The column ``source`` is the kind of record, which decides the topic; if one is asked for, frames that cannot be
+    of that kind are not parsed. With a watchlist, only its symbols and candles of ``interval`` pass.
     """
+    if source:
+        # Unless it hides behind escapes, the word that routes a frame stands in its text.
+        word = {TRADES: "trade", KLINES: "kline", QUOTES: "bookTicker"}[source]
+        possible = frames.where(F.col("payload").contains(word) | F.col("payload").contains("\\u"))
+        return to_messages(possible, watchlist, interval).where(F.col("source") == source)
+
     opened = _opened(frames, {**_TRADE, **_KLINE, **_QUOTE}).where(has_symbol())
     if watchlist is not None:
         opened = _within_universe(opened, watchlist, interval)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.json_objects import TEXT, Member, text_only, with_json_object
-from tickframe.functions.values import with_evaluated
-from tickframe.operators.cleaning import flaw
+from tickframe.functions.values import parse_id, with_evaluated
+from tickframe.operators.cleaning import IdRule, flaw
 from tickframe.schemas import ARRIVAL, MEMBER_OF, QUOTES, RAW
 
 _TEXT_ONLY = ("symbol", "kline_interval")
@@ -33,12 +33,12 @@ def decode(messages: DataFrame, kind: str) -> DataFrame:
     return _decoded(messages, kind, strict_text=()).select(*ARRIVAL, "readable", *RAW[kind])
 
 
-def screen(messages: DataFrame, kind: str) -> DataFrame:
+def screen(messages: DataFrame, kind: str, ids: IdRule = parse_id) -> DataFrame:
     """Decode messages and give each malformed one a ``reason``; only those keep their raw bytes."""
     reason = (
         F.when(F.coalesce(F.octet_length("msg_value"), F.lit(0)) == 0, "empty")
         .when(~F.col("readable"), "not_json")
-        .otherwise(flaw(kind))
+        .otherwise(flaw(kind, ids))
     )
     judged = with_evaluated(_decoded(messages, kind, _TEXT_ONLY), reason=reason)
     raw_bytes = (F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in ("msg_key", "msg_value"))

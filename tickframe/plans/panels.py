@@ -1,9 +1,12 @@
 """Dashboard panels and everyday lookups."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.dashboard import Dashboard
 from tickframe.functions.times import HOUR, MINUTE
+from tickframe.jobs.backfill import Backfill
 from tickframe.operators.bars import minutes_of
 from tickframe.operators.cleaning import typed_trades
 from tickframe.operators.selection import ALL_TIME, Period, Symbols, period_of_newest
@@ -11,6 +14,8 @@ from tickframe.plans.defaults import MAIN_SYMBOL, NOW, PANEL_PERIOD, REPORT_DAY,
 from tickframe.schemas import TRADES
 from tickframe.sources.archive import Archive
 from tickframe.sources.serving import ArchiveViews
+from tickframe.sources.tables import Store
+from tickframe.sources.workspace import Workspace
 
 
 def _dashboard(spark: SparkSession, data_dir: str, symbols: Symbols = None, period: Period = ALL_TIME) -> Dashboard:
@@ -26,6 +31,13 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _watchlist_dashboard(spark, data_dir).refresh()
 
 
+def stored_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill a store from the lake, then refresh all seven panels from its tables, as a polling dashboard does."""
+    archive, store = Archive(spark, data_dir), Store(spark, Workspace(spark).folder("store"))
+    Backfill(archive, store).run(since=datetime.min)
+    return Dashboard(store, archive.watched_symbols(), PANEL_PERIOD).refresh()
+
+
 def candle_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candlestick chart of the watchlist."""
     return _watchlist_dashboard(spark, data_dir).candle_series()

@@ -1,6 +1,6 @@
 """The dashboard's panels and lookups, in DuckDB SQL."""
 
-from tickframe.plans.common_sql import IN_PANEL_PERIOD, OHLCV, SPREAD_BARS, STORED, TRADE_BARS, WATCHED
+from tickframe.plans.common_sql import FACTS, IN_PANEL_PERIOD, OHLCV, SPREAD_BARS, STORED, TRADE_BARS, WATCHED
 
 _NOW = "TIMESTAMP '2026-01-04 00:00:00'"
 
@@ -29,16 +29,24 @@ SELECT '{panel}' AS panel, {key}, unnest({list(fields)}) AS field, unnest([{", "
 FROM ({query}) WHERE {selected}"""
 
 
-DASHBOARD_REFRESH = " UNION ALL ".join(
-    [
-        _cells("candle_series", CANDLE_SERIES, "open", "high", "low", "close", "volume"),
-        _cells("vwap_series", VWAP_SERIES, "vwap", "buy_volume", "sell_volume"),
-        _cells("side_volume_series", SIDE_VOLUME_SERIES, "buy_volume", "sell_volume"),
-        _cells("spread_series", SPREAD_SERIES, "avg_spread"),
-        _cells("total_volume", TOTAL_VOLUME, "total_volume", total=True),
-        _cells("total_trades", TOTAL_TRADES, "trades", total=True),
-        _cells("last_price", LAST_PRICE, "price"),
-    ]
+def _refresh(total_trades: str) -> str:
+    return " UNION ALL ".join(
+        [
+            _cells("candle_series", CANDLE_SERIES, "open", "high", "low", "close", "volume"),
+            _cells("vwap_series", VWAP_SERIES, "vwap", "buy_volume", "sell_volume"),
+            _cells("side_volume_series", SIDE_VOLUME_SERIES, "buy_volume", "sell_volume"),
+            _cells("spread_series", SPREAD_SERIES, "avg_spread"),
+            _cells("total_volume", TOTAL_VOLUME, "total_volume", total=True),
+            _cells("total_trades", total_trades, "trades", total=True),
+            _cells("last_price", LAST_PRICE, "price"),
+        ]
+    )
+
+
+DASHBOARD_REFRESH = _refresh(TOTAL_TRADES)
+
+STORED_DASHBOARD_REFRESH = _refresh(
+    f"SELECT count(*) AS trades FROM {FACTS} WHERE {WATCHED} AND event_time {IN_PANEL_PERIOD}"
 )
 
 SYMBOL_LIST = f"SELECT symbol, row_number() OVER (ORDER BY symbol) AS position FROM {OHLCV} GROUP BY symbol"

@@ -12,24 +12,26 @@ from pyspark.sql import functions as F
 
 from tickframe.dashboard import Dashboard
 from tickframe.jobs.maintenance import verify_store
-from tickframe.operators.audits import per_source
 from tickframe.schemas import BAR_KEY, CANDLES, FACT_TRADES, KINDS, KLINES, QUOTES, SPREAD_BARS, TRADE_BARS, TRADES
 from tickframe.session import session_settings
 from tickframe.sources.archive import FEED, TOPIC_OF, Archive
 from tickframe.sources.lake import Lake
 from tickframe.sources.replay import replay
 from tickframe.sources.tables import Store
-from tickframe.sources.topics import RECORDS_PER_BATCH, FolderTopics
+from tickframe.sources.topics import FolderTopics
 from tickframe.sources.workspace import Workspace
 from tickframe.streaming import views
 from tickframe.streaming.drill import RecoveryDrill
 from tickframe.streaming.final_bars import read_final_bars, run_final_bars
 from tickframe.streaming.ingest import run_ingestion
-from tickframe.streaming.market import MarketJob, RecordedFeedJob
+from tickframe.streaming.market import MarketJob
+from tickframe.streaming.recorded import RecordedFeedJob
 from tickframe.streaming.runner import StreamSettings, run_streams
 
-# A replay catches up at full speed, so its topics have large files and no cap per batch.
-_CATCH_UP = {"records_per_batch": None, "records_per_file": 5_000_000}
+# A replay catches up at full speed, so its cap per batch and topic is far above that of a live feed.
+CATCH_UP_SETTING = "spark.tickframe.replay.records_per_batch"
+_CATCH_UP_RECORDS = 10_000_000
+_FILES_PER_BATCH = 100
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -60,7 +62,9 @@ class _Stage:
         return view.read()
 
     def ingest(self) -> FolderTopics:
-        topics = FolderTopics(self.folder("topics"), **_CATCH_UP)
+        cap = int(self.spark.conf.get(CATCH_UP_SETTING, str(_CATCH_UP_RECORDS)))
+        per_file = max(cap // _FILES_PER_BATCH, min(cap, FolderTopics.records_per_file))
+        topics = FolderTopics(self.folder("topics"), records_per_batch=cap, records_per_file=per_file)
         for recorded in replay(self.archive, [FEED]):
             run_ingestion(self.spark, recorded.path_of(FEED), topics, self.settings)
         return topics
@@ -127,18 +131,14 @@ def stream_backfill_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 def broker_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to three topics at their latest offsets, publish the recorded messages, and report what came.
 
-    Gaps in the offsets are counted, not fatal. As the whole recording arrives at once, batches follow each other
-    without the ten-second pause, and their cap of 15,000 records is raised to a third of it if that is more.
+    Every ten seconds, at most 15,000 records of each topic are fetched and decoded, until none are left; so this takes
+    as long as the recording would at a live feed's limit. Gaps in the offsets are counted, not fatal.
     """
     stage = _Stage(spark, data_dir)
-    cap = max(RECORDS_PER_BATCH, per_source(stage.archive.messages).count() // 3)
-    sizes = {"records_per_batch": cap, "records_per_file": max(1, cap // spark.sparkContext.defaultParallelism)}
-    topics = FolderTopics(stage.folder("topics"), **sizes).from_latest(spark, stage.settings.checkpoints)
+    topics = FolderTopics(stage.folder("topics"), skip_lost_files=True).from_latest(spark, stage.settings.checkpoints)
+    run_streams(spark, topics.publishers(partial(stage.archive.subscribe, spark)), stage.settings)
     receipts = views.Receipts(stage.store)
-    for recorded in stage.topics(KINDS):
-        messages = per_source(partial(recorded.subscribe, spark))
-        run_streams(spark, {"publisher": topics.publisher(messages)}, stage.settings)
-        receipts.run(topics, stage.settings)
+    receipts.run(topics, StreamSettings(stage.settings.checkpoints, until_idle=True))
     return receipts.summary()
 
 

@@ -71,8 +71,7 @@ class TableSpec:
     """A table that holds one row per key.
 
     ``time`` names the key column whose UTC date partitions the table, if there is one. In a ``ranked`` table
-    the writer says how rows of one key rank; in any other the last write wins. A ``large`` table has so many
-    rows per file that a read pays to find out first which days need no merging.
+    the writer says how rows of one key rank; in any other the last write wins.
     """
 
     name: str
@@ -81,7 +80,6 @@ class TableSpec:
     time: str | None = "time"
     partition_by: tuple[str, ...] = ("date", "symbol")
     ranked: bool = False
-    large: bool = False
 
 
 FACT_TRADES = TableSpec(
@@ -96,7 +94,6 @@ FACT_TRADES = TableSpec(
     },
     key=("symbol", "event_time", "trade_id"),
     time="event_time",
-    large=True,
 )
 TRADE_BARS = TableSpec(
     "agg_trade_1m",
@@ -113,6 +110,14 @@ CANDLES = TableSpec("agg_ohlcv_1m", {**BAR_KEY, **OHLCV}, ranked=True)
 SPREAD_BARS = TableSpec("agg_spread_1m", {**BAR_KEY, "avg_spread": "double"})
 SERVING_TABLES = (FACT_TRADES, TRADE_BARS, CANDLES, SPREAD_BARS)
 
+# What each batch of the lake adds to a minute's spreads; a mean of batch means would weigh quotes unequally.
+SPREAD_PARTS = TableSpec(
+    "spread_parts",
+    {**BAR_KEY, "batch": "string", "spread_sum": "double", "spread_count": "bigint"},
+    key=(*BAR_KEY, "batch"),
+    partition_by=("date",),
+)
+
 # An export of a fact table's inserts, before they were merged; a greater insert_id was inserted later.
 FACT_INSERT = {"insert_id": "bigint", **FACT_TRADES.columns}
 

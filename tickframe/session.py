@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -42,21 +43,35 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+# Per session and setting: the caller's own value under None, then the value of each block that is still open.
+_held: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_held_lock = Lock()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the caller's values back."""
-    current = {key: spark.conf.get(key, None) for key in settings}
-    changed = {key: value for key, value in current.items() if value != settings[key]}
-    for key in changed:
-        spark.conf.set(key, settings[key])
+    """Apply SQL settings for the length of a block.
+
+    Blocks may overlap across threads: the caller's value comes back only when the last of them has ended.
+    """
+    block = object()
     try:
+        with _held_lock:
+            for key, value in settings.items():
+                _held.setdefault((spark, key), {None: spark.conf.get(key, None)})[block] = value
+                spark.conf.set(key, value)
         yield
     finally:
-        for key, value in changed.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _held_lock:
+            for key in (key for key in settings if block in _held.get((spark, key), ())):
+                del _held[spark, key][block]
+                holder, value = next(reversed(_held[spark, key].items()))
+                if holder is None:
+                    del _held[spark, key]
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 @contextmanager

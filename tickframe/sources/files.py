@@ -1,6 +1,11 @@
 """Folders, marker files and file streams, on whatever file system Spark is configured for."""
 
+import re
+from collections.abc import Iterable
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tickframe.schemas import Columns, ddl
 
@@ -11,7 +16,16 @@ WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
-BATCH_BYTES_PER_CORE = 64 * 2**20
+BATCH_BYTES_SETTING = "spark.tickframe.stream.batch_bytes"
+BATCH_BYTES = 2**30
+
+# Spark would silently pass over a file that is a week older than the newest, as one from a restored recording is.
+_ANY_FILE_AGE = "1000000d"
+
+
+def any_of(names: Iterable[str]) -> str:
+    """A pattern for one level of a path that matches exactly these names."""
+    return "{" + ",".join(re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) for name in sorted(set(names))) + "}"
 
 
 class Location:
@@ -43,6 +57,11 @@ class Location:
         system, path = self.hadoop()
         return system.exists(path)
 
+    def matches_any(self) -> bool:
+        """Whether this path, read as a pattern, matches a file or folder."""
+        system, path = self.hadoop()
+        return bool(system.globStatus(path))
+
     def is_file(self) -> bool:
         """Whether a file, not a folder, is there."""
         system, path = self.hadoop()
@@ -51,22 +70,51 @@ class Location:
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         system, path = self.hadoop()
-        return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
+        if not system.exists(path):
+            return []
+        # One string crosses from the JVM, instead of three calls for each entry.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
     def touch(self) -> None:
         """Create an empty file unless it exists. Having no content, a marker cannot be half written."""
         system, path = self.hadoop()
         system.createNewFile(path)
 
+    def read_text(self) -> str:
+        """The content of a small file; nothing if it does not exist."""
+        system, path = self._unchecked()
+        if not system.exists(path):
+            return ""
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, or set its content."""
+        system, path = self._unchecked()
+        with closing(system.create(path)) as stream:
+            stream.write(text.encode())
+
+    def _unchecked(self) -> tuple:
+        """Like ``hadoop``, but without a disk's checksum files, which a stop could leave out of step."""
+        system, path = self.hadoop()
+        return system.getRawFileSystem() if self.is_on_disk() else system, path
+
+
+def file_reader(spark: SparkSession, columns: Columns) -> DataStreamReader:
+    """A reader of every file that comes to a folder, however old its modification time."""
+    return spark.readStream.schema(ddl(columns)).option("maxFileAge", _ANY_FILE_AGE)
+
 
 def stream_files(spark: SparkSession, path: str, columns: Columns, capped: bool = True) -> DataFrame:
     """The stream of a Parquet file, or of a folder that files are added to.
 
-    If ``capped``, a backlog is worked off in batches whose size suits the cluster, however long it is.
+    If ``capped``, a backlog is worked off in batches of ``spark.tickframe.stream.batch_bytes``, however long it is.
     """
-    reader = spark.readStream.schema(ddl(columns))
+    reader = file_reader(spark, columns)
     if capped:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
     if Location(spark, path).is_file():
         # Spark takes a plain path for a folder, but follows a pattern that matches just this one file.
         parent, slash, name = path.rpartition("/")

@@ -12,7 +12,11 @@ SETTINGS_PREFIX = "spark.tickframe.jdbc."
 
 @dataclass(frozen=True)
 class Database:
-    """A database's address and credentials, and how hard it may be pressed."""
+    """A database's address and credentials, and how hard it may be pressed.
+
+    ``table_options`` ends the statement that creates a missing table, with ``{key}`` for the table's key columns. It
+    is how a table comes to replace rows on their key, which a stream needs: it appends each new version of a bar.
+    """
 
     url: str
     driver_class: str | None = None
@@ -20,6 +24,7 @@ class Database:
     password: str | None = field(default=None, repr=False)
     batch_size: int = 10_000
     connections: int = 2
+    table_options: str = ""
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
@@ -31,12 +36,18 @@ class Database:
         if not setting("url"):
             return None
         numbers = {name: int(setting(name)) for name in ("batch_size", "connections") if setting(name)}
-        return cls(*map(setting, ("url", "driver_class", "user", "password")), **numbers)
+        access = map(setting, ("url", "driver_class", "user", "password"))
+        return cls(*access, **numbers, table_options=setting("table_options") or "")
 
     def _connection(self) -> dict[str, str]:
         given = {"url": self.url, "driver": self.driver_class, "user": self.user, "password": self.password}
         return {name: value for name, value in given.items() if value is not None}
 
+    def writer_options(self, spec: TableSpec) -> dict[str, object]:
+        """The JDBC writer's options for one table."""
+        creation = self.table_options.replace("{key}", ", ".join(f'"{name}"' for name in spec.key))
+        return {"dbtable": spec.name, "batchsize": self.batch_size, "createTableOptions": creation} | self._connection()
+
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert rows in the table's column order and types, creating the table if it is missing.
 
@@ -44,8 +55,7 @@ class Database:
         """
         # Spark would merely coalesce to the number of connections, and so run all the work before on as few tasks.
         shares = conform(rows, spec.columns).repartition(self.connections, *spec.key)
-        writer = shares.write.format("jdbc").options(dbtable=spec.name, batchsize=self.batch_size, **self._connection())
-        writer.mode("append").save()
+        shares.write.format("jdbc").options(**self.writer_options(spec)).mode("append").save()
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """A whole table, fetched in one time range per connection; the database itself finds the bounds."""

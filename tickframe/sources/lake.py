@@ -1,6 +1,8 @@
 """The raw lake: every decoded record, resends included, from which all tables can be rebuilt."""
 
+import re
 from datetime import date
+from itertools import groupby
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +12,12 @@ from tickframe.functions.times import DAY, parse_event_time
 from tickframe.operators.selection import ALL_TIME, Period, Symbols
 from tickframe.schemas import ARRIVAL, KLINES, QUOTES, RAW, conform
 from tickframe.sources.files import Location
-from tickframe.sources.layout import NULL_FOLDER, PartitionedFolder
+from tickframe.sources.layout import UNDATED, PartitionedFolder
 
 QUARANTINED = {**ARRIVAL, "reason": "string", "msg_key": "binary", "msg_value": "binary"}
+IMPORT = "import"
+
+_STREAM_ID = re.compile("[0-9a-f-]{36}")
 
 
 class RawSource(Protocol):
@@ -30,8 +35,21 @@ def record_time(kind: str) -> Column:
     return F.col("event_time") if kind == QUOTES else parse_event_time("event_time")
 
 
+def _merge_batches(folder: PartitionedFolder, time: Column, period: Period) -> list[str]:
+    """Merge each stream's batches day by day, but for its newest, which a restart may still write again."""
+    streamed = [own for day in folder.days() for own in folder.segments(day) if _STREAM_ID.fullmatch(own.writer)]
+    newest = dict(sorted((own.writer, own.last) for own in streamed))
+    days = folder.days(period)
+    settled = (own for own in streamed if own.day in days and (own.merged or own.last < newest[own.writer]))
+    for (day, stream), group in groupby(settled, key=lambda own: (own.day, own.writer)):
+        if len(segments := list(group)) > 1:
+            numbers = range(segments[0].first, segments[-1].last + 1)
+            folder.write_merged(folder.read_segments(segments), time, [day], stream, numbers)
+    return folder.obsolete(days)
+
+
 class Lake:
-    """One Parquet folder per kind of record, partitioned by date, symbol and the batch that wrote the rows.
+    """One Parquet folder per kind of record, partitioned by date, the ``batch`` that wrote the rows, and symbol.
 
     Writing a batch again replaces what it wrote before, so a retry never doubles a row.
     """
@@ -40,36 +58,46 @@ class Lake:
         self.root = Location(spark, path)
 
     def _records(self, kind: str) -> PartitionedFolder:
-        columns = {**RAW[kind], **ARRIVAL, "batch": "string"}
-        return PartitionedFolder(self.root / kind, columns, ("date", "symbol", "batch"))
+        return PartitionedFolder(self.root / kind, {**RAW[kind], **ARRIVAL, "batch": "string"})
 
     def _quarantine(self, kind: str) -> PartitionedFolder:
-        return PartitionedFolder(self.root / "quarantine" / kind, {**QUARANTINED, "batch": "string"}, ("date", "batch"))
+        return PartitionedFolder(self.root / "quarantine" / kind, QUARANTINED, by_symbol=False)
 
     def append(self, kind: str, records: DataFrame, batch: str) -> None:
         """Store raw records, with their place in the topic if they have one. No record is too damaged for this."""
         columns = {**RAW[kind], **(ARRIVAL if "msg_offset" in records.columns else {})}
-        self._records(kind).write(conform(records, columns).withColumn("batch", F.lit(batch)), record_time(kind), True)
+        rows = conform(records, columns).withColumn("batch", F.lit(batch))
+        self._records(kind).write(rows, record_time(kind), batch, repeatable=True)
 
     def raw(self, kind: str, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
         """The raw records in the partitions of these symbols and days."""
-        # Candles lie under the day they were sent, which says nothing certain about the minute they cover.
-        return self._records(kind).read(ALL_TIME if kind == KLINES else period, symbols)
+        records = self._records(kind)
+        if kind == KLINES and period != ALL_TIME:
+            # Candles lie under the day they were sent, not that of their minute; the bound skips row groups instead.
+            return records.read(records.days(), symbols).where(period.may_cover_text("open_time"))
+        return records.read(records.days(period), symbols)
 
     def sent_in(self, kind: str, period: Period) -> DataFrame:
         """The raw records sent on the period's days, and those whose time is unreadable."""
         records = self._records(kind)
-        wanted = {*records.days(period), f"date={NULL_FOLDER}"}
-        return records.read_partitions([day for day in records.days() if day in wanted])
+        return records.read(sorted({*records.days(period), UNDATED}))
 
     def quarantine(self, kind: str, messages: DataFrame, batch: str) -> None:
         """Keep malformed messages, with their bytes and the reason, under the day of their arrival."""
-        rows = conform(messages, QUARANTINED).withColumn("batch", F.lit(batch))
-        self._quarantine(kind).write(rows, F.col("msg_time"), replace=True)
+        self._quarantine(kind).write(conform(messages, QUARANTINED), F.col("msg_time"), batch, repeatable=True)
 
     def quarantined(self, kind: str, period: Period = ALL_TIME) -> DataFrame:
         """The malformed messages that arrived on the period's days."""
-        return self._quarantine(kind).read(period).select(*QUARANTINED)
+        folder = self._quarantine(kind)
+        return folder.read(folder.days(period)).select(*QUARANTINED)
+
+    def compact(self, kind: str, period: Period = ALL_TIME) -> list[str]:
+        """Merge the streamed batches of the period's days in place; return the folders that are now obsolete.
+
+        Every row stays, with its ``batch``. Streams and readers may go on meanwhile.
+        """
+        of_records = _merge_batches(self._records(kind), record_time(kind), period)
+        return of_records + _merge_batches(self._quarantine(kind), F.col("msg_time"), period)
 
     def partitions(self, kind: str) -> DataFrame:
         """The number of rows and their time span per ``day`` and symbol; an empty symbol is listed as null."""

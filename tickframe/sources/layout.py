@@ -1,8 +1,16 @@
-"""Parquet folders partitioned by date and symbol, the layout of the lake and of every table."""
+"""Parquet folders partitioned by date and symbol, the layout of the lake and of every table.
+
+Within a day, each write has a folder of its own, a segment: ``date=2026-01-01/segment=w-7/symbol_key=ABC``. A merge
+writes its rows once, as a segment named after the range of writes that it stands for, such as ``w-1to9``. An empty
+marker file then switches readers over. Nothing is changed in place, so a merge that stops loses nothing, and reads
+that are under way keep their files. The replaced segments are ``obsolete``, and may be deleted by their owner.
+"""
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +19,15 @@ from tickframe.functions.times import utc_day
 from tickframe.operators.selection import ALL_TIME, Period, Symbols, for_symbols
 from tickframe.schemas import Columns, ddl, no_rows
 from tickframe.session import WRITER_SETTINGS, session_settings
-from tickframe.sources.files import WITHOUT_CHECKSUM_FILES, Location
+from tickframe.sources.files import WITHOUT_CHECKSUM_FILES, Location, any_of
 
 # Spark's folder name for a null partition value.
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+UNDATED = "date=__HIVE_DEFAULT_PARTITION__"
 
-# A symbol names its own folder only if every file system can take it. Any other gets a digest for a name and
-# is stored, unchanged, in the column ``_symbol``.
+# A symbol names its own folder only if every file system can take it. Any other gets a digest for a name.
 _PLAIN_SYMBOL = "[A-Z0-9][A-Z0-9_-]{0,63}"
+_NUMBERED = re.compile(r"segment=(.+)-(\d+)(?:to(\d+))?")
+_COMPLETE = "_COMPLETE"
 
 # Spark starts a job to list more than 32 folders. That hides a remote store's latency, but a disk has none.
 _LIST_DIRECTLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
@@ -26,78 +35,104 @@ _LIST_DIRECTLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100
 
 def _symbol_folder(symbol: str) -> str:
     if re.fullmatch(_PLAIN_SYMBOL, symbol):
-        return symbol
-    return "~" + hashlib.md5(symbol.encode(), usedforsecurity=False).hexdigest()
+        return f"symbol_key={symbol}"
+    return "symbol_key=~" + hashlib.md5(symbol.encode(), usedforsecurity=False).hexdigest()
 
 
-def _symbol_columns() -> dict[str, Column]:
+def _symbol_key() -> Column:
     symbol = F.col("symbol")
-    plain = symbol.rlike(rf"\A{_PLAIN_SYMBOL}\z")
-    return {
-        "symbol": F.when(plain, symbol).otherwise(F.concat(F.lit("~"), F.md5(symbol))),
-        "_symbol": F.when(~plain, symbol),
-    }
+    return F.when(symbol.rlike(rf"\A{_PLAIN_SYMBOL}\z"), symbol).otherwise(F.concat(F.lit("~"), F.md5(symbol)))
 
 
-class PartitionedFolder:
-    """Rows of fixed ``columns`` under folders such as ``date=2026-01-01/symbol=ABC``.
+class Segment(NamedTuple):
+    """The ``folder`` in a ``day`` with a ``writer``'s writes from ``first`` to ``last``; unnumbered ones have none."""
+
+    day: str
+    writer: str
+    last: int
+    first: int
+    merged: bool
+    folder: str
+
+    @classmethod
+    def named(cls, day: str, folder: str) -> "Segment":
+        """What the name of a segment's folder says."""
+        writer, first, last = match.groups() if (match := _NUMBERED.fullmatch(folder)) else ("", 0, None)
+        return cls(day, writer, int(last or first), int(first), last is not None, folder)
 
-    Partitions are named by their path below the root. Readers name the ones they want, so that Spark never
-    lists the rest.
-    """
+    def replaces(self, other: "Segment") -> bool:
+        """Whether this merged segment stands for another of its day."""
+        return self != other and self.writer == other.writer and self.first <= other.first and other.last <= self.last
+
+
+class PartitionedFolder:
+    """Rows of fixed ``columns`` by date and, if ``by_symbol``, by symbol. Readers never list the folders they skip."""
 
-    def __init__(self, root: Location, columns: Columns, partition_by: Sequence[str]):
+    def __init__(self, root: Location, columns: Columns, by_symbol: bool = True):
         self.root = root
         self.columns = {**columns, "date": "date"}
-        self.partition_by = list(partition_by)
-        self._by_symbol = "symbol" in partition_by
+        self.by_symbol = by_symbol
+        self._levels = ["date", "segment", "symbol_key"][: 2 + by_symbol]
 
     def days(self, period: Period = ALL_TIME) -> list[str]:
         """The day partitions that the period touches; rows without a date belong only to all time."""
-        days = [name.removeprefix("date=") for name in self.root.children() if name.startswith("date=")]
-        if period != ALL_TIME:
-            days = [day for day in days if day != NULL_FOLDER and period.touches_day(day)]
-        return [f"date={day}" for day in days]
-
-    def partition_of_row(self) -> Column:
-        """The name of the partition that a row belongs to."""
-        values = {name: F.col(name).cast("string") for name in self.partition_by}
-        if self._by_symbol:
-            values["symbol"] = _symbol_columns()["symbol"]
-        parts = (F.concat(F.lit(f"{name}="), F.coalesce(value, F.lit(NULL_FOLDER))) for name, value in values.items())
-        return F.concat_ws("/", *parts)
-
-    def read(self, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
-        """The rows of these symbols on the days that the period touches."""
-        partitions = self.days(period)
-        if self._by_symbol and isinstance(symbols, Sequence):
-            wanted = [f"{day}/symbol={_symbol_folder(symbol)}" for day in partitions for symbol in set(symbols)]
-            partitions = [name for name in wanted if (self.root / name).exists()]
-        return for_symbols(self.read_partitions(partitions), symbols)
-
-    def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
-        """The rows of the named partitions, which must exist."""
-        spark = self.root.spark
-        if not partitions:
+        days = [name for name in self.root.children() if name.startswith("date=")]
+        if period == ALL_TIME:
+            return days
+        return [day for day in days if day != UNDATED and period.touches_day(day.removeprefix("date="))]
+
+    def _sorted_out(self, day: str) -> tuple[list[Segment], set[Segment]]:
+        """A day's current segments in order, and its replaced ones. An unfinished merge is neither."""
+        names = (self.root / day).children()
+        found = sorted(Segment.named(day, name) for name in names if name.startswith("segment="))
+        merges = [own for own in found if own.merged and (self.root / day / own.folder / _COMPLETE).exists()]
+        replaced = {own for merge in merges for own in found if merge.replaces(own)}
+        return [own for own in found if own not in replaced and (not own.merged or own in merges)], replaced
+
+    def segments(self, day: str) -> list[Segment]:
+        """The segments that make up a day, each writer's oldest first."""
+        return self._sorted_out(day)[0]
+
+    def obsolete(self, days: Iterable[str]) -> list[str]:
+        """The paths of the segments on these days that a merge has replaced."""
+        return [(self.root / day / own.folder).path for day in days for own in sorted(self._sorted_out(day)[1])]
+
+    def read(self, days: Iterable[str], symbols: Symbols = None) -> DataFrame:
+        """The rows of these symbols on these days."""
+        return self.read_segments([segment for day in days for segment in self.segments(day)], symbols)
+
+    def read_segments(self, segments: Sequence[Segment], symbols: Symbols = None) -> DataFrame:
+        """The rows of these symbols in these segments."""
+        spark, places = self.root.spark, [self.root / own.day / own.folder for own in segments]
+        if self.by_symbol and isinstance(symbols, Sequence) and symbols:
+            wanted = any_of(map(_symbol_folder, symbols))
+            by_day = groupby(segments, key=lambda own: own.day)
+            patterns = (self.root / day / any_of(own.folder for own in group) / wanted for day, group in by_day)
+            places = [pattern for pattern in patterns if pattern.matches_any()]
+        if not places:
             return no_rows(spark, self.columns)
-        reader = spark.read.schema(ddl({**self.columns, "_symbol": "string"})).option("basePath", self.root.path)
+        reader = spark.read.schema(ddl(dict.fromkeys(self._levels, "string") | self.columns))
         with session_settings(spark, _LIST_DIRECTLY if self.root.is_on_disk() else {}):
-            rows = reader.parquet(*((self.root / name).path for name in partitions))
-        return rows.selectExpr(
-            *("coalesce(_symbol, symbol) AS symbol" if name == "symbol" else f"`{name}`" for name in self.columns)
-        )
+            rows = reader.option("basePath", self.root.path).parquet(*(place.path for place in places))
+        return for_symbols(rows.select(*self.columns), symbols)
 
-    def write(self, rows: DataFrame, time: Column, replace: bool = False) -> None:
-        """Add rows under the UTC date of ``time``, or let them ``replace`` the partitions they fall in.
+    def write(self, rows: DataFrame, time: Column, segment: str, repeatable: bool = False) -> None:
+        """Add rows as a segment of the UTC date of ``time``; if ``repeatable``, they replace an earlier attempt's.
 
         Each partition gets few files, sorted by time, yet a busy symbol is split over many tasks.
         """
-        placed = rows.withColumn("_time", time).withColumns(
-            {"date": utc_day("_time"), **(_symbol_columns() if self._by_symbol else {})}
-        )
-        ordered = placed.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, "_time")
+        folders = dict(zip(self._levels, (utc_day("_time"), F.lit(segment), _symbol_key())))
+        placed = rows.withColumn("_time", time).withColumns(folders)
+        ordered = placed.hint("rebalance", *self._levels).sortWithinPartitions(*self._levels, "_time")
         writer = ordered.drop("_time").write.mode("append").options(**WITHOUT_CHECKSUM_FILES)
-        if replace and self.root.exists():
+        if repeatable and self.root.exists():
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         with session_settings(rows.sparkSession, WRITER_SETTINGS):
-            writer.partitionBy(*self.partition_by).parquet(self.root.path)
+            writer.partitionBy(*self._levels).parquet(self.root.path)
+
+    def write_merged(self, rows: DataFrame, time: Column, days: Iterable[str], writer: str, numbers: range) -> None:
+        """Let rows take the place of a writer's segments with these numbers on these days, which hold all the rows."""
+        name = f"{writer}-{numbers[0]}to{numbers[-1]}"
+        self.write(rows, time, name, repeatable=True)
+        for day in days:
+            (self.root / day / f"segment={name}" / _COMPLETE).touch()

@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import pairwise
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +15,8 @@ from tickframe.sources.workspace import Workspace
 
 PARTS_SETTING = "spark.tickframe.replay.parts"
 
-# A part has about one file per core, each with a number of records between these two.
-_MIN_FILE_RECORDS = 2_000
-_MAX_FILE_RECORDS = 2_000_000
+# Small row groups let several tasks share a file of a part.
+_PART_FILES = {"parquet.block.row.count.limit": 10_000, **WITHOUT_CHECKSUM_FILES}
 
 
 class _Delivered(Archive):
@@ -32,7 +30,8 @@ def replay(archive: Archive, tables: Sequence[str], min_parts: int = 1) -> Itera
     """Yield the feed, or some topics, as they stood after each of at least ``min_parts`` parts had arrived.
 
     A job that is run on every yielded archive sees each part as a batch and resumes from its checkpoint in
-    between. ``spark.tickframe.replay.parts`` asks for more parts. A single part is the archive itself, uncopied.
+    between. Only ``spark.tickframe.replay.parts`` asks for more parts, never the size of the input or of the cluster.
+    A single part is the archive itself, uncopied.
     """
     spark = archive.spark
     parts = max(min_parts, int(spark.conf.get(PARTS_SETTING, "1")))
@@ -43,16 +42,13 @@ def replay(archive: Archive, tables: Sequence[str], min_parts: int = 1) -> Itera
     recordings = {name: archive.table(name) for name in tables}
     arrival = F.col("received_at" if FEED in tables else "msg_time")
     arrivals = reduce(DataFrame.union, (rows.select(arrival) for rows in recordings.values()))
-    per_core = arrivals.count() / spark.sparkContext.defaultParallelism
-    parts = max(parts, ceil(per_core / _MAX_FILE_RECORDS))
     shares = [part / parts for part in range(1, parts)]
     ends = arrivals.agg(F.percentile_approx(F.unix_micros(arrival), shares, 100 * parts)).first()[0] or []
 
     delivered = _Delivered(spark, Workspace(spark).folder("replay"))
-    options = {"maxRecordsPerFile": max(_MIN_FILE_RECORDS, ceil(per_core / parts)), **WITHOUT_CHECKSUM_FILES}
 
     def deliver(name: str, part: Column) -> None:
-        recordings[name].where(part).write.mode("append").options(**options).parquet(delivered.path_of(name))
+        recordings[name].where(part).write.mode("append").options(**_PART_FILES).parquet(delivered.path_of(name))
 
     arrived = [arrival <= F.timestamp_micros(F.lit(end)) for end in sorted(set(ends))]
     for before, after in pairwise([F.lit(False), *arrived, F.lit(True)]):

@@ -2,7 +2,7 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.operators.bars import spread_bars, trade_bars
@@ -22,12 +22,15 @@ class ServingTables(Protocol):
         """A table's rows of these symbols in this period."""
 
 
+def arrival_rank(rows: DataFrame) -> list[Column]:
+    """The order of arrival by which the stream ranks candles; none for a lake that does not know it."""
+    return arrival_order() if "msg_offset" in rows.columns else []
+
+
 def _candle_rows(raw: DataFrame) -> DataFrame:
     """One row per candle. Where the lake knows the order of arrival, a later correction wins, as in the stream."""
-    candles = closed_candles(raw)
-    if "msg_offset" in raw.columns:
-        return latest_per_key(candles, CANDLES.key, F.struct(*arrival_order()))
-    return candles.dropDuplicates(list(CANDLES.key))
+    candles, rank = closed_candles(raw), arrival_rank(raw)
+    return latest_per_key(candles, CANDLES.key, F.struct(*rank)) if rank else candles.dropDuplicates(list(CANDLES.key))
 
 
 _DERIVATIONS = {
@@ -38,6 +41,16 @@ _DERIVATIONS = {
 }
 
 
+def kind_of(spec: TableSpec) -> str:
+    """The kind of record that a serving table is made from."""
+    return _DERIVATIONS[spec.name][0]
+
+
+def derived(spec: TableSpec, raw: DataFrame, period: Period) -> DataFrame:
+    """A serving table's rows in a period, from raw records; candles keep the further columns of their record."""
+    return _DERIVATIONS[spec.name][1](raw).where(period.covers(spec.time))
+
+
 class LakeViews:
     """What the four serving tables should hold according to the raw lake."""
 
@@ -46,9 +59,7 @@ class LakeViews:
 
     def read(self, spec: TableSpec, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
         """A table's rows of these symbols in this period; a bar that starts in it is built from its whole minute."""
-        kind, derive = _DERIVATIONS[spec.name]
-        rows = derive(self._lake.raw(kind, period.widened(), symbols))
-        return rows.where(period.covers(spec.time)).select(*spec.columns)
+        return derived(spec, self._lake.raw(kind_of(spec), period.widened(), symbols), period).select(*spec.columns)
 
 
 class ArchiveViews(LakeViews):

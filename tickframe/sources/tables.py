@@ -1,40 +1,39 @@
 """Replace-on-key tables on plain Parquet.
 
-A write only adds files, stamped with its time, and a read keeps the winning row of each key. A write therefore
-costs as much as its own rows, and one that is repeated or cut short harms nothing. Compaction later makes the
-files agree with what readers already see. A table has one writer at a time.
+A write only adds files, and a read keeps the winning row of each key. A write therefore costs as much as its own
+rows, and one that is repeated or cut short harms nothing. No key repeats within a write, so a day that consists of
+one write, or has been compacted, is read without a shuffle. A table has one writer at a time.
 
 Beside the table's own columns, the files hold ``_written``, the stamp of the write that a row came from;
-``_deleted``, set on a row that withdraws its key; ``_rank`` in ranked tables; and ``_file_set``, a number within
-which no key repeats, so that a partition with only one is known to be compact.
+``_deleted``, set on a row that withdraws its key; and ``_rank`` in ranked tables.
 """
 
 import time as clock
 from collections.abc import Sequence
-from datetime import UTC, datetime
-from functools import reduce
+from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import HOUR, MINUTE, floor_time, micros, utc_day
 from tickframe.operators.dedup import latest_per_key
-from tickframe.operators.selection import ALL_TIME, Period, Symbols, for_symbols
-from tickframe.schemas import TableSpec, conform, ddl, no_rows
-from tickframe.sources.files import WITHOUT_CHECKSUM_FILES, Location
-from tickframe.sources.layout import PartitionedFolder
-from tickframe.sources.workspace import Workspace
+from tickframe.operators.selection import ALL_TIME, Period, Symbols, listed_if_few
+from tickframe.schemas import TableSpec, conform, no_rows
+from tickframe.sources.files import Location
+from tickframe.sources.layout import PartitionedFolder, Segment
+from tickframe.sources.marks import RisingNumber, TimeMarks
 
 _MAX_TIME_RANGES = 24
+_DAYS_PER_REWRITE = 7
+_WRITER = "w"
 
+# The stamp of a loaded log of inserts, the one kind of write in which keys repeat.
+_HISTORY = 0
 
-def _now() -> int:
-    return clock.time_ns() // 1_000
 
-
-def _fragmented() -> Column:
-    """Aggregate: whether a partition may hold a key more than once."""
-    return F.min("_file_set") != F.max("_file_set")
+def _is_compact(day: Sequence[Segment]) -> bool:
+    return len(day) <= 1 and all(segment.last != _HISTORY for segment in day)
 
 
 def _extent(minutes: DataFrame, time: str) -> tuple[set[str], str]:
@@ -63,40 +62,40 @@ class KeyedTable:
         self._columns = {**spec.columns, "_written": "bigint", "_deleted": "boolean"}
         if spec.ranked:
             self._columns["_rank"] = "array<bigint>"
-        self._folder = PartitionedFolder(root, {**self._columns, "_file_set": "bigint"}, spec.partition_by)
-        self._rewrites = root / "_rewrites"
+        self._folder = PartitionedFolder(root, self._columns, "symbol" in spec.partition_by)
+        self._stamps = RisingNumber(root / "_stamps")
+        self._cutoffs = TimeMarks(root / "_expired_before")
 
     def read(self, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
-        """The table's rows; only the partitions of that period and those symbols are opened."""
+        """The table's rows; only the partitions of that period and those symbols are opened, and no job is started."""
         return self.read_stamped(period, symbols).select(*self.spec.columns)
 
     def read_stamped(self, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
-        """Like ``read``, with ``_written``. The compact days of a large table are read without a shuffle."""
-        rows = self.read_unmerged(period, symbols)
-        if not self.spec.large:
-            return self._winners(rows)
-        day = F.col("date").cast("string")
-        partitions = rows.groupBy(*self.spec.partition_by).agg(_fragmented().alias("fragmented"))
-        needs_merging = day.isin(sorted({row[0] for row in partitions.where("fragmented").select(day).collect()}))
-        compact = rows.where(~needs_merging & ~F.col("_deleted")).select(*self._columns)
-        return compact.unionByName(self._winners(rows.where(needs_merging)))
+        """Like ``read``, with ``_written``."""
+        compact, fragmented = [], []
+        for day in self._segments_by_day(period):
+            (compact if _is_compact(day) else fragmented).extend(day)
+        rows = self._rows(compact, period, symbols).where(~F.col("_deleted")).select(*self._columns)
+        return rows.unionByName(self._winners(self._rows(fragmented, period, symbols))) if fragmented else rows
 
     def read_unmerged(self, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
-        """Every row that is physically there, replaced or not."""
-        rows = self._with_unfinished_rewrites(self._folder.read(period, symbols), symbols)
-        return rows if period == ALL_TIME else rows.where(period.covers(self.spec.time))
+        """Every unexpired row in the table's current files, replaced or not."""
+        return self._rows([*chain(*self._segments_by_day(period))], period, symbols)
 
     def read_minutes(self, minutes: DataFrame) -> DataFrame:
         """The rows that fall in the minutes given by ``symbol`` and ``time``, such as those a micro-batch touched.
 
-        The result covers the files that are there now, so the table may be upserted while it is being read.
+        Only the folders of those days and symbols are opened. The result covers the files that are there now, so the
+        table may be upserted while it is being read.
         """
-        stored_days = self._folder.days()
-        if not stored_days and not self._unfinished_rewrites():
+        stored_days = self._days()
+        if not stored_days:
             return no_rows(self.root.spark, self.spec.columns)
         days, in_range = _extent(minutes, self.spec.time)
+        segments = [segment for day in stored_days if day in days for segment in self._folder.segments(day)]
+        symbols = listed_if_few(minutes.select("symbol").distinct()) if segments and self._folder.by_symbol else None
         wanted = (
-            self._with_unfinished_rewrites(self._folder.read_partitions([day for day in stored_days if day in days]))
+            self._rows(segments, symbols=symbols)
             .where(in_range)
             .withColumn("_minute", floor_time(self.spec.time))
             .join(minutes.select("symbol", F.col("time").alias("_minute")), ["symbol", "_minute"], "left_semi")
@@ -106,16 +105,16 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, rank: Sequence[Column] = (), replacing: DataFrame | None = None) -> int:
         """Insert rows or let them replace those of their keys, and return the stamp of this write.
 
-        In a ranked table the row with the greatest ``rank``, a list of whole numbers, wins whenever it was
-        written; the default rank is the present time in microseconds. Without a ``rank``, no key may repeat in
-        ``rows``. Keys of ``replacing`` that ``rows`` lacks are deleted.
+        Stamps rise from write to write, even if the clock is set back. In a ranked table the row with the greatest
+        ``rank``, a list of whole numbers, wins whenever it was written, and rows without one rank lowest. Without a
+        ``rank``, no key may repeat in ``rows``. Keys of ``replacing`` that ``rows`` lacks are deleted.
         """
         if replacing is not None and self.spec.ranked:
             raise ValueError("a deletion has no rank, so it cannot win in a ranked table")
-        stamp = _now()
+        stamp = self._next_stamp()
         changes = rows.withColumns({"_written": F.lit(stamp), "_deleted": F.lit(False)})
         if self.spec.ranked:
-            changes = changes.withColumn("_rank", F.array(*rank or [F.lit(stamp)]))
+            changes = changes.withColumn("_rank", F.array_compact(F.array(*rank)))
         changes = conform(changes, self._columns)
         if rank:
             changes = self._winners(changes)
@@ -123,102 +122,99 @@ class KeyedTable:
             key = list(self.spec.key)
             with_gone = replacing.select(*key).distinct().join(changes, key, "full")
             changes = with_gone.fillna({"_deleted": True}).withColumn("_written", F.lit(stamp))
-        self._write(changes)
+        self._folder.write(conform(changes, self._columns), self._time(), f"{_WRITER}-{stamp}")
         return stamp
 
     def load_history(self, rows: DataFrame, order: str) -> None:
         """Fill a new table with a log of past inserts, of which a greater ``order`` was made later."""
         stamped = rows.withColumns({"_written": F.col(order), "_deleted": F.lit(False)})
-        self._write(stamped, file_set=F.col("_written"))
-
-    def merge(self, rows: DataFrame, period: Period = ALL_TIME) -> int:
-        """Upsert rows that lie in ``period``, then compact the partitions they joined, and no others."""
-        self._finish_rewrites()
-        days_with_rows = self._folder.days(period)
-        stamp = self.upsert(rows)
-        self._rewrite(self._partitions(days_with_rows, _fragmented() & F.bool_or(F.col("_written") == stamp)))
+        self._folder.write(conform(stamped, self._columns), self._time(), f"{_WRITER}-{_HISTORY}")
+
+    def merge(self, rows: DataFrame, period: Period = ALL_TIME, rank: Sequence[Column] = ()) -> int:
+        """Upsert rows that lie in ``period``, and compact the days on which every symbol got some.
+
+        So a partition without new rows is never rewritten, and a rebuilt day does not hold its rows twice.
+        """
+        stamp = self.upsert(rows, rank)
+        joined = [day for day in self._segments_by_day(period) if len(day) > 1 and day[-1].last == stamp]
+        if joined:
+            newest = self._rows([*chain(*joined)]).groupBy("date", "symbol").agg(F.max("_written").alias("newest"))
+            whole = newest.groupBy("date").agg(F.min("newest").alias("oldest")).where(F.col("oldest") == stamp)
+            rebuilt = {f"date={day}" for (day,) in whole.select(F.col("date").cast("string")).collect()}
+            self._rewrite([day for day in joined if day[0].day in rebuilt])
         return stamp
 
     def compact(self, period: Period = ALL_TIME) -> list[str]:
-        """Rewrite the partitions that several writes have added to as few files, one row per key; name them."""
-        self._finish_rewrites()
-        partitions = self._partitions(self._folder.days(period), _fragmented())
-        self._rewrite(partitions)
-        return partitions
-
-    def compact_newest(self, days: int = 2) -> None:
-        """Compact the last days up to today, which is where a stream writes."""
-        self._finish_rewrites()
-        so_far = Period(end=datetime.now(UTC)) if self.spec.time else ALL_TIME
-        self._rewrite(self._partitions(self._folder.days(so_far)[-days:], _fragmented()))
+        """Rewrite the days that several writes have added to as few files, one row per key; name them."""
+        days = [day for day in self._segments_by_day(period) if not _is_compact(day)]
+        self._rewrite(days)
+        return [day[0].day for day in days]
+
+    def merge_recent(self, writes: int) -> None:
+        """Merge up to so many of the writes since the last merge. Older files stay, so the cost does not grow."""
+        days = self._segments_by_day()
+        merged_through = max((own.last for own in chain(*days) if own.merged), default=_HISTORY)
+        if recent := sorted({own.last for own in chain(*days) if own.last > merged_through})[-writes:]:
+            tails = ([own for own in day if own.first >= recent[0]] for day in days)
+            self._rewrite([tail for tail in tails if len(tail) > 1], since=recent[0])
 
     def expire(self, cutoff: datetime) -> list[str]:
-        """Compact the rows from ``cutoff`` on, dropping older ones beside them; return the wholly expired folders.
+        """End the life of all rows before ``cutoff`` and compact the others; return the folders that are obsolete.
 
-        Deleting those folders is left to the caller.
+        The cutoff is saved, so no read returns an expired row, whether or not those folders have been deleted.
         """
-        self._finish_rewrites()
-        survives = Period.since(cutoff).covers(self.spec.time)
-        kept_days = self._folder.days(Period.since(cutoff))
-        self._rewrite(self._partitions(kept_days, _fragmented() | ~F.bool_and(survives)), survives)
-        # A partition that still has an expired row had no surviving one to be replaced by.
-        emptied = self._partitions(self._folder.days(Period(cutoff, cutoff)), ~F.bool_and(survives))
-        older = [day for day in self._folder.days(Period(end=cutoff)) if day not in kept_days]
-        return [(self.root / name).path for name in older + emptied]
+        straddling = self._segments_by_day(Period(cutoff, cutoff))
+        if not self._rows([*chain(*straddling)]).where(~Period.since(cutoff).covers(self.spec.time)).isEmpty():
+            self._rewrite(straddling, period=Period.since(cutoff))
+        self._cutoffs.add(cutoff)
+        self.compact()
+        return self.obsolete()
+
+    def obsolete(self) -> list[str]:
+        """The folders that no new read opens: expired days and merged writes. Deleting them is left to the caller."""
+        current = self._days()
+        expired = [(self.root / day).path for day in self._folder.days() if day not in current]
+        return expired + self._folder.obsolete(current)
+
+    def _next_stamp(self) -> int:
+        return self._stamps.advance(at_least=clock.time_ns() // 1_000)
+
+    def _lifetime(self) -> Period:
+        return Period(max(self._cutoffs.saved(), default=None))
+
+    def _days(self, period: Period = ALL_TIME) -> list[str]:
+        lifetime = self._lifetime()
+        return [day for day in self._folder.days(period) if lifetime.touches_day(day.removeprefix("date="))]
+
+    def _segments_by_day(self, period: Period = ALL_TIME) -> list[list[Segment]]:
+        return [self._folder.segments(day) for day in self._days(period)]
+
+    def _rows(self, segments: Sequence[Segment], period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
+        rows = self._folder.read_segments(segments, symbols)
+        for bounds in {period, self._lifetime()} - {ALL_TIME}:
+            rows = rows.where(bounds.covers(self.spec.time))
+        return rows
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        version = F.struct("_rank", "_written") if self.spec.ranked else F.col("_written")
+        return latest_per_key(rows.select(*self._columns), self.spec.key, version)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        version = F.struct("_rank", "_written") if self.spec.ranked else F.col("_written")
-        return latest_per_key(rows.select(*self._columns), self.spec.key, version).where(~F.col("_deleted"))
+        return self._latest(rows).where(~F.col("_deleted"))
 
     def _time(self) -> Column:
         return F.col(self.spec.time) if self.spec.time else F.lit(None).cast("timestamp")
 
-    def _write(self, rows: DataFrame, replace: bool = False, file_set: Column | None = None) -> None:
-        marked = conform(rows, self._columns).withColumn("_file_set", F.lit(_now()) if file_set is None else file_set)
-        self._folder.write(marked, self._time(), replace)
-
-    def _partitions(self, days: Sequence[str], having: Column) -> list[str]:
-        """The names of the partitions on these days whose rows meet an aggregate condition."""
-        if not days:
-            return []
-        grouped = self._folder.read_partitions(days).groupBy(*self.spec.partition_by)
-        chosen = grouped.agg(having.alias("chosen")).where("chosen")
-        return sorted(row[0] for row in chosen.select(self._folder.partition_of_row()).collect())
-
-    def _rewrite(self, partitions: Sequence[str], keep: Column | None = None) -> None:
-        """Replace partitions by their winning rows.
+    def _rewrite(self, days: Sequence[Sequence[Segment]], since: int = _HISTORY, period: Period = ALL_TIME) -> None:
+        """Replace the days' writes from stamp ``since`` on by one, a few days at a time.
 
-        Spark swaps partitions one by one, not atomically. So the rows are first saved as a copy, which readers
-        include for as long as the swap is unfinished.
+        A withdrawal is kept for as long as older writes are, since they may hold its key.
         """
-        if not partitions:
-            return
-        winners = self._winners(self._folder.read_partitions(partitions))
-        kept = winners if keep is None else winners.where(keep)
-        copy = Workspace(self.root.spark, parent=self._rewrites.path)
-        kept.write.options(**WITHOUT_CHECKSUM_FILES).parquet(copy.root.path)
-        (copy.root / "_SAVED").touch()
-        self._write(self._read_copy(copy.root), replace=True)
-        (copy.root / "_APPLIED").touch()
-        copy.discard()
-
-    def _unfinished_rewrites(self) -> list[Location]:
-        copies = (self._rewrites / name for name in self._rewrites.children())
-        return [copy for copy in copies if (copy / "_SAVED").exists() and not (copy / "_APPLIED").exists()]
-
-    def _with_unfinished_rewrites(self, stored: DataFrame, symbols: Symbols = None) -> DataFrame:
-        copies = (for_symbols(self._read_copy(copy), symbols) for copy in self._unfinished_rewrites())
-        return reduce(DataFrame.unionByName, copies, stored)
-
-    def _finish_rewrites(self) -> None:
-        """Put the rows of interrupted rewrites back; any that are there already become harmless repeats."""
-        for copy in self._unfinished_rewrites():
-            self._write(self._read_copy(copy))
-            (copy / "_APPLIED").touch()
-
-    def _read_copy(self, copy: Location) -> DataFrame:
-        rows = self.root.spark.read.schema(ddl(self._columns)).parquet(copy.path)
-        return rows.withColumns({"_file_set": F.lit(_now()), "date": utc_day(self._time())})
+        for start in range(0, len(days), _DAYS_PER_REWRITE):
+            segments = [*chain(*days[start : start + _DAYS_PER_REWRITE])]
+            rows = (self._winners if since == _HISTORY else self._latest)(self._rows(segments, period))
+            stamps = range(since, self._next_stamp() + 1)
+            self._folder.write_merged(rows, self._time(), {own.day for own in segments}, _WRITER, stamps)
 
 
 class Store:

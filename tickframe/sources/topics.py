@@ -1,15 +1,16 @@
 """The three topics between ingestion and the streaming job, on a Kafka broker or in a folder."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickframe.schemas import KLINES, MESSAGE, QUOTES, TRADES, conform, ddl, no_rows
-from tickframe.sources.files import WITHOUT_CHECKSUM_FILES, Location
+from tickframe.schemas import KINDS, KLINES, MESSAGE, QUOTES, TRADES, conform, ddl, no_rows
+from tickframe.sources.files import WITHOUT_CHECKSUM_FILES, Location, file_reader
 
 TOPIC_NAMES = {TRADES: "trades", KLINES: "klines", QUOTES: "bookticker"}
 RECORDS_PER_BATCH = 15_000
@@ -22,6 +23,9 @@ _KAFKA_COLUMNS = {
     "timestamp": "msg_time",
 }
 
+# Gives the stream of messages of one kind, or of all kinds for None, with the kind of each in ``source``.
+Outgoing = Callable[[str | None], DataFrame]
+
 
 class Topics(Protocol):
     """Anything that streaming jobs can take their messages from."""
@@ -79,18 +83,19 @@ class KafkaTopics:
             F.col("msg_value").alias("value"),
         )
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer of messages to their topics. Spark's Kafka sink delivers at least once."""
+    def publishers(self, messages: Outgoing) -> dict[str, DataStreamWriter]:
+        """One writer of all messages to their topics. Spark's Kafka sink delivers at least once."""
         options = {"kafka.bootstrap.servers": self.servers, **self.client_options}
-        return self.to_kafka_rows(messages).writeStream.format("kafka").options(**options)
+        return {"publish": self.to_kafka_rows(messages(None)).writeStream.format("kafka").options(**options)}
 
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Topics as Parquet folders ``topic=<name>/msg_partition=<n>``, for where there is no broker.
+    """Topics as Parquet folders ``<name>/msg_partition=<n>``, for where there is no broker.
 
-    The commit log of Spark's file sink hands each message to subscribers exactly once. A batch is capped by its
-    number of files, so publisher and subscriber have to agree on ``records_per_file``.
+    The commit log of Spark's file sink hands each message to subscribers exactly once. A topic's batch is capped by
+    its number of files, so publisher and subscriber have to agree on ``records_per_file``. Subscribing to a topic that
+    has lost a file fails, unless the subscriber is told to ``skip_lost_files``.
     """
 
     path: str
@@ -98,24 +103,32 @@ class FolderTopics:
     records_per_batch: int | None = RECORDS_PER_BATCH
     records_per_file: int = 1_000
     partitions: int = 3
+    skip_lost_files: bool = False
     skip_through: Mapping[tuple[str, int], int] = field(default_factory=dict)
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer of messages to their topics. Unless they name a partition, a hash of their key picks it."""
-        if "msg_partition" not in messages.columns:
-            messages = messages.withColumn("msg_partition", F.pmod(F.hash("msg_key"), F.lit(self.partitions)))
-        placed = conform(messages.withColumn("topic", _topic_of_source(self.names)), MESSAGE)
-        return (
-            placed.writeStream.format("parquet")
-            .partitionBy("topic", "msg_partition")
-            .options(path=self.path, maxRecordsPerFile=self.records_per_file, **WITHOUT_CHECKSUM_FILES)
-        )
+    def _folder(self, kind: str) -> str:
+        return f"{self.path}/{self.names[kind]}"
+
+    def publishers(self, messages: Outgoing) -> dict[str, DataStreamWriter]:
+        """A writer for each topic. Unless its messages name a partition, a hash of their key picks it."""
+
+        def publisher(kind: str) -> DataStreamWriter:
+            rows = messages(kind).withColumn("topic", F.lit(self.names[kind]))
+            if "msg_partition" not in rows.columns:
+                rows = rows.withColumn("msg_partition", F.pmod(F.hash("msg_key"), F.lit(self.partitions)))
+            options = {"path": self._folder(kind), "maxRecordsPerFile": self.records_per_file, **WITHOUT_CHECKSUM_FILES}
+            return conform(rows, MESSAGE).writeStream.format("parquet").partitionBy("msg_partition").options(**options)
+
+        return {f"publish_{kind}": publisher(kind) for kind in KINDS}
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
-        if not Location(spark, self.path).exists():
+        return reduce(DataFrame.unionByName, (self._published(spark, kind) for kind in KINDS))
+
+    def _published(self, spark: SparkSession, kind: str) -> DataFrame:
+        if not Location(spark, folder := self._folder(kind)).exists():
             return no_rows(spark, MESSAGE)
-        return spark.read.schema(ddl(MESSAGE)).parquet(self.path)
+        return spark.read.schema(ddl(MESSAGE)).option("ignoreMissingFiles", self.skip_lost_files).parquet(folder)
 
     def from_latest(self, spark: SparkSession, checkpoints: str) -> "FolderTopics":
         """These topics without what they hold at the first call; the position is kept beside the checkpoints."""
@@ -128,12 +141,15 @@ class FolderTopics:
         return replace(self, skip_through={(row.topic, row.msg_partition): row.end for row in sorted(ends)})
 
     def subscribe(self, spark: SparkSession, kind: str) -> DataFrame:
-        """The stream of one kind of message. Files that have been discarded since are skipped."""
-        (Location(spark, self.path) / "_TOPICS").touch()
-        reader = spark.readStream.schema(ddl(MESSAGE)).option("ignoreMissingFiles", True)
+        """The stream of one kind of message."""
+        if not self.skip_lost_files:
+            # A stream passes over a committed file that is gone; a batch read, here of the footers alone, does not.
+            self._published(spark, kind).select().write.save(format="noop", mode="append")
+        (Location(spark, self._folder(kind)) / "_TOPIC").touch()
+        reader = file_reader(spark, MESSAGE).option("ignoreMissingFiles", self.skip_lost_files)
         if self.records_per_batch:
             reader = reader.option("maxFilesPerTrigger", max(1, self.records_per_batch // self.records_per_file))
-        messages = reader.parquet(self.path).where(F.col("topic") == self.names[kind])
+        messages = reader.parquet(self._folder(kind))
         for (topic, partition), end in self.skip_through.items():
             if topic == self.names[kind]:
                 messages = messages.where((F.col("msg_partition") != partition) | (F.col("msg_offset") > end))

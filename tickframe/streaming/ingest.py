@@ -1,5 +1,7 @@
 """The ingestion job: raw socket frames in, three symbol-keyed JSON topics out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.feed import to_messages
@@ -23,4 +25,4 @@ def run_ingestion(
     other symbols and candles of another ``interval``.
     """
     frames = stream_files(spark, frames_path, FRAME)
-    run_streams(spark, {"ingestion": topics.publisher(to_messages(frames, watchlist, interval))}, settings)
+    run_streams(spark, topics.publishers(partial(to_messages, frames, watchlist, interval)), settings)

@@ -12,10 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.times import MILLISECOND, floor_time
 from tickframe.operators.bars import mean_spreads, minutes_of, spread_sums, trade_bars
 from tickframe.operators.cleaning import closed_candles, fact_rows, typed_trades
-from tickframe.operators.dedup import latest_per_key, overlay
+from tickframe.operators.dedup import overlay
 from tickframe.operators.messages import accepted, arrival_order, malformed, screen
 from tickframe.schemas import (
     BAR_KEY,
@@ -25,6 +24,7 @@ from tickframe.schemas import (
     KLINES,
     QUOTES,
     SPREAD_BARS,
+    SPREAD_PARTS,
     TRADE_BARS,
     TRADES,
     TableSpec,
@@ -36,13 +36,6 @@ from tickframe.sources.tables import Store
 from tickframe.sources.topics import Topics
 from tickframe.streaming.runner import Batch, Step, StreamSettings, fan_out, run_streams, side_by_side
 
-# What each batch added to a minute's spreads; a mean of batch means would weigh quotes unequally.
-SPREAD_PARTS = TableSpec(
-    "spread_parts",
-    {**BAR_KEY, "batch": "string", "spread_sum": "double", "spread_count": "bigint"},
-    key=(*BAR_KEY, "batch"),
-    partition_by=("date",),
-)
 _TABLES_OF = {TRADES: (FACT_TRADES, TRADE_BARS), KLINES: (CANDLES,), QUOTES: (SPREAD_PARTS, SPREAD_BARS)}
 _BARS_OF = {TRADES: TRADE_BARS, KLINES: CANDLES, QUOTES: SPREAD_BARS}
 
@@ -72,15 +65,23 @@ class MarketJob:
         spark = self.store.spark
         writers = {
             kind: fan_out(
-                screen(self.topics.subscribe(spark, kind), kind),
+                self.screened(self.topics.subscribe(spark, kind), kind),
                 self.steps(kind),
                 self.settings,
-                [self.store.table(spec) for spec in _TABLES_OF[kind]],
+                [self.store.table(spec) for spec in self.tables(kind)],
             )
             for kind in kinds
         }
         run_streams(spark, writers, self.settings)
 
+    def screened(self, messages: DataFrame, kind: str) -> DataFrame:
+        """The decoded messages, with a ``reason`` for the malformed ones."""
+        return screen(messages, kind)
+
+    def tables(self, kind: str) -> Sequence[TableSpec]:
+        """The tables that one stream writes."""
+        return _TABLES_OF[kind]
+
     def steps(self, kind: str) -> list[Step]:
         """What happens to each batch of one stream."""
         serve = {TRADES: self.serve_trades, KLINES: self.serve_candles, QUOTES: self.serve_quotes}[kind]
@@ -123,50 +124,3 @@ class MarketJob:
         others = parts.read_minutes(_touched_minutes(QUOTES, batch)).where(F.col("batch") != batch.name)
         means = mean_spreads(others.unionByName(share))
         write_concurrently(self.store.spark, [partial(parts.upsert, share), partial(bars.upsert, means)])
-
-
-@dataclass(frozen=True)
-class RecordedFeedJob(MarketJob):
-    """The streaming job for topics that were filled from a recorded feed, with frame numbers for offsets.
-
-    Nothing says that a recording's copies of a trade agree, even in their time. So the lowest offset counts,
-    and of a candle's copies the greatest. Each batch searches the whole lake for earlier copies of its trades,
-    which suits a replay in a few large batches, not a live feed.
-    """
-
-    def __post_init__(self) -> None:
-        if self.database:
-            raise ValueError("a replay can withdraw trades, which appends cannot; export the store afterwards")
-
-    def steps(self, kind: str) -> list[Step]:
-        """What happens to each batch of one stream; the lake is searched before it is written to."""
-        if kind != TRADES:
-            return super().steps(kind)
-        return [self.serve_trades, side_by_side(partial(self.write_lake, kind), partial(self.write_quarantine, kind))]
-
-    def serve_trades(self, batch: Batch) -> None:
-        """Upsert the first copy of each trade, withdraw its other copies, and rebuild the minutes of all of them."""
-        facts, bars = map(self.store.table, _TABLES_OF[TRADES])
-        same_trade = ["symbol", "trade_id"]
-        records = accepted(batch.rows)
-        earlier = self.lake.raw(TRADES).join(records, same_trade, "left_semi").select(*records.columns)
-
-        def typed(raw: DataFrame) -> DataFrame:
-            return typed_trades(raw).withColumn("event_time", floor_time("event_time", MILLISECOND))
-
-        copies, superseded = typed(records.union(earlier)), typed(earlier)
-        # Imported records have no offset and count as sent before all others.
-        sent_first = F.coalesce(F.bitwise_not("msg_offset"), F.lit(2**63 - 1))
-        fresh = latest_per_key(copies, same_trade, sent_first).select(*FACT_TRADES.columns)
-        whole_minutes = overlay(facts.read_minutes(minutes_of(copies)), fresh, same_trade)
-        write_concurrently(
-            self.store.spark,
-            [
-                partial(facts.upsert, fresh, replacing=superseded),
-                partial(bars.upsert, trade_bars(whole_minutes), replacing=minutes_of(superseded)),
-            ],
-        )
-
-    def serve_candles(self, batch: Batch) -> None:
-        """Upsert the closed one-minute candles; of several for one minute, the last recorded wins."""
-        self.store.table(CANDLES).upsert(closed_candles(accepted(batch.rows)), [F.col("msg_offset")])

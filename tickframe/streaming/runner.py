@@ -17,13 +17,15 @@ _POLL_SECONDS = 0.1
 class StreamSettings:
     """Where streams keep their checkpoints and how often they run.
 
-    With ``trigger=None`` they work off the input that is there and then stop. Their tables are compacted after
-    every ``compact_every`` batches, which keeps the number of files in check.
+    With ``trigger=None`` they work off the input that is there without a pause and then stop; ``until_idle`` stops
+    them too, but keeps the trigger. After every ``compact_every`` batches, the files that those added to the tables
+    are merged, which bounds what a batch has to open.
     """
 
     checkpoints: str
     trigger: str | None = "10 seconds"
     compact_every: int = 360
+    until_idle: bool = False
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ def fan_out(
                 step(Batch(rows_in_cache, f"{stream_id}-{batch_id}"))
         if (batch_id + 1) % settings.compact_every == 0:
             for table in tables:
-                table.compact_newest()
+                table.merge_recent(settings.compact_every)
 
     return rows.writeStream.foreachBatch(handle)
 
@@ -73,6 +75,9 @@ def run_streams(spark: SparkSession, writers: Mapping[str, DataStreamWriter], se
         try:
             for name, writer in writers.items():
                 started.append(writer.trigger(**trigger).start(checkpointLocation=f"{settings.checkpoints}/{name}"))
+            for query in started if settings.until_idle else ():
+                query.processAllAvailable()
+                query.stop()
             running = started
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]

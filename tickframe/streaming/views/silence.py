@@ -4,28 +4,33 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.times import DAY, SECOND, elapsed, floor_time, micros, micros_between, utc_day
+from tickframe.functions.times import DAY, EPOCH, MINUTE, SECOND, elapsed, floor_time, instant, micros, micros_between
 from tickframe.operators.cleaning import typed_trades
-from tickframe.operators.selection import Period
-from tickframe.operators.series import Series, greatest
+from tickframe.operators.dedup import overlay
 from tickframe.schemas import BAR_KEY, TRADES, TableSpec
-from tickframe.session import write_concurrently
+from tickframe.session import cached, write_concurrently
 from tickframe.streaming.runner import Batch
 from tickframe.streaming.views.base import BY_DATE, LiveView
 
+# Spells that belong to no single day are filed under this time, which is no midnight.
+_BETWEEN_DAYS = EPOCH + MINUTE
+
+_HEARTBEAT = {**BAR_KEY, "beat": "timestamp"}
+_DAY_SPAN = {**BAR_KEY, "first_beat": "timestamp", "last_beat": "timestamp"}
+
 
 @dataclass(frozen=True)
 class SilenceAlerts(LiveView):
     """An alert for each spell of more than ``longer_than`` in which a symbol had no trade.
 
-    The clock is the newest trade of any symbol. A spell that is still running has no ``silent_until``. It is
-    filed under the clock's ``time``, a finished one under its end; so a batch, however late, can change only the
-    running spells and those filed from its own earliest trade on.
+    The clock is the newest trade of any symbol, and a spell that is still running has no ``silent_until``.
 
-    The working tables hold the times at which each symbol was seen alive, and the last of them on every day.
+    Heartbeats, the times at which a symbol was seen alive, and the spells within a day are filed under the ``time``
+    of its midnight. A batch reads and changes those of the symbols and days it touches, however old they are. Spells
+    that cross midnight or are running follow from one row per symbol and day, with its first and last heartbeat.
     """
 
     longer_than: timedelta = 60 * SECOND
@@ -34,11 +39,12 @@ class SilenceAlerts(LiveView):
     table = TableSpec(
         "silence_alerts",
         {**BAR_KEY, "silent_from": "timestamp", "silent_until": "timestamp", "silent_seconds": "double"},
+        key=(*BAR_KEY, "silent_from"),
         partition_by=BY_DATE,
     )
     working_tables = (
-        TableSpec("silence_heartbeats", BAR_KEY, partition_by=BY_DATE),
-        TableSpec("silence_day_ends", {**BAR_KEY, "day": "date"}, ("symbol", "day"), None, BY_DATE, ranked=True),
+        TableSpec("silence_heartbeats", _HEARTBEAT, key=tuple(_HEARTBEAT), partition_by=BY_DATE),
+        TableSpec("silence_day_spans", _DAY_SPAN, time=None, partition_by=BY_DATE),
     )
 
     def records(self, messages: DataFrame, kind: str) -> DataFrame:
@@ -51,40 +57,41 @@ class SilenceAlerts(LiveView):
 
     def update(self, batch: Batch) -> None:
         """Record when the batch's symbols were alive, then raise, change or withdraw the alerts that this affects."""
-        self._record_heartbeats(batch.rows)
-        alerts, heartbeats, day_ends = map(self.store.table, (self.table, *self.working_tables))
-        changed = Period.since_micros(batch.rows.agg(F.min(F.unix_micros("event_time"))).first()[0])
-        days = changed.widened(DAY)
-
-        ends, earlier, time = day_ends.read(), ~days.covers("time"), F.unix_micros("time")
-        clock, earlier_clock = ends.agg(F.max(time), F.max(F.when(earlier, time))).first()
-        last_earlier = ends.where(earlier).groupBy("symbol").agg(F.max("time").alias("time"))
-        spells = self._spells(heartbeats.read(days).union(last_earlier), ends.select("symbol").distinct(), clock)
-
-        filed = alerts.read(days if earlier_clock is None else Period.since_micros(earlier_clock))
-        outdated = filed.where(changed.covers("time") | F.col("silent_until").isNull())
-        alerts.upsert(spells.where(changed.covers("time")), replacing=outdated)
-
-    def _record_heartbeats(self, trades: DataFrame) -> None:
-        heartbeats, day_ends = map(self.store.table, self.working_tables)
-        # No spell fits inside a bucket as long as the threshold, so only its first and last trade matter.
-        beats = (
-            trades.groupBy("symbol", floor_time("event_time", self.longer_than))
+        alerts, heartbeats, day_spans = map(self.store.table, (self.table, *self.working_tables))
+        fresh = self._heartbeats(batch.rows)
+        days = fresh.select(*BAR_KEY).distinct()
+        with cached(fresh.union(heartbeats.read_minutes(days)).distinct()) as (beats, _):
+            spans = beats.groupBy(*BAR_KEY).agg(F.min("beat").alias("first_beat"), F.max("beat").alias("last_beat"))
+            all_spans = overlay(day_spans.read(), spans, BAR_KEY)
+            clock = all_spans.agg(F.max(F.unix_micros("last_beat"))).first()[0]
+
+            next_beat = F.lead("beat").over(Window.partitionBy(*BAR_KEY).orderBy("beat"))
+            within = beats.withColumn("next_beat", next_beat).dropna(subset="next_beat")
+            next_day = F.lead("first_beat").over(Window.partitionBy("symbol").orderBy("first_beat"))
+            between = all_spans.select("symbol", instant(_BETWEEN_DAYS).alias("time"), "last_beat", next_day)
+            spells = self._long(within.union(between), F.timestamp_micros(F.lit(clock)))
+            filed = alerts.read_minutes(days.union(between.select(*BAR_KEY)))
+            writes = [
+                partial(heartbeats.upsert, fresh),
+                partial(day_spans.upsert, spans),
+                partial(alerts.upsert, spells.subtract(filed), replacing=filed.subtract(spells)),
+            ]
+            write_concurrently(self.store.spark, writes)
+
+    def _heartbeats(self, trades: DataFrame) -> DataFrame:
+        """No spell fits inside a bucket as long as the threshold, so only its first and last trade matter."""
+        midnight = floor_time("event_time", DAY).alias("time")
+        return (
+            trades.groupBy("symbol", midnight, floor_time("event_time", self.longer_than))
             .agg(F.array_distinct(F.array(F.min("event_time"), F.max("event_time"))).alias("ends"))
-            .select("symbol", F.explode("ends").alias("time"))
-            .withColumn("day", utc_day("time"))
+            .select(*BAR_KEY, F.explode("ends").alias("beat"))
         )
-        writes = [partial(heartbeats.upsert, beats), partial(day_ends.upsert, beats, [F.unix_micros("time")])]
-        write_concurrently(self.store.spark, writes)
 
-    def _spells(self, heartbeats: DataFrame, symbols: DataFrame, clock: int) -> DataFrame:
-        """The long gaps between a symbol's heartbeats, and between its last one and the clock."""
-        now = symbols.withColumns({"time": F.timestamp_micros(F.lit(clock)), "running": F.lit(True)})
-        moments = heartbeats.withColumn("running", F.lit(False)).unionByName(now)
+    def _long(self, gaps: DataFrame, clock: Column) -> DataFrame:
+        """The gaps that are spells; one without an end runs until the clock."""
+        end = F.coalesce("silent_until", clock)
         return (
-            Series(["symbol"], ["time", "running"], floor_time("time", DAY))
-            .before(moments, silent_from=greatest(F.col("time")))
-            .where(micros_between("silent_from", "time") > micros(self.longer_than))
-            .withColumn("silent_until", F.when(~F.col("running"), F.col("time")))
-            .withColumn("silent_seconds", elapsed("silent_from", "time"))
+            gaps.toDF(*BAR_KEY, "silent_from", "silent_until")
+            .where(micros_between("silent_from", end) > micros(self.longer_than))
+            .withColumn("silent_seconds", elapsed("silent_from", end))
         )
