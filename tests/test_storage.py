@@ -229,6 +229,12 @@ def test_a_flat_lake_may_name_candle_columns_as_messages_do(spark, tmp_path):
     assert_rows(FlatLake(spark, {KLINES: str(tmp_path / "klines")}).raw(KLINES), rows_of(candles))
 
 
+def test_a_folder_without_segments_is_refused_rather_than_read_as_empty(facts):
+    Path(facts.root.path, "date=2026-01-01", "symbol=AAA").mkdir(parents=True)
+    with pytest.raises(ValueError, match="layout"):
+        facts.read()
+
+
 def test_a_workspace_deletes_nothing_but_its_own(spark, tmp_path):
     workspace = Workspace(spark, parent=str(tmp_path))
     for foreign in (str(tmp_path), workspace.folder("../other"), f"{workspace.root.path}-other/x"):

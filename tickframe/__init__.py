@@ -14,7 +14,7 @@ from tickframe.streaming.ingest import run_ingestion
 from tickframe.streaming.market import MarketJob
 from tickframe.streaming.runner import StreamSettings
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "Archive",

@@ -84,6 +84,8 @@ class PartitionedFolder:
     def _sorted_out(self, day: str) -> tuple[list[Segment], set[Segment]]:
         """A day's current segments in order, and its replaced ones. An unfinished merge is neither."""
         names = (self.root / day).children()
+        if any(name.startswith(("symbol=", "batch=", "part-")) for name in names):
+            raise ValueError(f"{self.root.path} has the layout of version 0.1; load its rows into a new folder")
         found = sorted(Segment.named(day, name) for name in names if name.startswith("segment="))
         merges = [own for own in found if own.merged and (self.root / day / own.folder / _COMPLETE).exists()]
         replaced = {own for merge in merges for own in found if merge.replaces(own)}
