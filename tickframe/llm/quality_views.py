@@ -110,23 +110,36 @@ def matrix(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For the terms of each portion of texts, how many of the texts hold them, and how many toxic ones."""
+    """For the terms of each portion of texts: how many of the texts hold them, how many toxic ones, and their kinds.
+
+    A text's kind is one of 64 bits, chosen by its least word hash, so that near copies mostly have the same.
+    """
     for batch in batches:
         for own in portions(batch["text"], 4 * 2**20):
             words = Words(Texts(batch["text"][own]), NOT_ALPHANUMERIC)
-            terms, owners = np.concatenate(_terms(words, words.hashes())), np.tile(words.text_numbers(), 2)
+            hashes, is_toxic = words.hashes(), numbers(batch["toxic"][own])
+            least = np.full(len(is_toxic), np.iinfo(np.int64).max)
+            np.minimum.at(least, words.text_numbers(), hashes.view(np.int64))
+
+            terms, owners = np.concatenate(_terms(words, hashes)), np.tile(words.text_numbers(), 2)
             keys = mix(terms.view(np.uint64)) + owners.view(np.uint64)
             order = np.argsort(keys)
             once = order[changes(keys[order])]
             terms, term = np.unique(terms[once], return_inverse=True)
-            toxic = np.bincount(term, numbers(batch["toxic"][own])[owners[once]]).astype(np.int64)
-            yield pa.record_batch({"term": terms, "texts": np.bincount(term), "toxic": toxic})
+            toxic, kinds = np.bincount(term, is_toxic[owners[once]]).astype(np.int64), np.zeros(len(terms), np.int64)
+            np.bitwise_or.at(kinds, term, (is_toxic << least % 64)[owners[once]])
+            yield pa.record_batch({"term": terms, "texts": np.bincount(term), "toxic": toxic, "kinds": kinds})
 
 
 def learn_lexicon(examples: DataFrame, min_purity: float = 0.8, max_terms: int = 10_000) -> np.ndarray:
-    """The terms that mark ``examples`` (``text``, boolean ``toxic``) as toxic, the most frequent first."""
+    """The terms that mark ``examples`` (``text``, boolean ``toxic``) as toxic, the most frequent first.
+
+    A term must come from texts of many kinds, or every rare word of one much-copied toxic text would count.
+    """
     rows = examples.select(F.col("text").cast("string").cast("binary"), F.col("toxic").cast("long"))
-    counts = rows.mapInArrow(_term_counts, "term long, texts long, toxic long")
-    counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    marking = counts.where(F.col("toxic") >= min_purity * (F.col("texts") + 1))
+    counts = rows.mapInArrow(_term_counts, "term long, texts long, toxic long, kinds long").groupBy("term")
+    counts = counts.agg(F.sum("texts"), F.sum("toxic"), F.bit_count(F.bit_or("kinds")))
+    counts, toxic = counts.toDF("term", "texts", "toxic", "kinds"), F.col("toxic")
+    varied = 2 * F.col("kinds") > F.least(toxic, F.lit(32))
+    marking = counts.where((toxic >= min_purity * (F.col("texts") + 1)) & varied)
     return numbers(marking.orderBy(F.desc("toxic"), "term").limit(max_terms).toArrow()["term"])
