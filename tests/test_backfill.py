@@ -11,6 +11,7 @@ from tests.comparing import assert_rows, rows_of
 from tickframe.jobs.backfill import Backfill, DailyCatchUp
 from tickframe.jobs.maintenance import verify_store
 from tickframe.operators.selection import Period
+from tickframe.plans.backfill import repair_trade_bars
 from tickframe.schemas import FACT_TRADES, KINDS, SERVING_TABLES, SPREAD_BARS, TRADE_BARS, TRADES
 from tickframe.session import session_settings
 from tickframe.sources.archive import Archive
@@ -78,6 +79,13 @@ def test_a_repair_rebuilds_whole_minutes_and_leaves_other_partitions_alone(spark
     assert {tuple(name.split("/")[::2]) for name in changed} == {("date=2026-01-01", "symbol_key=AAA")}
 
 
+def test_a_repair_says_which_bars_it_rebuilt(spark, archive):
+    old = frame_of(spark, TRADE_BARS.columns, [("AAA", at(clock), 9, 9, 9, 9, 0) for clock in ("00:01", "00:02")])
+    bars = repair_trade_bars(old, archive.path, Period(at("00:01:30"), at("12:00:01", day=2)))
+    expected = [(at("00:01"), 2, True), (at("00:02"), 9, False), (at("12:00", day=2), 1, True)]
+    assert_rows(bars.select("time", "trade_count", "repaired"), expected)
+
+
 def test_catching_up_repeats_an_unfinished_day_and_no_finished_one(archive, store):
     def stop(_table: str) -> None:
         raise InterruptedError

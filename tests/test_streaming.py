@@ -10,7 +10,7 @@ from tests.building import at, candle, quote, trade, write_archive
 from tests.comparing import assert_rows, rows_of, run_sql
 from tickframe.functions.times import MINUTE
 from tickframe.jobs.backfill import Backfill
-from tickframe.jobs.maintenance import verify_store
+from tickframe.jobs.maintenance import expire_table, verify_store
 from tickframe.plans import common_sql
 from tickframe.plans.streams import stream_final_bars
 from tickframe.schemas import CANDLES, FACT_TRADES, KLINES, QUOTES, SERVING_TABLES, SPREAD_BARS, TRADE_BARS, TRADES
@@ -22,7 +22,7 @@ from tickframe.sources.tables import Store
 from tickframe.streaming.drill import RecoveryDrill
 from tickframe.streaming.final_bars import read_final_bars, run_final_bars
 from tickframe.streaming.market import MarketJob
-from tickframe.streaming.recorded import RecordedFeedJob
+from tickframe.streaming.recorded import TRADE_INDEX, RecordedFeedJob
 from tickframe.streaming.views import ImbalanceAlerts, LiveCandles, QuotedTrades, SilenceAlerts, TopOfBook
 
 
@@ -177,6 +177,7 @@ def test_a_recording_keeps_any_id_and_is_searched_only_near_the_new_ones(topics,
     job = RecordedFeedJob(topics, lake, store, once)
     topics.send(TRADES, trade(-5, at("00:00")), trade(10**18, at("00:00")), trade(1, at("00:00", day=2)))
     job.run([TRADES])
+    assert expire_table(store.table(TRADE_INDEX), now="2026-01-04") == []
     topics.send(TRADES, trade(1, at("00:00", day=3)), trade(2, at("00:00", day=3)))
     job.run([TRADES])
     assert opened_days == {"trade_index": {"1970-01-01"}, "fact_trades": {"2026-01-02"}}
@@ -276,3 +277,5 @@ def test_a_very_old_trade_reads_no_other_day_of_the_silences(topics, store, once
     assert not [day for days in opened_days.values() for day in days if day.startswith("2026")]
     starts = [long_ago, at("00:00"), at("01:00"), at("02:00", day=2)]
     assert_rows(view.read().select("silent_from"), [(start,) for start in starts])
+    expire_table(store.table(view.table), now="2026-01-04")
+    assert view.read().count() == len(starts)

@@ -71,7 +71,8 @@ class TableSpec:
     """A table that holds one row per key.
 
     ``time`` names the key column whose UTC date partitions the table, if there is one. In a ``ranked`` table
-    the writer says how rows of one key rank; in any other the last write wins.
+    the writer says how rows of one key rank; in any other the last write wins. Retention goes by ``time``,
+    unless that is no event time and ``expires`` is off.
     """
 
     name: str
@@ -80,6 +81,7 @@ class TableSpec:
     time: str | None = "time"
     partition_by: tuple[str, ...] = ("date", "symbol")
     ranked: bool = False
+    expires: bool = True
 
 
 FACT_TRADES = TableSpec(

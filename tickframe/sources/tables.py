@@ -26,6 +26,7 @@ from tickframe.sources.marks import RisingNumber, TimeMarks
 
 _MAX_TIME_RANGES = 24
 _DAYS_PER_REWRITE = 7
+_MAX_SEGMENTS = 48
 _WRITER = "w"
 
 # The stamp of a loaded log of inserts, the one kind of write in which keys repeat.
@@ -151,12 +152,16 @@ class KeyedTable:
         return [day[0].day for day in days]
 
     def merge_recent(self, writes: int) -> None:
-        """Merge up to so many of the writes since the last merge. Older files stay, so the cost does not grow."""
+        """Merge up to so many of the writes since the last merge. Older files stay, so the cost does not grow.
+
+        Only a partition that has been written to through dozens of such merges is compacted as a whole.
+        """
         days = self._segments_by_day()
         merged_through = max((own.last for own in chain(*days) if own.merged), default=_HISTORY)
         if recent := sorted({own.last for own in chain(*days) if own.last > merged_through})[-writes:]:
             tails = ([own for own in day if own.first >= recent[0]] for day in days)
             self._rewrite([tail for tail in tails if len(tail) > 1], since=recent[0])
+        self._rewrite([day for day in self._segments_by_day() if len(day) > _MAX_SEGMENTS])
 
     def expire(self, cutoff: datetime) -> list[str]:
         """End the life of all rows before ``cutoff`` and compact the others; return the folders that are obsolete.

@@ -21,9 +21,8 @@ from tickframe.streaming.runner import Batch
 _SAME_TRADE = ("symbol", "trade_id")
 
 # The copy of each trade that counts so far, filed by its id instead of its time.
-TRADE_INDEX = TableSpec(
-    "trade_index", {**FACT_TRADES.columns, "msg_offset": "bigint", "id_slot": "timestamp"}, _SAME_TRADE, "id_slot"
-)
+_INDEXED = {**FACT_TRADES.columns, "msg_offset": "bigint", "id_slot": "timestamp"}
+TRADE_INDEX = TableSpec("trade_index", _INDEXED, _SAME_TRADE, "id_slot", expires=False)
 _SLOT_BITS = 10
 _SLOTS = 1024 * (DAY // MINUTE)
 

@@ -1,13 +1,13 @@
 """Alerts on symbols that have stopped trading."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.times import DAY, EPOCH, MINUTE, SECOND, elapsed, floor_time, instant, micros, micros_between
+from tickframe.functions.times import DAY, SECOND, elapsed, floor_time, instant, micros, micros_between
 from tickframe.operators.cleaning import typed_trades
 from tickframe.operators.dedup import overlay
 from tickframe.schemas import BAR_KEY, TRADES, TableSpec
@@ -15,8 +15,8 @@ from tickframe.session import cached, write_concurrently
 from tickframe.streaming.runner import Batch
 from tickframe.streaming.views.base import BY_DATE, LiveView
 
-# Spells that belong to no single day are filed under this time, which is no midnight.
-_BETWEEN_DAYS = EPOCH + MINUTE
+# Spells that belong to no single day are filed under this time, which is no midnight and never expires.
+_BETWEEN_DAYS = datetime(9999, 12, 31, 0, 1)
 
 _HEARTBEAT = {**BAR_KEY, "beat": "timestamp"}
 _DAY_SPAN = {**BAR_KEY, "first_beat": "timestamp", "last_beat": "timestamp"}
