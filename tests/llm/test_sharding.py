@@ -65,7 +65,8 @@ def test_odd_rows_end_up_in_shards_of_nearly_equal_bytes(spark, rng, tmp_path):
 
 def test_only_affected_shards_are_rewritten(spark, tmp_path):
     rows = [(doc_id, "x" * 84, was) for doc_id, was in enumerate([0] * 10 + [1] * 16 + [2] * 9)]
-    result = reshard(spark.createDataFrame(rows, PLACED), F.col("was"), [1000] * 4, str(tmp_path / "new"))
+    docs = with_clashes(spark.createDataFrame(rows, PLACED), "shard")
+    result = reshard(docs, F.col("was"), [1000] * 4, str(tmp_path / "new"))
     assert shard_bytes(result.rows.collect()) == {0: 1000, 1: 1000, 2: 900, 3: 600}
     assert result.affected == {1, 3} and result.rows.where("shard != was").count() == 6
     assert sorted(folder.name for folder in (tmp_path / "new").glob("shard=*")) == ["shard=1", "shard=3"]

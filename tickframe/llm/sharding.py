@@ -158,4 +158,4 @@ def reshard(
     writer = changed.sortWithinPartitions("shard", "slot").write.options(**WITHOUT_CHECKSUM_FILES)
     writer.partitionBy("shard").parquet(path, compression="zstd")
     written = spark.read.schema(changed.schema).parquet(path)
-    return Resharding(written.union(placed(untouched)) if untouched else written, transfers, affected)
+    return Resharding(written.unionByName(placed(untouched)) if untouched else written, transfers, affected)
