@@ -127,13 +127,6 @@ class Aligner(NamedTuple):
                     del reached[diagonal]
         return result
 
-    def _extended(self, core: Passage, target: Sequence[int], source: Sequence[int]) -> Passage:
-        start, end, source_start, source_end, edits = core
-        left = self._extend(target[:start][::-1], source[:source_start][::-1])
-        right = self._extend(target[end:], source[source_end:])
-        edits += left[2] + right[2]
-        return Passage(start - left[0], end + right[0], source_start - left[1], source_end + right[1], edits)
-
     def align(self, chain: Sequence[Match], target: Sequence[int], source: Sequence[int]) -> list[Passage]:
         """The passages along a chain: its gaps bridged where the texts stay alike, and the loose ends extended."""
         cores: list[Passage] = []
@@ -145,4 +138,13 @@ class Aligner(NamedTuple):
                 if edits is not None:
                     core = cores.pop()._replace(end=core.end, source_end=core.source_end, edits=last.edits + edits)
             cores.append(core)
-        return [self._extended(core, target, source) for core in cores]
+
+        def extended(before: Passage, core: Passage, after: Passage) -> Passage:
+            start, end, source_start, source_end, edits = core
+            left = self._extend(target[before.end : start][::-1], source[before.source_end : source_start][::-1])
+            right = self._extend(target[end : after.start], source[source_end : after.source_start])
+            edits += left[2] + right[2]
+            return Passage(start - left[0], end + right[0], source_start - left[1], source_end + right[1], edits)
+
+        fenced = [Passage(0, 0, 0, 0, 0), *cores, Passage(len(target), len(target), len(source), len(source), 0)]
+        return list(map(extended, fenced, cores, fenced[2:]))
