@@ -30,20 +30,20 @@ def brute_force(rows, similarity):
     return sets, links, component
 
 
-@pytest.mark.parametrize("similarity", [Similarity(4, 85), Similarity(1, 60)])
-def test_links_and_components_equal_brute_force(spark, rng, similarity):
+@pytest.mark.parametrize(("similarity", "crowd"), [(Similarity(4, 85), 3), (Similarity(1, 60), 0)])
+def test_links_and_components_equal_brute_force(spark, rng, similarity, crowd):
     base, long, vocabulary = invented_words(rng, 120), invented_words(rng, 20_000), invented_words(rng, 14)
     drifting = [invented_words(rng, 150)]
     for _ in range(25):
         drifting.append(edited(rng, drifting[-1], rng.randint(1, 3)))
-    sequences = [*drifting, *(edited(rng, base, edits % 5) for edits in range(60)), long, edited(rng, long, 50)]
+    sequences = [*drifting, *(edited(rng, base, 1 + edits % 4) for edits in range(160)), long, edited(rng, long, 50)]
     sequences += [rng.sample(vocabulary, rng.randint(1, 12)) for _ in range(60)]
     # Seventeen of twenty shingles lie exactly on the threshold; sixteen lie below it.
     sequences += [long[:23], long[:20], long[100:123], long[100:119]]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *map(" ".join, sequences), "one two THREE"]
     rng.shuffle(texts)
     rows = [*enumerate(texts, -9), (-9, texts[0])]
-    join = JaccardJoin(documents(spark, rows, "size", "node", "group"), similarity, block_bytes=50_000, tile=8)
+    join = JaccardJoin(documents(spark, rows, "size", "node", "group"), similarity, 50_000, crowd, tile=8)
 
     sets, links, component = brute_force(rows, similarity)
     classes = {a: min(b for b in sets if b == a or sets[a] and sets[a] == sets[b]) for a in sets}

@@ -31,6 +31,11 @@ def document_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), or_empty("text"))
 
 
+def document_identity() -> dict[str, Column]:
+    """Columns that are never null and together identify a document, to join results back to their rows."""
+    return {"id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "key": document_key()}
+
+
 def stow(rows: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns, with all of the input's carried along under names that cannot clash with any."""
     carried = [f"{_STOWED}{index}" for index in range(len(rows.columns))]

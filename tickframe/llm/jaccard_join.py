@@ -8,19 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.blocks import BLOCK_BYTES
-from tickframe.llm.columns import document_key, stow, unstow
+from tickframe.llm.columns import document_identity, stow, unstow
+from tickframe.llm.prefix_index import PrefixIndex, sided
 from tickframe.llm.shingles import Similarity, shingle_sets
 from tickframe.operators.components import connected_components
 from tickframe.sources.workspace import Workspace
 
 
-def _sided(rows: DataFrame, side: str, *common: str) -> DataFrame:
-    return rows.toDF(*(name if name in common else f"{name}_{side}" for name in rows.columns))
-
-
-def _first_document() -> Column:
-    """The document that stands for a group: least id, null last, then least key."""
-    return F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+def _document() -> Column:
+    """A document as it sorts: by id, null last, then by key."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
 
 
 class JaccardJoin:
@@ -29,130 +26,88 @@ class JaccardJoin:
     Words are split at white space, with A-Z in lower case. A text with fewer words than a shingle is one shingle; a
     null or blank text is the empty set and links with nothing. Rows equal in id and text are one document, different
     texts under one id are separate ones, and a null id sorts last. Other columns are ignored, and no rows give no
-    rows. ``block_bytes`` and ``tile`` only size the tasks.
+    rows. ``block_bytes``, ``crowd`` and ``tile`` only shape the work, never the result.
     """
 
     def __init__(
-        self, docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES, tile: int = 1024
+        self,
+        docs: DataFrame,
+        similarity: Similarity = Similarity(),
+        block_bytes: int = BLOCK_BYTES,
+        crowd: int = 32,
+        tile: int = 1024,
     ):
-        self._docs, self._percent, self._tile = docs, similarity.percent, tile
-        self._pin = Workspace(docs.sparkSession).pin
-        self._sets = self._pin(shingle_sets(docs, similarity, block_bytes))
-        linkable = self._sets.where(F.col("digest").isNotNull())
-        firsts = linkable.groupBy("digest").agg(F.min("key").alias("key"))
-        classes = linkable.join(firsts, ["digest", "key"], "left_semi")
-        self._classes = self._pin(classes.select(F.col("digest").alias("node"), "size", "shared", "prefix", "matches"))
-
-    def _postings(self) -> DataFrame:
-        """A row per class and prefix shingle. ``reach`` is the largest set that it can match from there on."""
-        prefix = F.posexplode(F.slice("shared", 1, F.col("prefix"))).alias("position", "shingle")
-        rows = self._classes.select("node", "size", "matches", F.size("shared").alias("n_shared"), prefix)
-        overlap = F.col("n_shared") - F.greatest(F.col("position") - F.col("matches") + 1, F.lit(0))
-        reach = F.floor(overlap.cast("long") * (100 + self._percent) / self._percent) - F.col("size")
-        return rows.select("shingle", "node", "size", "matches", reach.alias("reach"))
-
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The pairs ``node_a``, ``node_b`` that are similar, with their ``jaccard`` index."""
-        sets = self._classes.select("node", "size", "shared")
-        pairs = candidates.join(_sided(sets, "a"), "node_a").join(_sided(sets, "b"), "node_b")
-        common = F.explode(F.array(F.size(F.array_intersect("shared_a", "shared_b")).cast("long"))).alias("common")
-        pairs = pairs.select("node_a", "node_b", (F.col("size_a") + F.col("size_b")).alias("sizes"), common)
-        union = F.col("sizes") - F.col("common")
-        similar = pairs.where(100 * F.col("common") >= self._percent * union)
-        return similar.select("node_a", "node_b", (F.col("common") / union).alias("jaccard"))
-
-    @staticmethod
-    def _centres(postings: DataFrame, field: str) -> DataFrame:
-        """Per shingle, ``field`` of the posting that is likeliest to resemble the others, and their extremes."""
-        centrality = F.struct(F.col("reach") / F.col("size"), "node", F.col(field).alias("centre"))
-        return postings.groupBy("shingle").agg(
-            F.max(centrality)["centre"].alias("centre"),
-            F.min("size").alias("least_size"),
-            F.max("reach").alias("most_reach"),
-        )
-
-    @classmethod
-    def _with_centre(cls, postings: DataFrame, field: str) -> DataFrame:
-        """The postings that are within reach of some other of their shingle, each with its shingle's ``centre``."""
-        rows = postings.join(cls._centres(postings, field), "shingle")
-        reachable = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
-        return rows.where(reachable).select(*postings.columns, "centre")
-
-    def _candidates(self, postings: DataFrame) -> DataFrame:
-        """The pairs from different ``group``s that have enough prefix shingles in common.
-
-        The central group of a shingle's list is never paired with itself, and long lists are cut into tiles.
-        """
-        rows = self._with_centre(postings, "group").withColumn("outside", F.col("group") != F.col("centre"))
-        rows = self._pin(rows.drop("centre"))
-        counts = {"tiles_a": F.count_if("outside"), "tiles_b": F.count("*")}
-        tiles = rows.groupBy("shingle").agg(*(F.ceil(count / self._tile).alias(name) for name, count in counts.items()))
-        rows = rows.join(tiles.where(F.col("tiles_a") > 0), "shingle")
-
-        def tiled(own: DataFrame, side: str, other: str) -> DataFrame:
-            own = own.withColumn(f"tile_{side}", F.pmod(F.xxhash64("node"), f"tiles_{side}"))
-            own = own.withColumn(f"tile_{other}", F.explode(F.sequence(F.lit(0), F.col(f"tiles_{other}") - 1)))
-            return _sided(own.drop("tiles_a", "tiles_b"), side, "shingle", "tile_a", "tile_b")
-
-        met = tiled(rows.where("outside"), "a", "b").join(tiled(rows, "b", "a"), ["shingle", "tile_a", "tile_b"])
-        once = ~F.col("outside_b") | (F.col("group_a") < F.col("group_b"))
-        met = met.where(once & (F.col("size_a") <= F.col("reach_b")) & (F.col("size_b") <= F.col("reach_a")))
-        ends = F.least("node_a", "node_b").alias("node_a"), F.greatest("node_a", "node_b").alias("node_b")
-        pairs = met.groupBy(*ends, F.least("matches_a", "matches_b").alias("demanded")).count()
-        return pairs.where(F.col("count") >= F.col("demanded")).select("node_a", "node_b")
+        self._docs, self._crowd, self._pin = docs, crowd, Workspace(docs.sparkSession).pin
+        self._sets = self._pin(shingle_sets(docs, similarity, block_bytes)).withColumnRenamed("digest", "node")
+        linkable = self._sets.dropna(subset="node")
+        classes = linkable.join(linkable.groupBy("node").agg(F.min("key").alias("key")), ["node", "key"], "left_semi")
+        self._index = PrefixIndex(self._pin(classes.drop("doc_id", "key")), similarity.percent, self._pin, tile)
+        self._alone = self._index.sets.select("node", F.col("node").alias("group"))
 
     def members(self) -> DataFrame:
         """Per document ``doc_id``, ``n_shingles`` and ``class_id``, the least id among the documents with its set."""
-        return self._labelled(F.col("digest")).select("doc_id", "n_shingles", F.col("first.doc_id").alias("class_id"))
+        return self._labelled(self._alone).select("doc_id", "n_shingles", F.col("first.doc_id").alias("class_id"))
 
     def links(self) -> DataFrame:
         """Every similar pair of classes once: ``class_a``, ``class_b`` and ``jaccard``. See ``members``."""
-        pairs = self._verified(self._candidates(self._postings().withColumn("group", F.col("node"))))
-        names = self._sets.groupBy(F.col("digest").alias("node")).agg(_first_document().alias("first"))
-        pairs = pairs.join(_sided(names, "a"), "node_a").join(_sided(names, "b"), "node_b")
+        postings = self._index.of_shingles().withColumn("group", F.col("node"))
+        pairs = self._verified(self._index.candidates(self._index.contested(postings)))
+        names = self._pin(self._sets.groupBy("node").agg(F.min(_document()).alias("first")))
+        pairs = pairs.join(sided(names, "a"), "node_a").join(sided(names, "b"), "node_b")
         ends = {"class_a": F.least("first_a", "first_b"), "class_b": F.greatest("first_a", "first_b")}
         return pairs.select(*(end["doc_id"].alias(name) for name, end in ends.items()), "jaccard")
 
-    def _groups(self) -> DataFrame:
-        """The connected ``group`` of each class, found without listing the links inside a group.
-
-        Each class is first verified against one central class of its prefix lists, which joins most of any large
-        group in linear work. The full join then only has to look between the groups found so far.
-        """
-
-        def merged(rows: DataFrame, links: DataFrame) -> DataFrame:
-            labels = connected_components(self._pin(links), self._pin).toDF("group", "merged")
-            rows = rows.join(labels, "group", "left")
-            return self._pin(rows.select("node", F.coalesce("merged", "group").alias("group")))
-
-        spokes = self._with_centre(self._postings(), "node").where(F.col("node") != F.col("centre"))
-        spokes = spokes.groupBy("node", "centre").count()
-        spokes = spokes.groupBy("node").agg(F.max(F.struct("count", "centre"))["centre"]).toDF("node_a", "node_b")
-        alone = self._classes.select("node", F.col("node").alias("group"))
-        groups = merged(alone, self._verified(spokes).drop("jaccard"))
-        bridges = self._verified(self._candidates(self._postings().join(groups, "node")))
-        bridges = bridges.join(_sided(groups, "a"), "node_a").join(_sided(groups, "b"), "node_b")
-        return merged(groups, bridges.select("group_a", "group_b").distinct())
-
-    def _labelled(self, group: Column, groups: DataFrame | None = None) -> DataFrame:
-        """Every document with the ``first`` of its ``group``; one whose group is null stands for itself."""
-        rows = self._sets.select("doc_id", "key", F.col("size").alias("n_shingles"), "digest")
-        alone = rows.where(F.col("digest").isNull()).groupBy("doc_id", "key", "n_shingles")
-        grouped = rows.where(F.col("digest").isNotNull())
-        grouped = grouped if groups is None else grouped.join(groups.toDF("digest", "group"), "digest")
-        grouped = grouped.withColumn("group", group)
-        grouped = grouped.join(grouped.groupBy("group").agg(_first_document().alias("first")), "group")
-        return alone.agg(_first_document().alias("first")).unionByName(grouped.drop("digest", "group"))
-
     def components(self) -> DataFrame:
         """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to."""
-        labelled = self._labelled(F.col("group"), self._groups())
+        labelled = self._labelled(self._groups())
         return labelled.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
     def one_per_component(self) -> DataFrame:
         """The input's rows and columns, less all but the first document of each component."""
-        labelled = self._labelled(F.col("group"), self._groups())
-        identity = {"id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "key": document_key()}
+        identity, labelled = document_identity(), self._labelled(self._groups())
         firsts = labelled.where(F.col("key") == F.col("first.key")).select(identity["id"].alias("id"), "key")
         rows = stow(self._docs, **identity).dropDuplicates(list(identity))
         return unstow(rows.join(firsts, list(identity), "left_semi"), self._docs)
+
+    def _verified(self, candidates: DataFrame) -> DataFrame:
+        """The pairs ``node_a``, ``node_b`` that are similar, with their ``jaccard`` index."""
+        sets = self._index.sets.select("node", "size", "shared")
+        pairs = candidates.join(sided(sets, "b"), "node_b").join(sided(sets, "a"), "node_a")
+        # A generator keeps Spark from computing the intersection once for each use.
+        common = F.explode(F.array(F.size(F.array_intersect("shared_a", "shared_b")).cast("long"))).alias("common")
+        pairs = pairs.select("node_a", "node_b", (F.col("size_a") + F.col("size_b")).alias("sizes"), common)
+        union = F.col("sizes") - F.col("common")
+        similar = pairs.where(100 * F.col("common") >= self._index.percent * union)
+        return similar.select("node_a", "node_b", (F.col("common") / union).alias("jaccard"))
+
+    def _merged(self, groups: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The ``group`` of each ``node`` once the similar ones among the candidates are joined."""
+        links = self._verified(candidates).join(sided(groups, "a"), "node_a").join(sided(groups, "b"), "node_b")
+        labels = connected_components(self._pin(links.select("group_a", "group_b")), self._pin)
+        relabelled = groups.join(self._pin(labels.toDF("group", "merged")), "group", "left")
+        return self._pin(relabelled.select("node", F.coalesce("merged", "group").alias("group")))
+
+    def _groups(self) -> DataFrame:
+        """The connected ``group`` of each class, found without listing the links inside a group.
+
+        Each class is first verified against the centres of its lists, which joins most of any large group in linear
+        work; the full join then only looks between groups. Lists that still hold a crowd of outsiders are not paired
+        up, but indexed once more by their differences.
+        """
+        index, crowded = self._index, F.col("outsiders") > self._crowd
+        postings = index.of_shingles()
+        groups = self._merged(self._alone, index.spokes(postings))
+        lists = index.contested(postings.join(groups, "node"))
+        candidates = index.candidates(lists.where(~crowded))
+        if not lists.where(crowded).isEmpty():
+            postings = index.of_differences(lists.where(crowded).selectExpr("centre AS family", "node").distinct())
+            groups = self._merged(groups, index.spokes(postings))
+            candidates = candidates.union(index.candidates(index.contested(postings.join(groups, "node")))).distinct()
+        return self._merged(groups, candidates)
+
+    def _labelled(self, groups: DataFrame) -> DataFrame:
+        """Every document with the ``first`` of its group; one that can resemble no other stands for itself."""
+        rows = self._sets.select("doc_id", "key", F.col("size").alias("n_shingles"), "node")
+        grouped = rows.join(groups, "node")
+        grouped = grouped.join(self._pin(grouped.groupBy("group").agg(F.min(_document()).alias("first"))), "group")
+        return rows.where(F.col("node").isNull()).withColumn("first", _document()).unionByName(grouped.drop("group"))

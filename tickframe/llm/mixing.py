@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.columns import WORD, document_key, or_empty, stow, unstow, with_sum_before
+from tickframe.llm.columns import WORD, document_identity, or_empty, stow, unstow, with_sum_before
 from tickframe.operators import Pin
 from tickframe.sources.workspace import Workspace
 
@@ -62,7 +62,7 @@ def mix_sources(
     and are drawn together; null ids are fine, and no rows give no rows.
     """
     pin = Workspace(docs.sparkSession).pin
-    identity = {"group": _group(), "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "key": document_key()}
+    identity = {"group": _group(), **document_identity()}
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")
     quality = F.lit(1.0) if quality is None else F.nanvl(quality.cast("double"), F.lit(0.0))
     sized = docs.select(*identity.values(), size, quality).toDF(*identity, "size", "quality")
