@@ -51,7 +51,7 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """Every similar pair of classes once: ``class_a``, ``class_b`` and ``jaccard``. See ``members``."""
         postings = self._index.of_shingles().withColumn("group", F.col("node"))
-        pairs = self._verified(self._index.candidates(self._index.contested(postings)))
+        pairs = self._index.verified(self._index.candidates(self._index.contested(postings)))
         names = self._pin(self._sets.groupBy("node").agg(F.min(_document()).alias("first")))
         pairs = pairs.join(sided(names, "a"), "node_a").join(sided(names, "b"), "node_b")
         ends = {"class_a": F.least("first_a", "first_b"), "class_b": F.greatest("first_a", "first_b")}
@@ -69,20 +69,9 @@ class JaccardJoin:
         rows = stow(self._docs, **identity).dropDuplicates(list(identity))
         return unstow(rows.join(firsts, list(identity), "left_semi"), self._docs)
 
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The pairs ``node_a``, ``node_b`` that are similar, with their ``jaccard`` index."""
-        sets = self._index.sets.select("node", "size", "shared")
-        pairs = candidates.join(sided(sets, "b"), "node_b").join(sided(sets, "a"), "node_a")
-        # A generator keeps Spark from computing the intersection once for each use.
-        common = F.explode(F.array(F.size(F.array_intersect("shared_a", "shared_b")).cast("long"))).alias("common")
-        pairs = pairs.select("node_a", "node_b", (F.col("size_a") + F.col("size_b")).alias("sizes"), common)
-        union = F.col("sizes") - F.col("common")
-        similar = pairs.where(100 * F.col("common") >= self._index.percent * union)
-        return similar.select("node_a", "node_b", (F.col("common") / union).alias("jaccard"))
-
-    def _merged(self, groups: DataFrame, candidates: DataFrame) -> DataFrame:
-        """The ``group`` of each ``node`` once the similar ones among the candidates are joined."""
-        links = self._verified(candidates).join(sided(groups, "a"), "node_a").join(sided(groups, "b"), "node_b")
+    def _merged(self, groups: DataFrame, links: DataFrame) -> DataFrame:
+        """The ``group`` of each ``node`` once the groups that the links connect are joined."""
+        links = links.join(sided(groups, "a"), "node_a").join(sided(groups, "b"), "node_b")
         labels = connected_components(self._pin(links.select("group_a", "group_b")), self._pin)
         relabelled = groups.join(self._pin(labels.toDF("group", "merged")), "group", "left")
         return self._pin(relabelled.select("node", F.coalesce("merged", "group").alias("group")))
@@ -90,20 +79,22 @@ class JaccardJoin:
     def _groups(self) -> DataFrame:
         """The connected ``group`` of each class, found without listing the links inside a group.
 
-        Each class is first verified against the centres of its lists, which joins most of any large group in linear
+        Each class is first verified against a centre of its lists, which joins most of any large group in linear
         work; the full join then only looks between groups. Lists that still hold a crowd of outsiders are not paired
         up, but indexed once more by their differences.
         """
         index, crowded = self._index, F.col("outsiders") > self._crowd
         postings = index.of_shingles()
-        groups = self._merged(self._alone, index.spokes(postings))
+        groups = self._merged(self._alone, index.verified(index.spokes(postings, per_node=1)))
         lists = index.contested(postings.join(groups, "node"))
-        candidates = index.candidates(lists.where(~crowded))
-        if not lists.where(crowded).isEmpty():
-            postings = index.of_differences(lists.where(crowded).selectExpr("centre AS family", "node").distinct())
-            groups = self._merged(groups, index.spokes(postings))
-            candidates = candidates.union(index.candidates(index.contested(postings.join(groups, "node")))).distinct()
-        return self._merged(groups, candidates)
+        links = index.verified(index.candidates(lists.where(~crowded)))
+        families = self._pin(lists.where(crowded).select(F.col("centre").alias("family"), "node").distinct())
+        if not families.isEmpty():
+            index = index.within(families)
+            postings = index.of_differences(families)
+            groups = self._merged(groups, index.verified(index.spokes(postings, per_node=2)))
+            links = links.union(index.verified(index.candidates(index.contested(postings.join(groups, "node")))))
+        return self._merged(groups, links)
 
     def _labelled(self, groups: DataFrame) -> DataFrame:
         """Every document with the ``first`` of its group; one that can resemble no other stands for itself."""

@@ -1,19 +1,17 @@
-"""Candidate pairs from inverted lists of prefixes.
+"""Candidate pairs from inverted lists of prefixes, and their verification.
 
 The lists serve any join in which two sets match if their overlap is at least the sum of their ``need``s. A posting
 says that ``node`` has ``token`` in its prefix and demands so many ``matches`` there; ``reach`` is the greatest need
 of a partner that the tokens from there on can still satisfy, and ``centrality`` how typical the node is.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators import Pin
 
-_SPOKES = 2
-
 
 def sided(rows: DataFrame, side: str, *common: str) -> DataFrame:
     """The rows as one side of a pair: all columns but the ``common`` ones get its suffix."""
@@ -43,6 +41,10 @@ class PrefixIndex:
         """Add figures of each key's rows. They are written out first, so that the join can split a frequent key."""
         return rows.join(self.pin(rows.groupBy(key).agg(*totals)), key)
 
+    def within(self, nodes: DataFrame) -> "PrefixIndex":
+        """The index of only these nodes' sets."""
+        return replace(self, sets=self.pin(self.sets.join(nodes, "node", "left_semi")))
+
     def of_shingles(self) -> DataFrame:
         """The postings of all sets' adaptive prefixes."""
         prefix = F.posexplode(F.slice("shared", 1, F.col("prefix"))).alias("position", "token")
@@ -90,13 +92,13 @@ class PrefixIndex:
         reachable = (F.col("reach") >= F.col("least_need")) & (F.col("need") <= F.col("most_reach"))
         return rows.where(reachable).select(*postings.columns, "centre")
 
-    def spokes(self, postings: DataFrame) -> DataFrame:
+    def spokes(self, postings: DataFrame, per_node: int) -> DataFrame:
         """A few likely pairs per node: with the centres of the most of its lists, or one that it is sure to match."""
         rows = self._with_centre(postings, F.struct("node", "need")).where(F.col("node") != F.col("centre.node"))
         sure = (F.col("need") + F.col("centre.need") <= 0).alias("sure")
         pairs = rows.groupBy(F.col("node").alias("node_a"), F.col("centre.node").alias("node_b"), sure).count()
         rank = F.row_number().over(Window.partitionBy("node_a").orderBy(F.desc("sure"), F.desc("count"), "node_b"))
-        return pairs.withColumn("rank", rank).where(F.col("rank") <= _SPOKES).select("node_a", "node_b")
+        return pairs.withColumn("rank", rank).where(F.col("rank") <= per_node).select("node_a", "node_b")
 
     def contested(self, postings: DataFrame) -> DataFrame:
         """The lists of more than one ``group``, with their ``entries`` and ``outsiders`` of the central group."""
@@ -120,3 +122,17 @@ class PrefixIndex:
         ends = F.least("node_a", "node_b").alias("node_a"), F.greatest("node_a", "node_b").alias("node_b")
         pairs = met.groupBy(*ends, F.least("matches_a", "matches_b").alias("demanded")).count()
         return pairs.where(F.col("count") >= F.col("demanded")).select("node_a", "node_b")
+
+    def verified(self, candidates: DataFrame) -> DataFrame:
+        """The pairs ``node_a``, ``node_b`` that are similar, with their ``jaccard`` index.
+
+        The candidates are written out first, so that Spark knows when they are few and the sets need not move.
+        """
+        sets = self.sets.select("node", "size", "shared")
+        pairs = self.pin(candidates).join(sided(sets, "b"), "node_b").join(sided(sets, "a"), "node_a")
+        # A generator keeps Spark from computing the intersection once for each use.
+        common = F.explode(F.array(F.size(F.array_intersect("shared_a", "shared_b")).cast("long"))).alias("common")
+        pairs = pairs.select("node_a", "node_b", (F.col("size_a") + F.col("size_b")).alias("sizes"), common)
+        union = F.col("sizes") - F.col("common")
+        similar = pairs.where(100 * F.col("common") >= self.percent * union)
+        return similar.select("node_a", "node_b", (F.col("common") / union).alias("jaccard"))
