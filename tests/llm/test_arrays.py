@@ -50,7 +50,7 @@ def test_a_census_counts_over_all_blocks_and_finds_first_occurrences(spark, rng)
         return Listing(words.hashes(), block.ranks[words.text_numbers()], np.arange(len(words.starts)))
 
     def report(block, mail):
-        tally = Tally("words", listing(block, None).keys, mail)
+        tally = Tally("words", listing(block, None), mail)
         words = Words(block.texts).spellings().cast(pa.string())
         return pa.table([words, tally.counts(), tally.firsts()[0]], list("wnf"))
 

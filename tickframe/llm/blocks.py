@@ -5,6 +5,7 @@ rows addressed to a block. A block's content and order depend on the data alone,
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.arrays import bounds_of, changes, dense_ranks, lists, numbers, ranges
+from tickframe.llm.arrays import changes, dense_ranks, numbers, ranges
 from tickframe.llm.columns import document_key, or_empty
 from tickframe.llm.texts import Texts
 
@@ -24,6 +25,16 @@ OFFSET_MASK = 2**OFFSET_BITS - 1
 _ROW_BYTES = 64
 _LAST = np.iinfo(np.int64).max
 
+# The records of a census, by whether it locates first occurrences.
+_QUESTION = {
+    False: np.dtype([("key", "<u4"), ("count", "<u4")]),
+    True: np.dtype([("key", "<u8"), ("count", "<u4"), ("rank", "<i8"), ("offset", "<u4")]),
+}
+_ANSWER = {
+    False: np.dtype([("slot", "<u4"), ("count", "<i8")]),
+    True: np.dtype([("slot", "<u4"), ("count", "<i8"), ("rank", "<i8"), ("address", "<i8")]),
+}
+
 
 def _in_corpus_order(rows: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
     """The distinct documents by id, then key; those without id come last."""
@@ -61,25 +72,37 @@ class Listing(NamedTuple):
     offsets: np.ndarray | None = None
 
 
+def _packed(records: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Runs of records as binary values, byte plane by byte plane, which the shuffle's compression shrinks well."""
+    planes, cuts = records.view(np.uint8).reshape(-1, records.itemsize).T, [*starts.tolist(), len(records)]
+    return pa.array([planes[:, start:end].tobytes() for start, end in pairwise(cuts)], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+    runs = [np.frombuffer(value, np.uint8).reshape(layout.itemsize, -1) for value in [b"", *column.to_pylist()]]
+    return np.frombuffer(np.hstack(runs).T.tobytes(), layout)
+
+
 class Tally:
-    """What the census called ``name`` answered for each of the ``keys`` that a block listed."""
+    """What the census called ``name`` answered for each occurrence in a block's ``listing``."""
 
-    def __init__(self, name: str, keys: np.ndarray, mail: pa.Table):
-        self._answers = mail.filter(pc.equal(mail["census"], name))
-        self._slots = dense_ranks(keys)[0]
+    def __init__(self, name: str, listing: Listing, mail: pa.Table):
+        layout = _ANSWER[listing.ranks is not None]
+        self._answers = _unpacked(mail["answers"].filter(pc.equal(mail["census"], name)), layout)
+        self._slots = dense_ranks(listing.keys)[0]
 
-    def _spread(self, column: str, if_unique: int) -> np.ndarray:
+    def _spread(self, field: str, if_unique: int) -> np.ndarray:
         by_slot = np.full(len(self._slots), if_unique)
-        by_slot[numbers(self._answers["slots"])] = numbers(self._answers[column])
+        by_slot[self._answers["slot"]] = self._answers[field]
         return by_slot[self._slots]
 
     def counts(self) -> np.ndarray:
         """How often each key occurs in the corpus."""
-        return self._spread("counts", 1)
+        return self._spread("count", 1)
 
     def firsts(self) -> tuple[np.ndarray, np.ndarray]:
         """The document rank and the address of each key's first occurrence; -1 for a key that has no other."""
-        return self._spread("ranks", -1), self._spread("addresses", -1)
+        return self._spread("rank", -1), self._spread("address", -1)
 
 
 def _questions(block: Block, listing: Listing, buckets: int) -> pa.Table:
@@ -87,38 +110,34 @@ def _questions(block: Block, listing: Listing, buckets: int) -> pa.Table:
     order = np.argsort(listing.keys)
     groups = np.flatnonzero(changes(listing.keys[order]))
     first = np.minimum.reduceat(order, groups)
-    keys = listing.keys[first]
-    packed = {"counts": np.diff(groups, append=len(order)).astype(np.int32)}
-    if listing.ranks is None:
-        packed["keys"] = keys.astype(np.int32)
-    else:
-        offsets = listing.offsets[first].astype(np.int32)
-        packed |= {"keys": keys.view(np.int64), "ranks": listing.ranks[first], "offsets": offsets}
+    keys, records = listing.keys[first], np.empty(len(first), _QUESTION[listing.ranks is not None])
+    records["key"], records["count"] = keys, np.diff(groups, append=len(order))
+    if listing.ranks is not None:
+        records["rank"], records["offset"] = listing.ranks[first], listing.offsets[first]
     bucket = ((keys >> np.uint64(32)).view(np.int64) * buckets) >> 32
     slots = np.flatnonzero(changes(bucket))
-    header = {"bucket": bucket[slots], "block": np.full(len(slots), block.number), "first_slot": slots}
-    return pa.table(header | {name: lists(values, np.append(slots, len(keys))) for name, values in packed.items()})
+    return pa.table({"bucket": bucket[slots], "first_slot": block.base + slots, "questions": _packed(records, slots)})
 
 
-def _answers(questions: pa.Table) -> pa.Table:
+def _answers(rows: pa.Table, located: bool) -> pa.Table:
     """Total a range of keys over all blocks, and answer each block about those of its keys that repeat."""
-    lengths = numbers(pc.list_value_length(questions["keys"]))
-    groups = dense_ranks(numbers(questions["keys"]))[0]
-    totals = np.bincount(groups, numbers(questions["counts"])).astype(np.int64)[groups]
+    questions = _unpacked(rows["questions"], _QUESTION[located])
+    groups = dense_ranks(np.ascontiguousarray(questions["key"]))[0]
+    totals = np.bincount(groups, questions["count"]).astype(np.int64)[groups]
     repeated = np.flatnonzero(totals > 1)
-    blocks = np.repeat(numbers(questions["block"]), lengths)[repeated]
-    slots = ranges(numbers(questions["first_slot"]), lengths)[repeated]
-    packed = {"slots": slots.astype(np.int32), "counts": totals[repeated]}
-    if "ranks" in questions.column_names:
-        groups, ranks = groups[repeated], numbers(questions["ranks"])[repeated]
-        addresses = (blocks << OFFSET_BITS) + numbers(questions["offsets"])[repeated]
+    lengths = numbers(pc.binary_length(rows["questions"])) // questions.itemsize
+    blocks, slots = np.divmod(ranges(numbers(rows["first_slot"]), lengths)[repeated], 2**OFFSET_BITS)
+    records = np.empty(len(repeated), _ANSWER[located])
+    records["slot"], records["count"] = slots, totals[repeated]
+    if located:
+        groups, ranks = groups[repeated], questions["rank"][repeated]
+        addresses = (blocks << OFFSET_BITS) + questions["offset"][repeated]
         order = np.lexsort((addresses, ranks, groups))
         leaders = order[changes(groups[order])]
         first = leaders[np.searchsorted(groups[leaders], groups)]
-        packed |= {"ranks": ranks[first], "addresses": addresses[first]}
-    rows = np.flatnonzero(changes(blocks))
-    bounds = bounds_of(np.diff(rows, append=len(blocks)))
-    return pa.table({"block": blocks[rows]} | {name: lists(values, bounds) for name, values in packed.items()})
+        records["rank"], records["address"] = ranks[first], addresses[first]
+    starts = np.flatnonzero(changes(blocks))
+    return pa.table({"block": blocks[starts], "answers": _packed(records, starts)})
 
 
 class Blocks:
@@ -158,10 +177,8 @@ class Blocks:
         first occurrences are found too. If not, keys travel at half their width, and about one in 10,000 is
         counted together with another: counts may then be too high, but are the same wherever a key occurs.
         """
-        asked = "bucket long, block long, first_slot long, counts array<int>, "
-        asked += "keys array<long>, ranks array<long>, offsets array<int>" if located else "keys array<int>"
-        answered = "block long, slots array<int>, counts array<long>"
-        answered += ", ranks array<long>, addresses array<long>" if located else ""
-        buckets = self.count
+        buckets, asked = self.count, "bucket long, first_slot long, questions binary"
         questions = self.apply(lambda block, own: _questions(block, listing(block, own), buckets), asked, mail)
-        return questions.groupBy("bucket").applyInArrow(_answers, answered).withColumn("census", F.lit(name))
+        answered = "block long, answers binary"
+        answers = questions.groupBy("bucket").applyInArrow(lambda rows: _answers(rows, located), answered)
+        return answers.withColumn("census", F.lit(name))

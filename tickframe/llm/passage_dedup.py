@@ -89,9 +89,9 @@ class _Seeds:
 
     def matches(self, mail: pa.Table) -> np.ndarray:
         """Rows of target, source address, length and source rank, less the short matches that long ones cover."""
-        of_short = Tally("short", self.short.keys, mail)
+        of_short = Tally("short", self.short, mail)
         seeds, length = self.long(of_short), self._search.min_words
-        long = _covering(self._matches(seeds, Tally("long", seeds.keys, mail), length), length)
+        long = _covering(self._matches(seeds, Tally("long", seeds, mail), length), length)
         short = self._matches(self.short, of_short, self._search.seed_words)
         starts, ends = union(long[:, 0], long[:, 0] + long[:, 2])
         covered_to = np.append(0, ends)[np.searchsorted(starts, short[:, 0], "right")]
@@ -228,7 +228,7 @@ def remove_repeated_passages(
 
     def long_seeds(block: Block, mail: pa.Table) -> Listing:
         seeds = _Seeds(block, search)
-        return seeds.long(Tally("short", seeds.short.keys, mail))
+        return seeds.long(Tally("short", seeds.short, mail))
 
     blocks = Blocks(docs, block_bytes)
     short = blocks.census("short", lambda block, _: _Seeds(block, search).short)

@@ -43,8 +43,8 @@ def choose_matches(others: np.ndarray, base: int, size: int) -> int:
     """How many prefix matches a set should demand, to make probing and verifying cheapest together.
 
     ``others`` counts, for its shared shingles in order, the other documents that hold each; the first ``base`` make
-    the shortest prefix. Probing costs the lengths of the prefix's lists. A candidate needs ``m`` entries in them, and
-    cannot take more than one from each list; verifying it costs the ``size`` of the set.
+    the shortest prefix. Probing costs the lengths of the prefix's lists. A candidate uses up ``m`` of their entries,
+    which bounds the number of candidates, and verifying one costs the ``size`` of the set.
     """
     entries = np.cumsum(others[: base + _MOST_MATCHES - 1])[base - 1 :]
     candidates = np.minimum.accumulate(entries / np.arange(1, len(entries) + 1))
@@ -53,7 +53,7 @@ def choose_matches(others: np.ndarray, base: int, size: int) -> int:
 
 def _sets(block: Block, mail: pa.Table, similarity: Similarity) -> pa.Table:
     hashes, bounds = similarity.shingles(block)
-    frequencies, sizes = Tally("shingles", hashes, mail).counts(), np.diff(bounds)
+    frequencies, sizes = Tally("shingles", Listing(hashes), mail).counts(), np.diff(bounds)
     overlaps = -(-sizes * similarity.percent // 100)
     # Shingles of one document alone come first in the order and match nothing; often they fill the whole prefix.
     bases = np.diff(bounds_of(frequencies > 1)[bounds]) - overlaps + 1

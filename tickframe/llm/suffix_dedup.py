@@ -74,7 +74,7 @@ class _Router(NamedTuple):
     def common_windows(self, block: Block, mail: pa.Table) -> Listing:
         """The windows whose anchor is too common to route by."""
         anchors = self.anchors(block)
-        return self._common(block, anchors, Tally("anchors", anchors.listing.keys, mail).counts()).listing
+        return self._common(block, anchors, Tally("anchors", anchors.listing, mail).counts()).listing
 
     def _routed(self, block: Block, mail: pa.Table) -> np.ndarray:
         """The starts, lengths and routes of the runs of windows that may repeat, in order."""
@@ -85,12 +85,12 @@ class _Router(NamedTuple):
             return np.stack([runs.starts, runs.lengths, routes])[:, chosen]
 
         anchors = self.anchors(block)
-        of_anchors = Tally("anchors", anchors.listing.keys, mail)
+        of_anchors = Tally("anchors", anchors.listing, mail)
         counts = of_anchors.counts()
         stretch = _LEAST_STRETCH << np.log2(np.maximum(self.common_count // counts, 1)).astype(np.int64)
         rare = by_first_place(anchors, of_anchors, (counts > 1) & (counts <= self.common_count), stretch)
         windows = self._common(block, anchors, counts)
-        of_windows = Tally("windows", windows.listing.keys, mail)
+        of_windows = Tally("windows", windows.listing, mail)
         routed = np.hstack([rare, by_first_place(windows, of_windows, of_windows.counts() > 1, _LEAST_STRETCH)])
         return routed[:, np.argsort(routed[0])]
 
