@@ -27,6 +27,7 @@ from tickframe.llm.texts import octets
 
 _ANCHOR_BYTES = 32
 _LEAST_STRETCH = 128
+_RUNS_PER_PIECE = 256
 _BUCKETS_PER_BLOCK = 4
 
 _PIECE = "route long, rank long, address long, windows long, piece binary"
@@ -98,6 +99,8 @@ class _Router(NamedTuple):
         """One row for each run of neighbouring windows with the same route, with the text under it."""
         starts, lengths, routes = self._routed(block, mail)
         heads = np.flatnonzero(changes(routes, starts - bounds_of(lengths)[:-1]))
+        # Periodic text has one route however long it is; cut into equal pieces, it collapses like any copies.
+        heads = np.flatnonzero(ranges(np.zeros_like(heads), np.diff(heads, append=len(starts))) % _RUNS_PER_PIECE == 0)
         starts, lengths = starts[heads], np.add.reduceat(lengths, heads)
         ends = starts + lengths + self.window - 1
         pieces = [block.texts.raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
