@@ -17,7 +17,6 @@ from tickframe.operators.cleaning import closed_candles, fact_rows, typed_trades
 from tickframe.operators.dedup import overlay
 from tickframe.operators.messages import accepted, arrival_order, malformed, screen
 from tickframe.schemas import (
-    BAR_KEY,
     CANDLES,
     FACT_TRADES,
     KINDS,
