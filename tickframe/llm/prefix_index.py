@@ -103,6 +103,8 @@ class PrefixIndex:
     def contested(self, postings: DataFrame) -> DataFrame:
         """The lists of more than one ``group``, with their ``entries`` and ``outsiders`` of the central group."""
         rows = self._with_centre(postings, F.col("group")).withColumn("outside", F.col("group") != F.col("centre"))
+        # Counting straight after the join would tie each list to one task.
+        rows = self.pin(rows)
         counts = F.count("*").alias("entries"), F.count_if("outside").alias("outsiders")
         return self.pin(rows.join(self.pin(rows.groupBy("token").agg(*counts).where("outsiders > 0")), "token"))
 
