@@ -167,5 +167,6 @@ def remove_repeated_bytes(
 
     block = F.shiftright("address", OFFSET_BITS).alias("block")
     routed = pieces.select(block, "address", "windows", F.lit(1).alias("sign"))
-    mail = routed.union(firsts.select(block, "address", "windows", F.lit(-1)))
+    # Sorting gets a stage of its own, instead of sharing one with the much lighter pass that lists the routed windows.
+    mail = routed.union(firsts.select(block, "address", "windows", F.lit(-1)).repartition("block"))
     return blocks.apply(partial(_cut, window=min_bytes), _RESULT, mail)
