@@ -39,7 +39,8 @@ def test_hostile_turns_survive_the_round_trip(spark, rng):
         return rng.choice(["user", "assistant", "assistant", "system", "tool", "", None, hostile()])
 
     rows = [(rng.choice([None, *range(20)]), rng.choice([None, *range(-3, 12)]), role(), hostile()) for _ in range(500)]
-    rows += [(50, turn, "assistant", text) for turn, text in enumerate([*ODD_TEXTS, prose(rng, 100_000)])] + rows[:20]
+    unusual = [*ODD_TEXTS, prose(rng, 100_000), "[x<" * 100_000]
+    rows += [(50, turn, "assistant", text) for turn, text in enumerate(unusual)] + rows[:20]
     segments = format_chats(with_clashes(spark.createDataFrame(rows, TURNS), "segment", "turns"), segment_turns=4)
     assert_rows(read_back_digests(segments).select(*DIGESTS), digests(rows))
 

@@ -74,7 +74,10 @@ class ChatTemplate:
         marker = "|".join(map(re.escape, self._markers()))
         opener = "|".join(re.escape(opener) for _, opener, _ in self.roles)
         before, between, _ = self.other_role
-        grammar = f"(?s)({opener}|{re.escape(before)}(?>.*?(?:{marker})))(.*?)(?:{marker})"
+        # Free text is skipped in runs, and tested for a marker only where one could start.
+        leads = re.escape("".join(sorted({own[0] for own in self._markers()})))
+        free = f"[^{leads}]*+(?:(?!{marker})[{leads}][^{leads}]*+)*+"
+        grammar = f"({opener}|{re.escape(before)}{free}(?:{marker}))({free})(?:{marker})"
 
         def turn(whole: Column, head: Column, body: Column) -> Column:
             named = F.substr(head, F.lit(len(before) + 1), F.length(head) - len(before) - len(between))
