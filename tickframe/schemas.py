@@ -83,6 +83,11 @@ class TableSpec:
     ranked: bool = False
     expires: bool = True
 
+    @property
+    def can_expire(self) -> bool:
+        """Whether the table has an event time for retention to go by."""
+        return self.time is not None and self.expires
+
 
 FACT_TRADES = TableSpec(
     "fact_trades",

@@ -88,9 +88,8 @@ def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
         rows.unpersist()
 
 
-def write_concurrently(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> None:
-    """Run independent writes side by side; wait for all of them and raise the first failure."""
+def write_concurrently(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> list:
+    """Run independent writes side by side; wait for all, then return their results or raise the first failure."""
     with session_settings(spark, WRITER_SETTINGS), ThreadPoolExecutor(len(writes)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]

@@ -2,7 +2,7 @@
 
 import re
 from datetime import date
-from itertools import groupby
+from itertools import chain, groupby
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,10 @@ from tickframe.sources.layout import UNDATED, PartitionedFolder
 
 QUARANTINED = {**ARRIVAL, "reason": "string", "msg_key": "binary", "msg_value": "binary"}
 IMPORT = "import"
+TARGET_FILE_BYTES = 128 * 2**20
 
+_DAYS_PER_MERGE = 7
+_SEALED = "_sealed"
 _STREAM_ID = re.compile("[0-9a-f-]{36}")
 
 
@@ -35,16 +38,17 @@ def record_time(kind: str) -> Column:
     return F.col("event_time") if kind == QUOTES else parse_event_time("event_time")
 
 
-def _merge_batches(folder: PartitionedFolder, time: Column, period: Period) -> list[str]:
-    """Merge each stream's batches day by day, but for its newest, which a restart may still write again."""
+def _merge_batches(folder: PartitionedFolder, time: Column, period: Period, file_bytes: int) -> list[str]:
+    """Merge each stream's batches, a few days at a time, but for its newest if a restart may still write that again."""
     streamed = [own for day in folder.days() for own in folder.segments(day) if _STREAM_ID.fullmatch(own.writer)]
-    newest = dict(sorted((own.writer, own.last) for own in streamed))
-    days = folder.days(period)
-    settled = (own for own in streamed if own.day in days and (own.merged or own.last < newest[own.writer]))
-    for (day, stream), group in groupby(settled, key=lambda own: (own.day, own.writer)):
-        if len(segments := list(group)) > 1:
-            numbers = range(segments[0].first, segments[-1].last + 1)
-            folder.write_merged(folder.read_segments(segments), time, [day], stream, numbers)
+    days, sealed = folder.days(period), (folder.root / _SEALED).children()
+    for stream, newest in dict(sorted((own.writer, own.last) for own in streamed)).items():
+        last = newest if f"{stream}-{newest}" in sealed else newest - 1
+        settled = (own for own in streamed if own.writer == stream and own.day in days and own.last <= last)
+        by_day = (list(group) for _, group in groupby(settled, key=lambda own: own.day))
+        scattered = [segments for segments in by_day if len(segments) > 1]
+        for start in range(0, len(scattered), _DAYS_PER_MERGE):
+            folder.pack([*chain(*scattered[start : start + _DAYS_PER_MERGE])], time, file_bytes)
     return folder.obsolete(days)
 
 
@@ -69,6 +73,15 @@ class Lake:
         rows = conform(records, columns).withColumn("batch", F.lit(batch))
         self._records(kind).write(rows, record_time(kind), batch, repeatable=True)
 
+    def seal(self, kind: str, batch: str) -> None:
+        """Declare that a stream's last batch is complete and will not be written again, so that it may be merged."""
+        (self._records(kind).root / _SEALED / batch).touch()
+
+    def with_files(self, kind: str) -> DataFrame:
+        """All raw records, each with the ``file`` that it is read from and its length, ``file_bytes``."""
+        records = self._records(kind)
+        return records.read_with_files([own for day in records.days() for own in records.segments(day)])
+
     def raw(self, kind: str, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
         """The raw records in the partitions of these symbols and days."""
         records = self._records(kind)
@@ -91,13 +104,13 @@ class Lake:
         folder = self._quarantine(kind)
         return folder.read(folder.days(period)).select(*QUARANTINED)
 
-    def compact(self, kind: str, period: Period = ALL_TIME) -> list[str]:
+    def compact(self, kind: str, period: Period = ALL_TIME, file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
         """Merge the streamed batches of the period's days in place; return the folders that are now obsolete.
 
-        Every row stays, with its ``batch``. Streams and readers may go on meanwhile.
+        Every row stays, with its ``batch``, in files of about ``file_bytes``. Streams and readers may go on meanwhile.
         """
-        of_records = _merge_batches(self._records(kind), record_time(kind), period)
-        return of_records + _merge_batches(self._quarantine(kind), F.col("msg_time"), period)
+        of_records = _merge_batches(self._records(kind), record_time(kind), period, file_bytes)
+        return of_records + _merge_batches(self._quarantine(kind), F.col("msg_time"), period, file_bytes)
 
     def partitions(self, kind: str) -> DataFrame:
         """The number of rows and their time span per ``day`` and symbol; an empty symbol is listed as null."""

@@ -12,13 +12,13 @@ from collections.abc import Iterable, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import utc_day
 from tickframe.operators.selection import ALL_TIME, Period, Symbols, for_symbols
 from tickframe.schemas import Columns, ddl, no_rows
-from tickframe.session import WRITER_SETTINGS, session_settings
+from tickframe.session import WRITER_SETTINGS, cached, session_settings
 from tickframe.sources.files import WITHOUT_CHECKSUM_FILES, Location, any_of
 
 # Spark's folder name for a null partition value.
@@ -40,10 +40,14 @@ def _symbol_folder(symbol: str) -> str:
 
 
 def _symbol_key() -> Column:
-    symbol = F.col("symbol")
+    symbol = F.coalesce("symbol", F.lit(""))
     return F.when(symbol.rlike(rf"\A{_PLAIN_SYMBOL}\z"), symbol).otherwise(F.concat(F.lit("~"), F.md5(symbol)))
 
 
+def _merged_name(writer: str, numbers: range) -> str:
+    return f"{writer}-{numbers[0]}to{numbers[-1]}"
+
+
 class Segment(NamedTuple):
     """The ``folder`` in a ``day`` with a ``writer``'s writes from ``first`` to ``last``; unnumbered ones have none."""
 
@@ -105,6 +109,16 @@ class PartitionedFolder:
 
     def read_segments(self, segments: Sequence[Segment], symbols: Symbols = None) -> DataFrame:
         """The rows of these symbols in these segments."""
+        return for_symbols(self._scan(segments, symbols).select(*self.columns), symbols)
+
+    def read_with_files(self, segments: Sequence[Segment]) -> DataFrame:
+        """The rows of these segments, each with the path of its ``file`` and that file's length, ``file_bytes``."""
+        if not segments:
+            return no_rows(self.root.spark, {**self.columns, "file": "string", "file_bytes": "bigint"})
+        file = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("file_bytes")
+        return self._scan(segments).select(*self.columns, *file)
+
+    def _scan(self, segments: Sequence[Segment], symbols: Symbols = None) -> DataFrame:
         spark, places = self.root.spark, [self.root / own.day / own.folder for own in segments]
         if self.by_symbol and isinstance(symbols, Sequence) and symbols:
             wanted = any_of(map(_symbol_folder, symbols))
@@ -115,17 +129,21 @@ class PartitionedFolder:
             return no_rows(spark, self.columns)
         reader = spark.read.schema(ddl(dict.fromkeys(self._levels, "string") | self.columns))
         with session_settings(spark, _LIST_DIRECTLY if self.root.is_on_disk() else {}):
-            rows = reader.option("basePath", self.root.path).parquet(*(place.path for place in places))
-        return for_symbols(rows.select(*self.columns), symbols)
+            return reader.option("basePath", self.root.path).parquet(*(place.path for place in places))
 
     def write(self, rows: DataFrame, time: Column, segment: str, repeatable: bool = False) -> None:
         """Add rows as a segment of the UTC date of ``time``; if ``repeatable``, they replace an earlier attempt's.
 
         Each partition gets few files, sorted by time, yet a busy symbol is split over many tasks.
         """
+        self._save(self._placed(rows, time, segment).hint("rebalance", *self._levels), repeatable)
+
+    def _placed(self, rows: DataFrame, time: Column, segment: str) -> DataFrame:
         folders = dict(zip(self._levels, (utc_day("_time"), F.lit(segment), _symbol_key())))
-        placed = rows.withColumn("_time", time).withColumns(folders)
-        ordered = placed.hint("rebalance", *self._levels).sortWithinPartitions(*self._levels, "_time")
+        return rows.withColumn("_time", time).withColumns(folders)
+
+    def _save(self, rows: DataFrame, repeatable: bool) -> None:
+        ordered = rows.sortWithinPartitions(*self._levels, "_time")
         writer = ordered.drop("_time").write.mode("append").options(**WITHOUT_CHECKSUM_FILES)
         if repeatable and self.root.exists():
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -134,7 +152,32 @@ class PartitionedFolder:
 
     def write_merged(self, rows: DataFrame, time: Column, days: Iterable[str], writer: str, numbers: range) -> None:
         """Let rows take the place of a writer's segments with these numbers on these days, which hold all the rows."""
-        name = f"{writer}-{numbers[0]}to{numbers[-1]}"
+        name = _merged_name(writer, numbers)
         self.write(rows, time, name, repeatable=True)
+        self._complete(days, name)
+
+    def pack(self, segments: Sequence[Segment], time: Column, file_bytes: int) -> None:
+        """Merge one writer's segments, all that it has up to some number on their days, without changing a row.
+
+        Each partition's files are put together, whole, into files of about ``file_bytes``. So their number never
+        rises, a partition that fits becomes one file, and a busy one is shared among as many tasks as it gets files.
+        """
+        spark, partition = self.root.spark, [level for level in self._levels if level != "segment"]
+        numbers = range(min(own.first for own in segments), max(own.last for own in segments) + 1)
+        name = _merged_name(segments[0].writer, numbers)
+        stored = self.read_with_files(segments)
+
+        folder = [F.regexp_extract("file", f".*/{level}=([^/]*)/", 1) for level in partition]
+        bytes_before = F.sum("file_bytes").over(Window.partitionBy(*folder).orderBy("file")) - F.col("file_bytes")
+        bins = stored.select("file", "file_bytes").distinct().withColumn("bin", F.floor(bytes_before / file_bytes))
+        with cached(bins) as (files, _):
+            total = files.agg(F.sum("file_bytes")).first()[0] or 0
+            tasks = max(spark.sparkContext.defaultParallelism, total // file_bytes + 1)
+            task = F.pmod(F.hash(*folder) + F.col("bin"), F.lit(tasks)).cast("int").alias("task")
+            rows = self._placed(stored, time, name).join(files.select("file", task), "file").drop("file", "file_bytes")
+            self._save(rows.repartitionById(tasks, F.col("task")).drop("task"), repeatable=True)
+        self._complete({own.day for own in segments}, name)
+
+    def _complete(self, days: Iterable[str], segment: str) -> None:
         for day in days:
-            (self.root / day / f"segment={name}" / _COMPLETE).touch()
+            (self.root / day / f"segment={segment}" / _COMPLETE).touch()

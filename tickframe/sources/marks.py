@@ -33,3 +33,20 @@ class RisingNumber:
         number = max(at_least, max(saved) + 1)
         self._files[saved.index(min(saved))].write_text(str(number))
         return number
+
+
+class SavedNumber:
+    """A setting whose every new value is saved as the name of an empty file, after a running number."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+
+    def get(self) -> int | None:
+        """The value saved last, if any."""
+        names = self._folder.children()
+        return int(names[-1].partition("-")[2]) if names else None
+
+    def set(self, value: int) -> None:
+        """Save a value in place of the earlier ones."""
+        if value != self.get():
+            (self._folder / f"{len(self._folder.children()):09}-{value}").touch()

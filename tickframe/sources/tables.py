@@ -10,19 +10,19 @@ Beside the table's own columns, the files hold ``_written``, the stamp of the wr
 
 import time as clock
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.functions.times import HOUR, MINUTE, floor_time, micros, utc_day
+from tickframe.functions.times import DAY, HOUR, MINUTE, floor_time, micros, utc, utc_day
 from tickframe.operators.dedup import latest_per_key
 from tickframe.operators.selection import ALL_TIME, Period, Symbols, listed_if_few
 from tickframe.schemas import TableSpec, conform, no_rows
 from tickframe.sources.files import Location
 from tickframe.sources.layout import PartitionedFolder, Segment
-from tickframe.sources.marks import RisingNumber, TimeMarks
+from tickframe.sources.marks import RisingNumber, SavedNumber, TimeMarks
 
 _MAX_TIME_RANGES = 24
 _DAYS_PER_REWRITE = 7
@@ -55,17 +55,19 @@ def _extent(minutes: DataFrame, time: str) -> tuple[set[str], str]:
 
 
 class KeyedTable:
-    """A table with one row per key of its ``spec``."""
+    """A table with one row per key of its ``spec``. Rows age by the clock, unless a fixed ``now`` is given."""
 
-    def __init__(self, root: Location, spec: TableSpec):
+    def __init__(self, root: Location, spec: TableSpec, now: datetime | None = None):
         self.root = root
         self.spec = spec
+        self._now = now
         self._columns = {**spec.columns, "_written": "bigint", "_deleted": "boolean"}
         if spec.ranked:
             self._columns["_rank"] = "array<bigint>"
         self._folder = PartitionedFolder(root, self._columns, "symbol" in spec.partition_by)
         self._stamps = RisingNumber(root / "_stamps")
         self._cutoffs = TimeMarks(root / "_expired_before")
+        self._retention_days = SavedNumber(root / "_retention_days")
 
     def read(self, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
         """The table's rows; only the partitions of that period and those symbols are opened, and no job is started."""
@@ -127,7 +129,11 @@ class KeyedTable:
         return stamp
 
     def load_history(self, rows: DataFrame, order: str) -> None:
-        """Fill a new table with a log of past inserts, of which a greater ``order`` was made later."""
+        """Fill a new table with a log of past inserts, of which a greater ``order`` was made later.
+
+        Every later write beats them all, however great their numbers are.
+        """
+        self._stamps.advance(at_least=rows.agg(F.max(order)).first()[0] or _HISTORY)
         stamped = rows.withColumns({"_written": F.col(order), "_deleted": F.lit(False)})
         self._folder.write(conform(stamped, self._columns), self._time(), f"{_WRITER}-{_HISTORY}")
 
@@ -175,6 +181,24 @@ class KeyedTable:
         self.compact()
         return self.obsolete()
 
+    def retain(self, days: int) -> None:
+        """Save the rule that no read returns a row more than ``days`` old, whenever that row was or will be written.
+
+        Nothing is rewritten: reads skip the expired days' folders, and ``obsolete`` names them.
+        """
+        if days < 1:
+            raise ValueError("retention must keep at least one day")
+        if not self.spec.can_expire:
+            raise ValueError(f"{self.spec.name} has no event time to expire by")
+        self._retention_days.set(days)
+
+    def lifetime(self) -> Period:
+        """The times that have not expired, by the saved cutoff and the saved rule."""
+        cutoffs = self._cutoffs.saved()
+        if days := self._retention_days.get():
+            cutoffs.append((self._now or datetime.now(UTC)) - days * DAY)
+        return Period(max(cutoffs, default=None))
+
     def obsolete(self) -> list[str]:
         """The folders that no new read opens: expired days and merged writes. Deleting them is left to the caller."""
         current = self._days()
@@ -184,11 +208,8 @@ class KeyedTable:
     def _next_stamp(self) -> int:
         return self._stamps.advance(at_least=clock.time_ns() // 1_000)
 
-    def _lifetime(self) -> Period:
-        return Period(max(self._cutoffs.saved(), default=None))
-
     def _days(self, period: Period = ALL_TIME) -> list[str]:
-        lifetime = self._lifetime()
+        lifetime = self.lifetime()
         return [day for day in self._folder.days(period) if lifetime.touches_day(day.removeprefix("date="))]
 
     def _segments_by_day(self, period: Period = ALL_TIME) -> list[list[Segment]]:
@@ -196,7 +217,7 @@ class KeyedTable:
 
     def _rows(self, segments: Sequence[Segment], period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
         rows = self._folder.read_segments(segments, symbols)
-        for bounds in {period, self._lifetime()} - {ALL_TIME}:
+        for bounds in {period, self.lifetime()} - {ALL_TIME}:
             rows = rows.where(bounds.covers(self.spec.time))
         return rows
 
@@ -223,15 +244,16 @@ class KeyedTable:
 
 
 class Store:
-    """A folder of keyed tables, each under its name."""
+    """A folder of keyed tables, each under its name. ``now`` takes the clock's place for their retention rules."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, now: str | datetime | None = None):
         self.spark = spark
         self.root = Location(spark, path)
+        self._now = None if now is None else utc(now)
 
     def table(self, spec: TableSpec) -> KeyedTable:
         """The table of this spec; it is empty until it is first written."""
-        return KeyedTable(self.root / spec.name, spec)
+        return KeyedTable(self.root / spec.name, spec, self._now)
 
     def read(self, spec: TableSpec, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
         """A table's rows of these symbols in this period."""
