@@ -150,13 +150,13 @@ def test_a_stream_compacts_its_tables(job, topics, store):
     assert rows_of(store.table(CANDLES).read_unmerged().select("close")) == [(2.0,)]
 
 
-def test_the_database_gets_whole_bars_never_fragments(spark, job, topics):
+def test_a_database_that_replaces_rows_itself_gets_whole_bars_never_fragments(spark, job, topics):
     with embedded_database(spark) as database:
         for number in (1, 2):
             topics.send(TRADES, trade(number, at("00:00")))
             topics.send(KLINES, candle(at("00:00"), number), arrival=at("00:09") - number * MINUTE)
             topics.send(QUOTES, quote(number, at("00:00"), 10, 10 + number))
-            replace(job, database=database).run()
+            replace(job, database=replace(database, replaces_rows=True)).run()
         assert_rows(database.read(spark, FACT_TRADES).select("trade_id"), [(1,), (2,)])
         assert_rows(database.read(spark, TRADE_BARS).select("trade_count"), [(1,), (2,)])
         assert_rows(database.read(spark, CANDLES).select("close"), [(1,), (1,)])

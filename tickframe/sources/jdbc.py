@@ -1,21 +1,43 @@
 """Serving tables in a relational or OLAP database, over JDBC."""
 
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.schemas import TableSpec, conform
+from tickframe.operators.selection import ALL_TIME, Period, Symbols, for_symbols
+from tickframe.schemas import SERVING_TABLES, TableSpec, conform, no_rows
 
 SETTINGS_PREFIX = "spark.tickframe.jdbc."
 
+_NUMBER_SETTINGS = ("batch_size", "stream_batch_size", "connections")
+_ROW_KEY, _ROW_KEY_TYPE = "row_key", "CHAR(80)"
+_STAGING_ATTEMPTS = 3
+
+
+def _keyed(spec: TableSpec) -> TableSpec:
+    return replace(spec, columns={**spec.columns, _ROW_KEY: "string"})
+
+
+def _staging(spec: TableSpec) -> TableSpec:
+    return replace(_keyed(spec), name=f"{spec.name}_staging")
+
+
+def _row_key(spec: TableSpec) -> Column:
+    """The key in hex digits, which no collation can confuse. The time leads, so new rows are neighbours in an index."""
+    others = F.to_json(F.struct(*(name for name in spec.key if name != spec.time)))
+    return F.concat(F.lpad(F.hex(F.unix_micros(spec.time)), 16, "0"), F.sha2(others, 256))
+
 
 @dataclass(frozen=True)
 class Database:
     """A database's address and credentials, and how hard it may be pressed.
 
-    ``table_options`` ends the statement that creates a missing table, with ``{key}`` for the table's key columns. It
-    is how a table comes to replace rows on their key, which a stream needs: it appends each new version of a bar.
+    ``table_options`` ends the statement that creates a missing table, with ``{key}`` for the table's key columns.
+    ``replaces_rows`` says that the tables replace rows on their key by themselves, so that an upsert need only append.
     """
 
     url: str
@@ -25,6 +47,8 @@ class Database:
     batch_size: int = 10_000
     connections: int = 2
     table_options: str = ""
+    replaces_rows: bool = False
+    stream_batch_size: int = 5_000
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
@@ -35,9 +59,14 @@ class Database:
 
         if not setting("url"):
             return None
-        numbers = {name: int(setting(name)) for name in ("batch_size", "connections") if setting(name)}
+        numbers = {name: int(setting(name)) for name in _NUMBER_SETTINGS if setting(name)}
         access = map(setting, ("url", "driver_class", "user", "password"))
-        return cls(*access, **numbers, table_options=setting("table_options") or "")
+        replaces_rows = (setting("replaces_rows") or "").lower() == "true"
+        return cls(*access, **numbers, table_options=setting("table_options") or "", replaces_rows=replaces_rows)
+
+    def for_stream(self) -> "Database":
+        """This database, written to in a stream's smaller inserts."""
+        return replace(self, batch_size=self.stream_batch_size)
 
     def _connection(self) -> dict[str, str]:
         given = {"url": self.url, "driver": self.driver_class, "user": self.user, "password": self.password}
@@ -46,17 +75,107 @@ class Database:
     def writer_options(self, spec: TableSpec) -> dict[str, object]:
         """The JDBC writer's options for one table."""
         creation = self.table_options.replace("{key}", ", ".join(f'"{name}"' for name in spec.key))
-        return {"dbtable": spec.name, "batchsize": self.batch_size, "createTableOptions": creation} | self._connection()
+        options = {"dbtable": spec.name, "batchsize": self.batch_size, "createTableOptions": creation}
+        if _ROW_KEY in spec.columns:
+            options["createTableColumnTypes"] = f"{_ROW_KEY} {_ROW_KEY_TYPE}"
+        return options | self._connection()
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert rows in the table's column order and types, creating the table if it is missing.
 
-        A task that is retried after its commit inserts its rows again, so the table should replace on its key.
+        A task that is retried after its commit inserts its rows again; ``upsert`` is safe against that.
         """
         # Spark would merely coalesce to the number of connections, and so run all the work before on as few tasks.
         shares = conform(rows, spec.columns).repartition(self.connections, *spec.key)
         shares.write.format("jdbc").options(**self.writer_options(spec)).mode("append").save()
 
+    def has_row_key(self, spark: SparkSession, spec: TableSpec) -> bool:
+        """Whether the table exists and was created for upserts."""
+        reader = spark.read.format("jdbc").options(dbtable=spec.name, **self._connection())
+        return self._exists(spark, spec) and _ROW_KEY in reader.load().columns
+
+    def prepare_upserts(self, spark: SparkSession) -> None:
+        """Create the missing serving tables with a unique ``row_key``, each beside a staging table.
+
+        An existing table without that key is refused, since its readers would count every version of a bar.
+        """
+        if self.replaces_rows:
+            return
+        for spec in SERVING_TABLES:
+            for table, index in ((_keyed(spec), "UNIQUE INDEX"), (_staging(spec), "INDEX")):
+                if not self._exists(spark, table):
+                    self.append(table, no_rows(spark, table.columns))
+                    key = self._quoted(spark, _ROW_KEY)
+                    self._execute(spark, table, f"CREATE {index} {table.name}_key ON {table.name} ({key})")
+                elif not self.has_row_key(spark, table):
+                    raise ValueError(f"{table.name} has no {_ROW_KEY}, and {SETTINGS_PREFIX}replaces_rows is not set")
+
+    def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Let rows with distinct keys replace those of their keys in a prepared table; repeating this changes nothing.
+
+        The executors fill the staging table, and one transaction of plain SQL swaps its rows in, so readers never
+        see half a write. A table has one writer at a time.
+        """
+        if self.replaces_rows:
+            self.append(spec, rows)
+            return
+        spark, staging = rows.sparkSession, _staging(spec)
+        self._stage(staging, conform(rows, spec.columns).withColumn(_ROW_KEY, _row_key(spec)))
+        key, columns = self._quoted(spark, _ROW_KEY), self._quoted(spark, *staging.columns)
+        self._execute(
+            spark,
+            spec,
+            f"DELETE FROM {spec.name} WHERE {key} IN (SELECT {key} FROM {staging.name})",
+            f"INSERT INTO {spec.name} ({columns}) SELECT {columns} FROM {staging.name}",
+        )
+
+    def _stage(self, staging: TableSpec, rows: DataFrame) -> None:
+        """Make the staging table hold exactly these rows; start over if a retried task has inserted its share twice."""
+        spark = rows.sparkSession
+        surplus = f"SELECT count(*) - count(DISTINCT {self._quoted(spark, _ROW_KEY)}) FROM {staging.name}"
+        for _ in range(_STAGING_ATTEMPTS):
+            self._execute(spark, staging, f"DELETE FROM {staging.name}")
+            self.append(staging, rows)
+            with self._connected(spark, staging) as connection, closing(connection.createStatement()) as statement:
+                result = statement.executeQuery(surplus)
+                if result.next() and result.getLong(1) == 0:
+                    return
+        raise ValueError(f"keys repeat among the rows for {staging.name}")
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _quoted(self, spark: SparkSession, *names: str) -> str:
+        return ", ".join(map(self._dialect(spark).quoteIdentifier, names))
+
+    def _java_options(self, spark: SparkSession, spec: TableSpec) -> JavaObject:
+        given = spark._jvm.PythonUtils.toScalaMap({"dbtable": spec.name, **self._connection()})
+        return getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JdbcOptionsInWrite")(given)
+
+    @contextmanager
+    def _connected(self, spark: SparkSession, spec: TableSpec) -> Iterator[JavaObject]:
+        """A connection made the way Spark makes its own, so that it finds the same JDBC classes."""
+        connect = self._dialect(spark).createConnectionFactory(self._java_options(spark, spec))
+        with closing(connect.apply(-1)) as connection:
+            yield connection
+
+    def _exists(self, spark: SparkSession, spec: TableSpec) -> bool:
+        utilities = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils")
+        with self._connected(spark, spec) as connection:
+            return utilities.tableExists(connection, self._java_options(spark, spec))
+
+    def _execute(self, spark: SparkSession, spec: TableSpec, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._connected(spark, spec) as connection, closing(connection.createStatement()) as runner:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    runner.executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """A whole table, fetched in one time range per connection; the database itself finds the bounds."""
 
@@ -65,8 +184,22 @@ class Database:
 
         if self.connections == 1:
             return conform(load(dbtable=spec.name), spec.columns)
-        time = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(spec.time)
+        time = self._quoted(spark, spec.time)
         span = load(query=f"SELECT min({time}) AS earliest, max({time}) AS latest FROM {spec.name}")
         first, last = span.select(*(F.col(name).cast("string") for name in span.columns)).first()
         split = {"partitionColumn": spec.time, "lowerBound": first, "upperBound": last} if first != last else {}
         return conform(load(dbtable=spec.name, numPartitions=self.connections, **split), spec.columns)
+
+
+@dataclass(frozen=True)
+class DatabaseTables:
+    """A database's serving tables, for a dashboard to read."""
+
+    spark: SparkSession
+    database: Database
+
+    def read(self, spec: TableSpec, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
+        """A table's rows of these symbols in this period."""
+        rows = self.database.read(self.spark, spec).where(period.covers(spec.time))
+        # The casts keep the comparison in Spark; a database may ignore case and trailing spaces.
+        return for_symbols(rows.withColumn("symbol", F.col("symbol").cast("binary").cast("string")), symbols)

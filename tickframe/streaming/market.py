@@ -48,7 +48,7 @@ def _touched_minutes(kind: str, batch: Batch) -> DataFrame:
 
 @dataclass(frozen=True)
 class MarketJob:
-    """Keeps a lake and a store current, and with them a ``database`` whose tables replace rows on their keys.
+    """Keeps a lake and a store current, and with them the keyed tables of a ``database``, if there is one.
 
     An exchange never changes a trade, so resends are looked for only in the trade's own minute.
     """
@@ -62,6 +62,8 @@ class MarketJob:
     def run(self, kinds: Sequence[str] = KINDS) -> None:
         """Run one stream per kind of message until they end or one of them fails."""
         spark = self.store.spark
+        if self.database:
+            self.database.prepare_upserts(spark)
         writers = {
             kind: fan_out(
                 self.screened(self.topics.subscribe(spark, kind), kind),
@@ -97,20 +99,20 @@ class MarketJob:
         self.lake.quarantine(kind, malformed(batch.rows), batch.name)
 
     def write_database(self, kind: str, batch: Batch) -> None:
-        """Append the batch's trades, and the whole bars of the minutes it touched, to the database."""
+        """Upsert the batch's trades, and the whole bars of the minutes it touched, into the database."""
+        database = self.database.for_stream()
         if kind == TRADES:
-            self.database.append(FACT_TRADES, fact_rows(accepted(batch.rows)))
+            database.upsert(FACT_TRADES, fact_rows(accepted(batch.rows)))
         bars = self.store.table(_BARS_OF[kind])
-        self.database.append(bars.spec, bars.read_minutes(_touched_minutes(kind, batch)))
+        database.upsert(bars.spec, bars.read_minutes(_touched_minutes(kind, batch)))
 
     def serve_trades(self, batch: Batch) -> None:
-        """Upsert the trades and the bars of their minutes."""
+        """Upsert the trades and the bars of their minutes. A minute whose trades have begun to expire keeps its bar."""
         facts, bars = map(self.store.table, _TABLES_OF[TRADES])
         fresh = fact_rows(accepted(batch.rows))
         whole_minutes = overlay(facts.read_minutes(_touched_minutes(TRADES, batch)), fresh, FACT_TRADES.key)
-        write_concurrently(
-            self.store.spark, [partial(facts.upsert, fresh), partial(bars.upsert, trade_bars(whole_minutes))]
-        )
+        whole_bars = trade_bars(whole_minutes).where(facts.lifetime().covers("time"))
+        write_concurrently(self.store.spark, [partial(facts.upsert, fresh), partial(bars.upsert, whole_bars)])
 
     def serve_candles(self, batch: Batch) -> None:
         """Upsert the closed one-minute candles; of several for one minute, the last to reach the broker wins."""
