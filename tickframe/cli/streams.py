@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 
 from tickframe.cli import options
 from tickframe.cli.options import Command, option, positive, stream_settings_of, subscription_of
-from tickframe.functions.times import SECOND
+from tickframe.functions.times import SECOND, utc
+from tickframe.jobs.recovery import recover
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Store
 from tickframe.sources.topics import FolderTopics
@@ -31,10 +32,14 @@ def ingest(spark: SparkSession, given: Namespace) -> None:
 
 def stream(spark: SparkSession, given: Namespace) -> None:
     """Stream the three topics into the raw lake and the four serving tables."""
-    job = RecordedFeedJob if given.recorded_feed else MarketJob
+    job_type = RecordedFeedJob if given.recorded_feed else MarketJob
     database = options.database_of(spark) if given.database else None
     lake, store = Lake(spark, given.lake), Store(spark, given.store)
-    job(subscription_of(spark, given), lake, store, stream_settings_of(given), database).run()
+    job = job_type(subscription_of(spark, given), lake, store, stream_settings_of(given), database)
+    if given.backfill_since:
+        recover(job, given.backfill_since)
+    else:
+        job.run()
 
 
 def follow(spark: SparkSession, given: Namespace) -> None:
@@ -73,6 +78,7 @@ COMMANDS = (
             options.LAKE,
             options.STORE,
             options.TO_DATABASE,
+            option("--backfill-since", "after an outage: first rebuild the tables, trades from then on", type=utc),
             option("--recorded-feed", "let frame numbers decide between copies that differ", action="store_true"),
             *options.STREAMING,
         ],

@@ -1,12 +1,14 @@
 """Playing an archive's frames or topics back in order of arrival, to rehearse a streaming job without a broker."""
 
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.functions.times import instant, utc
 from tickframe.schemas import MESSAGE
 from tickframe.session import write_concurrently
 from tickframe.sources.archive import FEED, TOPIC_OF, Archive
@@ -39,18 +41,30 @@ def replay(archive: Archive, tables: Sequence[str], min_parts: int = 1) -> Itera
         yield archive
         return
 
-    recordings = {name: archive.table(name) for name in tables}
-    arrival = F.col("received_at" if FEED in tables else "msg_time")
-    arrivals = reduce(DataFrame.union, (rows.select(arrival) for rows in recordings.values()))
+    arrival = _arrival(tables)
+    arrivals = reduce(DataFrame.union, (archive.table(name).select(arrival) for name in tables))
     shares = [part / parts for part in range(1, parts)]
     ends = arrivals.agg(F.percentile_approx(F.unix_micros(arrival), shares, 100 * parts)).first()[0] or []
+    yield from _deliveries(archive, tables, [arrival <= F.timestamp_micros(F.lit(end)) for end in sorted(set(ends))])
 
+
+def replay_with_stop(archive: Archive, tables: Sequence[str], stop: str | datetime) -> Iterator[Archive]:
+    """Yield the feed, or some topics, with all that arrived before ``stop``, and then with the rest added."""
+    return _deliveries(archive, tables, [_arrival(tables) < instant(utc(stop))])
+
+
+def _arrival(tables: Sequence[str]) -> Column:
+    return F.col("received_at" if FEED in tables else "msg_time")
+
+
+def _deliveries(archive: Archive, tables: Sequence[str], arrived: Sequence[Column]) -> Iterator[Archive]:
+    """Copy the tables part by part; each of ``arrived`` holds for the rows of one more part than the one before."""
+    spark = archive.spark
     delivered = _Delivered(spark, Workspace(spark).folder("replay"))
 
     def deliver(name: str, part: Column) -> None:
-        recordings[name].where(part).write.mode("append").options(**_PART_FILES).parquet(delivered.path_of(name))
+        archive.table(name).where(part).write.mode("append").options(**_PART_FILES).parquet(delivered.path_of(name))
 
-    arrived = [arrival <= F.timestamp_micros(F.lit(end)) for end in sorted(set(ends))]
     for before, after in pairwise([F.lit(False), *arrived, F.lit(True)]):
         write_concurrently(spark, [partial(deliver, name, after & ~before) for name in tables])
         yield delivered

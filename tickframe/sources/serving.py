@@ -5,8 +5,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.functions.times import MILLISECOND, floor_time
 from tickframe.operators.bars import spread_bars, trade_bars
-from tickframe.operators.cleaning import closed_candles, distinct_trades, fact_rows
+from tickframe.operators.cleaning import closed_candles, fact_rows, typed_trades
 from tickframe.operators.dedup import current_facts, latest_per_key
 from tickframe.operators.messages import arrival_order
 from tickframe.operators.selection import ALL_TIME, Period, Symbols
@@ -33,9 +34,19 @@ def _candle_rows(raw: DataFrame) -> DataFrame:
     return latest_per_key(candles, CANDLES.key, F.struct(*rank)) if rank else candles.dropDuplicates(list(CANDLES.key))
 
 
+def _trade_rows(raw: DataFrame) -> DataFrame:
+    """One row per trade. Where the lake knows offsets, a trade's first message wins whole, also over imported rows."""
+    if "msg_offset" not in raw.columns:
+        return fact_rows(raw)
+    trades = typed_trades(raw).withColumn("event_time", floor_time("event_time", MILLISECOND))
+    # Inside a struct, the null offset of an imported row ranks lowest instead of being skipped.
+    earliest_message = F.struct(F.bitwise_not("msg_offset"))
+    return latest_per_key(trades, FACT_TRADES.key, earliest_message).select(*FACT_TRADES.columns)
+
+
 _DERIVATIONS = {
-    FACT_TRADES.name: (TRADES, fact_rows),
-    TRADE_BARS.name: (TRADES, lambda raw: trade_bars(distinct_trades(raw))),
+    FACT_TRADES.name: (TRADES, _trade_rows),
+    TRADE_BARS.name: (TRADES, lambda raw: trade_bars(_trade_rows(raw))),
     CANDLES.name: (KLINES, _candle_rows),
     SPREAD_BARS.name: (QUOTES, spread_bars),
 }
