@@ -1,11 +1,17 @@
-"""Ad-hoc SQL over the serving tables."""
+"""Ad-hoc SQL over the serving tables, as it is written for an OLAP database or a dashboard.
+
+Spark parses and plans every statement. Only the few spellings that it lacks are replaced beforehand.
+"""
 
 import re
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickframe.functions.times import EPOCH, micros, utc
 from tickframe.operators.selection import ALL_TIME, Period, Symbols
-from tickframe.schemas import SERVING_TABLES
+from tickframe.schemas import SERVING_TABLES, TableSpec
 from tickframe.session import session_settings
 from tickframe.sources.serving import ServingTables
 
@@ -16,28 +22,86 @@ _FUNCTIONS = (
     "today() RETURNS DATE RETURN toDate(now())",
 )
 
-# An aggregate cannot be declared in SQL, so this one is renamed wherever it stands outside quotes.
-_ANY_LAST = re.compile(r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`)|\banyLast(?=\s*\()""")
+_VERBATIM = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
+_KEY_OF = {spec.name: ", ".join(spec.key) for spec in SERVING_TABLES}
+_TABLE = rf"(?:{'|'.join(_KEY_OF)})\b"
+
+
+def _replaced(statement: str, pattern: str, template: str) -> str:
+    """The statement with a pattern replaced wherever it stands outside quotes and comments."""
+
+    def replacement(found: re.Match) -> str:
+        return found["verbatim"] or found.expand(template)
+
+    return re.sub(rf"(?is)(?P<verbatim>{_VERBATIM})|{pattern}", replacement, statement)
+
+
+def _literal(moment: str | datetime) -> str:
+    return f"timestamp_micros({micros(utc(moment) - EPOCH)})"
+
+
+def _in_key_order(statement: str) -> str:
+    """Let ``anyLast`` of a column follow the table's key, if the statement is one plain SELECT from one table."""
+    code = re.sub(rf"(?s){_VERBATIM}", " ", statement).lower()
+    tables = re.findall(rf"\b{_TABLE}", code)
+    if len(tables) != 1 or len(re.findall(r"\b(?:select|join)\b", code)) != 1:
+        return statement
+    last_known = rf"max_by(\g<column>, CASE WHEN \g<column> IS NOT NULL THEN struct({_KEY_OF[tables[0]]}) END)"
+    return _replaced(statement, r"\banyLast\s*\(\s*(?P<column>[\w.]+)\s*\)", last_known)
+
+
+def to_spark_sql(statement: str, period: Period = ALL_TIME, now: str | datetime | None = None) -> str:
+    """A statement in Spark's spelling, for views that hold only the selected symbols.
+
+    It may put any database name before a serving table, and use ``count()``, ``anyLast`` and a dashboard's
+    placeholders: ``$__fromTime``, ``$__toTime`` and ``$__timeFilter(column)`` for the period, and
+    ``symbol IN (${symbol:sqlstring})`` for the selection. ``now()`` and ``today()`` go by ``now``, if it is given.
+    """
+    start, end = _literal(period.start or datetime.min), _literal(period.end or datetime.max)
+    present = _literal(now or datetime.now(UTC))
+    spellings = {
+        rf"\b\w+\.(?={_TABLE})": "",
+        r"\bcount\s*\(\s*\)": "count(*)",
+        r"\bnow\s*\(\s*\)": present,
+        r"\btoday\s*\(\s*\)": f"toDate({present})",
+        r"\$__fromTime\b": start,
+        r"\$__toTime\b": end,
+        r"\$__timeFilter\s*\(\s*(?P<column>[\w.]+)\s*\)": rf"(\g<column> BETWEEN {start} AND {end})",
+        r"\bsymbol\s+IN\s*\(\s*\$\{symbol(?::sqlstring)?\}\s*\)": "symbol IS NOT NULL",
+    }
+    for pattern, template in spellings.items():
+        statement = _replaced(statement, pattern, template)
+    return _replaced(_in_key_order(statement), r"\banyLast(?=\s*\()", "last")
 
 
 def register_views(
-    spark: SparkSession, tables: ServingTables, period: Period = ALL_TIME, symbols: Symbols = None
+    spark: SparkSession,
+    tables: ServingTables,
+    period: Period = ALL_TIME,
+    symbols: Symbols = None,
+    specs: Sequence[TableSpec] = SERVING_TABLES,
 ) -> None:
-    """Make the four serving tables, as they stand now, temporary views under their own names.
+    """Make the serving tables, as they stand now, temporary views under their own names.
 
     A view holds one row per key whether or not its table has been compacted. ``period`` and ``symbols`` decide
     which partitions are opened; a ``WHERE`` clause only skips row groups within them.
     """
-    for spec in SERVING_TABLES:
+    for spec in specs:
         tables.read(spec, period, symbols).createOrReplaceTempView(spec.name)
     for function in _FUNCTIONS:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}")
 
 
 def run_sql(
-    spark: SparkSession, tables: ServingTables, statement: str, period: Period = ALL_TIME, symbols: Symbols = None
+    spark: SparkSession,
+    tables: ServingTables,
+    statement: str,
+    period: Period = ALL_TIME,
+    symbols: Symbols = None,
+    now: str | datetime | None = None,
 ) -> DataFrame:
     """The result of one SQL statement over the serving tables; a division by zero gives null, not an error."""
-    register_views(spark, tables, period, symbols)
+    named = [spec for spec in SERVING_TABLES if spec.name in statement.lower()]
+    register_views(spark, tables, period, symbols, named)
     with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
-        return spark.sql(_ANY_LAST.sub(lambda found: found[1] or "last", statement))
+        return spark.sql(to_spark_sql(statement, period, now))
