@@ -99,6 +99,20 @@ def test_live_views_and_final_bars_follow_the_same_topics(folder, answer, tmp_pa
     assert (tmp_path / "checkpoints" / "final_bars" / "commits" / "0").exists()
 
 
+def test_sizes_cover_lake_and_store(folder, answer):
+    report = {row["table_name"]: row for row in answer(f"sizes --lake {folder}/lake --store {folder}/store")}
+    assert len(report) == 7 and report["lake_trades"]["row_count"] == 2
+
+
+def test_a_stream_can_begin_with_a_backfill_and_a_rule_binds_later_reads(folder, answer, tmp_path):
+    store, streaming = f"--store {tmp_path}/store", f"--topics {folder}/topics --checkpoints {folder}/checkpoints"
+    recovery = "--starting-offsets earliest --backfill-since 2026-01-01 --once"
+    main(f"stream --lake {folder}/lake {store} {streaming} {recovery}".split())
+    main(f"retain {store} --days 3".split())
+    assert answer(f"panel total_trades {store} --now 2026-01-04") == [{"trades": 2}]
+    assert answer(f"panel total_trades {store} --now 2026-01-05") == [{"trades": 0}]
+
+
 def test_export_goes_to_the_configured_database(spark, folder):
     command = f"export --store {folder}/store --tables agg_ohlcv_1m".split()
     with pytest.raises(SystemExit, match="jdbc.url"):

@@ -23,7 +23,14 @@ SQL = {name: statement for name, statement in _STATEMENTS.items() if statement}
 _UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 # Totals have a row even when there is nothing to add up.
-_ROWS_WITHOUT_INPUT = {"total_volume": 1, "total_trades": 1, "dashboard_refresh": 2, "stored_dashboard_refresh": 2}
+_ROWS_WITHOUT_INPUT = {
+    "total_volume": 1,
+    "total_trades": 1,
+    "dashboard_refresh": 2,
+    "stored_dashboard_refresh": 2,
+    "dashboard_from_store": 2,
+    "sql_console": 3,
+}
 
 
 def _run_ahead(request, test: Callable, folder: str, parts: int) -> Iterator[dict[str, Future]]:
@@ -102,8 +109,11 @@ def test_only_queries_with_an_open_result_lack_sql():
         "broker_subscription",
         "feed_to_topics",
         "flow_direction_model",
+        "lake_compaction",
         "market_anomaly_scores",
         "market_regimes",
+        "sql_console",
+        "storage_usage",
         "stream_final_bars",
         "volume_forecast",
     }

@@ -11,7 +11,7 @@ from tickframe.jobs import maintenance
 from tickframe.jobs.backfill import Backfill, DailyCatchUp
 from tickframe.jobs.export import export_tables
 from tickframe.schemas import SERVING_TABLES, SPREAD_PARTS
-from tickframe.sources.lake import Lake
+from tickframe.sources.lake import TARGET_FILE_BYTES, Lake
 from tickframe.sources.tables import KeyedTable, Store
 from tickframe.streaming.recorded import TRADE_INDEX
 from tickframe.streaming.views import VIEWS
@@ -20,7 +20,9 @@ _VIEW_TABLES = [spec for view in VIEWS.values() for spec in (view.table, *view.w
 _TABLES = {spec.name: spec for spec in (*SERVING_TABLES, SPREAD_PARTS, TRADE_INDEX, *_VIEW_TABLES)}
 _SERVED = [spec.name for spec in SERVING_TABLES]
 _CHOSEN_TABLES = option("--tables", "all in the store if left out", nargs="+", choices=_TABLES, metavar="TABLE")
-_RETENTION = (options.NOW, option("--days", "days to keep", type=positive, default=maintenance.RETENTION_DAYS))
+_DAYS = option("--days", "days to keep", type=positive, default=maintenance.RETENTION_DAYS)
+_RETENTION = (options.NOW, _DAYS)
+_FILE_BYTES = option("--file-bytes", "size to aim at for a merged file", type=positive, default=TARGET_FILE_BYTES)
 
 
 def _chosen_tables(spark: SparkSession, given: Namespace) -> list[KeyedTable]:
@@ -74,7 +76,7 @@ def compact(spark: SparkSession, given: Namespace) -> None:
 
 def compact_lake(spark: SparkSession, given: Namespace) -> None:
     """Merge the lake's streamed batches of the days before today, and print the obsolete folders for deletion."""
-    for folder in maintenance.compact_lake(Lake(spark, given.lake), options.now_of(given)):
+    for folder in maintenance.compact_lake(Lake(spark, given.lake), options.now_of(given), given.file_bytes):
         print(folder)
 
 
@@ -85,6 +87,13 @@ def obsolete(spark: SparkSession, given: Namespace) -> None:
             print(folder)
 
 
+def retain(spark: SparkSession, given: Namespace) -> None:
+    """Save a retention rule with a store's tables, which every later read obeys as time passes."""
+    for table in _chosen_tables(spark, given):
+        if given.tables or table.spec.can_expire:
+            table.retain(given.days)
+
+
 def expire_store(spark: SparkSession, given: Namespace) -> None:
     """Take the expired rows out of a store's tables, and print the obsolete folders for deletion."""
     for table in _chosen_tables(spark, given):
@@ -103,6 +112,12 @@ def usage(spark: SparkSession, given: Namespace) -> None:
     options.deliver(maintenance.storage_usage(spark, given.folder).orderBy("table_name", "day"), given)
 
 
+def sizes(spark: SparkSession, given: Namespace) -> None:
+    """Count the rows, files and bytes of the lake's and the serving tables per day."""
+    report = maintenance.size_report(options.existing_lake_of(spark, given), existing_store_of(spark, given))
+    options.deliver(report.orderBy("table_name", "day"), given)
+
+
 COMMANDS = (
     Command(
         "backfill",
@@ -143,9 +158,11 @@ COMMANDS = (
         [options.RAW_SOURCE, option("--target", "the new lake", required=True), options.SINCE, options.UNTIL],
     ),
     Command("compact", compact, [options.STORE, _CHOSEN_TABLES, options.SINCE, options.UNTIL]),
-    Command("compact-lake", compact_lake, [options.LAKE, options.NOW]),
+    Command("compact-lake", compact_lake, [options.LAKE, options.NOW, _FILE_BYTES]),
     Command("obsolete", obsolete, [options.STORE, _CHOSEN_TABLES]),
+    Command("retain", retain, [options.STORE, _CHOSEN_TABLES, _DAYS]),
     Command("expire-store", expire_store, [options.STORE, _CHOSEN_TABLES, *_RETENTION]),
     Command("expire-lake", expire_lake, [options.LAKE, *_RETENTION]),
+    Command("sizes", sizes, [options.LAKE, options.STORE, *options.RESULT]),
     Command("usage", usage, [option("folder", "a lake or a store"), *options.RESULT]),
 )

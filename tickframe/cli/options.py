@@ -106,6 +106,11 @@ def raw_source_of(spark: SparkSession, given: Namespace) -> RawSource:
         return Archive(spark, given.archive)
     if given.flat_lake:
         return FlatLake(spark, {kind: f"{given.flat_lake}/{name}" for kind, name in TOPIC_NAMES.items()})
+    return existing_lake_of(spark, given)
+
+
+def existing_lake_of(spark: SparkSession, given: Namespace) -> Lake:
+    """The lake of ``LAKE``, for commands that would take a mistyped path for an empty lake."""
     lake = Lake(spark, given.lake)
     if not lake.root.exists():
         raise SystemExit(f"there is no lake at {given.lake}")
@@ -114,7 +119,7 @@ def raw_source_of(spark: SparkSession, given: Namespace) -> RawSource:
 
 def existing_store_of(spark: SparkSession, given: Namespace) -> Store:
     """The store of ``STORE``, for commands that would take a mistyped path for an empty store."""
-    store = Store(spark, given.store)
+    store = Store(spark, given.store, getattr(given, "now", None))
     if not store.root.exists():
         raise SystemExit(f"there is no store at {given.store}")
     return store

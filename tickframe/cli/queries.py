@@ -26,7 +26,7 @@ PANELS = (
     "daily_summary",
     "minute_overview",
 )
-_SELECTION = (options.STORE, options.SYMBOLS, options.SINCE, options.UNTIL)
+_SELECTION = (options.STORE, options.SYMBOLS, options.SINCE, options.UNTIL, options.NOW)
 
 
 def _dashboard(spark: SparkSession, given: Namespace) -> Dashboard:
@@ -46,7 +46,8 @@ def freshness(spark: SparkSession, given: Namespace) -> None:
 
 def sql(spark: SparkSession, given: Namespace) -> None:
     """Run a SQL statement over the four serving tables."""
-    deliver(run_sql(spark, existing_store_of(spark, given), given.statement, period_of(given), given.symbols), given)
+    store = existing_store_of(spark, given)
+    deliver(run_sql(spark, store, given.statement, period_of(given), given.symbols, given.now), given)
 
 
 def query(spark: SparkSession, given: Namespace) -> None:
@@ -56,7 +57,7 @@ def query(spark: SparkSession, given: Namespace) -> None:
 
 COMMANDS = (
     Command("panel", panel, [option("panel", "the panel", choices=PANELS), *_SELECTION, *options.RESULT]),
-    Command("freshness", freshness, [*_SELECTION, options.NOW, *options.RESULT]),
+    Command("freshness", freshness, [*_SELECTION, *options.RESULT]),
     Command("sql", sql, [option("statement", "the statement"), *_SELECTION, *options.RESULT]),
     Command(
         "query",

@@ -77,6 +77,11 @@ IN_PANEL_PERIOD = "BETWEEN TIMESTAMP '2026-01-01 00:02:00' AND TIMESTAMP '2026-0
 NOT_PROCESSED = ">= TIMESTAMP '2026-01-01 00:00:00'"
 WATCHED = "symbol IN (SELECT upper(symbol) FROM watchlist)"
 
+RECORDS = f"""(
+    SELECT 'trades' AS source, symbol, {event_time("event_time")} AS time, quantity AS figure FROM lake_trades
+    UNION ALL SELECT 'klines', symbol, {event_time("event_time")}, volume FROM lake_klines
+    UNION ALL SELECT 'quotes', symbol, {naive("event_time")}, bid_qty FROM lake_quotes)"""
+
 TRADE_ROWS = f"""(
     SELECT * FROM (
         SELECT symbol, {event_time("event_time")} AS event_time, {good_id("trade_id")} AS trade_id,

@@ -1,20 +1,6 @@
 """The lake queries, in DuckDB SQL."""
 
-from tickframe.plans.common_sql import (
-    BAR_FIGURES,
-    FACTS,
-    IN_PANEL_PERIOD,
-    QUOTES,
-    TOPIC_TRADES,
-    TRADES,
-    event_time,
-    naive,
-)
-
-_RECORDS = f"""(
-    SELECT 'trades' AS source, symbol, {event_time("event_time")} AS time FROM lake_trades
-    UNION ALL SELECT 'klines', symbol, {event_time("event_time")} FROM lake_klines
-    UNION ALL SELECT 'quotes', symbol, {naive("event_time")} FROM lake_quotes)"""
+from tickframe.plans.common_sql import BAR_FIGURES, FACTS, IN_PANEL_PERIOD, QUOTES, RECORDS, TOPIC_TRADES, TRADES
 
 CLEAN_TRADES = f"SELECT * FROM {FACTS}"
 
@@ -25,13 +11,19 @@ FROM {QUOTES}"""
 LAKE_PARTITIONING = f"""
 SELECT source, time::DATE AS day, nullif(symbol, '') AS symbol, count(*) AS row_count,
        min(time) AS first_time, max(time) AS last_time
-FROM {_RECORDS} GROUP BY ALL"""
+FROM {RECORDS} GROUP BY ALL"""
 
 LAKE_RETENTION = f"""
 SELECT source, day, dropped, count(*) AS rows_before, count(*) FILTER (NOT dropped) AS rows_after
-FROM (SELECT source, time::DATE AS day, coalesce(day < DATE '2025-12-05', false) AS dropped FROM {_RECORDS})
+FROM (SELECT source, time::DATE AS day, coalesce(day < DATE '2025-12-05', false) AS dropped FROM {RECORDS})
 GROUP BY ALL"""
 
+# The columns of lake_compaction that do not depend on the writer.
+COMPACTED_PARTITIONS = f"""
+SELECT source, time::DATE AS day, nullif(symbol, '') AS symbol, coalesce(time < DATE '2026-01-04', false) AS closed,
+       count(*) AS rows_before, count(*) AS rows_after, sum(figure) AS total
+FROM {RECORDS} GROUP BY ALL"""
+
 TRADE_DRILLDOWN = f"""
 SELECT * FROM {TRADES} WHERE symbol = 'KORVAQSD' AND event_time {IN_PANEL_PERIOD} ORDER BY event_time, trade_id"""
 

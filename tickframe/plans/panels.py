@@ -1,16 +1,28 @@
 """Dashboard panels and everyday lookups."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickframe.console import run_sql
 from tickframe.dashboard import Dashboard
 from tickframe.functions.times import HOUR, MINUTE
 from tickframe.jobs.backfill import Backfill
 from tickframe.operators.bars import minutes_of
 from tickframe.operators.cleaning import typed_trades
 from tickframe.operators.selection import ALL_TIME, Period, Symbols, period_of_newest
-from tickframe.plans.defaults import MAIN_SYMBOL, NOW, PANEL_PERIOD, REPORT_DAY, SECOND_SYMBOL
+from tickframe.plans import statements
+from tickframe.plans.defaults import (
+    CONSOLE_NOW,
+    LAST_PROCESSED,
+    MAIN_SYMBOL,
+    NOW,
+    PANEL_PERIOD,
+    REPORT_DAY,
+    SECOND_SYMBOL,
+)
 from tickframe.schemas import TRADES
 from tickframe.sources.archive import Archive
 from tickframe.sources.serving import ArchiveViews
@@ -26,6 +38,12 @@ def _watchlist_dashboard(spark: SparkSession, data_dir: str) -> Dashboard:
     return _dashboard(spark, data_dir, Archive(spark, data_dir).watched_symbols(), PANEL_PERIOD)
 
 
+def _backfilled(archive: Archive, since: str | datetime) -> Store:
+    store = Store(archive.spark, Workspace(archive.spark).folder("store"))
+    Backfill(archive, store).run(since)
+    return store
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven panels for the watchlist, one row per cell."""
     return _watchlist_dashboard(spark, data_dir).refresh()
@@ -33,9 +51,35 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a store from the lake, then refresh all seven panels from its tables, as a polling dashboard does."""
-    archive, store = Archive(spark, data_dir), Store(spark, Workspace(spark).folder("store"))
-    Backfill(archive, store).run(since=datetime.min)
-    return Dashboard(store, archive.watched_symbols(), PANEL_PERIOD).refresh()
+    archive = Archive(spark, data_dir)
+    return Dashboard(_backfilled(archive, datetime.min), archive.watched_symbols(), PANEL_PERIOD).refresh()
+
+
+def dashboard_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the routine backfill, with trades since the last processed time, and answer all panels from its tables."""
+    archive = Archive(spark, data_dir)
+    return Dashboard(_backfilled(archive, LAST_PROCESSED), archive.watched_symbols(), PANEL_PERIOD).refresh()
+
+
+def sql_console(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill a store and put the panels and everyday lookups to it as SQL text, in the last second of a day.
+
+    Returns every row of every answer as a JSON object, ``result``, beside the name of its ``statement``.
+    """
+    archive = Archive(spark, data_dir)
+    store, watched = _backfilled(archive, LAST_PROCESSED), archive.watched_symbols()
+    result = F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"}).alias("result")
+    selections = (
+        (statements.PERIOD_PANELS, PANEL_PERIOD, watched),
+        (statements.LATEST_PANELS, ALL_TIME, watched),
+        (statements.LOOKUPS, ALL_TIME, None),
+    )
+    answers = (
+        run_sql(spark, store, text, period, symbols, CONSOLE_NOW).select(F.lit(name).alias("statement"), result)
+        for texts, period, symbols in selections
+        for name, text in texts.items()
+    )
+    return reduce(DataFrame.union, answers)
 
 
 def candle_series(spark: SparkSession, data_dir: str) -> DataFrame:

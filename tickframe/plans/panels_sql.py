@@ -49,6 +49,9 @@ STORED_DASHBOARD_REFRESH = _refresh(
     f"SELECT count(*) AS trades FROM {FACTS} WHERE {WATCHED} AND event_time {IN_PANEL_PERIOD}"
 )
 
+# The panels' period begins after the last processed time, so the backfill's bound changes no cell.
+DASHBOARD_FROM_STORE = STORED_DASHBOARD_REFRESH
+
 SYMBOL_LIST = f"SELECT symbol, row_number() OVER (ORDER BY symbol) AS position FROM {OHLCV} GROUP BY symbol"
 
 LAST_VALUE_CHANGE = f"""

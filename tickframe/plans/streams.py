@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from tickframe.dashboard import Dashboard
 from tickframe.jobs.maintenance import verify_store
+from tickframe.jobs.recovery import rehearse_outage
+from tickframe.plans.defaults import LAST_PROCESSED, OUTAGE_START
 from tickframe.schemas import BAR_KEY, CANDLES, FACT_TRADES, KINDS, KLINES, QUOTES, SPREAD_BARS, TRADE_BARS, TRADES
 from tickframe.session import session_settings
 from tickframe.sources.archive import FEED, TOPIC_OF, Archive
+from tickframe.sources.derby import with_database
+from tickframe.sources.jdbc import Database, DatabaseTables
 from tickframe.sources.lake import Lake
 from tickframe.sources.replay import replay
 from tickframe.sources.tables import Store
@@ -50,9 +54,9 @@ class _Stage:
     def topics(self, kinds: Sequence[str], min_parts: int = 1) -> Iterator[Archive]:
         return replay(self.archive, [TOPIC_OF[kind] for kind in kinds], min_parts)
 
-    def serve(self, *kinds: str, min_parts: int = 1) -> Store:
+    def serve(self, *kinds: str, min_parts: int = 1, database: Database | None = None) -> Store:
         for topics in self.topics(kinds, min_parts):
-            MarketJob(topics, self.lake, self.store, self.settings).run(kinds)
+            MarketJob(topics, self.lake, self.store, self.settings, database).run(kinds)
         return self.store
 
     def follow(self, view_type: type[views.LiveView]) -> DataFrame:
@@ -90,6 +94,26 @@ def stream_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dashboard(_Stage(spark, data_dir).serve(*KINDS, min_parts=2)).minute_overview()
 
 
+def stream_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all three topics into four keyed database tables, and show what the database holds minute by minute.
+
+    The ``spark.tickframe.jdbc.*`` settings name the database; without them an embedded one stands in.
+    """
+
+    def serve(database: Database) -> DataFrame:
+        _Stage(spark, data_dir).serve(*KINDS, min_parts=2, database=database)
+        return Dashboard(DatabaseTables(spark, database)).minute_overview()
+
+    return with_database(spark, serve)
+
+
+def outage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream until an outage, backfill from history and streamed rows, resume, and show the tables minute by minute."""
+    stage = _Stage(spark, data_dir)
+    rehearse_outage(stage.archive, stage.lake, stage.store, stage.settings, OUTAGE_START, LAST_PROCESSED)
+    return Dashboard(stage.store).minute_overview()
+
+
 def stream_trade_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table that the trade stream leaves: each trade once, in whichever batches its copies came."""
     return _Stage(spark, data_dir).serve(TRADES).read(FACT_TRADES)

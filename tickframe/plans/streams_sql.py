@@ -1,6 +1,10 @@
 """What the streaming jobs leave once all input is consumed, in DuckDB SQL."""
 
 from tickframe.plans.common_sql import (
+    FACTS,
+    NOT_PROCESSED,
+    OHLCV,
+    QUOTE_ROWS,
     TOPIC_TRADES,
     TRADE_MESSAGES,
     boolean_member,
@@ -50,6 +54,20 @@ STREAM_SPREAD_BARS = f"SELECT * FROM {spread_bars(_QUOTE_MESSAGES)}"
 
 STREAM_MARKET_JOB = minute_overview(f"({STREAM_TRADE_BARS})", f"({STREAM_CANDLES})", f"({STREAM_SPREAD_BARS})")
 
+STREAM_TO_DATABASE = STREAM_MARKET_JOB
+
+_RECOVERED_TRADES = f"""(
+    SELECT * FROM ({STREAM_TRADE_FACTS})
+    UNION ALL SELECT * FROM {FACTS} ANTI JOIN ({STREAM_TRADE_FACTS}) USING (symbol, event_time, trade_id)
+    WHERE event_time {NOT_PROCESSED})"""
+_RECOVERED_CANDLES = f"""(
+    SELECT * FROM ({STREAM_CANDLES})
+    UNION ALL SELECT * FROM {OHLCV} ANTI JOIN ({STREAM_CANDLES}) USING (symbol, time))"""
+_RECOVERED_QUOTES = f"""(
+    SELECT symbol, event_time, bid_price, ask_price FROM {QUOTE_ROWS}
+    UNION ALL SELECT symbol, event_time, bid_price, ask_price FROM {_QUOTE_MESSAGES})"""
+OUTAGE_RECOVERY = minute_overview(trade_bars(_RECOVERED_TRADES), _RECOVERED_CANDLES, spread_bars(_RECOVERED_QUOTES))
+
 STREAM_BACKFILL_PARITY = f"""
 SELECT table_name, symbol, time::DATE AS day, count(*) AS matching, 0 AS differing, 0 AS lake_only, 0 AS store_only,
        false AS needs_backfill
