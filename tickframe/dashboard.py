@@ -35,6 +35,10 @@ def _cells(rows: DataFrame, shown: list[tuple[str, str]]) -> DataFrame:
     return rows.select(*(name for name in BAR_KEY if name in rows.columns), F.inline(F.array(*cells)))
 
 
+def _total_volume(candles: DataFrame) -> DataFrame:
+    return candles.agg(F.coalesce(F.sum("volume"), F.lit(0.0)).alias("total_volume"))
+
+
 @dataclass(frozen=True)
 class Dashboard:
     """A choice of symbols (None for all) and a period, over stored tables or views of the lake.
@@ -53,6 +57,10 @@ class Dashboard:
         spec, fields = _SERIES[panel]
         return self._read(spec).select(*BAR_KEY, *fields).orderBy("time", "symbol")
 
+    def _series_cells(self, table: TableSpec) -> DataFrame:
+        shown = [(panel, field) for panel, (spec, fields) in _SERIES.items() if spec == table for field in fields]
+        return _cells(self._read(table), shown)
+
     def candle_series(self) -> DataFrame:
         """One-minute OHLCV, by time."""
         return self._series("candle_series")
@@ -71,7 +79,7 @@ class Dashboard:
 
     def total_volume(self) -> DataFrame:
         """One row: the summed candle volume."""
-        return self._read(CANDLES).agg(F.coalesce(F.sum("volume"), F.lit(0.0)).alias("total_volume"))
+        return _total_volume(self._read(CANDLES))
 
     def total_trades(self) -> DataFrame:
         """One row: the number of trades, whether or not retried inserts have been merged away yet."""
@@ -79,20 +87,21 @@ class Dashboard:
 
     def last_price(self) -> DataFrame:
         """Each symbol's close in its newest candle, whatever the period."""
-        candles = self.tables.read(CANDLES, ALL_TIME, self.symbols)
+        candles = self.tables.candles_with_copies(ALL_TIME, self.symbols)
         return candles.groupBy("symbol").agg(F.max("time").alias("time"), F.max_by("close", "time").alias("price"))
 
     def refresh(self) -> DataFrame:
-        """All seven panels in one query, one row per cell. Panels that draw the same table share one pass."""
+        """All seven panels in one query, one row per cell.
+
+        Panels that draw the same rows share one pass, and the total volume adds up the drawn candles. Only the last
+        price reads the candles again, so that the other panels need not read beyond the period.
+        """
+        candles, *bars = (self._series_cells(table) for table in (CANDLES, TRADE_BARS, SPREAD_BARS))
+        volumes = candles.where(F.col("field") == "volume").select(F.col("value").alias("volume"))
         parts = [
-            _cells(
-                self._read(table),
-                [(panel, field) for panel, (spec, fields) in _SERIES.items() if spec == table for field in fields],
-            )
-            for table in (CANDLES, TRADE_BARS, SPREAD_BARS)
-        ]
-        parts += [
-            _cells(self.total_volume(), [("total_volume", "total_volume")]),
+            candles,
+            *bars,
+            _cells(_total_volume(volumes), [("total_volume", "total_volume")]),
             _cells(self.total_trades(), [("total_trades", "trades")]),
             _cells(self.last_price(), [("last_price", "price")]),
         ]
@@ -101,14 +110,15 @@ class Dashboard:
     def symbol_list(self) -> DataFrame:
         """The symbols that have candles, sorted and numbered from 1."""
         position = (F.col("number") + 1).cast("int").alias("position")
-        return numbered_symbols(self._read(CANDLES)).select("symbol", position).orderBy("position")
+        candles = self.tables.candles_with_copies(self.period, self.symbols)
+        return numbered_symbols(candles).select("symbol", position).orderBy("position")
 
     def value_change(self) -> DataFrame:
         """Each symbol's first and last close that is not null, and the change between them in percent."""
         known = F.when(F.col("close").isNotNull(), F.col("time"))
         first, last = F.min_by("close", known), F.max_by("close", known)
         return (
-            self._read(CANDLES)
+            self.tables.candles_with_copies(self.period, self.symbols)
             .groupBy("symbol")
             .agg(
                 F.min(known).alias("first_time"),

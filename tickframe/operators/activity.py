@@ -15,7 +15,8 @@ from tickframe.operators.medians import exact_median
 def downsample(trades: DataFrame, width: timedelta) -> DataFrame:
     """The first, last, lowest and highest trade of each bucket, which draw the same line chart as all of them.
 
-    Price ties go to the earlier trade; a trade with several roles appears once.
+    Price ties go to the earlier trade; a trade with several roles appears once. Copies of a trade change nothing,
+    so they need not be removed first.
     """
     point = F.struct("event_time", "trade_id", "price")
     roles = {

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.functions.times import MINUTE, SECOND
+from tickframe.functions.values import is_priced_trade
 from tickframe.operators.activity import (
     distinct_estimates,
     downsample,
@@ -44,7 +45,7 @@ def tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The at most four trades per ten minutes that a price chart needs."""
-    return downsample(priced_trades(Archive(spark, data_dir).raw(TRADES), ["price"]), 10 * MINUTE)
+    return downsample(typed_trades(Archive(spark, data_dir).raw(TRADES).where(is_priced_trade())), 10 * MINUTE)
 
 
 def running_day_vwap(spark: SparkSession, data_dir: str) -> DataFrame:

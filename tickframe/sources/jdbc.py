@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.selection import ALL_TIME, Period, Symbols, for_symbols
 from tickframe.schemas import SERVING_TABLES, TableSpec, conform, no_rows
+from tickframe.sources.serving import ServingTables
 
 SETTINGS_PREFIX = "spark.tickframe.jdbc."
 
@@ -192,7 +193,7 @@ class Database:
 
 
 @dataclass(frozen=True)
-class DatabaseTables:
+class DatabaseTables(ServingTables):
     """A database's serving tables, for a dashboard to read."""
 
     spark: SparkSession

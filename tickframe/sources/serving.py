@@ -22,6 +22,10 @@ class ServingTables(Protocol):
     def read(self, spec: TableSpec, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
         """A table's rows of these symbols in this period."""
 
+    def candles_with_copies(self, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
+        """The current candles, each at least once: enough for a figure that copies do not change, and maybe cheaper."""
+        return self.read(CANDLES, period, symbols)
+
 
 def arrival_rank(rows: DataFrame) -> list[Column]:
     """The order of arrival by which the stream ranks candles; none for a lake that does not know it."""
@@ -62,7 +66,7 @@ def derived(spec: TableSpec, raw: DataFrame, period: Period) -> DataFrame:
     return _DERIVATIONS[spec.name][1](raw).where(period.covers(spec.time))
 
 
-class LakeViews:
+class LakeViews(ServingTables):
     """What the four serving tables should hold according to the raw lake."""
 
     def __init__(self, lake: RawSource):
@@ -72,6 +76,12 @@ class LakeViews:
         """A table's rows of these symbols in this period; a bar that starts in it is built from its whole minute."""
         return derived(spec, self._lake.raw(kind_of(spec), period.widened(), symbols), period).select(*spec.columns)
 
+    def candles_with_copies(self, period: Period = ALL_TIME, symbols: Symbols = None) -> DataFrame:
+        """The closed candles as they lie in the lake, without a shuffle, unless it can hold corrections."""
+        raw = self._lake.raw(KLINES, period.widened(), symbols)
+        candles = _candle_rows(raw) if arrival_rank(raw) else closed_candles(raw)
+        return candles.where(period.covers(CANDLES.time)).select(*CANDLES.columns)
+
 
 class ArchiveViews(LakeViews):
     """An archive's serving tables: facts from its recorded inserts, bars from its lake."""

@@ -23,6 +23,7 @@ from tickframe.schemas import TableSpec, conform, no_rows
 from tickframe.sources.files import Location
 from tickframe.sources.layout import PartitionedFolder, Segment
 from tickframe.sources.marks import RisingNumber, SavedNumber, TimeMarks
+from tickframe.sources.serving import ServingTables
 
 _MAX_TIME_RANGES = 24
 _DAYS_PER_REWRITE = 7
@@ -243,7 +244,7 @@ class KeyedTable:
             self._folder.write_merged(rows, self._time(), {own.day for own in segments}, _WRITER, stamps)
 
 
-class Store:
+class Store(ServingTables):
     """A folder of keyed tables, each under its name. ``now`` takes the clock's place for their retention rules."""
 
     def __init__(self, spark: SparkSession, path: str, now: str | datetime | None = None):
