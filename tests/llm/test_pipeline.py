@@ -8,6 +8,7 @@ from tickframe.sources.workspace import Workspace
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
+WORKING_NAMES = ("id", "key", "group", "node", "block", "views", "quality", "epoch", "file", "_stowed_0", "a.b `c`")
 
 
 @pytest.fixture
@@ -49,6 +50,53 @@ def test_each_stage_keeps_the_columns_and_its_decisions_take_effect(spark, corpu
     assert {(row.kept, row.copies, row.n_hit) for row in results[4]} == {("mine",) * 3}
 
 
+@pytest.fixture
+def odd_rows(rng):
+    """Nulls in every column, blank and very long texts, one text under two ids, and a repeated row."""
+    twin = prose(rng, 120)
+    texts = [*ODD_TEXTS, prose(rng, 20_000), twin, twin]
+    rows = [(doc_id, text, "en", "s0", len(text or "")) for doc_id, text in enumerate(texts, 1000)]
+    for column in range(5):
+        whole = (2000 + column, prose(rng, 120), "en", "s1", 800)
+        rows.append((*whole[:column], None, *whole[column + 1 :]))
+    return [*rows, rows[-1]]
+
+
+@pytest.fixture
+def alone(spark, corpus, odd_rows):
+    """Applies one stage to the odd rows, which earlier stages might have spared it, and counts the rows it gives."""
+
+    def apply(stage):
+        docs = Workspace(spark).pin(with_clashes(spark.createDataFrame(odd_rows, DOCS).coalesce(2), *WORKING_NAMES))
+        result = Workspace(spark).pin(stage(spark, docs, corpus[0]))
+        width, rows = len(docs.columns), result.collect()
+        assert result.dtypes[:width] == docs.dtypes
+        assert {value for row in rows for value in row[5:width]} == {"mine"}
+        return Counter(row[:5] for row in rows)
+
+    return apply
+
+
+def test_the_classifier_keeps_odd_rows_if_none_is_labelled(alone, odd_rows):
+    assert alone(corpus_pipeline.keep_good) == Counter(odd_rows)
+
+
+def test_of_odd_rows_only_the_later_twin_and_the_repeat_are_duplicates(alone, odd_rows):
+    later_twin = odd_rows[len(ODD_TEXTS) + 2]
+    assert alone(corpus_pipeline.drop_near_duplicates) == Counter(set(odd_rows) - {later_twin})
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.remove_benchmark_text, corpus_pipeline.shard])
+def test_odd_rows_pass_decontamination_and_sharding_unchanged(alone, odd_rows, stage):
+    assert alone(stage) == Counter(odd_rows)
+
+
+def test_the_mix_takes_odd_rows_of_small_sources_twice_and_the_others_once_or_twice(alone, odd_rows):
+    mixed, given = alone(corpus_pipeline.mix), Counter(odd_rows)
+    assert mixed.keys() == given.keys()
+    assert all(mixed[row] / count in ((1, 2) if row[3] == "s0" else (2,)) for row, count in given.items())
+
+
 def test_a_run_over_no_documents_gives_no_rows(spark, sample, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{sample}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
