@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, folded, invented_words, prose, split_words
 from tickframe.llm.chaining import Aligner, chains
-from tickframe.llm.passage_dedup import remove_repeated_passages
+from tickframe.llm.passage_dedup import PassageSearch, remove_repeated_passages
 from tickframe.llm.queries import read_table, repeated_passages
 
 
@@ -77,6 +77,23 @@ def test_verbatim_and_edited_passages_go_and_the_rest_stays(spark, rng):
     assert (result[33].n_removed, result[51].n_removed) == (55, 29_000)
 
 
+@pytest.mark.parametrize("search", [PassageSearch(), PassageSearch(tile_texts=2)])
+def test_an_edited_passage_meets_its_source_although_its_pieces_occur_earlier(spark, rng, search):
+    texts = []
+    for _ in range(8):
+        passage = invented_words(rng, 55)
+        texts += [passage[:45], passage[10:], passage, [*passage[:27], "changed", *passage[28:]]]
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+    result = {row.doc_id: row for row in remove_repeated_passages(documents(spark, rows), search, 4000).collect()}
+
+    assert_sound_and_complete(result, rows)
+    for doc_id, own in enumerate(texts):
+        distances = [edit_distance(own, other) for other in texts[:doc_id]]
+        expected = [(0, 55, at, 0, 55, edits) for at, edits in enumerate(distances) if edits < 10]
+        assert len(expected) == (doc_id % 4 == 3)
+        assert [tuple(passage) for passage in result[doc_id].passages] == expected
+
+
 def test_of_two_texts_under_one_id_one_keeps_what_they_share(spark, rng):
     shared = prose(rng, 60)
     result = remove_repeated_passages(documents(spark, [(1, f"A {shared}"), (1, f"B {shared}")])).collect()

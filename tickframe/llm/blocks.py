@@ -72,13 +72,13 @@ class Listing(NamedTuple):
     offsets: np.ndarray | None = None
 
 
-def _packed(records: np.ndarray, starts: np.ndarray) -> pa.Array:
+def packed(records: np.ndarray, starts: np.ndarray) -> pa.Array:
     """Runs of records as binary values, byte plane by byte plane, which the shuffle's compression shrinks well."""
     planes, cuts = records.view(np.uint8).reshape(-1, records.itemsize).T, [*starts.tolist(), len(records)]
     return pa.array([planes[:, start:end].tobytes() for start, end in pairwise(cuts)], pa.binary())
 
 
-def _unpacked(column: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+def unpacked(column: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
     runs = [np.frombuffer(value, np.uint8).reshape(layout.itemsize, -1) for value in [b"", *column.to_pylist()]]
     return np.frombuffer(np.hstack(runs).T.tobytes(), layout)
 
@@ -88,7 +88,7 @@ class Tally:
 
     def __init__(self, name: str, listing: Listing, mail: pa.Table):
         layout = _ANSWER[listing.ranks is not None]
-        self._answers = _unpacked(mail["answers"].filter(pc.equal(mail["census"], name)), layout)
+        self._answers = unpacked(mail["answers"].filter(pc.equal(mail["census"], name)), layout)
         self._slots = dense_ranks(listing.keys)[0]
 
     def _spread(self, field: str, if_unique: int) -> np.ndarray:
@@ -116,12 +116,12 @@ def _questions(block: Block, listing: Listing, buckets: int) -> pa.Table:
         records["rank"], records["offset"] = listing.ranks[first], listing.offsets[first]
     bucket = ((keys >> np.uint64(32)).view(np.int64) * buckets) >> 32
     slots = np.flatnonzero(changes(bucket))
-    return pa.table({"bucket": bucket[slots], "first_slot": block.base + slots, "questions": _packed(records, slots)})
+    return pa.table({"bucket": bucket[slots], "first_slot": block.base + slots, "questions": packed(records, slots)})
 
 
 def _answers(rows: pa.Table, located: bool) -> pa.Table:
     """Total a range of keys over all blocks, and answer each block about those of its keys that repeat."""
-    questions = _unpacked(rows["questions"], _QUESTION[located])
+    questions = unpacked(rows["questions"], _QUESTION[located])
     groups = dense_ranks(np.ascontiguousarray(questions["key"]))[0]
     totals = np.bincount(groups, questions["count"]).astype(np.int64)[groups]
     repeated = np.flatnonzero(totals > 1)
@@ -137,7 +137,7 @@ def _answers(rows: pa.Table, located: bool) -> pa.Table:
         first = leaders[np.searchsorted(groups[leaders], groups)]
         records["rank"], records["address"] = ranks[first], addresses[first]
     starts = np.flatnonzero(changes(blocks))
-    return pa.table({"block": blocks[starts], "answers": _packed(records, starts)})
+    return pa.table({"block": blocks[starts], "answers": packed(records, starts)})
 
 
 class Blocks:

@@ -5,8 +5,11 @@
 2. A stretch as long as a passage that holds only repeated seeds is joined as one long seed. No verbatim passage is
    missed that way, even if its parts first occur in many different documents.
 3. The matches of a document with each earlier one are chained. Only the words under a chain travel to be aligned.
+4. That settles copies cheaply. Each k-mer that is still not covered is then joined with all earlier texts that hold
+   it (``seed_join``), so an edited passage meets its source wherever its seeds first occur.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from tickframe.llm.arrays import bounds_of, changes, lists, minimizers, numbers, ranges, structs, union
 from tickframe.llm.blocks import BLOCK_BYTES, OFFSET_BITS, OFFSET_MASK, Block, Blocks, Listing, Tally
 from tickframe.llm.chaining import Aligner, Match, Passage, chains
+from tickframe.llm.seed_join import PASSAGE, PASSAGE_COLUMNS, SeedJoin
 from tickframe.llm.texts import Phrases, Words
 
 _MARGIN = 64
@@ -28,10 +32,9 @@ _SOURCE = (
     "source_rank long, source_from long, source_to long, source_id long, source_base long, source_origin long, "
     "source_words binary"
 )
-_PASSAGE = pa.schema(dict.fromkeys(("start", "end", "source_id", "source_start", "source_end", "edits"), pa.int64()))
 _RESULT = (
     "doc_id long, n_words long, n_removed long, clean_text binary, "
-    f"passages array<struct<{', '.join(f'{name}: long' for name in _PASSAGE.names)}>>"
+    f"passages array<struct<{', '.join(f'{name}: long' for name in PASSAGE.names)}>>"
 )
 
 
@@ -112,6 +115,7 @@ class PassageSearch:
     seed_window: int = 10
     gap_cost: float = 0.05
     aligner: Aligner = Aligner()
+    tile_texts: int = 2**14
 
     def __post_init__(self) -> None:
         if not 1 < self.seed_words <= self.span <= self.min_words:
@@ -122,6 +126,12 @@ class PassageSearch:
         """The words under one window of k-mers; texts that share as many also share a seed."""
         return self.seed_words + self.seed_window - 1
 
+    @property
+    def join(self) -> SeedJoin:
+        """The search for the passages that chains to first occurrences do not find."""
+        reach = max(_MARGIN, math.ceil(self.min_words / self.min_identity))
+        return SeedJoin(self.min_words, self.min_identity, self.seed_words, reach, self.aligner, self.tile_texts)
+
     def chain(self, block: Block, mail: pa.Table) -> pa.Table:
         """A row per chain, with the target's words around it and the excerpt of the source that it needs."""
         seeds, pairs, rows = _Seeds(block, self), defaultdict(list), []
@@ -165,8 +175,8 @@ class PassageSearch:
                 skipped = source_origin - row["source_base"]
                 for start, end, source_start, source_end, edits in self._passages(chain, target, source):
                     there = row["source_id"], skipped + source_start, skipped + source_end
-                    found.append(dict(zip(_PASSAGE.names, (origin + start, origin + end, *there, edits))))
-            yield pa.RecordBatch.from_pylist(found, _PASSAGE)
+                    found.append(dict(zip(PASSAGE.names, (origin + start, origin + end, *there, edits))))
+            yield pa.RecordBatch.from_pylist(found, PASSAGE)
 
 
 def _excerpts(block: Block, wanted: pa.Table) -> pa.Table:
@@ -190,15 +200,27 @@ def _excerpts(block: Block, wanted: pa.Table) -> pa.Table:
     )
 
 
+def _without_needless(passages: pa.Table, base: int, size: int) -> pa.Table:
+    """All chained passages, and of the ``joined`` ones, longest first, those that cover a further word."""
+    passages = passages.sort_by([(name, "ascending") for name in ("edits", *PASSAGE.names)])
+    starts, ends = numbers(passages["start"]) - base, numbers(passages["end"]) - base
+    kept, covered = numbers(passages["joined"]) == 0, np.zeros(size, bool)
+    for at in np.lexsort((starts - ends, ~kept)):
+        kept[at] |= not covered[starts[at] : ends[at]].all()
+        covered[starts[at] : ends[at]] = True
+    return passages.filter(kept)
+
+
 def _cut(block: Block, passages: pa.Table) -> pa.Table:
     """Every document of a block with its passages, and its text without them."""
     words = Words(block.texts)
-    passages = passages.group_by(_PASSAGE.names, use_threads=False).aggregate([])
-    passages = passages.sort_by([(name, "ascending") for name in _PASSAGE.names])
+    passages = _without_needless(passages, block.base, len(words.starts))
+    passages = passages.group_by(PASSAGE.names, use_threads=False).aggregate([])
+    passages = passages.sort_by([(name, "ascending") for name in PASSAGE.names])
     starts, ends = numbers(passages["start"]) - block.base, numbers(passages["end"]) - block.base
     cuts = np.searchsorted(starts, words.bounds)
     origins = np.repeat(words.bounds[:-1], np.diff(cuts))
-    fields = {name: passages[name].combine_chunks() for name in _PASSAGE.names}
+    fields = {name: passages[name].combine_chunks() for name in PASSAGE.names}
     listed = lists(structs(**fields | {"start": starts - origins, "end": ends - origins}), cuts)
     starts, ends = words.merged(starts, ends)
     return pa.table(
@@ -217,8 +239,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove from each ``text`` the passages that a document with a smaller ``doc_id`` already has.
 
-    Words are split at white space, with A-Z in lower case. Every verbatim passage is found; an edited one is found if
-    it keeps two seeds that first occur in the same document. Repeats within one document stay. Returns per document
+    Words are split at white space, with A-Z in lower case. Every verbatim passage is found; an edited one is sought in
+    every earlier document that shares a seed with it. Repeats within one document stay. Returns per document
     ``doc_id``, ``n_words``, ``n_removed``, ``clean_text`` and ``passages``: half-open word spans, each with its
     ``source_id``, the span there, and the number of ``edits`` between the two.
 
@@ -235,6 +257,9 @@ def remove_repeated_passages(
     chained = blocks.apply(search.chain, _CHAIN, short.unionByName(blocks.census("long", long_seeds, short)))
     wanted = chained.select(*_EXCERPT).distinct().withColumn("block", F.shiftright("source_from", OFFSET_BITS))
     pairs = chained.join(blocks.apply(_excerpts, _SOURCE, wanted), list(_EXCERPT))
-    passages = pairs.mapInArrow(search.align, ", ".join(f"{name} long" for name in _PASSAGE.names))
-    result = blocks.apply(_cut, _RESULT, passages.withColumn("block", F.shiftright("start", OFFSET_BITS)))
+    home = F.shiftright("start", OFFSET_BITS)
+    known = pairs.mapInArrow(search.align, PASSAGE_COLUMNS).withColumn("block", home).repartition("block")
+    joined = search.join.passages(blocks, known).withColumn("block", home)
+    passages = known.withColumn("joined", F.lit(False)).unionByName(joined.withColumn("joined", F.lit(True)))
+    result = blocks.apply(_cut, _RESULT, passages)
     return result.withColumn("clean_text", F.col("clean_text").cast("string"))
