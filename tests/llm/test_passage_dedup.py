@@ -94,6 +94,39 @@ def test_an_edited_passage_meets_its_source_although_its_pieces_occur_earlier(sp
         assert [tuple(passage) for passage in result[doc_id].passages] == expected
 
 
+def test_short_passages_near_the_threshold_are_all_found(spark, rng):
+    def changed(words, places, replacement):
+        return [new for at, word in enumerate(words) for new in (replacement(word) if at in places else [word])]
+
+    pairs = []
+    for length in (50, 51, 55, 60, 75, 100):
+        edits, inner = length // 5, range(1, length - 1)
+        patterns = [range(step - 1, length - 1, step)[:edits] for step in range(4, 9)]
+        patterns += [inner[:edits], inner[20 : 20 + edits], *(rng.sample(inner, edits) for _ in range(4))]
+        for places in patterns:
+            for replacement in (lambda word: ["changed"], lambda word: [word, "added"], lambda word: []):
+                source = invented_words(rng, length)
+                pairs.append((source, changed(source, places, replacement)))
+    pairs = [(source, target) for source, target in pairs if len(target) >= 50]
+    texts = [[*invented_words(rng, 30), *words, *invented_words(rng, 30)] for pair in pairs for words in pair]
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+    result = {row.doc_id: row for row in remove_repeated_passages(documents(spark, rows), block_bytes=40_000).collect()}
+
+    assert_sound_and_complete(result, rows)
+    assert all(5 * edit_distance(*pair) <= max(map(len, pair)) for pair in pairs)
+    assert [doc_id for doc_id, _ in rows if result[doc_id].n_removed] == list(range(1, len(rows), 2))
+
+
+def test_thousands_of_passages_with_only_four_words_in_a_row_each_meet_their_own_source(spark, rng):
+    texts = []
+    for _ in range(2000):
+        source = invented_words(rng, 54)
+        texts += [source, ["changed" if at % 5 == 4 else word for at, word in enumerate(source)]]
+    result = remove_repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    found = {row.doc_id: [tuple(passage) for passage in row.passages] for row in result if row.passages}
+    assert found == {doc_id: [(0, 54, doc_id - 1, 0, 54, 10)] for doc_id in range(1, len(texts), 2)}
+
+
 def test_of_two_texts_under_one_id_one_keeps_what_they_share(spark, rng):
     shared = prose(rng, 60)
     result = remove_repeated_passages(documents(spark, [(1, f"A {shared}"), (1, f"B {shared}")])).collect()

@@ -9,7 +9,6 @@
    it (``seed_join``), so an edited passage meets its source wherever its seeds first occur.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -105,8 +104,8 @@ class _Seeds:
 class PassageSearch:
     """A passage has at least ``min_words`` words, and ``min_identity`` of it needs no edit.
 
-    One k-mer of ``seed_words`` in every ``seed_window`` is a seed. An edited passage is looked at if its chain holds
-    more than one seed; a chain pays ``gap_cost`` for each word that it skips.
+    One k-mer of ``seed_words`` in every ``seed_window`` is a seed for chaining, and a chain pays ``gap_cost`` for each
+    word that it skips. What that sample misses is found by the ``join``, to which a single shared k-mer is enough.
     """
 
     min_words: int = 50
@@ -115,7 +114,7 @@ class PassageSearch:
     seed_window: int = 10
     gap_cost: float = 0.05
     aligner: Aligner = Aligner()
-    tile_texts: int = 2**14
+    tile_texts: int = 2**13
 
     def __post_init__(self) -> None:
         if not 1 < self.seed_words <= self.span <= self.min_words:
@@ -129,8 +128,7 @@ class PassageSearch:
     @property
     def join(self) -> SeedJoin:
         """The search for the passages that chains to first occurrences do not find."""
-        reach = max(_MARGIN, math.ceil(self.min_words / self.min_identity))
-        return SeedJoin(self.min_words, self.min_identity, self.seed_words, reach, self.aligner, self.tile_texts)
+        return SeedJoin(self.min_words, self.min_identity, self.aligner.edit_cost, self.tile_texts)
 
     def chain(self, block: Block, mail: pa.Table) -> pa.Table:
         """A row per chain, with the target's words around it and the excerpt of the source that it needs."""
@@ -239,10 +237,11 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove from each ``text`` the passages that a document with a smaller ``doc_id`` already has.
 
-    Words are split at white space, with A-Z in lower case. Every verbatim passage is found; an edited one is sought in
-    every earlier document that shares a seed with it. Repeats within one document stay. Returns per document
-    ``doc_id``, ``n_words``, ``n_removed``, ``clean_text`` and ``passages``: half-open word spans, each with its
-    ``source_id``, the span there, and the number of ``edits`` between the two.
+    Words are split at white space, with A-Z in lower case. A passage begins and ends on words equal to its source's.
+    Every verbatim one is found; an edited one is sought in every earlier document, wherever a k-mer is not already
+    being removed. Repeats within one document stay. Returns per document ``doc_id``, ``n_words``, ``n_removed``,
+    ``clean_text`` and ``passages``: half-open word spans that may overlap, each with its ``source_id``, the span
+    there, and the number of ``edits`` between the two.
 
     A null text is empty. Rows equal in id and text are one document. Different texts under one id are separate
     documents, ordered by a hash, and those without id come last. Other columns are ignored; no rows give no rows.

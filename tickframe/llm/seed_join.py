@@ -7,16 +7,18 @@ passed over only if it shares too few word pairs for a passage, or if the seed o
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickframe.llm.arrays import bounds_of, changes, mix, numbers, ranges
-from tickframe.llm.blocks import OFFSET_BITS, Block, Blocks, packed, unpacked
-from tickframe.llm.chaining import Aligner
+from tickframe.llm.blocks import OFFSET_BITS, Block, Blocks, Listing, Tally, packed, unpacked
 from tickframe.llm.texts import Phrases, Words
 
 PASSAGE = pa.schema(dict.fromkeys(("start", "end", "source_id", "source_start", "source_end", "edits"), pa.int64()))
@@ -43,16 +45,28 @@ def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
-class _Occurrences:
-    """The seeds of a block, by key and then in corpus order. Symbol 0 stands for no word."""
+class _Kmers:
+    """The words of a block, and the k-mers of its texts that can hold a passage. Symbol 0 stands for no word."""
 
-    def __init__(self, block: Block, known: pa.Table, join: "SeedJoin"):
+    def __init__(self, block: Block, join: "SeedJoin"):
         self.words = words = Words(block.texts)
-        hashes, texts, size = words.hashes(), words.text_numbers(), join.seed_words
+        hashes, size = words.hashes(), join.seed_words
         self.phrases, self.symbols = Phrases(hashes), np.maximum(hashes.astype(np.uint32), 1)
         long_enough = words.counts >= join.min_words * join.min_identity - _ROUNDING
-        starts = ranges(words.bounds[:-1], np.maximum(words.counts - size + 1, 0) * long_enough)
-        keys = self.phrases.hashes(starts, size)
+        self._places = ranges(words.bounds[:-1], np.maximum(words.counts - size + 1, 0) * long_enough)
+        self.listing = Listing(self.phrases.hashes(self._places, size))
+
+
+class _Occurrences(_Kmers):
+    """The seeds that repeat, with as many such around them as a passage has, by key and then in corpus order."""
+
+    def __init__(self, block: Block, mail: pa.Table, join: "SeedJoin"):
+        super().__init__(block, join)
+        words, texts, size = self.words, self.words.text_numbers(), join.seed_words
+        repeated = Tally("kmers", self.listing, mail).counts() > 1
+        starts, keys = self._places[repeated], self.listing.keys[repeated]
+        around = np.searchsorted(starts, starts + join.reach, "right") - np.searchsorted(starts, starts - join.reach)
+        starts, keys = (column[around >= join.intact_runs(size)[0]] for column in (starts, keys))
         order = np.argsort(keys)
         self.keys = keys[order]
         self.firsts, sizes = _runs(self.keys)
@@ -62,7 +76,7 @@ class _Occurrences:
         self.later = self.texts != self.texts[self.firsts][self.slots]
 
         is_open = np.repeat(words.counts >= join.min_words, words.counts)
-        first, end = words.merged(*(numbers(known[name].drop_null()) - block.base for name in ("start", "end")))
+        first, end = words.merged(*(numbers(mail[name].drop_null()) - block.base for name in ("start", "end")))
         is_open[ranges(first, end - first - size + 1)] = False
         self.open = is_open[self.starts]
         self.before = self.symbols[self.starts - 1] * (self.starts > words.bounds[self.texts])
@@ -91,20 +105,77 @@ def _answers(rows: pa.Table) -> pa.Table:
     return pa.table({"block": blocks[kept][starts], "answers": packed(answers[kept], starts)})
 
 
+def _extensions(target: np.ndarray, source: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Align the beginnings of many pairs of columns, each with up to its limit of edits.
+
+    Returns, per number of target words and pair, the source words and the edits of the cheapest alignment that ends
+    on a matched word. Where there is none, the edits exceed the limit.
+    """
+    (reach, count), band = target.shape, int(limits.max())
+    lengths, edits = np.zeros((reach + 1, count), np.int32), np.full((reach + 1, count), band + 1, np.int32)
+    edits[0] = 0
+    target, padded = target.copy(), np.zeros((reach + 2 * band, count), source.dtype)
+    padded[band : band + reach] = source
+    # A row holds the distance on each diagonal less that diagonal, which turns skipped words into a running minimum.
+    small = np.min_scalar_type(-4 * band - 8).type
+    diagonals, alive, beyond = np.arange(-band, band + 1, dtype=small)[:, None], np.arange(count), small(band + 1)
+    row = np.repeat(np.where(diagonals < 0, beyond - diagonals, small(0)), count, axis=1)
+    for at in range(reach):
+        equal = (padded[at : at + 2 * band + 1] == target[at]) & (target[at] > 0)
+        distances = (row + (diagonals - beyond)) * equal + beyond
+        edits[at + 1, alive] = least = distances.min(axis=0)
+        furthest = ((distances == least) * (diagonals + beyond)).max(axis=0)
+        lengths[at + 1, alive] = furthest + np.int32(at - band)
+        inserted = row[1:] + 2
+        row += ~equal
+        np.minimum(row[:-1], inserted, out=row[:-1])
+        for step in (2**power for power in range((2 * band).bit_length())):
+            row[step:] = np.minimum(row[step:], row[:-step])
+        row -= row > beyond - diagonals
+        going = np.flatnonzero((row + diagonals).min(axis=0) <= limits)
+        if not len(going):
+            break
+        if 2 * len(going) < len(alive):
+            row, target, padded = (values.take(going, axis=1) for values in (row, target, padded))
+            alive, limits = alive[going], limits[going]
+    return lengths[: at + 2], edits[: at + 2]
+
+
+def _outermost(passages: np.ndarray) -> np.ndarray:
+    """Of the passages through each seed, the two that reach furthest to either side and so cover the others."""
+    target, source, back, ahead, _, _, edits = passages.T
+    orders = (np.lexsort((source, edits, -other, -own, target)) for own, other in ((back, ahead), (ahead, back)))
+    return passages[np.unique(np.concatenate([order[changes(target[order])] for order in orders]))]
+
+
 @dataclass(frozen=True)
 class SeedJoin:
     """Finds passages of ``min_words`` and ``min_identity`` around shared runs of ``seed_words``.
 
-    The holders of a seed are split into parts of about ``tile_texts``, and every two parts meet in a tile.
+    The holders of a seed are split into parts of about ``tile_texts``, and every two parts meet in a tile. Of the
+    passages through a seed the best is taken: a matched word gains one, and an edit costs ``edit_cost``.
     """
 
     min_words: int
     min_identity: float
-    seed_words: int
-    reach: int
-    aligner: Aligner
+    edit_cost: float
     tile_texts: int
 
+    def __post_init__(self) -> None:
+        if self.seed_words < 2:
+            raise ValueError("passages must be so alike that each keeps two equal words in a row")
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The run of equal words that every passage has, however its edits fall: four for 50 words at 80%."""
+        lengths = np.arange(self.min_words, 2 * self.min_words + 1)
+        return int((lengths // (self._allowed_edits(lengths) + 1)).min())
+
+    @property
+    def reach(self) -> int:
+        """Any seed sees all of a passage of twice ``min_words``; a longer one has a half that is a passage too."""
+        return 2 * self.min_words - self.seed_words
+
     @property
     def _context(self) -> np.dtype:
         places = [(name, "<i8") for name in ("rank", "base", "position")]
@@ -113,11 +184,16 @@ class SeedJoin:
         return np.dtype([("tile", "<u8"), ("content", "<u8"), *places, words, *marks], align=True)
 
     def _allowed_edits(self, length: np.ndarray) -> np.ndarray:
-        return (length * (1 - self.min_identity) + _ROUNDING).astype(np.int16)
+        return (length * (1 - self.min_identity) + _ROUNDING).astype(np.int64)
+
+    def intact_runs(self, size: int) -> np.ndarray:
+        """For each length from ``min_words`` on, the runs of ``size`` words that all passages at least so long keep."""
+        lengths = np.arange(2 * self.reach + self.seed_words, self.min_words - 1, -1)
+        return np.minimum.accumulate(lengths + 1 - size * (self._allowed_edits(lengths) + 1))[::-1]
 
-    def _questions(self, block: Block, known: pa.Table, buckets: int) -> pa.Table:
+    def _questions(self, block: Block, mail: pa.Table, buckets: int) -> pa.Table:
         """A block's distinct seeds, packed into one row per range of keys."""
-        seeds = _Occurrences(block, known, self)
+        seeds = _Occurrences(block, mail, self)
         firsts, asked = seeds.firsts, np.empty(len(seeds.firsts), _QUESTION)
         branches = seeds.restarts | (seeds.before != seeds.before[firsts][seeds.slots])
         flags = seeds.open * _OPEN | (seeds.open & seeds.later) * _OPEN_LATER | branches * _BRANCHES
@@ -130,7 +206,8 @@ class SeedJoin:
 
     def _contexts(self, block: Block, mail: pa.Table, buckets: int) -> pa.Table:
         """The contexts of a block's answered seeds, once for each of their tiles."""
-        seeds, answers = _Occurrences(block, mail, self), unpacked(mail["answers"].drop_null(), _ANSWER)
+        seeds = _Occurrences(block, mail, self)
+        answers = unpacked(mail["answers"].filter(pc.equal(mail["census"], "seeds")), _ANSWER)
         by_slot = np.zeros(len(seeds.firsts), _ANSWER)
         by_slot[answers["slot"]] = answers
         at = np.flatnonzero(by_slot["texts"][seeds.slots])
@@ -159,18 +236,18 @@ class SeedJoin:
         windows = sliding_window_view(np.pad(spaced, (0, self.seed_words)), 2 * self.reach + self.seed_words)
         sent["words"] = windows[(starts + self.reach * texts)[rows]]
         cuts, sizes = _runs(bucket[order])
-        values = [sent[cut : cut + size].tobytes() for cut, size in zip(cuts, sizes)]
-        return pa.table({"bucket": bucket[order][cuts], "contexts": pa.array(values, pa.binary())})
+        values = [pa.compress(sent[cut : cut + size].tobytes(), "zstd", asbytes=True) for cut, size in zip(cuts, sizes)]
+        return pa.table({"bucket": bucket[order][cuts], "size": sizes, "contexts": pa.array(values, pa.binary())})
 
-    def _candidates(self, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Open contexts and earlier ones of their tile that may share the word pairs of a passage.
+    def _candidates(self, contexts: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of an open context, an earlier one of its tile, and the most edits that a passage of theirs can have.
 
         An edit spoils at most two word pairs, so a passage keeps ``needed`` of them. A context's most common pairs
         are taken as shared without being looked up, so that a stock phrase alone joins nothing.
         """
         words, count = contexts["words"], len(contexts)
-        lengths = np.arange(self.min_words, max(self.min_words, words.shape[1]) + 1)
-        needed = (lengths - 1 - 2 * self._allowed_edits(lengths)).min()
+        intact = self.intact_runs(2)
+        needed = intact[0]
         tiles = np.cumsum(changes(contexts["tile"])) - 1
         before = words[:, self.reach - 1]
         kinds, sizes = np.unique((tiles << 32) + before, return_counts=True)
@@ -198,7 +275,7 @@ class SeedJoin:
         order = order[np.argsort((targets[order] << 32) - sizes[order])]
         totals, (firsts, lengths) = bounds_of(weights[order]), _runs(targets[order])
         common = totals[1:] - np.repeat(totals[firsts], lengths) < needed - needed // 6
-        missing = needed - np.bincount(targets[order[common]], weights[order[common]], count)
+        granted = np.bincount(targets[order[common]], weights[order[common]], count)
         starts, sizes, targets, weights = (column[order[~common]] for column in (starts, sizes, targets, weights))
 
         firsts = _runs(targets)[0]
@@ -208,93 +285,61 @@ class SeedJoin:
             hits = np.sort(hits + (holders[ranges(starts[own], sizes[own])] << 16))
             heads = _runs(hits >> 16)[0]
             target, source = np.divmod(hits[heads] >> 16, count)
-            enough = np.add.reduceat(hits & 0xFFFF, heads) >= missing[target]
-            target, source = target[enough], source[enough]
+            shared = np.add.reduceat(hits & 0xFFFF, heads) + granted[target]
+            target, source, shared = (column[shared >= needed] for column in (target, source, shared))
             new = contexts["restarts"][target] | (before[target] != before[source])
             new &= contexts["mixed"][target] == (contexts["part"][target] != contexts["part"][source])
             new &= contexts["base"][target] != contexts["base"][source]
-            yield target[new], source[new]
+            longest = self.min_words + np.searchsorted(intact, shared, "right") - 1
+            yield np.column_stack([target, source, self._allowed_edits(longest)])[new]
 
-    def _extensions(self, target: np.ndarray, source: np.ndarray) -> np.ndarray:
-        """Per pair of rows and number of target words: source words, edits, and whether a passage may end there.
-
-        It may end on a matched word at which it scores no more than ``max_drop`` below its best so far. A pair is
-        given up once it has more edits than a passage could have that went on to the end of both contexts.
-        """
-        (count, reach), cost = target.shape, self.aligner.edit_cost + 1
-        most = self._allowed_edits(np.array(2 * reach + self.seed_words))
-        target, source, columns = target.T.copy(), source.T.copy(), np.arange(reach + 1, dtype=np.int16)[:, None]
-        found, best = np.zeros((3, reach + 1, count), np.int16), np.zeros(count)
-        found[2, 0] = True
-        # A row holds edit distances less their column, which turns insertions into a running minimum.
-        row = np.zeros((reach + 1, count), np.min_scalar_type(-reach - 2))
-        for at in range(1, reach + 1):
-            equal = (source == target[at - 1]) & (target[at - 1] > 0)
-            row[1:] = np.minimum(row[:-1] - equal.view(np.int8), row[1:] + 1)
-            row[0] = at
-            for step in (2**power for power in range(reach.bit_length())):
-                row[step:] = np.minimum(row[step:], row[:-step])
-            pairs = np.flatnonzero(equal.any(axis=0))
-            distances = np.where(equal[:, pairs], row[1:, pairs] + columns[1:], np.int16(reach + 1))
-            length, edits = reach - distances[::-1].argmin(axis=0), distances.min(axis=0)
-            score = np.minimum(length, at) - cost * edits
-            best[pairs] = np.maximum(best[pairs], score)
-            found[:, at, pairs] = length, edits, score >= best[pairs] - self.aligner.max_drop
-            if at > most and at % 4 == 0 and (row + columns).min() > most:
-                break
-        return found.transpose(0, 2, 1)
-
-    def _aligned(self, words: np.ndarray, targets: np.ndarray, sources: np.ndarray) -> np.ndarray:
-        """The best passage through the seed of each pair that has one.
+    def _aligned(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """The best passage through the seed of each candidate pair that has one.
 
         Rows of target, source, the target's words to the left and right of the seed, the source's, and the edits.
         """
-        size, reach, target, source = self.seed_words, self.reach, words[targets], words[sources]
-        left = self._extensions(target[:, reach - 1 :: -1], source[:, reach - 1 :: -1])
-        right = self._extensions(target[:, reach + size :], source[:, reach + size :])
-        furthest = reach - right[2][:, ::-1].argmax(axis=1)
-        pair, back = np.nonzero(left[2] & (np.arange(reach + 1) + size + furthest[:, None] >= self.min_words))
-        chosen, ahead = np.nonzero(right[2][pair] & (np.arange(reach + 1) >= self.min_words - size - back[:, None]))
-        pair, back = pair[chosen], back[chosen]
-        source_back, source_ahead = left[0][pair, back], right[0][pair, ahead]
-        edits = left[1][pair, back] + right[1][pair, ahead]
+        (targets, sources, limits), size, reach = pairs.T, self.seed_words, self.reach
+        target, source = words[targets].T, words[sources].T
+        left_words, left_edits = _extensions(target[reach - 1 :: -1], source[reach - 1 :: -1], limits)
+        right_words, right_edits = _extensions(target[reach + size :], source[reach + size :], limits)
+        (back, pair), (right_pair, ahead) = np.nonzero(left_edits <= limits), np.nonzero((right_edits <= limits).T)
+        ends = right_pair * (reach + 1) + ahead
+        first = np.searchsorted(ends, pair * (reach + 1) + np.maximum(self.min_words - size - back, 0))
+        counts = np.cumsum(np.bincount(right_pair))[pair] - first
+        pair, back, ahead = np.repeat(pair, counts), np.repeat(back, counts), ahead[ranges(first, counts)]
+
+        source_back, source_ahead = left_words[back, pair], right_words[ahead, pair]
+        edits = left_edits[back, pair] + right_edits[ahead, pair]
         lengths = back + size + ahead, source_back + size + source_ahead
         alike = np.flatnonzero(edits <= self._allowed_edits(np.maximum(*lengths)))
-        scores = (np.minimum(*lengths) - (self.aligner.edit_cost + 1) * edits)[alike]
+        scores = (np.minimum(*lengths) - (self.edit_cost + 1) * edits)[alike]
         firsts, sizes = _runs(pair[alike])
         best = alike[scores == np.repeat(np.maximum.reduceat(scores, firsts), sizes)]
         best = best[changes(pair[best])]
         spans = (column[best] for column in (back, ahead, source_back, source_ahead, edits))
         return np.column_stack([targets[pair[best]], sources[pair[best]], *spans])
 
-    def _widest(self, contexts: np.ndarray) -> np.ndarray:
-        """Of all passages through an open seed, the two that reach furthest to either side and so cover the rest."""
-        found = [np.empty((0, 7), np.int64)]
-
-        def outermost(rows: np.ndarray) -> np.ndarray:
-            target, source, back, ahead = rows.T[:4]
-            orders = (np.lexsort((source, rows[:, 6], -b, -a, target)) for a, b in ((back, ahead), (ahead, back)))
-            return rows[np.unique(np.concatenate([order[changes(target[order])] for order in orders]))]
-
-        waiting = np.empty((2, 0), np.int64)
+    def _alignments(self, contexts: np.ndarray) -> Iterator[np.ndarray]:
+        """The passages of all candidates, in batches of pairs with similar limits on their edits."""
         for portion in _slices(_runs(contexts["tile"])[1], _CONTEXTS):
+            words = contexts["words"][portion].copy()
             for pairs in self._candidates(contexts[portion]):
-                waiting = np.hstack([waiting, np.stack(pairs) + portion.start])
-                while waiting.shape[1] >= _ALIGNMENTS:
-                    found.append(outermost(self._aligned(contexts["words"], *waiting[:, :_ALIGNMENTS])))
-                    waiting = waiting[:, _ALIGNMENTS:]
-        if waiting.size:
-            found.append(self._aligned(contexts["words"], *waiting))
-        return outermost(np.concatenate(found))
+                pairs = pairs[np.argsort(pairs[:, 2], kind="stable")]
+                for start in range(0, len(pairs), _ALIGNMENTS):
+                    found = self._aligned(words, pairs[start : start + _ALIGNMENTS])
+                    found[:, :2] += portion.start
+                    yield found
 
     def _passages(self, rows: pa.Table) -> pa.Table:
         """The passages in a bucket of tiles, by target address and by word number in the source."""
-        contexts = np.frombuffer(b"".join(rows["contexts"].to_pylist()), self._context)
+        values = zip(rows["contexts"].to_pylist(), (numbers(rows["size"]) * self._context.itemsize).tolist())
+        contexts = np.frombuffer(b"".join(pa.decompress(value, size, "zstd") for value, size in values), self._context)
         order = np.lexsort([contexts[name] for name in ("position", "base", "rank", "tile")])
         kept = contexts["open"][order]
         kept[np.unique((contexts["tile"] + contexts["content"])[order], return_index=True)[1]] = True
         contexts = contexts[order[kept]]
-        target, source, back, ahead, source_back, source_ahead, edits = self._widest(contexts).T
+        found = np.concatenate([np.empty((0, 7), np.int64), *map(_outermost, self._alignments(contexts))])
+        target, source, back, ahead, source_back, source_ahead, edits = _outermost(found).T
         here, there = contexts["base"][target] + contexts["position"][target], contexts["position"][source]
         ids, size = pa.array(contexts["rank"][source], mask=contexts["nameless"][source]), self.seed_words
         spans = here - back, here + size + ahead, ids, there - source_back, there + size + source_ahead
@@ -303,8 +348,11 @@ class SeedJoin:
     def passages(self, blocks: Blocks, known: DataFrame) -> DataFrame:
         """The passages through the seeds that the ``known`` ones (``block``, ``start``, ``end``) leave open."""
         buckets, asked = blocks.count, "bucket long, first_slot long, questions binary"
-        questions = blocks.apply(lambda block, own: self._questions(block, own, buckets), asked, known)
+        repeats = blocks.census("kmers", lambda block, _: _Kmers(block, self).listing, located=False)
+        mail = known.unionByName(repeats, allowMissingColumns=True)
+        questions = blocks.apply(lambda block, own: self._questions(block, own, buckets), asked, mail)
         answers = questions.groupBy("bucket").applyInArrow(_answers, "block long, answers binary")
-        mail, sent = known.unionByName(answers, allowMissingColumns=True), "bucket long, contexts binary"
+        mail = mail.unionByName(answers.withColumn("census", F.lit("seeds")), allowMissingColumns=True)
+        sent = "bucket long, size long, contexts binary"
         contexts = blocks.apply(lambda block, own: self._contexts(block, own, buckets), sent, mail)
         return contexts.groupBy("bucket").applyInArrow(lambda rows: self._passages(rows), PASSAGE_COLUMNS)
