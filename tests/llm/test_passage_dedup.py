@@ -6,6 +6,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, folded, invented_wor
 from tickframe.llm.chaining import Aligner, chains
 from tickframe.llm.passage_dedup import PassageSearch, remove_repeated_passages
 from tickframe.llm.queries import read_table, repeated_passages
+from tickframe.sources.workspace import Workspace
 
 
 def edit_distance(left, right):
@@ -58,6 +59,20 @@ def test_a_gap_costs_its_edit_distance(left, right):
     assert passage == (0, len(left) + 2, 0, len(right) + 2, edit_distance(left, right))
 
 
+def test_waves_find_the_same_passages(spark, rng, monkeypatch):
+    texts = []
+    for _ in range(20):
+        source = invented_words(rng, 54)
+        texts += [source, ["changed" if at % 5 == 4 else word for at, word in enumerate(source)]]
+    settled, settle = [], Workspace.settle
+    monkeypatch.setattr(Workspace, "settle", lambda own, rows: settled.append(rows.columns) or settle(own, rows))
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    result = remove_repeated_passages(docs, PassageSearch(wave_bytes=1000), 8000).collect()
+    found = {row.doc_id: [tuple(passage) for passage in row.passages] for row in result if row.passages}
+    assert found == {doc_id: [(0, 54, doc_id - 1, 0, 54, 10)] for doc_id in range(1, len(texts), 2)}
+    assert sum("edits" in columns for columns in settled) > 1
+
+
 def test_verbatim_and_edited_passages_go_and_the_rest_stays(spark, rng):
     def around(words):
         return " ".join([*invented_words(rng, 70), *words, *invented_words(rng, 70)])
