@@ -14,6 +14,7 @@ from tickframe.models.direction import direction_examples, trading_minutes
 from tickframe.models.volume import volume_examples
 from tickframe.plans import bars, common_sql, models
 from tickframe.schemas import BAR_KEY
+from tickframe.session import TASK_ROWS_SETTING, session_settings
 
 
 @pytest.fixture(params=["odd", "sf0.1"])
@@ -125,3 +126,16 @@ def test_feed_faults_raise_alerts_without_a_profile(spark, tmp_path):
     scored = models.market_anomaly_scores(spark, folder).orderBy("time").select("feed_fault", "is_alert")
     faults = [None, "trades_missing", "candle_missing", "ask_below_bid"]
     assert rows_of(scored) == [(fault, fault is not None) for fault in faults]
+
+
+def test_a_longer_history_is_scored_by_more_tasks_with_the_same_result(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    numbers = range(40 * cores)
+    trades = [trade(700 * number, at("00:00") + number // 2 * MINUTE, 10, 1 + number % 7) for number in numbers]
+    folder = write_archive(tmp_path, lake_trades=trades + trades[::3])
+    expected = rows_of(models.market_anomaly_scores(spark, folder))
+    with session_settings(spark, {TASK_ROWS_SETTING: "16"}):
+        scored = models.market_anomaly_scores(spark, folder)
+    assert len(scored.inputFiles()) > 2 * cores
+    assert len(expected) == 20 * cores
+    assert_rows(scored, expected)

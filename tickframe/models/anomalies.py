@@ -26,8 +26,12 @@ _SHRINKAGE = 0.9
 _MIN_OWN_VARIANCE = 0.1
 
 
-def minute_features(trades: DataFrame, candles: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Per symbol and minute: the features, null where their source is silent, and any ``feed_fault``."""
+def minute_features(trades: DataFrame, candles: DataFrame, quotes: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Per symbol and minute: the features, null where their source is silent, and any ``feed_fault``.
+
+    Spark sizes tasks by compressed bytes, and a minute takes many times as much in a hash table. A number of ``tasks``
+    keeps it from gathering millions of minutes in one.
+    """
     flow = trade_sums(trades).select(
         *BAR_KEY, F.log("notional").alias("turnover"), imbalance("buy_volume", "sell_volume").alias("imbalance")
     )
@@ -43,6 +47,8 @@ def minute_features(trades: DataFrame, candles: DataFrame, quotes: DataFrame) ->
         F.bool_or(F.col("ask_price") < F.col("bid_price")).alias("crossed"),
     )
     stacked = flow.unionByName(ranges, allowMissingColumns=True).unionByName(spreads, allowMissingColumns=True)
+    if tasks is not None:
+        stacked = stacked.repartition(tasks, *BAR_KEY)
     minutes = stacked.groupBy(*BAR_KEY).agg(*(F.max(name).alias(name) for name in stacked.columns[len(BAR_KEY) :]))
 
     traded, reported = F.col("turnover").isNotNull(), F.col("reported_trades")

@@ -11,7 +11,8 @@ from tickframe.models.regimes import regime_features, with_regimes
 from tickframe.models.volume import fit_volume_model, forecast_volume, volume_examples
 from tickframe.operators.cleaning import aligned_candles, distinct_trades, minute_candles, priced_trades
 from tickframe.plans.defaults import HELD_OUT
-from tickframe.schemas import KLINES, QUOTES, TRADES
+from tickframe.schemas import KINDS, KLINES, QUOTES, TRADES
+from tickframe.session import tasks_for
 from tickframe.sources.archive import Archive
 from tickframe.sources.workspace import Workspace
 
@@ -52,7 +53,9 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute's distance from its symbol's normal market, and whether it or a feed fault calls for an alert."""
     archive = Archive(spark, data_dir)
+    tasks = tasks_for(*map(archive.raw, KINDS))
+    trades = priced_trades(archive.raw(TRADES), tasks=tasks)
     candles = aligned_candles(archive.raw(KLINES), ["high", "low", "trade_count"])
     quotes = archive.raw(QUOTES).where(has_symbol())
-    features = Workspace(spark).pin(minute_features(priced_trades(archive.raw(TRADES)), candles, quotes))
+    features = Workspace(spark).pin(minute_features(trades, candles, quotes, tasks))
     return score_minutes(features, fit_profiles(features))
