@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.building import at, data_files, frame_of, trade
-from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, rows_of
 from tickframe.jobs.backfill import Backfill
 from tickframe.jobs.maintenance import compact_lake
 from tickframe.operators.selection import ALL_TIME
@@ -14,6 +14,7 @@ from tickframe.plans.lake_sql import COMPACTED_PARTITIONS
 from tickframe.plans.store import storage_usage
 from tickframe.plans.store_sql import STORED_ROW_COUNTS
 from tickframe.schemas import FACT_INSERT, FACT_TRADES, RAW, TRADE_BARS, TRADES
+from tickframe.session import session_settings
 from tickframe.sources.lake import Lake
 from tickframe.sources.layout import PartitionedFolder
 from tickframe.sources.tables import Store
@@ -88,6 +89,27 @@ def test_merging_follows_the_target_size_and_survives_a_stop(spark, tmp_path, mo
     assert lake.raw(TRADES).count() == before.total() + 1
 
 
+@pytest.mark.parametrize(("file_bytes", "files"), [(2**20, 1), (1, 3)])
+def test_merging_shuffles_rows_once_and_keeps_them_in_time_order(spark, lake, monkeypatch, file_bytes, files):
+    for number in range(3):
+        records = [trade(minute, at(f"00:0{minute}")) for minute in (5 - number, number)]
+        lake.append(TRADES, frame_of(spark, RAW[TRADES], records), f"{STREAM}-{number}")
+    lake.seal(TRADES, f"{STREAM}-2")
+    plans, save = [], PartitionedFolder._save
+
+    def noting_plan(folder, rows, repeatable) -> None:
+        plans.append(plan_of(rows))
+        save(folder, rows, repeatable)
+
+    monkeypatch.setattr(PartitionedFolder, "_save", noting_plan)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        compact_lake(lake, "2026-01-02", file_bytes)
+    (plan,) = plans
+    assert "SortMergeJoin" not in plan and plan.count("Location: InMemoryFileIndex") == 1 + (files > 1)
+    stored = rows_of(lake.with_files(TRADES).orderBy("file", "file_row").select("file", "event_time"))
+    assert stored == sorted(stored) and len(stored) == 6 and len(dict(stored)) == files
+
+
 def test_closed_partitions_become_one_file_and_keep_their_rows(spark, odd_archive):
     report = lake_compaction(spark, odd_archive).toArrow()
     assert_matches_sql(report.drop(["files_before", "files_after"]), odd_archive, COMPACTED_PARTITIONS)
