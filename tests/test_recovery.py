@@ -5,6 +5,7 @@ import pytest
 from tests.building import at, candle, frame_of, quote, trade
 from tests.comparing import assert_rows
 from tickframe.dashboard import Dashboard
+from tickframe.jobs.backfill import Backfill
 from tickframe.jobs.recovery import recover
 from tickframe.schemas import FACT_TRADES, KLINES, QUOTES, RAW, TRADES
 from tickframe.streaming.market import MarketJob
@@ -31,3 +32,23 @@ def test_messages_replace_history_wherever_the_job_stops(spark, topics, lake, st
     assert_rows(store.read(FACT_TRADES).select("trade_id", "price", "quantity"), [(1, None, 3.0), (2, 10.0, 1.0)])
     overview = Dashboard(store).minute_overview().select("fact_rows", "trade_count", "volume", "close", "avg_spread")
     assert_rows(overview, [(2, 2, 4.0, 2.0, 3.0)])
+
+
+def test_a_backfill_sorts_out_records_without_caching_the_lake(spark, lake, store, monkeypatch):
+    history = {
+        TRADES: [trade(1, at("00:00")), trade(2, at("00:00"), symbol=None)],
+        KLINES: [candle(at("00:00"), 1), candle(at("00:00"), 2, symbol=None)],
+        QUOTES: [quote(1, at("00:00"), 10, 11), quote(2, at("00:00"), 10, 19, symbol="")],
+    }
+    for kind, records in history.items():
+        lake.append(kind, frame_of(spark, RAW[kind], records), "import")
+    cached_columns = set()
+    monkeypatch.setattr(type(lake.raw(TRADES)), "persist", lambda rows: cached_columns.update(rows.columns))
+
+    backfill = Backfill(lake, store)
+    backfill.run(since="2026-01-01")
+
+    assert "event_time" not in cached_columns
+    assert_rows(Dashboard(store).minute_overview().select("fact_rows", "close", "avg_spread"), [(1, 1.0, 1.0)])
+    for kind in history:
+        assert_rows(backfill.rejected(kind).select("reason"), [("no_symbol",)])
