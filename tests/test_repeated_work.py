@@ -1,16 +1,21 @@
 """Jobs read and compute no more than they need, and still treat odd rows right. All rows are made up for the tests."""
 
+from datetime import date
 from pathlib import Path
 from threading import Lock
 
 import pytest
 
-from tests.building import at, candle, frame_of, quote
+from tests.building import at, candle, frame_of, quote, trade, write_archive
 from tests.comparing import assert_rows, plan_of
 from tickframe.jobs.backfill import Backfill
+from tickframe.jobs.maintenance import size_report
 from tickframe.operators.selection import ALL_TIME
-from tickframe.schemas import ARRIVAL, CANDLES, KLINES, QUOTES, RAW, SPREAD_BARS
+from tickframe.schemas import ARRIVAL, CANDLES, FACT_TRADES, KLINES, QUOTES, RAW, SPREAD_BARS, TRADE_BARS, TRADES
+from tickframe.sources.archive import Archive
+from tickframe.sources.lake import Lake
 from tickframe.sources.layout import PartitionedFolder
+from tickframe.sources.tables import Store
 
 
 @pytest.fixture
@@ -71,3 +76,40 @@ def test_the_search_for_unusable_quotes_reaches_the_scan(spark, lake, store, wri
     assert_rows(rejected, [(symbol, "no_symbol") for symbol in ("", "", None, None)])
     assert_rows(store.read(SPREAD_BARS).select("symbol"), [("AAA",), (" ",)])
     assert "PushedFilters: [Or(IsNull(symbol),EqualTo(symbol,))]" in written_plans["store/rejected/quotes"]
+
+
+def test_the_bounds_of_a_backfill_reach_the_scan_of_a_flat_lake(spark, store, tmp_path, written_plans):
+    clocks = ("00:00:59.999999", "00:01", "00:01:59.999999", "00:02")
+    trades = [trade(number, at(clock)) for number, clock in enumerate(clocks)]
+    undated = [{**trades[0], "event_time": time} for time in (None, "", "soon")]
+    backfill = Backfill(Archive(spark, write_archive(tmp_path / "archive", lake_trades=trades * 2 + undated)), store)
+
+    backfill.run(since=at("00:01:30"), until=at("00:01:40"))
+
+    assert_rows(store.read(FACT_TRADES).select("trade_id"), [(1,), (2,)])
+    assert_rows(store.read(TRADE_BARS).select("time", "trade_count"), [(at("00:01"), 2)])
+    assert_rows(backfill.rejected(TRADES).select("reason"), [("bad_time",)] * 3)
+    assert "GreaterThanOrEqual(event_time,2026-01-01 00:01:00)" in written_plans[f"store/{FACT_TRADES.name}"]
+
+
+def test_the_size_report_lists_lake_and_store_once_each(spark, tmp_path):
+    lake, store = Lake(spark, str(tmp_path / "a+b (é)/quarantine")), Store(spark, f"file://{tmp_path}/rejected")
+    assert size_report(lake, store).isEmpty()
+    lake.append(TRADES, frame_of(spark, RAW[TRADES], [trade(1, at("00:00"), symbol=None)] * 2), "import")
+    lake.append(QUOTES, frame_of(spark, RAW[QUOTES], [quote(1, None)]), "import")
+    for spec in (SPREAD_BARS, SPREAD_BARS, TRADE_BARS):
+        store.table(spec).merge(frame_of(spark, spec.columns, [{"symbol": "AAA", "time": at("00:00")}]))
+
+    def length(folder: str) -> int:
+        return sum(path.stat().st_size for path in tmp_path.glob(f"**/{folder}/**/*.parquet"))
+
+    report, day = size_report(lake, store), date(2026, 1, 1)
+    plan = plan_of(report)
+    expected = [
+        ("lake_trades", day, 2, 1, length(TRADES)),
+        ("lake_quotes", None, 1, 1, length(QUOTES)),
+        (SPREAD_BARS.name, day, 1, 3, length(SPREAD_BARS.name)),
+        (TRADE_BARS.name, day, 1, 1, length(TRADE_BARS.name)),
+    ]
+    assert_rows(report, expected)
+    assert plan.count(") Scan binaryFile") == 2
